@@ -1,12 +1,11 @@
 """Reading the untyped cells of a sheet row, which lie in the array column ``cells``."""
 
-from functools import reduce
-from operator import add
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.billing import AMOUNT_POSITIONS, COMPONENT_POSITIONS
+from ledgerloom.billing import AMOUNT_POSITIONS, AMOUNTS, COMPONENT_POSITIONS
 from ledgerloom.functions.money import usable_or_zero
 from ledgerloom.functions.text import stripped
 
@@ -49,7 +48,12 @@ def cells_to_width(cells: Column, width: Column) -> Column:
 
 def is_present(value: Column) -> Column:
     """True unless the cell is a missing-value token; null for a null cell."""
-    return ~value.isin(*MISSING_TOKENS)
+    return ~value.isin(*_missing_tokens())
+
+
+@cache
+def _missing_tokens() -> list[Column]:
+    return list(map(F.lit, MISSING_TOKENS))
 
 
 def cell_value(value: Column) -> Column:
@@ -67,19 +71,32 @@ def numeral(value: Column) -> Column:
     return F.when(value.rlike(_NUMERAL), value.try_cast("double"))
 
 
-def cell_number(value: Column) -> Column:
-    """The cell's number if it holds a usable one, else 0."""
-    return usable_or_zero(numeral(value))
+def cell_sums(position_lists: Column) -> Column:
+    """For each list of positions, the sum of those cells' numbers, left to right in double precision.
+
+    A cell without a usable number adds 0, and an unusable sum is 0.
+    """
+
+    def total(positions: Column) -> Column:
+        numbers = F.transform(positions, lambda position: numeral(cell(position)))
+        # Minus zero is the one start that leaves every single number as it is.
+        return F.aggregate(numbers, F.lit(-0.0), lambda so_far, number: so_far + usable_or_zero(number), usable_or_zero)
+
+    return F.transform(position_lists, total)
+
+
+@cache
+def stated_positions() -> Column:
+    """For ``cell_sums``: the six amounts as a full sheet states them."""
+    return F.lit([[position] for position in AMOUNT_POSITIONS.values()])
 
 
-def stated_amounts() -> dict[str, Column]:
-    """The six amounts as a full sheet states them."""
-    return {name: cell_number(cell(position)) for name, position in AMOUNT_POSITIONS.items()}
+@cache
+def component_positions() -> Column:
+    """For ``cell_sums``: the six amounts as they follow from the pay and overhead columns."""
+    return F.lit([list(positions) for positions in COMPONENT_POSITIONS.values()])
 
 
-def derived_amounts() -> dict[str, Column]:
-    """The six amounts added up from their components, left to right in double precision."""
-    return {
-        name: usable_or_zero(reduce(add, [cell_number(cell(position)) for position in positions]))
-        for name, positions in COMPONENT_POSITIONS.items()
-    }
+def amount_columns(amounts: Column | str) -> list[Column]:
+    """An array of the six amounts as named columns. Without an array they are 0."""
+    return [F.coalesce(F.get(amounts, at), F.lit(0.0)).alias(name) for at, name in enumerate(AMOUNTS)]

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,7 @@ def first_label(conditions: Mapping[str, Column], otherwise: Column | str | None
     return F.coalesce(*[F.when(holds, name) for name, holds in conditions.items()], F.lit(otherwise))
 
 
-def all_labels(conditions: Mapping[str, Column]) -> Column:
-    """The names of all conditions that hold, as an array."""
-    return F.array_compact(F.array(*[F.when(holds, name) for name, holds in conditions.items()]))
+def with_each_label(rows: DataFrame, name: str, conditions: Mapping[str, Column]) -> DataFrame:
+    """One row for each condition that holds for a row, with the condition's name in the column ``name``."""
+    labels = F.array(*[F.when(holds, label) for label, holds in conditions.items()])
+    return rows.withColumn(name, labels).withColumn(name, F.explode_outer(name)).where(F.isnotnull(name))

@@ -24,7 +24,8 @@ def is_usable(amount: Column) -> Column:
 
 
 def usable_or_zero(amount: Column) -> Column:
-    return F.when(is_usable(amount), amount).otherwise(0.0)
+    """Spark can tell that this is never null, and so generates no null checks for what follows."""
+    return F.coalesce(F.when(is_usable(amount), amount), F.lit(0.0))
 
 
 def cents_half_up(size: Column) -> Column:
@@ -35,9 +36,9 @@ def cents_half_up(size: Column) -> Column:
     thousandths and reads as the closer one, which the second test settles.
     """
     whole, cents = F.floor(size), F.floor(size * 100)
-    reaches_half = size >= (cents * 2 + 1) / 200
-    thousandths_over = (size - whole) * 1000 - (cents - whole * 100) * 10
-    return cents + (reaches_half & (thousandths_over > 4.5)).cast("bigint")
+    reaches_half = size >= (cents + 0.5) / 100
+    cents_over = (size - whole) * 100 - (cents - whole * 100.0)
+    return cents + F.when(reaches_half & (cents_over > 0.45), 1).otherwise(0)
 
 
 def cents_half_even(size: Column) -> Column:
@@ -49,7 +50,7 @@ def cents_half_even(size: Column) -> Column:
     whole, cents = F.floor(size), F.floor(size * 100)
     fraction = size - whole
     high = fraction.cast("float").cast("double")
-    excess = (high * 200 - ((cents - whole * 100) * 2 + 1)) + (fraction - high) * 200
+    excess = (high * 100 - (cents - whole * 100.0 + 0.5)) + (fraction - high) * 100
     return cents + (F.signum(excess) + cents.bitwiseAND(1) > 0).cast("bigint")
 
 

@@ -6,16 +6,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import GRAND_TOTAL, money_sum
 from ledgerloom.functions.text import file_token
 from ledgerloom.jobs.gate import EmptyRunError, checked_vouchers, report_faults
-from ledgerloom.operators.checks import control_totals
+from ledgerloom.operators.ordering import SLICE
 from ledgerloom.operators.vouchers import post
 from ledgerloom.reports.billing_audit import count_filter_stages
 from ledgerloom.rules import ENGINE_RULES, PostingRules
 from ledgerloom.session import materialize
 from ledgerloom.settings import DEFAULT_SETTINGS, UPLOAD_NAME_PREFIX, RunSettings
 from ledgerloom.sinks.store import Store
-from ledgerloom.sinks.uploads import VOUCHERS_PER_PACKAGE, package_no, write_upload_files, write_upload_table
+from ledgerloom.sinks.uploads import (
+    VOUCHERS_PER_PACKAGE,
+    lay_out_files,
+    package_no,
+    write_upload_files,
+    write_upload_table,
+)
+from ledgerloom.template import LINE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -53,10 +61,11 @@ def run_consolidated(
         FaultyVouchersError: a voucher fails the ledger's checks and ``strict`` is set.
     """
     spark = records.sparkSession
-    lines, vouchers = _post_and_check(records, settings, rules, strict)
+    lines = materialize(post(records, rules).in_upload_order().lines()).withColumns(settings.columns())
+    vouchers = _pass_gate(records, lines, strict)
     with Store(spark, f"{output}/{upload_name(spark, settings, rules)}").commit(replace=True) as commit:
         write_upload_table(lines, f"{commit.path}/upload", file_format)
-        commit.write("control_total", control_totals(lines, run_by=()))
+        commit.write("control_total", _control_total(vouchers))
         record_counts = commit.write("record_counts", count_filter_stages(records))
         log.info("records: %s", record_counts.first().asDict())
         return ConsolidatedRun(commit.path, lines, commit.write("vouchers", vouchers))
@@ -77,21 +86,36 @@ def export_packages(
         raise ValueError(f"a worksheet is only sure to hold 1 to {VOUCHERS_PER_PACKAGE} vouchers")
     spark = records.sparkSession
     name = upload_name(spark, settings, rules)
-    lines, _ = _post_and_check(records, settings, rules, strict=True)
-    packaged = lines.withColumn("package_no", package_no(vouchers_per_package))
-    named = packaged.withColumn("upload_name", F.concat_ws("_", F.lit(name), "package_no"))
+    package = package_no(vouchers_per_package)
+    lines = post(records, rules).dealt_by(package).lines(keep=[SLICE])
+    named = lines.withColumns(
+        {**settings.columns(), "package_no": package, "upload_name": F.concat_ws("_", F.lit(name), package)}
+    )
+    # The settings are the same on every line, so they need not be stored with them.
+    stored = ["file", "sheet_row", "serial_no", *LINE_COLUMNS]
+    laid_out = materialize(lay_out_files(named, ["package_no"], partitioned_by=[SLICE]).select(*stored))
+    _pass_gate(records, laid_out, strict=True)
     with Store(spark, f"{output}/{name}.packages").commit(replace=True) as commit:
-        manifest = write_upload_files(named, commit.folder("packages"), "xlsx", rules.label_style, ["package_no"])
+        folder = commit.folder("packages")
+        manifest = write_upload_files(laid_out.withColumns(settings.columns()), folder, "xlsx", rules.label_style)
         return commit.write("manifest", manifest)
 
 
-def _post_and_check(
-    records: DataFrame, settings: RunSettings, rules: PostingRules, strict: bool
-) -> tuple[DataFrame, DataFrame]:
-    lines = materialize(post(records, rules).lines())
+def _pass_gate(records: DataFrame, lines: DataFrame, strict: bool) -> DataFrame:
+    """The checked vouchers of a run, provided that there are any and that they may be written."""
     vouchers = materialize(checked_vouchers(lines))
     if vouchers.isEmpty():
         counts = count_filter_stages(records).first().asDict()
         raise EmptyRunError(f"no billing record gives a voucher line: {counts}")
     report_faults(vouchers, strict)
-    return lines.withColumns(settings.columns()), vouchers
+    return vouchers
+
+
+def _control_total(vouchers: DataFrame) -> DataFrame:
+    """One row with the run's size, its credits, and the sum of all its lines."""
+    return vouchers.agg(
+        F.count("*").alias("vouchers"),
+        F.sum("line_count").alias("line_count"),
+        money_sum("credit", as_type=GRAND_TOTAL).alias("credit_total"),
+        money_sum("diff", as_type=GRAND_TOTAL).alias("control_total"),
+    )

@@ -29,9 +29,8 @@ def checked_vouchers(lines: DataFrame, run_by: Sequence[str] = ()) -> DataFrame:
 def report_faults(vouchers: DataFrame, strict: bool = True) -> None:
     """Name the vouchers that failed their checks: in an error if ``strict``, else in a warning."""
     faulty = vouchers.where(is_faulty())
-    if count := faulty.count():
-        examples = [voucher.asDict() for voucher in faulty.take(_FAULTS_SHOWN)]
-        message = f"{count} vouchers are unbalanced or too long, among them {examples}"
+    if examples := [voucher.asDict() for voucher in faulty.take(_FAULTS_SHOWN)]:
+        message = f"{faulty.count()} vouchers are unbalanced or too long, among them {examples}"
         if strict:
             raise FaultyVouchersError(message)
         log.warning(message)

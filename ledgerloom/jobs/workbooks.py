@@ -8,7 +8,7 @@ cannot run, or gives no line, is logged and does not disturb the others.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerloom.billing import MAPPING_COLUMNS
@@ -24,15 +24,18 @@ from ledgerloom.operators.records import full_width_sheets, mapped_records, stan
 from ledgerloom.operators.sheets import index_sheets, with_sheet_index
 from ledgerloom.operators.vouchers import post_eligible
 from ledgerloom.rules import ENGINE_RULES, SCRIPT_RULES, PostingRules
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, task_count
 from ledgerloom.settings import DEFAULT_SETTINGS, UPLOAD_NAME_PREFIX, RunSettings, resolve_settings
+from ledgerloom.sinks.formats import UPLOAD_FORMATS
 from ledgerloom.sinks.store import Commit, Store
-from ledgerloom.sinks.uploads import package_no, upload_rows, write_upload_files
+from ledgerloom.sinks.uploads import lay_out_files, package_no, upload_rows, vouchers_that_fit, write_upload_files
 from ledgerloom.sources.xlsx_files import MAX_SHEET_ROWS
 from ledgerloom.template import SETTING_COLUMNS
 
 log = logging.getLogger(__name__)
 
+_MIN_LINES_PER_TASK = 5_000
+
 
 @dataclass(frozen=True)
 class UploadOptions:
@@ -50,6 +53,14 @@ class UploadOptions:
     split: bool = True
     strict: bool = True
 
+    def __post_init__(self) -> None:
+        if self.file_format not in UPLOAD_FORMATS:
+            raise ValueError(f"file_format must be one of {list(UPLOAD_FORMATS)}, not {self.file_format!r}")
+        if self.file_format == "xlsx" and self.max_rows > MAX_SHEET_ROWS:
+            raise ValueError(f"a worksheet holds at most {MAX_SHEET_ROWS} rows")
+        if self.split and vouchers_that_fit(self.max_rows) < 1:
+            raise ValueError(f"a full voucher does not fit into {self.max_rows} rows")
+
 
 DEFAULT_OPTIONS = UploadOptions()
 
@@ -161,15 +172,24 @@ def post_roster(
     report_faults(vouchers, options.strict)
 
     run_log = commit.write("log", _log_entries(roster, records, vouchers, options))
-    outcomes = run_log.groupBy("status").agg(F.count("*"), F.count_if(_is_oversize(options))).collect()
-    log.info("workbooks by outcome: %s", {status: workbooks for status, workbooks, _ in outcomes})
+    outcomes = _count_outcomes(run_log, options)
+    log.info("workbooks by outcome: %s", {outcome.status: outcome.workbooks for outcome in outcomes})
 
-    fitted = _fit_to_files(lines, run_log, options) if any(oversize for *_, oversize in outcomes) else lines
+    fitted = _fit_to_files(lines, run_log, options) if any(outcome.oversize for outcome in outcomes) else lines
+    tasks = task_count(lines.sparkSession, sum(outcome.lines for outcome in outcomes), _MIN_LINES_PER_TASK)
+    laid_out = lay_out_files(fitted.repartition(tasks, "upload_name"), ["workbook_id"])
     folder = commit.folder("uploads")
-    manifest = write_upload_files(fitted, folder, options.file_format, rules.label_style, ["workbook_id"])
+    manifest = write_upload_files(laid_out, folder, options.file_format, rules.label_style)
     return WorkbookRun(folder, run_log, lines, vouchers, commit.write("manifest", manifest))
 
 
+def _count_outcomes(run_log: DataFrame, options: UploadOptions) -> list[Row]:
+    """For each of the few statuses: its ``workbooks``, their ``lines`` and how many are ``oversize``."""
+    oversize = F.count_if(_is_oversize(options)).alias("oversize")
+    by_status = run_log.groupBy("status")
+    return by_status.agg(F.count("*").alias("workbooks"), F.sum("line_count").alias("lines"), oversize).collect()
+
+
 def _is_oversize(options: UploadOptions) -> Column:
     return upload_rows(F.col("line_count"), F.col("vouchers")) > options.max_rows
 
@@ -202,5 +222,6 @@ def _fit_to_files(lines: DataFrame, run_log: DataFrame, options: UploadOptions)
     marked = attach(lines, oversize, ["workbook_id"], "line_count", ["serial_no"], "left")
     if not options.split:
         return marked.where(F.isnull("line_count"))
-    suffix = F.when(F.isnotnull("line_count"), F.concat(F.lit("part"), package_no().cast("string")))
+    package = package_no(vouchers_that_fit(options.max_rows))
+    suffix = F.when(F.isnotnull("line_count"), F.concat(F.lit("part"), package.cast("string")))
     return marked.withColumn("upload_name", F.concat_ws(".", "upload_name", suffix))

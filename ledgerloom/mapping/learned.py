@@ -26,6 +26,7 @@ MIN_CONFIDENCE = 0.2
 
 # How many columns' worth of "this clue means nothing" each clue starts from.
 _SMOOTHING = 2.0
+_LOG_ODDS_STEP = 2.0**-16
 
 _COLUMN = ["workbook_id", "column_no"]
 _ANY_COLUMN = "any"
@@ -121,8 +122,9 @@ def _predict(sheet_rows: DataFrame, counted_clues: DataFrame) -> DataFrame:
         rate = F.col(f"{field}_rate")
         prior = F.log(rate / (1 - rate))
         given_clue = F.log((F.col(field) + _SMOOTHING * rate) / (seen - F.col(field) + _SMOOTHING * (1 - rate)))
-        # Summed as decimals, so that the order of the rows cannot tip a close call.
-        return F.sum(F.when(is_baseline, prior).otherwise(given_clue - prior).cast("decimal(8,5)"))
+        # Summed as whole steps, so that the order of the rows cannot tip a close call.
+        steps = F.floor(F.when(is_baseline, prior).otherwise(given_clue - prior) / _LOG_ODDS_STEP)
+        return F.sum(steps) * _LOG_ODDS_STEP
 
     def best_column(field: str) -> Column:
         column_no = F.col("column_no")
@@ -136,12 +138,13 @@ def _predict(sheet_rows: DataFrame, counted_clues: DataFrame) -> DataFrame:
         .groupBy("workbook_id")
         .agg(*[best_column(field).alias(field) for field in FIELDS])
     )
+    best_by_field = F.map_from_arrays(F.lit(list(FIELDS)), F.array(*FIELDS))
     likelihood = 1 / (1 + F.exp(-F.col("best.log_odds")))
     is_present = likelihood >= MIN_CONFIDENCE
     return (
         headers(sheet_rows)
         .join(best, "workbook_id", "left")
-        .unpivot("workbook_id", list(FIELDS), "field_name", "best")
+        .select("workbook_id", F.explode(best_by_field).alias("field_name", "best"))
         .select(
             "workbook_id",
             "field_name",

@@ -1,4 +1,10 @@
-"""Cleaning billing records, choosing those that get posted, and unpivoting their amounts."""
+"""Cleaning billing records, choosing those that get posted, and unpivoting their amounts.
+
+Building a large column expression takes many calls into the JVM, so those that depend only on the
+rules are cached.
+"""
+
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +20,7 @@ def clean_records(records: DataFrame, rules: PostingRules = ENGINE_RULES) -> Dat
 
     Rules with the employee fallback also add ``used_fallback``.
     """
-    cleaned = records.withColumns(
-        {field: F.coalesce(stripped(F.col(field)), F.lit(rules.missing_text)) for field in FIELDS}
-        | {amount: usable_or_zero(F.col(amount)) for amount in AMOUNTS}
-    )
+    cleaned = records.withColumns(_clean_columns(rules.missing_text))
     if not rules.employee_fallback:
         return cleaned
     lacks_number = F.col("emp_no_ref").isin(*NO_EMPLOYEE_NUMBER)
@@ -25,6 +28,12 @@ def clean_records(records: DataFrame, rules: PostingRules = ENGINE_RULES) -> Dat
     return cleaned.withColumns({"emp_no_ref": employee_number, "used_fallback": lacks_number})
 
 
+@cache
+def _clean_columns(missing_text: str) -> dict[str, Column]:
+    fields = {field: stripped(F.coalesce(field, F.lit(missing_text))) for field in FIELDS}
+    return fields | {amount: usable_or_zero(F.col(amount)) for amount in AMOUNTS}
+
+
 def has_employee(rules: PostingRules = ENGINE_RULES) -> Column:
     return ~F.col("workday_id").isin(*rules.blank_texts)
 
@@ -37,6 +46,7 @@ def is_billed() -> Column:
     return F.col("billed_status") == BILLED
 
 
+@cache
 def is_eligible(rules: PostingRules = ENGINE_RULES) -> Column:
     """Whether a clean record takes part in a run."""
     eligible = is_billed() & is_billable() & has_employee(rules)
@@ -58,15 +68,21 @@ def charge(amount: Column, rules: PostingRules = ENGINE_RULES) -> Column:
     return from_cents(rules.to_cents(F.abs(amount)))
 
 
+@cache
 def debit_count(rules: PostingRules = ENGINE_RULES) -> Column:
     """How many of a clean record's six amounts are posted."""
     return sum(gives_line(F.col(amount), rules).cast("int") for amount in AMOUNTS)
 
 
-def record_charge(rules: PostingRules = ENGINE_RULES) -> Column:
-    """What a clean record charges in all. Each amount is taken to cents before it is added."""
+@cache
+def record_cents(rules: PostingRules = ENGINE_RULES) -> Column:
+    """The whole cents that a clean record charges. Each amount is taken to cents before it is added."""
     sizes = [F.abs(amount) for amount in AMOUNTS]
-    return from_cents(sum(F.when(gives_line(size, rules), rules.to_cents(size)).otherwise(0) for size in sizes))
+    return sum(rules.to_cents(size) * gives_line(size, rules).cast("int") for size in sizes)
+
+
+def record_charge(rules: PostingRules = ENGINE_RULES) -> Column:
+    return from_cents(record_cents(rules))
 
 
 def account_at(amount_no: str) -> Column:
@@ -74,13 +90,14 @@ def account_at(amount_no: str) -> Column:
     return F.get(F.lit(list(ACCOUNTS)), amount_no)
 
 
-def unpivot_amounts(records: DataFrame) -> DataFrame:
-    """Six rows per record, adding ``amount_no`` (0 to 5), ``source_amount`` and ``account``."""
-    unpivoted = records.select("*", F.posexplode(F.array(*AMOUNTS)).alias("amount_no", "source_amount"))
-    return unpivoted.withColumn("account", account_at("amount_no"))
-
-
 def unpivot_charges(records: DataFrame, rules: PostingRules = ENGINE_RULES) -> DataFrame:
-    """One row per posted amount of clean records, as in ``unpivot_amounts`` and with its ``charge``."""
-    amount = F.col("source_amount")
-    return unpivot_amounts(records).where(gives_line(amount, rules)).withColumn("charge", charge(amount, rules))
+    """One row per posted amount of clean records.
+
+    Adds ``amount_no`` (0 to 5), ``source_amount``, its ``account``, and its ``charge``, also as ``charge_cents``.
+    """
+    return (
+        records.select("*", F.posexplode(F.array(*AMOUNTS)).alias("amount_no", "source_amount"))
+        .where(gives_line(F.col("source_amount"), rules))
+        .withColumns({"account": account_at("amount_no"), "charge_cents": rules.to_cents(F.abs("source_amount"))})
+        .withColumn("charge", from_cents(F.col("charge_cents")))
+    )

@@ -1,85 +1,99 @@
 """Row numbers, running totals and predecessors over groups of any size.
 
 A plain window puts each group in one task, which fails for a standing invoice or a single global
-sequence. Here the sort order is cut into *slices* of about equal row count, wherever the groups
-happen to end. Each slice is windowed on its own, and a group that crosses a cut takes over a
-*carry* from the slices before. Only one group can cross each cut, so there are fewer carries than
-slices and they are safe to broadcast. The rows themselves are shuffled once.
+sequence. Here the rows are dealt into *slices* of about equal size and each slice is windowed on its
+own. While every group fits a slice, groups stay whole. Otherwise the sort order is cut wherever the
+groups happen to end, and a group that crosses a cut takes over a *carry* from the slices before.
+Only one group can cross each cut, so carries are few and safe to broadcast. Either way the rows
+themselves are shuffled once.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from ledgerloom.session import materialize, shuffle_partitions
+from ledgerloom.session import task_count
 
 SLICE = "slice_no"
 
 MIN_SLICE_ROWS = 10_000
-MAX_SLICE_ROWS = 4_000_000
 MAX_SLICES = 65_536
+# Whole groups only spread evenly if a slice takes several of them.
+_GROUPS_PER_SLICE = 4
 _SAMPLES_PER_SLICE = 100
 _MAX_SAMPLES = 1_000_000
 
 
 @dataclass(frozen=True)
 class Sliced:
-    """Rows tagged with their slice in the column ``SLICE``, not yet moved."""
+    """At most ``max_rows`` rows, tagged with their slice in the column ``SLICE`` but not yet moved."""
 
     rows: DataFrame
+    group_by: Sequence[str]
     slices: int
+    max_rows: int
+    cuts_groups: bool
 
-    def with_rows(self, rows: DataFrame) -> "Sliced":
-        """The same slices for rows derived from these, such as an aggregate that keeps ``SLICE``."""
-        return Sliced(rows, self.slices)
+    def shuffled(self, find_carries: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Move each slice to its own task and join its carries, of which there are at most two."""
+        moved = self.rows.repartitionById(self.slices, SLICE)
+        if not self.cuts_groups:
+            return moved
+        return moved.join(F.broadcast(find_carries(self.rows)), [SLICE, *self.group_by], "left")
 
-    def shuffle_with(self, carries: DataFrame, group_by: Sequence[str]) -> DataFrame:
-        """Move each slice to its own task, and join the carries: at most two rows per slice."""
-        shuffled = self.rows.repartitionById(self.slices, SLICE)
-        carries = materialize(carries) if self.slices > 1 else carries.limit(0)
-        return shuffled.join(F.broadcast(carries), [SLICE, *group_by], "left")
+    def carry(self, name: str) -> Column:
+        """A column of the joined carries; null for a group that no cut runs through."""
+        return F.col(name) if self.cuts_groups else F.lit(None)
 
 
-def slice_by_range(rows: DataFrame, keys: Sequence[str]) -> Sliced:
-    """Cut the order of ``keys`` into slices. The keys together should identify a row.
+def slice_rows(
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], superset: DataFrame | None = None
+) -> Sliced:
+    """Deal rows into even slices. ``order_by`` should identify a row within its non-null group.
 
-    The cuts come from a sample but enter the plan as literals. A row's slice is then a pure
-    function of its key: a recomputed task gives the same answer, and the sample affects only the
-    balance of the work, never the result. ``rows`` is scanned several times, so pass a table or a
-    materialized frame rather than a costly plan.
+    Cuts come from a sample but enter the plan as literals. A row's slice is then a pure function of
+    its key: a recomputed task gives the same answer, and the sample affects only the balance of the
+    work, never the result.
+
+    Args:
+        rows: scanned several times, so a table or a materialized frame rather than a costly plan.
+        superset: the rows before some filter, if those are cheaper to count.
     """
-    row_count = rows.count()
-    tasks = min(shuffle_partitions(rows.sparkSession), row_count / MIN_SLICE_ROWS)
-    depth = math.ceil(math.log2(min(max(1, tasks, row_count / MAX_SLICE_ROWS), MAX_SLICES)))
-    sliced = rows.withColumn(SLICE, F.lit(0))
-    for cuts in _cuts_by_level(rows.select(*keys), row_count, depth):
-        is_upper_half = F.when(F.struct(*keys) >= F.get(cuts, SLICE), 1).otherwise(0)
-        sliced = sliced.withColumn(SLICE, F.col(SLICE) * 2 + is_upper_half)
-    return Sliced(sliced, 2**depth)
-
-
-def _cuts_by_level(keys: DataFrame, row_count: int, depth: int) -> list[Column]:
-    """Literal arrays for a binary search: the median, then the outer quartiles, and so on."""
-    if depth == 0:
-        return []
-
-    def midpoints(parts: int) -> Column:
-        stride = F.size("sample") / (2 * parts)
-        odd_numbers = F.sequence(F.lit(1), F.lit(2 * parts), F.lit(2))
-        return F.transform(odd_numbers, lambda odd: F.get("sample", (odd * stride).cast("int")))
-
-    fraction = min(1.0, min(_SAMPLES_PER_SLICE * 2**depth, _MAX_SAMPLES) / row_count)
+    row_count, largest_group = _measure(rows if superset is None else superset, group_by)
+    slices = min(task_count(rows.sparkSession, row_count, MIN_SLICE_ROWS), MAX_SLICES)
+    if largest_group <= max(MIN_SLICE_ROWS, row_count / (slices * _GROUPS_PER_SLICE)):
+        slice_no = F.pmod(F.hash(*(group_by or order_by)), F.lit(slices))
+        return Sliced(rows.withColumn(SLICE, slice_no), group_by, slices, row_count, cuts_groups=False)
+
+    keys = rows.select(*group_by, *order_by)
+    key_type, starts = keys.schema.simpleString(), _slice_starts(keys, row_count, slices)
+    sliced = rows.withColumns({"slice_key": F.struct(*keys.columns).cast(key_type), SLICE: F.lit(0)})
+    # A binary search: compare with the median, then with one of the outer quartiles, and so on.
+    for level in reversed(range((slices - 1).bit_length())):
+        cuts = F.from_json(F.lit(f"[{','.join(starts[2**level :: 2 ** (level + 1)])}]"), f"array<{key_type}>")
+        is_upper_half = F.when(F.col("slice_key") >= F.get(cuts, SLICE), 1).otherwise(0)
+        sliced = sliced.withColumn(SLICE, F.shiftleft(SLICE, 1) + is_upper_half)
+    return Sliced(sliced.drop("slice_key"), group_by, slices, row_count, cuts_groups=True)
+
+
+def _measure(rows: DataFrame, group_by: Sequence[str]) -> tuple[int, int]:
+    """The number of rows in all and in the largest group."""
+    row_count, largest_group = rows.groupBy(*group_by).count().agg(F.sum("count"), F.max("count")).first()
+    return row_count or 0, largest_group or 0
+
+
+def _slice_starts(keys: DataFrame, row_count: int, slices: int) -> list[str]:
+    """The key at which each slice starts, as JSON, from a sample of bounded size that may be empty."""
+    fraction = min(1.0, min(_SAMPLES_PER_SLICE * slices, _MAX_SAMPLES) / row_count)
     sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-    levels = sample.select(*[F.to_json(midpoints(2**level)) for level in range(depth)]).first()
-    return [F.from_json(F.lit(cuts), ArrayType(keys.schema)) for cuts in levels]
+    starts = f"transform(sequence(0, {slices - 1}), n -> to_json(get(sample, int(n / {slices} * size(sample)))))"
+    return sample.select(F.array_compact(F.expr(starts))).first()[0]
 
 
 def earlier_slices(group_by: Sequence[str]) -> WindowSpec:
-    """For a table with one row per slice and group: the group's rows of the slices before."""
+    """For a table with one row per slice and group, so with small groups: the rows of the slices before."""
     return Window.partitionBy(*group_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
@@ -93,38 +107,50 @@ def add_carry(carry: Column, local: Column) -> Column:
 
 
 def _fold_earlier_rows(
-    rows: DataFrame,
-    group_by: Sequence[str],
+    sliced: Sliced,
     order_by: Sequence[str],
     values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     merge: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    sliced = slice_by_range(rows, [*group_by, *order_by])
-    across, within = earlier_slices(group_by), earlier_rows(group_by, order_by)
-    carry = F.struct(*[aggregate(F.col(name)).over(across).alias(name) for name in values])
-    carries = (
-        sliced.rows.groupBy(SLICE, *group_by)
-        .agg(*[aggregate(value).alias(name) for name, value in values.items()])
-        .select(SLICE, *group_by, F.when(F.count("*").over(across) > 0, carry).alias("carry"))
-        .where(F.col("carry").isNotNull())
-    )
-    folded = {name: merge(F.col("carry")[name], aggregate(value).over(within)) for name, value in values.items()}
-    return sliced.shuffle_with(carries, group_by).withColumns(folded).select(*rows.columns, *values)
+    group_by = sliced.group_by
+
+    def find_carries(rows: DataFrame) -> DataFrame:
+        across = earlier_slices(group_by)
+        carry = F.struct(*[aggregate(F.col(name)).over(across).alias(name) for name in values])
+        return (
+            rows.groupBy(SLICE, *group_by)
+            .agg(*[aggregate(value).alias(name) for name, value in values.items()])
+            .select(SLICE, *group_by, F.when(F.count("*").over(across) > 0, carry).alias("carry"))
+            .where(F.isnotnull("carry"))
+        )
+
+    within = earlier_rows(group_by, order_by)
+    folded = {
+        name: merge(sliced.carry(f"carry.{name}"), aggregate(value).over(within)) for name, value in values.items()
+    }
+    own_columns = [name for name in sliced.rows.columns if name != SLICE]
+    return sliced.shuffled(find_carries).withColumns(folded).select(*own_columns, *values)
 
 
 def with_totals_before(
     rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], **values: Column
 ) -> DataFrame:
     """Add, under each given name, the sum of that value over the group's earlier rows, from 0."""
-    return _fold_earlier_rows(rows, group_by, order_by, values, F.sum, add_carry)
+    return _fold_earlier_rows(slice_rows(rows, group_by, order_by), order_by, values, F.sum, add_carry)
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order_by: Sequence[str], group_by: Sequence[str] = (), start: int = 1
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[str],
+    group_by: Sequence[str] = (),
+    start: int = 1,
+    superset: DataFrame | None = None,
 ) -> DataFrame:
-    """Number the rows of each group, or all rows, without gaps."""
-    counted = with_totals_before(rows, group_by, order_by, **{name: F.lit(1)})
+    """Number the rows of each group, or all rows, without gaps. ``superset`` is as for ``slice_rows``."""
+    sliced = slice_rows(rows, group_by, order_by, superset)
+    counted = _fold_earlier_rows(sliced, order_by, {name: F.lit(1)}, F.sum, add_carry)
     return counted.withColumn(name, F.col(name) + start)
 
 
@@ -133,7 +159,7 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: the ``order_by`` and ``also`` columns of the row before, null for the first."""
     values = {"previous": F.struct(*order_by, *also)}
-    return _fold_earlier_rows(rows, group_by, order_by, values, F.max, F.greatest)
+    return _fold_earlier_rows(slice_rows(rows, group_by, order_by), order_by, values, F.max, F.greatest)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.ordering import SLICE, add_carry, earlier_rows, earlier_slices, slice_by_range
+from ledgerloom.operators.ordering import SLICE, add_carry, earlier_rows, earlier_slices, slice_rows
+from ledgerloom.session import materialize
+
+_EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def lower_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
@@ -14,25 +17,28 @@ def lower_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataF
     Spark's exact percentile holds all of a group's values in one task. Here equal values are
     counted first, and the median is the value at which the running count reaches the half.
     """
-    sliced = slice_by_range(rows, [*group_by, value])
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    across, within = earlier_slices(group_by), earlier_rows(group_by, [value])
-    carries = (
-        sliced.rows.groupBy(SLICE, *group_by)
-        .count()
-        .select(
-            SLICE,
-            *group_by,
-            F.sum("count").over(across).alias("rows_earlier"),
-            (F.sum("count").over(across.rowsBetween(*everything)) - F.col("count")).alias("rows_elsewhere"),
+    total = F.sum("count")
+
+    def find_carries(counts: DataFrame) -> DataFrame:
+        across = earlier_slices(group_by)
+        return (
+            counts.groupBy(SLICE, *group_by)
+            .agg(total.alias("count"))
+            .select(
+                SLICE,
+                *group_by,
+                total.over(across).alias("rows_earlier"),
+                (total.over(across.rowsBetween(*_EVERYTHING)) - F.col("count")).alias("rows_elsewhere"),
+            )
+            .where(F.col("rows_elsewhere") > 0)
         )
-        .where(F.col("rows_elsewhere") > 0)
-    )
-    counted = sliced.with_rows(sliced.rows.groupBy(SLICE, *group_by, value).count())
-    ranked = counted.shuffle_with(carries, group_by).withColumns(
+
+    sliced = slice_rows(materialize(rows.groupBy(*group_by, value).count()), group_by, [value])
+    within = earlier_rows(group_by, [value])
+    ranked = sliced.shuffled(find_carries).withColumns(
         {
-            "below": add_carry(F.col("rows_earlier"), F.sum("count").over(within)),
-            "group_rows": add_carry(F.col("rows_elsewhere"), F.sum("count").over(within.rowsBetween(*everything))),
+            "below": add_carry(sliced.carry("rows_earlier"), total.over(within)),
+            "group_rows": add_carry(sliced.carry("rows_elsewhere"), total.over(within.rowsBetween(*_EVERYTHING))),
         }
     )
     middle_rank = F.ceil(F.col("group_rows") / 2)

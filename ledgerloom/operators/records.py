@@ -5,27 +5,33 @@ that either rule set can take it from there. A sheet too narrow to state its amo
 derived from the pay and overhead columns, and is billed throughout.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.billing import (
-    AMOUNTS,
-    BILLED,
-    FIELD_POSITIONS,
-    FIELDS,
-    MAPPING_COLUMNS,
-    NARROW_WIDTH,
-    UNKNOWN_IC_CODE,
+from ledgerloom.billing import BILLED, FIELD_POSITIONS, FIELDS, MAPPING_COLUMNS, NARROW_WIDTH, UNKNOWN_IC_CODE
+from ledgerloom.functions.cells import (
+    amount_columns,
+    cell,
+    cell_sums,
+    cell_value,
+    component_positions,
+    stated_positions,
 )
-from ledgerloom.functions.cells import cell, cell_value, derived_amounts, stated_amounts
 from ledgerloom.functions.labels import first_label
 from ledgerloom.operators.sheets import data_rows, index_sheets, with_sheet_facts
 
-# Fields that a narrow sheet takes from their standard positions, whatever its mapping says.
+# What the five optional fields hold when a sheet does not give them: a fixed text or another field.
+_DEFAULTS = {"billed_status": BILLED, "ic_code": UNKNOWN_IC_CODE, "invoice_no": ""}
+_COPIES = {"emp_no_ref": "workday_id", "cap_center_ref": "cap_center"}
+
+# A narrow sheet gives only these two of them, and at their standard positions whatever its mapping says.
 _FIXED_IN_NARROW_SHEETS = ("ic_code", "invoice_no")
 
+_ROW = ("workbook_id", "row_no")
+
 
 def standard_sheets(sheet_rows: DataFrame) -> DataFrame:
     """The sheet index with a ``status``: 'ok' if the standard positions fit, else the sheet's layout."""
@@ -43,8 +49,9 @@ def full_width_sheets(sheet_rows: DataFrame) -> DataFrame:
 
 def derive_amounts(sheet_rows: DataFrame) -> DataFrame:
     """The six amounts of each headed sheet's data rows, added up from the pay and overhead columns."""
-    rows = data_rows(sheet_rows).withColumns(derived_amounts()).select("workbook_id", "row_no", *AMOUNTS)
-    return with_sheet_facts(rows, index_sheets(sheet_rows).where(F.col("layout") != "no_header"))
+    rows = data_rows(sheet_rows).select(*_ROW, cell_sums(component_positions()).alias("amounts"))
+    headed = index_sheets(sheet_rows).where(F.col("layout") != "no_header")
+    return with_sheet_facts(rows, headed).select(*_ROW, *amount_columns("amounts"))
 
 
 def standard_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -52,58 +59,57 @@ def standard_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[st
 
     The positions are known up front, so the wide rows are cut down before they meet the index.
     """
-    fields = {field: cell_value(cell(position)) for field, position in FIELD_POSITIONS.items()}
-    rows = _with_row_amounts(sheet_rows).withColumns(fields).drop("cells")
-    read = {field: F.col(field) for field in FIELDS}
-    return _assemble(with_sheet_facts(rows, sheets, "width", *keep), read, read, keep)
+    fields = [cell_value(cell(position)).alias(field) for field, position in FIELD_POSITIONS.items()]
+    rows = data_rows(sheet_rows).select(*_ROW, *fields, *_row_amounts())
+    is_narrow = F.col("is_narrow")
+    implied = {"billed_status": F.lit(BILLED), **{field: F.col(source) for field, source in _COPIES.items()}}
+    records = with_sheet_facts(rows, sheets, _is_narrow().alias("is_narrow"), *keep).withColumns(
+        {field: F.when(is_narrow, value).otherwise(F.col(field)) for field, value in implied.items()}
+    )
+    return _select_record(records, keep)
 
 
 def mapped_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``standard_records``, by each sheet's ``<field>_col`` positions; null means unmapped."""
-    rows = with_sheet_facts(_with_row_amounts(sheet_rows), sheets, "width", *MAPPING_COLUMNS.values(), *keep)
-    mapped = {field: cell_value(cell(F.col(position))) for field, position in MAPPING_COLUMNS.items()}
-    for field, default in _defaults(mapped).items():
-        mapped[field] = F.when(F.isnull(MAPPING_COLUMNS[field]), default).otherwise(mapped[field])
-    standard = {field: cell_value(cell(FIELD_POSITIONS[field])) for field in _FIXED_IN_NARROW_SHEETS}
-    return _assemble(rows, mapped, standard, keep)
 
+    def read(field: str) -> Column:
+        position = F.col(MAPPING_COLUMNS[field])
+        value = cell_value(cell(position))
+        return F.when(position.isNull(), _DEFAULTS[field]).otherwise(value) if field in _DEFAULTS else value
+
+    rows = data_rows(sheet_rows).select(*_ROW, "cells", *_row_amounts())
+    located = with_sheet_facts(rows, sheets, _is_narrow().alias("is_narrow"), *_positions_to_read(), *keep)
+    return _select_record(located.withColumns({field: read(field) for field in FIELDS}), keep)
 
-def _with_row_amounts(sheet_rows: DataFrame) -> DataFrame:
-    """Data rows with ``stated`` amounts and, if the row could be in a narrow sheet, ``derived`` ones."""
 
-    def packed(amounts: Mapping[str, Column]) -> Column:
-        return F.array(*amounts.values())
+def _is_narrow() -> Column:
+    return F.col("width") <= NARROW_WIDTH
 
-    derived = F.when(F.size("cells") <= NARROW_WIDTH, packed(derived_amounts()))
-    return data_rows(sheet_rows).withColumns({"stated": packed(stated_amounts()), "derived": derived})
 
+def _positions_to_read() -> list[Column]:
+    """For a sheet with a mapping: where each field is really read, or null if it takes its default."""
+    positions = {field: F.col(name) for field, name in MAPPING_COLUMNS.items()}
+    is_narrow = _is_narrow()
+    positions["billed_status"] = F.when(~is_narrow, positions["billed_status"])
+    for field, source in _COPIES.items():
+        positions[field] = F.coalesce(F.when(~is_narrow, positions[field]), positions[source])
+    for field in _FIXED_IN_NARROW_SHEETS:
+        standard = FIELD_POSITIONS[field]
+        positions[field] = F.when(~is_narrow, positions[field]).when(F.col("width") > standard, standard)
+    return [position.alias(MAPPING_COLUMNS[field]) for field, position in positions.items()]
 
-def _defaults(fields: Mapping[str, Column]) -> dict[str, Column]:
-    """What the five optional fields hold when a sheet does not give them."""
-    return {
-        "billed_status": F.lit(BILLED),
-        "ic_code": F.lit(UNKNOWN_IC_CODE),
-        "invoice_no": F.lit(""),
-        "emp_no_ref": fields["workday_id"],
-        "cap_center_ref": fields["cap_center"],
-    }
 
+@cache
+def _row_amounts() -> tuple[Column, Column]:
+    """Whether a row ``is_short`` enough for a narrow sheet, and its ``amounts``: derived if so, else stated."""
+    is_short = F.size("cells") <= NARROW_WIDTH
+    positions = F.when(is_short, component_positions()).otherwise(stated_positions())
+    return is_short.alias("is_short"), cell_sums(positions).alias("amounts")
 
-def _assemble(
-    rows: DataFrame, fields: Mapping[str, Column], standard: Mapping[str, Column], keep: Sequence[str]
-) -> DataFrame:
-    width = F.col("width")
-    is_narrow = width <= NARROW_WIDTH
-    narrow = _defaults(fields)
-    for field in _FIXED_IN_NARROW_SHEETS:
-        narrow[field] = F.when(width > FIELD_POSITIONS[field], standard[field]).otherwise(narrow[field])
-    chosen = {**fields, **{name: F.when(is_narrow, value).otherwise(fields[name]) for name, value in narrow.items()}}
-    amounts = F.when(is_narrow, F.col("derived")).otherwise(F.col("stated"))
-    return rows.select(
-        "workbook_id",
-        "row_no",
-        F.when(is_narrow, "derived").otherwise("direct").alias("amount_source"),
-        *[chosen[field].alias(field) for field in FIELDS],
-        *[F.get(amounts, amount_no).alias(name) for amount_no, name in enumerate(AMOUNTS)],
-        *keep,
-    )
+
+def _select_record(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    is_narrow = F.col("is_narrow")
+    # A short row of a full sheet has left its amounts blank, and those are not derived.
+    amounts = F.when(is_narrow | ~F.col("is_short"), F.col("amounts"))
+    source = F.when(is_narrow, "derived").otherwise("direct").alias("amount_source")
+    return rows.select(*_ROW, source, *FIELDS, *amount_columns(amounts), *keep)

@@ -121,15 +121,26 @@ def name_columns(sheet_rows: DataFrame) -> DataFrame:
     """
     header = cells_to_width(F.col("header"), F.col("width"))
     raw_captions = F.transform(header, lambda value: F.coalesce(cell_value(value), F.lit("nan")))
+    numbered = F.filter(F.array_distinct("raw_captions"), lambda caption: caption.rlike(r"_[1-9][0-9]{0,8}\z"))
 
-    def add_name(names: Column, caption: Column) -> Column:
-        suffixed = F.transform(F.sequence(F.lit(1), "width"), lambda n: F.concat_ws("_", caption, n))
-        first_free = F.get(F.array_except(suffixed, F.concat("raw_captions", names)), 0)
-        return F.concat(names, F.array(F.when(F.array_contains(names, caption), first_free).otherwise(caption)))
+    def split_suffix(caption: Column) -> Column:
+        suffix = F.substring_index(caption, "_", -1)
+        stem = F.left(caption, F.length(caption) - F.length(suffix) - 1)
+        return F.struct(suffix.cast("int").alias("suffix"), stem.alias("stem"))
 
-    column_names = F.aggregate("raw_captions", F.array().cast("array<string>"), add_name)
-    named = headed_sheets(sheet_rows).withColumn("raw_captions", raw_captions)
-    return named.select("workbook_id", "raw_captions", column_names.alias("column_names"))
+    def column_name(caption: Column, column_no: Column) -> Column:
+        def skip(suffix: Column, taken: Column) -> Column:
+            return suffix + F.when((taken["stem"] == caption) & (taken["suffix"] <= suffix), 1).otherwise(0)
+
+        repeat_no = column_no - F.size(F.array_remove(F.slice("raw_captions", 1, column_no), caption))
+        return F.concat_ws("_", caption, F.when(repeat_no > 0, F.aggregate("taken", repeat_no, skip)))
+
+    return (
+        headed_sheets(sheet_rows)
+        .withColumn("raw_captions", raw_captions)
+        .withColumn("taken", F.sort_array(F.transform(numbered, split_suffix)))
+        .select("workbook_id", "raw_captions", F.transform("raw_captions", column_name).alias("column_names"))
+    )
 
 
 def list_column_names(sheet_rows: DataFrame) -> DataFrame:

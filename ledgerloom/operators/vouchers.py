@@ -6,50 +6,69 @@ on records, before they fan out into lines, and on slices of the posting order (
 so neither a huge invoice nor the single sequence of serials ends up in one task.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.billing import AMOUNTS
-from ledgerloom.functions.money import MONEY, money_sum
+from ledgerloom.functions.money import MONEY, from_cents, money_sum
 from ledgerloom.operators.cleaning import debit_count, eligible_records, gives_line, unpivot_charges
-from ledgerloom.operators.ordering import SLICE, add_carry, earlier_rows, earlier_slices, slice_by_range
+from ledgerloom.operators.ordering import SLICE, Sliced, add_carry, earlier_rows, earlier_slices, slice_rows
 from ledgerloom.rules import ENGINE_RULES, PostingRules
 from ledgerloom.template import CREDIT_ACCOUNT, CREDIT_KEY, DEBIT_KEY, LINE_COLUMNS
 
 
 @dataclass(frozen=True)
 class Posting:
-    """The outcome of one run, or of many runs told apart by the ``run_by`` columns.
+    """The outcome of one run, or of many runs told apart by the ``run_by`` columns."""
 
-    ``debits`` has one row per debit: the columns of its clean record, the line's own columns, and
-    its place as ``serial_no``, ``line_no``, ``batch_no``, ``invoice_line_no`` and ``run_line_no``.
-    """
-
-    debits: DataFrame
-    run_by: tuple[str, ...]
+    sliced: Sliced
     record_key: str
 
-    def vouchers(self, *further_aggregates: Column, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per voucher with its invoice, ``ic_code``, ``debit_lines`` and ``credit``.
+    @property
+    def run_by(self) -> Sequence[str]:
+        return self.sliced.group_by
 
-        ``keep`` names record columns that are the same throughout a run, such as its settings.
+    @property
+    def debits(self) -> DataFrame:
+        """One row per debit: the columns of its clean record, those of its line, and its place.
+
+        The place is ``serial_no``, ``line_no``, ``batch_no``, ``invoice_line_no`` and ``run_line_no``.
         """
+        return self.sliced.rows
+
+    def vouchers(self, *further_aggregates: Column) -> DataFrame:
+        """One row per voucher with its invoice, ``ic_code``, ``debit_lines`` and ``credit``."""
         ic_code = F.col("invoice_ic_code").alias("ic_code")
-        return self.debits.groupBy(*self.run_by, "serial_no", "invoice_no", "batch_no", ic_code, *keep).agg(
-            F.count("*").alias("debit_lines"),
-            (-F.sum("amount")).cast(MONEY).alias("credit"),
-            *further_aggregates,
+        return self.debits.groupBy(*self.run_by, "serial_no", "invoice_no", "batch_no", ic_code).agg(
+            F.count("*").alias("debit_lines"), from_cents(-F.sum("cents")).alias("credit"), *further_aggregates
         )
 
     def lines(self, keep: Sequence[str] = ()) -> DataFrame:
-        """All lines. A credit has ``line_no`` 0; a debit names the record it comes from."""
-        columns = [*self.run_by, "serial_no", "line_no", *LINE_COLUMNS, *keep]
-        credits = self.vouchers(keep=keep).withColumns(credit_columns(F.col("credit"), F.col("ic_code")))
-        debits = self.debits.select(*columns, self.record_key)
-        return debits.unionByName(credits.select(*columns), allowMissingColumns=True)
+        """All lines, each voucher's together and in order. A debit names the record it comes from.
+
+        ``keep`` names record columns that are the same throughout a run, such as its settings.
+        """
+        lines = with_credits(self.sliced, F.col("invoice_ic_code"), debit_only=[self.record_key])
+        return lines.select(*self.run_by, "serial_no", "line_no", *LINE_COLUMNS, *keep, self.record_key)
+
+    def dealt_by(self, part_no: Column) -> "Posting":
+        """The same posting with its vouchers dealt to the tasks by a number that they are not split by."""
+        slices = self.sliced.slices
+        debits = self.debits.withColumn(SLICE, (part_no % slices).cast("int")).repartitionById(slices, SLICE)
+        return replace(self, sliced=replace(self.sliced, rows=debits, cuts_groups=False))
+
+    def in_upload_order(self) -> "Posting":
+        """The same single run with whole vouchers in each task, and the tasks in order of their serials."""
+        if not self.sliced.cuts_groups:
+            return self
+        debits_per_task = math.ceil(len(AMOUNTS) * self.sliced.max_rows / self.sliced.slices)
+        debits_before_voucher = F.col("run_line_no") - F.col("line_no")
+        return self.dealt_by(F.floor(debits_before_voucher / debits_per_task))
 
 
 def post(
@@ -65,29 +84,38 @@ def post(
         run_by: non-null columns that separate runs; each run's serials start at 1.
         record_key: identifies a record within its run and gives the input order.
     """
-    return post_eligible(eligible_records(records, rules), rules, run_by, record_key)
+    return post_eligible(eligible_records(records, rules), rules, run_by, record_key, superset=records)
 
 
-def post_eligible(eligible: DataFrame, rules: PostingRules, run_by: Sequence[str], record_key: str) -> Posting:
+def post_eligible(
+    eligible: DataFrame, rules: PostingRules, run_by: Sequence[str], record_key: str, superset: DataFrame | None = None
+) -> Posting:
     """Like ``post``, for records that are already cleaned and filtered."""
     counted = eligible.withColumn("debit_count", debit_count(rules))
-    placed = place_records(counted, run_by, [rules.sort_field, record_key], rules.max_debits)
+    placed = place_records(counted, run_by, [rules.sort_field, record_key], rules.max_debits, superset)
+    charges = unpivot_charges(placed.rows.withColumn("posted_bits", _posted_bits(rules)), rules)
+    debits = charges.withColumns(_debit_columns(rules)).withColumn("amount", from_cents(F.col("cents")))
+    return Posting(replace(placed, rows=debits), record_key)
 
-    is_posted = [gives_line(F.col(amount), rules).cast("int") for amount in AMOUNTS]
-    posted_before = F.array(*[sum(is_posted[:amount_no], F.lit(0)) for amount_no in range(len(AMOUNTS))])
-    charges = unpivot_charges(placed.withColumn("posted_before", posted_before), rules)
-    is_reversal = (F.col("source_amount") < 0) & F.lit(rules.keep_sign)
-    debits = charges.withColumns(
-        {
-            **debit_place(F.get("posted_before", "amount_no"), rules.max_debits),
-            "posting_key": F.lit(DEBIT_KEY),
-            "amount": F.when(is_reversal, F.col("charge")).otherwise(-F.col("charge")),
-            "ref_key_1": F.col("ic_code" if rules.own_ic_code else "invoice_ic_code"),
-            "ref_key_2": F.col("cap_center_ref"),
-            "ref_key_3": F.col("emp_no_ref"),
-        }
-    )
-    return Posting(debits, tuple(run_by), record_key)
+
+@cache
+def _posted_bits(rules: PostingRules) -> Column:
+    """A bit for each of a record's amounts that gives a line, the lowest for the first amount."""
+    return sum(F.when(gives_line(F.col(name), rules), 1 << at).otherwise(0) for at, name in enumerate(AMOUNTS))
+
+
+@cache
+def _debit_columns(rules: PostingRules) -> dict[str, Column]:
+    posted_before = F.expr("bit_count(posted_bits & (shiftleft(1, amount_no) - 1))")
+    sign = -F.signum("source_amount").cast("int") if rules.keep_sign else -1
+    return {
+        **debit_place(posted_before, rules.max_debits),
+        "posting_key": F.lit(DEBIT_KEY),
+        "cents": F.col("charge_cents") * sign,
+        "ref_key_1": F.col("ic_code" if rules.own_ic_code else "invoice_ic_code"),
+        "ref_key_2": F.col("cap_center_ref"),
+        "ref_key_3": F.col("emp_no_ref"),
+    }
 
 
 def vouchers_needed(debit_lines: Column, max_debits: int = ENGINE_RULES.max_debits) -> Column:
@@ -100,35 +128,42 @@ def first_record(order_by: Sequence[str] = ("workday_id", "record_id")) -> Colum
 
 
 def place_records(
-    records: DataFrame, run_by: Sequence[str], order_by: Sequence[str], max_debits: int
-) -> DataFrame:
+    records: DataFrame,
+    run_by: Sequence[str],
+    order_by: Sequence[str],
+    max_debits: int,
+    superset: DataFrame | None = None,
+) -> Sliced:
     """Tell each record where its debits start. Needs ``invoice_no``, ``ic_code`` and ``debit_count``.
 
     Adds ``invoice_lines_before``, ``run_lines_before``, ``invoice_ic_code``, and
     ``serials_before``, the number of vouchers of the run's earlier invoices.
     """
-    invoice = [*run_by, "invoice_no"]
-    sliced = slice_by_range(records, [*invoice, *order_by])
-    carried = sliced.shuffle_with(_carries(sliced.rows, run_by, order_by, max_debits), run_by)
+    sliced = slice_rows(records, run_by, ["invoice_no", *order_by], superset)
+    carried = sliced.shuffled(partial(_carries, run_by=run_by, order_by=order_by, max_debits=max_debits))
 
-    in_invoice = earlier_rows(invoice, order_by)
-    open_invoice = F.when(F.col("open_invoice.invoice_no") == F.col("invoice_no"), F.col("open_invoice"))
+    def of_open_invoice(name: str) -> Column:
+        goes_on = sliced.carry("open_invoice.invoice_no") == F.col("invoice_no")
+        return F.when(goes_on, sliced.carry(f"open_invoice.{name}"))
+
+    in_invoice = earlier_rows([*run_by, "invoice_no"], order_by)
     local_ic_code = F.first("ic_code").over(in_invoice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_invoices = carried.withColumns(
         {
-            "invoice_lines_before": add_carry(open_invoice["lines"], F.sum("debit_count").over(in_invoice)),
-            "invoice_ic_code": F.coalesce(open_invoice["ic_code"], local_ic_code),
+            "invoice_lines_before": add_carry(of_open_invoice("lines"), F.sum("debit_count").over(in_invoice)),
+            "invoice_ic_code": F.coalesce(of_open_invoice("ic_code"), local_ic_code),
         }
     )
 
     in_run = earlier_rows(run_by, ["invoice_no", *order_by])
-    opened_before = add_carry(F.col("run_vouchers"), F.sum(_vouchers_opened(max_debits)).over(in_run))
-    return in_invoices.withColumns(
+    opened_before = add_carry(sliced.carry("run_vouchers"), F.sum(_vouchers_opened(max_debits)).over(in_run))
+    in_runs = in_invoices.withColumns(
         {
-            "run_lines_before": add_carry(F.col("run_lines"), F.sum("debit_count").over(in_run)),
+            "run_lines_before": add_carry(sliced.carry("run_lines"), F.sum("debit_count").over(in_run)),
             "serials_before": opened_before - vouchers_needed(F.col("invoice_lines_before"), max_debits),
         }
-    ).drop(SLICE, "open_invoice", "run_lines", "run_vouchers")
+    )
+    return replace(sliced, rows=in_runs)
 
 
 def _vouchers_opened(max_debits: int) -> Column:
@@ -162,7 +197,7 @@ def _carries(sliced: DataFrame, run_by: Sequence[str], order_by: Sequence[str],
         "open_invoice",
         F.sum("lines").over(run_so_far).alias("run_lines"),
         F.sum("vouchers").over(run_so_far).alias("run_vouchers"),
-    ).where(F.col("run_lines").isNotNull())
+    ).where(F.isnotnull("run_lines"))
 
 
 def debit_place(debits_before: Column, max_debits: int) -> dict[str, Column]:
@@ -178,18 +213,30 @@ def debit_place(debits_before: Column, max_debits: int) -> dict[str, Column]:
     }
 
 
-def credit_columns(amount: Column, ic_code: Column) -> dict[str, Column]:
-    """The columns in which a voucher's credit differs from its debits."""
-    no_text = F.lit(None).cast("string")
-    return {
-        "line_no": F.lit(0),
-        "posting_key": F.lit(CREDIT_KEY),
-        "account": F.lit(CREDIT_ACCOUNT),
-        "amount": amount,
+def with_credits(debits: Sliced, ic_code: Column, debit_only: Sequence[str] = ()) -> DataFrame:
+    """Put the balancing credit, as line 0, in front of each voucher's placed debits.
+
+    A credit repeats the voucher's first debit but for the line's own columns, and is null in
+    ``debit_only``. A voucher is small by the line limit, so one task may hold it; if no run is cut,
+    one already does and nothing is shuffled.
+    """
+    same_task = [] if debits.cuts_groups else [SLICE]
+    voucher = Window.partitionBy(*same_task, *debits.group_by, "serial_no").orderBy("line_no")
+    debited = F.sum("amount").over(voucher.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    credit = {
+        "line_no": 0,
+        "posting_key": CREDIT_KEY,
+        "account": CREDIT_ACCOUNT,
+        "amount": -F.col("debited").cast(debits.rows.schema["amount"].dataType),
         "ref_key_1": ic_code,
-        "ref_key_2": no_text,
-        "ref_key_3": no_text,
+        **dict.fromkeys(["ref_key_2", "ref_key_3", *debit_only]),
     }
+    sides, is_credit = F.expr("if(line_no = 1, array(true, false), array(false))"), F.col("is_credit")
+    return (
+        debits.rows.withColumn("debited", debited)
+        .withColumn("is_credit", F.explode_outer(sides))
+        .withColumns({name: F.when(is_credit, value).otherwise(F.col(name)) for name, value in credit.items()})
+    )
 
 
 def summarize_vouchers(lines: DataFrame, run_by: Sequence[str], *further_aggregates: Column) -> DataFrame:

@@ -79,7 +79,7 @@ def consolidated_script_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_upload_packages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of the consolidated run, written as .xlsx packages that each fit a worksheet."""
     records = read_table(spark, data_dir, "billing_records")
-    return consolidated.export_packages(records, new_work_folder(spark, "packages")).drop("path")
+    return consolidated.export_packages(records, new_work_folder(spark, "packages")).drop("upload_name", "path")
 
 
 def monthly_ledger_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

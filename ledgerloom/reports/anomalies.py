@@ -11,14 +11,15 @@ are in units of the usual variation. An amount that gives no line is not judged.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.billing import ACCOUNTS, AMOUNTS, NO_EMPLOYEE_NUMBER
+from ledgerloom.billing import AMOUNTS, NO_EMPLOYEE_NUMBER
 from ledgerloom.functions.money import rounded, usable_or_zero
-from ledgerloom.operators.cleaning import charge, eligible_records, gives_line
+from ledgerloom.operators.cleaning import account_at, charge, debit_count, eligible_records, gives_line
 from ledgerloom.operators.joins import attach
 from ledgerloom.operators.ordering import with_row_number
 from ledgerloom.session import materialize
@@ -29,105 +30,104 @@ MIN_HISTORY = 3
 _MIN_VARIATION = 0.05
 # The 5th and 95th percentile of a normal distribution are this many standard deviations apart.
 _QUANTILES, _QUANTILE_SPAN = [0.05, 0.5, 0.95], 3.29
+# Log ratios are counted in steps of this size, of which usable amounts allow only a few thousand.
+_HISTOGRAM_STEP = 0.01
 
-
-@dataclass(frozen=True)
-class Usual:
-    """The middle of a distribution and its robust standard deviation."""
-
-    middle: float = 0.0
-    variation: float = _MIN_VARIATION
-
-    @classmethod
-    def from_quantiles(cls, quantiles: list[float] | None) -> "Usual":
-        if not quantiles:
-            return cls()
-        low, middle, high = quantiles
-        return cls(middle, max((high - low) / _QUANTILE_SPAN, _MIN_VARIATION))
+_IDENTITY = ("record_id", "billing_month", "workday_id", "invoice_no")
 
 
 @dataclass(frozen=True)
 class AmountModel:
-    """What is usual for each amount's distance from its employee's level, and for each log ratio."""
+    """The usual log ratio of each amount (row) to each other (column), and its robust standard deviation.
+
+    The diagonal compares an amount with its employee's level.
+    """
 
-    history: dict[str, Usual]
-    mix: dict[tuple[str, str], Usual]
+    middles: np.ndarray
+    variations: np.ndarray
 
 
 def rank_anomalies(records: DataFrame) -> DataFrame:
     """Every record that gives a line, ranked within its month, with the amount that stands out most."""
-    logs = materialize(_with_levels(eligible_records(records)))
-    model = _fit(logs)
-    judgements = [_judge(name, account, model) for name, account in zip(AMOUNTS, ACCOUNTS)]
-    identity = ["record_id", "billing_month", "workday_id", "invoice_no"]
-    scored = logs.select(*identity, F.greatest(*judgements).alias("worst"))
-    scored = materialize(scored).where(F.isnotnull("worst")).withColumn("usualness", -F.col("worst.score"))
+    logs = materialize(_with_levels(eligible_records(records).where(debit_count() > 0)))
+    worst = logs.select(*_IDENTITY, "amounts", F.array_max(_verdicts(_fit(logs))).alias("worst"))
+    scored = materialize(
+        worst.select(
+            *_IDENTITY,
+            "worst.*",
+            F.get("amounts", "worst.amount_no").alias("amount"),
+            (-F.col("worst.score")).alias("usualness"),
+        )
+    )
     return with_row_number(scored, "check_rank", ["usualness", "record_id"], ["billing_month"]).select(
-        *identity,
+        *_IDENTITY,
         "check_rank",
-        F.col("worst.score").alias("anomaly_score"),
-        "worst.basis",
-        "worst.account",
-        charge(F.col("worst.amount")).alias("charge"),
-        rounded(usable_or_zero(F.exp("worst.expected"))).alias("expected_charge"),
+        F.col("score").alias("anomaly_score"),
+        "basis",
+        account_at("amount_no").alias("account"),
+        charge(F.col("amount")).alias("charge"),
+        rounded(usable_or_zero(F.exp("expected"))).alias("expected_charge"),
     )
 
 
-def _log(name: str) -> Column:
-    return F.col(f"{name}_log")
-
-
-def _level(name: str) -> Column:
-    return F.col(f"{name}_level")
-
-
 def _with_levels(eligible: DataFrame) -> DataFrame:
-    """Add each amount's logarithm and the employee's level: its mean without the highest and lowest."""
-    logs = eligible.select(
-        "record_id",
-        "billing_month",
-        "workday_id",
-        "invoice_no",
-        *AMOUNTS,
-        *[F.when(gives_line(F.col(name)), F.log(F.abs(name))).alias(f"{name}_log") for name in AMOUNTS],
-    )
+    """Each record's ``amounts``, their ``logs``, and its employee's ``levels``: means without the extremes."""
+    logs = [F.when(gives_line(F.col(name)), F.log(F.abs(name))) for name in AMOUNTS]
+    logged = eligible.select(*_IDENTITY, F.array(*AMOUNTS).alias("amounts"), F.array(*logs).alias("logs"))
 
     def trimmed_mean(value: Column) -> Column:
         count = F.count(value)
         return F.when(count >= MIN_HISTORY, F.try_divide(F.sum(value) - F.min(value) - F.max(value), count - 2))
 
+    # Sums of whole steps do not depend on the order of the rows, so neither do the ranks.
+    steps = [F.floor(log * 2.0**20) for log in logs]
     levels = (
-        logs.where(~F.col("workday_id").isin(*NO_EMPLOYEE_NUMBER))
+        eligible.where(~F.col("workday_id").isin(*NO_EMPLOYEE_NUMBER))
         .groupBy("workday_id")
-        .agg(F.count("*").alias("records"), *[trimmed_mean(_log(name)).alias(f"{name}_level") for name in AMOUNTS])
+        .agg(F.count("*").alias("records"), F.array(*[trimmed_mean(step) / 2.0**20 for step in steps]).alias("levels"))
     )
-    return attach(logs, levels, ["workday_id"], "records", ["record_id"], "left")
+    return attach(logged, levels, ["workday_id"], "records", ["record_id"], "left")
 
 
 def _fit(logs: DataFrame) -> AmountModel:
-    pairs = list(combinations(AMOUNTS, 2))
-    distances = [_log(name) - _level(name) for name in AMOUNTS] + [_log(one) - _log(other) for one, other in pairs]
-    quantiles = logs.agg(*[F.percentile_approx(distance, _QUANTILES, 1_000) for distance in distances]).first()
-    usual = [Usual.from_quantiles(found) for found in quantiles]
-    mix = dict(zip(pairs, usual[len(AMOUNTS) :]))
-    mirrored = {(other, one): Usual(-ratio.middle, ratio.variation) for (one, other), ratio in mix.items()}
-    return AmountModel(dict(zip(AMOUNTS, usual)), mix | mirrored)
-
-
-def _judge(name: str, account: int, model: AmountModel) -> Column:
-    """One amount's score, its basis and the expected logarithm; null if the amount gives no line."""
-
-    def against(expected: Column, variation: float, basis: str) -> Column:
-        score = F.abs(_log(name) - expected) / variation
-        verdict = F.struct(score.alias("score"), F.lit(basis).alias("basis"), expected.alias("expected"))
-        return F.when(score.isNotNull(), verdict)
-
-    ratios = {other: model.mix[name, other] for other in AMOUNTS if other != name}
-    by_ratio = [against(_log(other) + usual.middle, usual.variation, "mix") for other, usual in ratios.items()]
-    # A slip puts an amount at odds with all the others, but each of those only with that one.
-    verdict = F.coalesce(
-        against(_level(name), model.history[name].variation, "history"),
-        F.least(*by_ratio),
-        against(_log(name), _MIN_VARIATION, "none"),
+    """Learn the model from exact histograms, which stay small however many records there are."""
+    size = len(AMOUNTS)
+    pairs = list(combinations_with_replacement(range(size), 2))
+    ratios = [F.get("logs", one) - F.get("levels" if one == other else "logs", other) for one, other in pairs]
+    quantiles = (
+        logs.select(F.posexplode(F.array(*ratios)).alias("pair_no", "ratio"))
+        .where(F.isnotnull("ratio"))
+        .groupBy("pair_no", F.floor(F.col("ratio") / _HISTOGRAM_STEP + 0.5).alias("steps"))
+        .count()
+        .groupBy("pair_no")
+        .agg(F.percentile(F.col("steps") * _HISTOGRAM_STEP, _QUANTILES, F.col("count")))
     )
-    return verdict.withField("account", F.lit(account)).withField("amount", F.col(name))
+    middles, variations = np.zeros((size, size)), np.zeros((size, size))
+    for pair_no, (low, middle, high) in quantiles.collect():
+        middles[pairs[pair_no]], variations[pairs[pair_no]] = middle, (high - low) / _QUANTILE_SPAN
+    for one, other in combinations(range(size), 2):
+        middles[other, one], variations[other, one] = -middles[one, other], variations[one, other]
+    return AmountModel(middles, np.maximum(variations, _MIN_VARIATION))
+
+
+def _verdicts(model: AmountModel) -> Column:
+    """For each amount that gives a line: ``score``, its ``basis``, the ``expected`` logarithm and ``amount_no``."""
+    middles, variations = F.lit(model.middles.tolist()), F.lit(model.variations.tolist())
+
+    def judge(log: Column, amount_no: Column) -> Column:
+        def against(expected: Column, compared_no: Column, basis: str) -> Column:
+            score = F.abs(log - expected) / variations[amount_no][compared_no]
+            parts = {"score": score, "basis": F.lit(basis), "expected": expected, "amount_no": amount_no}
+            return F.when(score.isNotNull(), F.struct(*[part.alias(name) for name, part in parts.items()]))
+
+        def by_ratio(other: Column, other_no: Column) -> Column:
+            return F.when(other_no != amount_no, against(other + middles[amount_no][other_no], other_no, "mix"))
+
+        # A slip puts an amount at odds with all the others, but each of those only with that one.
+        return F.coalesce(
+            against(F.get("levels", amount_no), amount_no, "history"),
+            F.array_min(F.transform("logs", by_ratio)),
+            against(log, amount_no, "none"),
+        )
+
+    return F.transform("logs", judge)

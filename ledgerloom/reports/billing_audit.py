@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.billing import AMOUNTS, BILLABLE, BILLED, FIELDS
 from ledgerloom.functions.labels import first_label
-from ledgerloom.functions.money import MONEY_SUM, from_cents, money_sum, signed_cents
-from ledgerloom.functions.text import letters_key
+from ledgerloom.functions.money import MONEY_SUM, from_cents, money_sum, signed_cents, usable_or_zero
+from ledgerloom.functions.text import letters_key, stripped
 from ledgerloom.operators.cleaning import (
     charge,
     clean_records,
@@ -17,6 +17,7 @@ from ledgerloom.operators.cleaning import (
     is_billable,
     is_billed,
     is_eligible,
+    record_cents,
     record_charge,
     unpivot_charges,
 )
@@ -83,17 +84,20 @@ def find_near_misses(records: DataFrame) -> DataFrame:
 
 def compare_rule_sets(records: DataFrame) -> DataFrame:
     """Per invoice, the lines, vouchers and credit under the engine rules and under the script rules."""
+    # The script rules keep a subset of the records that the engine rules keep.
+    by_invoice = (
+        eligible_records(records)
+        .withColumn("in_script_run", is_eligible(SCRIPT_RULES).cast("int"))
+        .groupBy("invoice_no")
+    )
     lines, vouchers, credits = [], [], []
-    for name, rules in {"engine": ENGINE_RULES, "script": SCRIPT_RULES}.items():
-        line_count = F.sum(F.when(is_eligible(rules), debit_count(rules)).otherwise(0))
+    for name, rules, counts in (("engine", ENGINE_RULES, 1), ("script", SCRIPT_RULES, F.col("in_script_run"))):
+        line_count = F.sum(debit_count(rules) * counts)
         lines.append(line_count.alias(f"{name}_lines"))
         vouchers.append(vouchers_needed(line_count, rules.max_debits).alias(f"{name}_vouchers"))
-        credits.append(money_sum(record_charge(rules), where=is_eligible(rules)).alias(f"{name}_credit"))
-    # The script rules keep a subset of the records that the engine rules keep.
+        credits.append(money_sum(from_cents(record_cents(rules) * counts)).alias(f"{name}_credit"))
     return (
-        eligible_records(records)
-        .groupBy("invoice_no")
-        .agg(*lines, *vouchers, *credits)
+        by_invoice.agg(*lines, *vouchers, *credits)
         .where(F.col("engine_lines") + F.col("script_lines") > 0)
         .withColumn("credit_diff", (F.col("script_credit") - F.col("engine_credit")).cast(MONEY_SUM))
     )
@@ -159,13 +163,11 @@ def find_ic_code_conflicts(records: DataFrame) -> DataFrame:
 def find_repeated_records(records: DataFrame) -> DataFrame:
     """Eligible records that equal an earlier one in month, fields and amounts, and so charge twice."""
     content = ["billing_month", *FIELDS, *AMOUNTS]
-    # Adding zero turns -0.0 into 0.0, so that equal amounts also hash alike.
-    digest = F.xxhash64("billing_month", *FIELDS, *[F.col(name) + 0.0 for name in AMOUNTS])
-    eligible = eligible_records(records).withColumn("digest", digest)
-
-    # Digests narrow the search cheaply; only the few suspects are then compared in full.
-    repeated = eligible.groupBy("digest").agg(F.count("*").alias("suspects")).where(F.col("suspects") > 1)
-    suspects = materialize(attach(eligible, repeated, ["digest"], "suspects", ["record_id"]))
+    # A digest of part of the content narrows the search cheaply; only the suspects are compared in full.
+    sizes = [F.abs(usable_or_zero(F.col(name))) for name in AMOUNTS]
+    digested = records.withColumn("digest", F.xxhash64("billing_month", stripped(F.col("workday_id")), *sizes))
+    repeated = digested.groupBy("digest").agg(F.count("*").alias("suspects")).where(F.col("suspects") > 1)
+    suspects = eligible_records(materialize(attach(digested, repeated, ["digest"], "suspects", ["record_id"])))
     originals = suspects.groupBy(*content).agg(
         F.min(F.struct("record_id", "source_file")).alias("original"), F.count("*").alias("copies")
     )
@@ -186,12 +188,11 @@ def find_repeated_records(records: DataFrame) -> DataFrame:
 def find_amount_outliers(records: DataFrame, factor: int = 10) -> DataFrame:
     """Charges above ``factor`` times the exact median charge of their center and account."""
     group = ["cap_center", "account"]
-    charges = unpivot_charges(eligible_records(records)).select("record_id", *group, "charge")
-    medians = lower_medians(charges, group, "charge").withColumnRenamed("median", "median_charge")
+    charges = unpivot_charges(eligible_records(records))
     return (
-        attach(charges, medians, group, "group_rows", ["record_id"])
-        .where(F.col("charge") > factor * F.col("median_charge"))
-        .select("record_id", "account", "cap_center", "charge", "median_charge")
+        attach(charges, lower_medians(charges, group, "charge_cents"), group, "group_rows", ["record_id"])
+        .where(F.col("charge_cents") > factor * F.col("median"))
+        .select("record_id", "account", "cap_center", "charge", from_cents(F.col("median")).alias("median_charge"))
     )
 
 

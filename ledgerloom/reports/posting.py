@@ -18,7 +18,7 @@ from ledgerloom.template import CREDIT_ACCOUNT, HEAD_ROW_KINDS, HEAD_ROWS
 def records_in_posting_order(records: DataFrame, rules: PostingRules = ENGINE_RULES) -> DataFrame:
     """The eligible records, cleaned, with their place in the posting order as ``sort_no``."""
     eligible = eligible_records(records.select("record_id", *FIELDS, *AMOUNTS), rules)
-    numbered = with_row_number(eligible, "sort_no", ["invoice_no", rules.sort_field, "record_id"])
+    numbered = with_row_number(eligible, "sort_no", ["invoice_no", rules.sort_field, "record_id"], superset=records)
     flags = ["used_fallback"] if rules.employee_fallback else []
     return numbered.select("record_id", "sort_no", *FIELDS, *flags, *AMOUNTS)
 
@@ -95,14 +95,15 @@ def total_run(records: DataFrame, rules: PostingRules = ENGINE_RULES) -> DataFra
 
 def lay_out_upload(records: DataFrame, rules: PostingRules = ENGINE_RULES) -> DataFrame:
     """Every row of the run's upload with its ``sheet_row``, as if a worksheet had no row limit."""
-    posting = post(records, rules)
     # Above a debit lie the head, the earlier debits, a credit per voucher so far, and one spacer fewer.
-    debit_row = HEAD_ROWS + F.col("run_line_no") + 2 * F.col("serial_no") - 1
+    debit_row = (HEAD_ROWS + F.col("run_line_no") + 2 * F.col("serial_no") - 1).alias("debit_row")
+    debits = materialize(post(records, rules).debits.select(debit_row, "serial_no", "invoice_no", "account", "amount"))
     vouchers = materialize(
-        posting.vouchers(
-            (F.min(debit_row) - 1).alias("credit_row"),
-            (F.max(debit_row) + 1).alias("spacer_row"),
+        debits.groupBy("serial_no", "invoice_no").agg(
+            (F.min("debit_row") - 1).alias("credit_row"),
+            (F.max("debit_row") + 1).alias("spacer_row"),
             F.sum("amount").alias("debited"),
+            (-F.sum("amount")).cast(MONEY).alias("credit"),
         )
     )
     run = vouchers.agg(
@@ -114,7 +115,7 @@ def lay_out_upload(records: DataFrame, rules: PostingRules = ENGINE_RULES) -> Da
         return source.select(sheet_row.alias("sheet_row"), F.lit(kind).alias("row_kind"), *values)
 
     credit = [F.lit(CREDIT_ACCOUNT).alias("account"), F.col("credit").alias("amount")]
-    layout = rows(posting.debits, debit_row, "debit", "serial_no", "invoice_no", "account", "amount")
+    layout = rows(debits, F.col("debit_row"), "debit", "serial_no", "invoice_no", "account", "amount")
     for part in (
         rows(vouchers, F.col("credit_row"), "credit", "serial_no", "invoice_no", *credit),
         rows(vouchers, F.col("spacer_row"), "spacer"),

@@ -13,7 +13,7 @@ from ledgerloom.billing import (
     FIELD_POSITIONS,
     NARROW_WIDTH,
 )
-from ledgerloom.functions.cells import cell, cell_number, cell_text, derived_amounts, numeral, stated_amounts
+from ledgerloom.functions.cells import cell, cell_sums, cell_text, component_positions, numeral, stated_positions
 from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.money import MONEY, MONEY_SUM, from_cents, is_usable, money_sum, rounded, signed_cents
 from ledgerloom.operators.cleaning import account_at, eligible_records, is_eligible, record_charge
@@ -44,19 +44,16 @@ def find_unreadable_amounts(sheet_rows: DataFrame) -> DataFrame:
 
 def compare_stated_with_derived(sheet_rows: DataFrame) -> DataFrame:
     """The stated amounts that are off from the sum of their pay and overhead columns."""
-    pairs = [
-        F.struct(stated.alias("stated"), derived.alias("derived"))
-        for stated, derived in zip(stated_amounts().values(), derived_amounts().values())
-    ]
+    sums = cell_sums(F.concat(stated_positions(), component_positions())).alias("sums")
     return (
-        full_width_rows(sheet_rows, F.array(*pairs).alias("pairs"))
-        .select("workbook_id", "row_no", F.posexplode_outer("pairs").alias("amount_no", "pair"))
+        full_width_rows(sheet_rows, sums)
+        .withColumn("amount_no", F.explode(F.lit(list(range(len(AMOUNTS))))))
         .select(
             "workbook_id",
             "row_no",
             account_at("amount_no").alias("account"),
-            rounded(F.col("pair.stated")).alias("stated"),
-            rounded(F.col("pair.derived")).alias("derived"),
+            rounded(F.get("sums", "amount_no")).alias("stated"),
+            rounded(F.get("sums", F.col("amount_no") + len(AMOUNTS))).alias("derived"),
         )
         .withColumn("diff", (F.col("stated") - F.col("derived")).cast(MONEY))
         .where(F.abs("diff") > F.lit(BALANCE_TOLERANCE))
@@ -66,16 +63,15 @@ def compare_stated_with_derived(sheet_rows: DataFrame) -> DataFrame:
 def tie_out_billable_totals(sheet_rows: DataFrame) -> DataFrame:
     """Per sheet and invoice, the stated billable total against the sum of the six ledger amounts."""
     fields = ("workday_id", "classification", "billed_status", "invoice_no")
-    rows = full_width_rows(
-        sheet_rows,
-        *[cell_text(cell(FIELD_POSITIONS[field])).alias(field) for field in fields],
-        *[amount.alias(name) for name, amount in stated_amounts().items()],
-        cell_number(cell(EXTRACT_POSITIONS["total_billable"])).alias("total_billable"),
-    )
-    ledger = from_cents(sum(signed_cents(F.col(name)) for name in AMOUNTS))
+    texts = {field: cell_text(cell(FIELD_POSITIONS[field])) for field in fields}
+    positions = F.concat(stated_positions(), F.lit([[EXTRACT_POSITIONS["total_billable"]]]))
+    in_cents = F.transform(cell_sums(positions), signed_cents).alias("cents")
+    rows = data_rows(sheet_rows).withColumns(texts).where(is_eligible())
+    full_sheets = index_sheets(sheet_rows).where(F.col("layout") == "direct")
+    *ledger, stated = (F.get("cents", at) for at in range(len(AMOUNTS) + 1))
     return (
-        rows.where(is_eligible())
-        .withColumns({"stated": rounded(F.col("total_billable")), "ledger": ledger})
+        with_sheet_facts(rows.select("workbook_id", "row_no", "invoice_no", in_cents), full_sheets)
+        .withColumns({"stated": from_cents(stated), "ledger": from_cents(sum(ledger))})
         .groupBy("workbook_id", "invoice_no")
         .agg(
             F.count("*").alias("row_count"),

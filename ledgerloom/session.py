@@ -1,24 +1,41 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_ROWS_PER_TASK = 4_000_000
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Settings that change speed but no result, and that a running session accepts.
+TUNING = {
+    # The JVM only interprets longer methods, so a wide stage is faster without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond this many groups in a task, Spark sorts all rows to build sketches.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the jobs work best with. Any other session works as well."""
     builder = SparkSession.builder.appName("ledgerloom").config(map=SESSION_DEFAULTS | (config or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The same session with each ``TUNING`` setting that its owner has left open."""
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,13 +58,15 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
+    """Compute ``df`` once into the shared folder, where it outlives any executor. Row order is kept."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """The session's shuffle partitions, but fewer if tasks would idle and more if they would be huge."""
+    usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows / min_rows_per_task)
+    return math.ceil(max(1, usual, rows / MAX_ROWS_PER_TASK))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

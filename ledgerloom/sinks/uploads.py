@@ -1,34 +1,37 @@
 """Writing voucher lines in the ledger's template.
 
 An upload file has a label row, a blank row and the captions, then each voucher followed by a
-spacer, and last the control total. The executors write the files, one task per file.
+spacer, and last the control total. Spark brings each file's lines together, sorts them and numbers
+their rows; the executors then stream them into the files.
 """
 
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_SUM
-from ledgerloom.session import materialize, shuffle_partitions
-from ledgerloom.sinks.formats import UPLOAD_FORMATS, UploadFormat
+from ledgerloom.sinks.formats import UPLOAD_FORMATS, UploadFormat, concat
 from ledgerloom.template import (
     CAPTIONS,
     CREDIT_KEY,
     FILLED_FROM,
     HEAD_ROWS,
     LABEL_STYLES,
+    LINE_COLUMNS,
+    MAX_VOUCHER_LINES,
     NUMERIC_TYPES,
-    Cells,
+    SETTING_COLUMNS,
     head_cells,
     template_columns,
 )
@@ -42,120 +45,124 @@ def package_no(vouchers_per_package: int = VOUCHERS_PER_PACKAGE) -> Column:
     return F.floor((F.col("serial_no") - 1) / vouchers_per_package)
 
 
-def upload_rows(line_count: Column, vouchers: Column) -> Column:
+def upload_rows[T: (int, Column)](line_count: T, vouchers: T) -> T:
     """The rows that an upload takes: head rows, lines, spacers and the control total."""
     return HEAD_ROWS + line_count + vouchers + 1
 
 
-def head_rows(settings: DataFrame, *keep: str) -> DataFrame:
-    """For each row of resolved settings and each ``label_style``: the three head rows as 37 ``cells``."""
+def vouchers_that_fit(max_rows: int) -> int:
+    """How many vouchers a package may have so that its file is sure to stay within ``max_rows``."""
+    return min((max_rows - upload_rows(0, 0)) // (MAX_VOUCHER_LINES + 1), VOUCHERS_PER_PACKAGE)
 
-    def as_array(cells: Cells) -> Column:
-        return F.array(*[F.lit(cells.get(name)).cast("string") for name in CAPTIONS])
 
+def head_rows(settings: DataFrame, *keep: str) -> DataFrame:
+    """For each row of resolved settings and each ``label_style``: the three head rows as 37 ``cells``."""
+    texts, empty = {name: F.col(name).cast("string") for name in SETTING_COLUMNS}, F.lit(None).cast("string")
     rows = [
-        F.struct(F.lit(style).alias("label_style"), F.lit(at).alias("sheet_row"), as_array(cells).alias("cells"))
+        F.struct(
+            F.lit(style).alias("label_style"),
+            F.lit(sheet_row).alias("sheet_row"),
+            F.array(*[F.lit(cells.get(name, empty)) for name in CAPTIONS]).alias("cells"),
+        )
         for style in LABEL_STYLES
-        for at, cells in enumerate(head_cells(style), 1)
+        for sheet_row, cells in enumerate(head_cells(style, texts), 1)
     ]
     return settings.select(*keep, F.inline(F.array(*rows)))
 
 
 def write_upload_table(lines: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write one run of any size under the template captions, in part files that are in upload order."""
-    ordered = lines.orderBy("serial_no", "line_no").select(*template_columns()).toDF(*CAPTIONS.values())
+    """Write a run of any size under the template captions. The part files keep the order of ``lines``."""
     csv_options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    ordered.write.save(path, file_format, **(csv_options if file_format == "csv" else {}))
+    captioned = lines.select(*template_columns()).toDF(*CAPTIONS.values())
+    captioned.write.save(path, file_format, **(csv_options if file_format == "csv" else {}))
 
 
-def write_upload_files(
-    lines: DataFrame, folder: str, file_format: str = "xlsx", label_style: str = "engine", keep: Sequence[str] = ()
-) -> DataFrame:
-    """Write one file per ``upload_name`` and return the manifest, which describes each file.
+def lay_out_files(lines: DataFrame, keep: Sequence[str] = (), partitioned_by: Sequence[str] = ()) -> DataFrame:
+    """Put each file's lines together and in order, adding ``sheet_row`` and, on the first, the ``file`` totals.
 
     Args:
-        lines: voucher lines with their settings and ``upload_name``, the file's path below
-            ``folder`` without the ending. A file holds consecutive serials of one run, and the
-            caller bounds its size, for instance by ``package_no``.
-        folder: an absolute path or URI that every executor can write to.
+        lines: voucher lines with ``upload_name``, the file's path below its folder without the ending.
+            A file holds consecutive serials of one run, and the caller bounds its size.
         keep: columns that are the same throughout a file, to be repeated in the manifest.
+        partitioned_by: such columns by which the lines are partitioned already, which spares a shuffle.
     """
-    upload_format = UPLOAD_FORMATS[file_format]
-    # Files differ in size, so they are dealt to more tasks than usual to even out the load.
-    by_file = lines.repartition(4 * shuffle_partitions(lines.sparkSession), "upload_name")
-    laid_out = _lay_out(by_file, F.concat(F.lit(f"{folder}/"), "upload_name", F.lit(f".{file_format}")), keep)
-    rendered = _render(laid_out, upload_format, label_style)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file, chunks in groupby(_chunks(batches), itemgetter(0)):
-            _write_file(file.as_py(), upload_format, map(itemgetter(1), chunks))
-            yield pa.RecordBatch.from_struct_array(pa.repeat(file, 1))
-
-    return materialize(rendered.mapInArrow(write, rendered.schema["file"].dataType).drop("text_bytes"))
-
-
-def _lay_out(lines: DataFrame, path: Column, keep: Sequence[str]) -> DataFrame:
-    """Add each line's ``sheet_row``, whether it ``ends_voucher``, and the totals of its ``file``."""
-    in_order = Window.partitionBy("upload_name").orderBy("serial_no", "line_no")
+    in_order = Window.partitionBy(*partitioned_by, "upload_name").orderBy("serial_no", "line_no")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     serial_no, amount = F.col("serial_no"), F.col("amount")
-    credit = F.when(F.col("posting_key") == CREDIT_KEY, amount)
+    first_serial_no, line_in_file = F.min(serial_no).over(whole), F.row_number().over(in_order)
     texts = [source for name, source in FILLED_FROM.items() if name not in NUMERIC_TYPES]
     file = F.struct(
         *keep,
-        path.alias("path"),
-        F.min(serial_no).over(whole).alias("first_serial_no"),
+        "upload_name",
+        first_serial_no.alias("first_serial_no"),
         F.max(serial_no).over(whole).alias("last_serial_no"),
         F.count("*").over(whole).alias("line_count"),
-        F.sum(credit).over(whole).cast(MONEY_SUM).alias("credit_total"),
+        F.sum(F.when(F.col("posting_key") == CREDIT_KEY, amount)).over(whole).cast(MONEY_SUM).alias("credit_total"),
         F.sum(amount).over(whole).cast(MONEY_SUM).alias("control_total"),
         F.sum(F.octet_length(F.concat_ws("", *texts))).over(whole).alias("text_bytes"),
     )
-    spacers_before = serial_no - F.col("file.first_serial_no")
+    spacers_before = serial_no - first_serial_no
     return lines.withColumns(
-        {
-            "file": file,
-            "line_in_file": F.row_number().over(in_order),
-            "ends_voucher": ~F.lead(serial_no).over(in_order).eqNullSafe(serial_no),
-        }
-    ).withColumn("sheet_row", HEAD_ROWS + F.col("line_in_file") + spacers_before)
-
-
-def _render(laid_out: DataFrame, upload_format: UploadFormat, label_style: str) -> DataFrame:
-    """Each line as ``text``, with the rows that frame it. ``file`` is set on a file's first line only."""
-    sheet_row, line_in_file = F.col("sheet_row"), F.col("line_in_file")
-    head = [upload_format.row(cells, F.lit(at)) for at, cells in enumerate(head_cells(label_style), 1)]
-    control = upload_format.control_row(F.col("file.control_total"), sheet_row + 2)
-    text = F.concat_ws(
-        "",
-        F.when(line_in_file == 1, F.concat(*head)),
-        upload_format.row({name: F.col(source) for name, source in FILLED_FROM.items()}, sheet_row),
-        F.when(F.col("ends_voucher"), upload_format.row({}, sheet_row + 1)),
-        F.when(line_in_file == F.col("file.line_count"), control),
+        {"sheet_row": HEAD_ROWS + line_in_file + spacers_before, "file": F.when(line_in_file == 1, file)}
     )
-    return laid_out.select(F.when(line_in_file == 1, F.col("file")).alias("file"), text.alias("text"))
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, memoryview]]:
-    """Runs of rendered rows with the file they belong to, as views into the Arrow buffers."""
-    file = None
+def write_upload_files(laid_out: DataFrame, folder: str, file_format: str, label_style: str) -> DataFrame:
+    """The manifest of the files, which are written when it is computed. Store it rather than reuse it.
+
+    Args:
+        laid_out: lines with their settings, from ``lay_out_files``.
+        folder: an absolute path or URI that every executor can write to.
+    """
+    upload_format = UPLOAD_FORMATS[file_format]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first_line, chunks in groupby(_rendered_chunks(batches, upload_format), itemgetter(0)):
+            [values] = first_line.to_pylist()
+            path = f"{folder}/{values['file']['upload_name']}.{file_format}"
+            _write_file(path, upload_format, label_style, values, map(itemgetter(1), chunks))
+            yield pa.RecordBatch.from_struct_array(first_line["file"])
+
+    needed = laid_out.select("file", "sheet_row", "serial_no", *LINE_COLUMNS, *SETTING_COLUMNS)
+    path = F.concat(F.lit(f"{folder}/"), "upload_name", F.lit(f".{file_format}"))
+    return needed.mapInArrow(write, needed.schema["file"].dataType).withColumn("path", path).drop("text_bytes")
+
+
+def _rendered_chunks(
+    batches: Iterator[pa.RecordBatch], upload_format: UploadFormat
+) -> Iterator[tuple[pa.RecordBatch, memoryview]]:
+    """Runs of encoded rows, as views into Arrow's buffers, each with the first line of its file."""
+    first_line = None
     for batch in batches:
-        files, texts = batch["file"], batch["text"].cast(pa.large_string())
+        starts_file = batch["file"].is_valid()
+        follows_voucher = pc.and_not(pc.equal(batch["posting_key"], CREDIT_KEY), starts_file)
+        texts = concat(
+            pc.if_else(follows_voucher, upload_format.spacer, "").cast(pa.large_string()),
+            upload_format.row({name: batch[source] for name, source in FILLED_FROM.items()}, batch["sheet_row"]),
+        )
         _, offset_buffer, text_buffer = texts.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset :]
-        starts = np.flatnonzero(files.is_valid().to_numpy(zero_copy_only=False))
-        for start, end in pairwise(sorted({0, *starts.tolist(), len(batch)})):
-            file = files[start] if files[start].is_valid else file
-            yield file, memoryview(text_buffer)[offsets[start] : offsets[end]]
+        offsets = np.frombuffer(offset_buffer, np.int64)
+        starts = set(pc.indices_nonzero(starts_file).to_pylist())
+        for start, end in pairwise(sorted({0, *starts, len(batch)})):
+            first_line = batch.slice(start, 1) if start in starts else first_line
+            yield first_line, memoryview(text_buffer)[offsets[start] : offsets[end]]
 
 
-def _write_file(file: dict, upload_format: UploadFormat, rows: Iterator[memoryview]) -> None:
+def _write_file(
+    target: str, upload_format: UploadFormat, label_style: str, first_line: dict, lines: Iterator[memoryview]
+) -> None:
     """Write under a hidden name and rename, so a lost or repeated task never leaves half a file."""
-    file_system, path = FileSystem.from_uri(_arrow_uri(file["path"]))
+    file = first_line["file"]
+    head = "".join(upload_format.row(cells, at) for at, cells in enumerate(head_cells(label_style, first_line), 1))
+    last_row = upload_rows(file["line_count"], file["last_serial_no"] - file["first_serial_no"] + 1)
+    foot = upload_format.spacer + upload_format.control_row(file["control_total"], last_row)
+
+    file_system, path = FileSystem.from_uri(_arrow_uri(target))
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
+    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+        rows = chain([head.encode()], lines, [foot.encode()])
         upload_format.write(stream, rows, file["line_count"], file["text_bytes"])
     file_system.move(draft, path)
 

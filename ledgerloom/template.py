@@ -2,13 +2,11 @@
 
 from collections.abc import Mapping
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The filled cells of one upload row by template column. A str is a fixed text.
-Cells = Mapping[str, Column | str]
-
 # Posting keys, the account of the balancing credit, and the ledger's limits on one voucher.
 CREDIT_KEY = "40"
 DEBIT_KEY = "50"
@@ -109,18 +107,17 @@ _LABELS_BY_STYLE = {
 }
 
 
-def template_columns() -> list[Column]:
+@cache
+def template_columns() -> tuple[Column, ...]:
     """The 37 template columns of a voucher line that carries its run settings."""
     empty = F.lit(None).cast("string")
-    return [(F.col(FILLED_FROM[name]) if name in FILLED_FROM else empty).alias(name) for name in CAPTIONS]
+    return tuple((F.col(FILLED_FROM[name]) if name in FILLED_FROM else empty).alias(name) for name in CAPTIONS)
+
 
+def head_cells[T](label_style: str, settings: Mapping[str, T]) -> list[Mapping[str, T | str]]:
+    """The filled cells of the label row, the blank row and the captions, by template column.
 
-def head_cells(label_style: str) -> list[Cells]:
-    """The label row, the blank row and the captions. A label is a fixed text or else the run's setting."""
-    labels = _LABELS_BY_STYLE[label_style]
-    label_row = {
-        name: labels.get(source) or F.col(source)
-        for name, source in FILLED_FROM.items()
-        if source in labels or source in _SETTINGS_IN_LABEL_ROW
-    }
-    return [label_row, {}, CAPTIONS]
+    A label is a fixed text or else one of the run's ``settings``, which may be values or columns.
+    """
+    labels = {name: settings[name] for name in _SETTINGS_IN_LABEL_ROW} | _LABELS_BY_STYLE[label_style]
+    return [{name: labels[source] for name, source in FILLED_FROM.items() if source in labels}, {}, CAPTIONS]
