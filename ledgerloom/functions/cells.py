@@ -48,12 +48,12 @@ def cells_to_width(cells: Column, width: Column) -> Column:
 
 def is_present(value: Column) -> Column:
     """True unless the cell is a missing-value token; null for a null cell."""
-    return ~value.isin(*_missing_tokens())
+    return ~F.array_contains(_missing_tokens(), value)
 
 
 @cache
-def _missing_tokens() -> list[Column]:
-    return list(map(F.lit, MISSING_TOKENS))
+def _missing_tokens() -> Column:
+    return F.lit(list(MISSING_TOKENS))
 
 
 def cell_value(value: Column) -> Column:

@@ -11,10 +11,16 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def is_ledger_date(text: Column) -> Column:
-    """Whether ``text`` is a real day from 1900 on, written as DDMMYYYY. Never null."""
+def ledger_date(text: Column) -> Column:
+    """The day that ``text`` names as DDMMYYYY, or null unless that is a real day from 1900 on."""
     day, month, year = (F.substring(text, at, size).try_cast("int") for at, size in ((1, 2), (3, 2), (5, 4)))
     names_a_month = text.rlike(r"\A[0-9]{8}\z") & month.between(1, 12) & (year >= 1900)
     # Spark may evaluate a shared expression ahead of its guard, so make_date never sees a bad month.
     first_day = F.make_date(year, F.when(names_a_month, month), F.lit(1))
-    return F.coalesce(day.between(1, F.dayofmonth(F.last_day(first_day))), F.lit(False))
+    date = F.date_add(first_day, day - 1)
+    return F.when(F.month(date) == month, date)
+
+
+def month_label(day: Column) -> Column:
+    """The month of a day as it is written in uploads, like Feb'26."""
+    return F.concat(F.date_format(day, "MMM"), F.lit("'"), F.date_format(day, "yy"))

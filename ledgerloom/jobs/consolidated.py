@@ -39,7 +39,7 @@ class ConsolidatedRun:
 
 def upload_name(spark: SparkSession, settings: RunSettings, rules: PostingRules = ENGINE_RULES) -> str:
     """The name of a run's output, after its month label."""
-    label = settings.columns()["script_file_label" if rules.label_style == "script" else "file_label"]
+    label = settings.columns()[rules.file_label]
     return f"{UPLOAD_NAME_PREFIX}_{spark.sql('VALUES 1').select(file_token(label)).first()[0]}"
 
 

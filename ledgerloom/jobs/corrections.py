@@ -42,6 +42,9 @@ class BillingTable:
         self._loaded = Store(spark, f"{path}/records")
         self.changes = KeyedTable(Store(spark, f"{path}/changes"), CHANGE_KEY, CHANGE_VERSION)
 
+    def is_loaded(self) -> bool:
+        return bool(self._loaded.commits())
+
     def load(self, records: DataFrame) -> None:
         """Add records whose ids the table does not hold yet."""
         with self._loaded.commit() as commit:

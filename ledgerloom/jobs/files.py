@@ -1,6 +1,6 @@
 """From file to file: each delivered .xlsx or CSV billing sheet becomes one upload."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import file_token
 from ledgerloom.jobs.workbooks import UploadOptions, WorkbookRun, post_roster, unless_failed
+from ledgerloom.mapping.strategies import SheetMapper, by_position
 from ledgerloom.operators.joins import attach
-from ledgerloom.operators.records import standard_sheets
 from ledgerloom.rules import ENGINE_RULES, PostingRules
 from ledgerloom.session import materialize
 from ledgerloom.settings import DEFAULT_SETTINGS, UPLOAD_NAME_PREFIX, RunSettings
@@ -28,14 +28,14 @@ class FileJob:
 
     Attributes:
         formats: the formats to read; files of any other are logged as 'unsupported'.
-        map_sheets: gives the index, status and perhaps column mapping of the parsed sheet rows.
+        map_sheets: how the columns are found, if not at the standard positions.
     """
 
     settings: RunSettings = DEFAULT_SETTINGS
     options: UploadOptions = ONE_WORKBOOK
     formats: Sequence[str] = FILE_FORMATS
     rules: PostingRules = ENGINE_RULES
-    map_sheets: Callable[[DataFrame], DataFrame] = standard_sheets
+    map_sheets: SheetMapper | None = None
 
     def run_folder(self, spark: SparkSession, folder: str, output: str) -> WorkbookRun:
         """Run the files in ``folder``. It is an error if the folder does not exist."""
@@ -51,12 +51,13 @@ class FileJob:
         parsed = materialize(parse_files(files, self.formats))
         sheet_rows = parsed_rows(parsed).withColumnRenamed("file_id", "workbook_id")
         intake = intake_report(files, parsed, self.formats)
-        sheets = self.map_sheets(sheet_rows).withColumnRenamed("status", "sheet_status")
+        map_sheets = self.map_sheets or by_position(self.rules)
+        sheets = map_sheets(sheet_rows).withColumnRenamed("status", "sheet_status")
 
         # Files may share a name, so a digest of the id keeps their uploads apart.
         stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
         digest = F.substring(F.sha2(F.col("workbook_id").cast("string"), 256), 1, 20)
-        name_parts = [F.lit(UPLOAD_NAME_PREFIX), file_token(F.col("file_label")), file_token(stem), digest]
+        name_parts = [F.lit(UPLOAD_NAME_PREFIX), file_token(F.col(self.rules.file_label)), file_token(stem), digest]
         roster = (
             intake.select(F.col("file_id").alias("workbook_id"), "file_name", "status", "detail")
             .join(sheets, "workbook_id", "left")

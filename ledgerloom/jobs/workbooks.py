@@ -16,14 +16,13 @@ from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.money import MONEY_SUM, money_sum
 from ledgerloom.functions.text import file_token
 from ledgerloom.jobs.gate import checked_vouchers, report_faults
-from ledgerloom.mapping.discovery import as_mappings, discover_fields
-from ledgerloom.mapping.replies import choose_mappings
+from ledgerloom.mapping.strategies import SheetMapper, by_position
 from ledgerloom.operators.cleaning import eligible_records
 from ledgerloom.operators.joins import attach
-from ledgerloom.operators.records import full_width_sheets, mapped_records, standard_records, standard_sheets
-from ledgerloom.operators.sheets import index_sheets, with_sheet_index
+from ledgerloom.operators.records import mapped_records, standard_records
+from ledgerloom.operators.sheets import with_sheet_index
 from ledgerloom.operators.vouchers import post_eligible
-from ledgerloom.rules import ENGINE_RULES, SCRIPT_RULES, PostingRules
+from ledgerloom.rules import ENGINE_RULES, PostingRules
 from ledgerloom.session import materialize, task_count
 from ledgerloom.settings import DEFAULT_SETTINGS, UPLOAD_NAME_PREFIX, RunSettings, resolve_settings
 from ledgerloom.sinks.formats import UPLOAD_FORMATS
@@ -67,7 +66,14 @@ DEFAULT_OPTIONS = UploadOptions()
 
 @dataclass(frozen=True)
 class WorkbookRun:
-    """A finished run: the folder of its upload files, and its stored tables."""
+    """A finished run: the folder of its upload files, and its stored tables.
+
+    Attributes:
+        log: per workbook its outcome, settings and mapping, and its rows loaded, excluded and kept.
+        lines: every voucher line with its settings.
+        vouchers: every voucher's invoice, ic_code and credit, and the outcome of its checks.
+        manifest: every upload file with its path and totals.
+    """
 
     upload_folder: str
     log: DataFrame
@@ -80,65 +86,31 @@ def run_workbooks(
     sheet_rows: DataFrame,
     output: str,
     workbooks: DataFrame | None = None,
+    *,
     settings: RunSettings = DEFAULT_SETTINGS,
     options: UploadOptions = DEFAULT_OPTIONS,
-    sheets: DataFrame | None = None,
     rules: PostingRules = ENGINE_RULES,
+    map_sheets: SheetMapper | None = None,
 ) -> WorkbookRun:
     """Write an upload for each workbook, replacing an earlier run in ``output``.
 
     Args:
         workbooks: the workbooks to run, with their own settings. Without it, every sheet runs.
         settings: the settings wherever a workbook has none of its own.
-        sheets: the sheet index with a ``status`` and perhaps a mapping; by default, standard positions.
+        map_sheets: how the columns are found, if not at the standard positions.
     """
-    roster = build_roster(standard_sheets(sheet_rows) if sheets is None else sheets, workbooks, settings)
+    roster = build_roster((map_sheets or by_position(rules))(sheet_rows), workbooks, settings, rules)
     with Store(sheet_rows.sparkSession, output).commit(replace=True) as commit:
         return post_roster(commit, sheet_rows, roster, rules, options)
 
 
-def run_script_workbooks(
-    sheet_rows: DataFrame,
-    output: str,
-    settings: RunSettings = DEFAULT_SETTINGS,
-    options: UploadOptions = DEFAULT_OPTIONS,
-) -> WorkbookRun:
-    """Run every sheet under the script rules, which never derive amounts and so need full width."""
-    sheets = full_width_sheets(sheet_rows)
-    return run_workbooks(sheet_rows, output, None, settings, options, sheets, SCRIPT_RULES)
-
-
-def run_mapped_workbooks(
-    sheet_rows: DataFrame,
-    replies: DataFrame,
-    output: str,
-    workbooks: DataFrame | None = None,
-    settings: RunSettings = DEFAULT_SETTINGS,
-    options: UploadOptions = DEFAULT_OPTIONS,
-) -> WorkbookRun:
-    """Run each workbook by the assistant's latest reply, or by the standard positions without one."""
-    sheets = choose_mappings(index_sheets(sheet_rows), replies)
-    return run_workbooks(sheet_rows, output, workbooks, settings, options, sheets)
-
-
-def run_self_mapped_workbooks(
-    sheet_rows: DataFrame,
-    known_captions: DataFrame,
-    output: str,
-    workbooks: DataFrame | None = None,
-    settings: RunSettings = DEFAULT_SETTINGS,
-    options: UploadOptions = DEFAULT_OPTIONS,
-) -> WorkbookRun:
-    """Run each workbook by the mapping discovered from its own captions and cells."""
-    sheets = as_mappings(index_sheets(sheet_rows), discover_fields(sheet_rows, known_captions))
-    return run_workbooks(sheet_rows, output, workbooks, settings, options, sheets)
-
-
-def build_roster(sheets: DataFrame, workbooks: DataFrame | None, settings: RunSettings) -> DataFrame:
+def build_roster(
+    sheets: DataFrame, workbooks: DataFrame | None, settings: RunSettings, rules: PostingRules = ENGINE_RULES
+) -> DataFrame:
     """Combine sheets with their workbooks' settings, and name each upload. Bad settings count first."""
     sheets = sheets.withColumnRenamed("status", "sheet_status")
     listed = sheets if workbooks is None else with_sheet_index(workbooks, sheets)
-    name = F.concat_ws("_", F.lit(UPLOAD_NAME_PREFIX), file_token(F.col("file_label")), "workbook_id")
+    name = F.concat_ws("_", F.lit(UPLOAD_NAME_PREFIX), file_token(F.col(rules.file_label)), "workbook_id")
     folder = [F.nullif(file_token(F.col("folder")), F.lit(""))] if "folder" in listed.columns else []
     return (
         resolve_settings(listed, settings)

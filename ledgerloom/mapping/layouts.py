@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.billing import AMOUNT_POSITIONS, FIELD_POSITIONS
+from ledgerloom.billing import AMOUNT_POSITIONS, FIELD_POSITIONS, FIELDS
 from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.text import ascii_lower
 from ledgerloom.operators.components import label_groups
@@ -87,4 +87,32 @@ def group_families(sheet_rows: DataFrame, similarity: Fraction = FAMILY_SIMILARI
     members = attach(sheets, layouts, ["tokens"], "workbooks", ["workbook_id"], "left")
     members = materialize(members.select("workbook_id", F.coalesce("set_id", "workbook_id").alias("node")))
     families = label_groups(members, similarity_links(layouts, similarity), "workbook_id")
-    return families.select("workbook_id", F.col("group_id").alias("family_id"), F.col("group_size").alias("family_size"))
+    return families.select("workbook_id", "group_id", "group_size").toDF("workbook_id", "family_id", "family_size")
+
+
+def propose_mappings(sheet_rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """For workbooks without labels: the position of each field that people confirmed in their family.
+
+    Columns move within a family, so a confirmation counts only for headers that have the same
+    caption at the same position. The most often confirmed position wins, and of equals the leftmost.
+    """
+    place = ["family_id", "column_no", "caption"]
+    families = materialize(group_families(sheet_rows))
+    columns = (
+        headers(sheet_rows)
+        .join(families, "workbook_id")
+        .select(*families.columns, F.posexplode(F.transform("captions", ascii_lower)).alias("column_no", "caption"))
+        .where(F.col("caption") != "")
+    )
+    confirmed = (
+        columns.join(labels.where(F.col("field_name").isin(*FIELDS)), ["workbook_id", "column_no"])
+        .groupBy(*place, "field_name", "family_size")
+        .agg(F.count("*").alias("confirmations"))
+    )
+    unlabelled = columns.join(labels, "workbook_id", "anti").drop("family_size")
+    best_position = F.max_by("column_no", F.struct("confirmations", -F.col("column_no")))
+    return (
+        attach(unlabelled, confirmed, place, "family_size", ["workbook_id"])
+        .groupBy("workbook_id", "field_name", "family_id")
+        .agg(best_position.alias("column_no"), F.max("confirmations").alias("confirmations"))
+    )

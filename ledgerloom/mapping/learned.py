@@ -34,8 +34,9 @@ _ANY_COLUMN = "any"
 
 @dataclass(frozen=True)
 class Training:
-    """Held-out ``predictions`` for every headed sheet, and their ``accuracy`` by field."""
+    """The stored ``model``, held-out ``predictions`` for every headed sheet, and their ``accuracy`` by field."""
 
+    model: DataFrame
     predictions: DataFrame
     accuracy: DataFrame
 
@@ -60,7 +61,7 @@ def train_column_model(sheet_rows: DataFrame, labels: DataFrame, model_path: str
             {name: F.col(name) - count.over(own) for name, count in counts.items()}
         )
         predictions = commit.write("predictions", _predict(sheet_rows, held_out))
-        return Training(predictions, commit.write("accuracy", _accuracy(columns, predictions)))
+        return Training(model, predictions, commit.write("accuracy", _accuracy(columns, predictions)))
 
 
 def load_column_model(spark: SparkSession, model_path: str) -> DataFrame:
@@ -123,7 +124,7 @@ def _predict(sheet_rows: DataFrame, counted_clues: DataFrame) -> DataFrame:
         prior = F.log(rate / (1 - rate))
         given_clue = F.log((F.col(field) + _SMOOTHING * rate) / (seen - F.col(field) + _SMOOTHING * (1 - rate)))
         # Summed as whole steps, so that the order of the rows cannot tip a close call.
-        steps = F.floor(F.when(is_baseline, prior).otherwise(given_clue - prior) / _LOG_ODDS_STEP)
+        steps = F.floor(F.when(is_baseline, prior).otherwise(given_clue - prior) / _LOG_ODDS_STEP + 0.5)
         return F.sum(steps) * _LOG_ODDS_STEP
 
     def best_column(field: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs.intake import quarantine_excluded
 from ledgerloom.operators.vouchers import post
-from ledgerloom.reports import anomalies, billing_audit, employees, finance, posting
+from ledgerloom.reports import anomalies, billing_audit, employees, finance, posting, preflight
 from ledgerloom.rules import ENGINE_RULES, SCRIPT_RULES
 from ledgerloom.session import new_work_folder
 from ledgerloom.sources.tables import read_table
@@ -70,6 +70,11 @@ def status_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_audit.find_near_misses(_records(spark, data_dir))
 
 
+def overlong_billing_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice and employee numbers that are too long for the upload, found before it is refused."""
+    return preflight.find_overlong_texts(_records(spark, data_dir))
+
+
 def variant_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per invoice, how the script and the engine rules differ in lines, vouchers and credit."""
     return billing_audit.compare_rule_sets(_records(spark, data_dir))

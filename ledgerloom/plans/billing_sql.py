@@ -97,6 +97,13 @@ WHERE workday_id <> '' AND NOT ({BILLABLE_BILLED})
   AND lower(regexp_replace(billed_status, '[^a-zA-Z]', '', 'g')) = 'billed'
 GROUP BY ALL"""
 
+OVERLONG_BILLING_TEXTS = f"""{_CHARGES},
+texts AS (
+    SELECT *, unnest(['invoice_no', 'emp_no_ref']) AS field_name, unnest([invoice_no, emp_no_ref]) AS text
+    FROM charges)
+SELECT record_id, field_name, source_file, text, 20 AS max_length, sum(charge)::DECIMAL(18,2) AS charge
+FROM texts WHERE length(text) > 20 GROUP BY ALL"""
+
 VARIANT_DIFFERENCES = f"""WITH
 both_runs AS (
     SELECT *, true AS is_engine FROM ({VOUCHER_REGISTER})

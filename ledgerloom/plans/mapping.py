@@ -73,6 +73,12 @@ def learned_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return learned.train_column_model(sheet_rows, labels, new_work_folder(spark, "column-model")).predictions
 
 
+def learned_mapping_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per field, how many confirmed positions the learned mapping finds without having seen them."""
+    sheet_rows, labels = read_tables(spark, data_dir, "sheet_rows", "column_labels")
+    return learned.train_column_model(sheet_rows, labels, new_work_folder(spark, "column-model")).accuracy
+
+
 def layout_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sheet layouts, so that each needs mapping only once."""
     return layouts.catalog_layouts(read_table(spark, data_dir, "sheet_rows"))
@@ -86,3 +92,8 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of workbooks whose headers drifted apart in small steps, and that can share a mapping."""
     return layouts.group_families(read_table(spark, data_dir, "sheet_rows"))
+
+
+def family_mapping_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each unconfirmed workbook, the field positions that people confirmed elsewhere in its family."""
+    return layouts.propose_mappings(*read_tables(spark, data_dir, "sheet_rows", "column_labels"))

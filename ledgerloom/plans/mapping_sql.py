@@ -75,3 +75,16 @@ reached(workbook_id, origin) AS (
     UNION SELECT linked_id, origin FROM reached JOIN links USING (workbook_id) WHERE origin < linked_id),
 families AS (SELECT workbook_id, min(origin) AS family_id FROM reached GROUP BY ALL)
 SELECT *, count(*) OVER (PARTITION BY family_id) AS family_size FROM families"""
+
+FAMILY_MAPPING_PROPOSALS = f"""WITH {SHEETS},
+placed AS (
+    SELECT workbook_id, family_id, column_no, {lower("caption")} AS caption
+    FROM columns JOIN ({LAYOUT_FAMILIES}) USING (workbook_id) WHERE caption <> ''),
+confirmed AS (
+    SELECT family_id, column_no, caption, field_name, count(*) AS confirmations
+    FROM placed JOIN column_labels USING (workbook_id, column_no)
+    WHERE field_name IN {tuple(FIELD_POSITIONS)} GROUP BY ALL)
+SELECT workbook_id, field_name, family_id, column_no, confirmations
+FROM placed JOIN confirmed USING (family_id, column_no, caption)
+WHERE workbook_id NOT IN (SELECT workbook_id FROM column_labels)
+QUALIFY row_number() OVER (PARTITION BY workbook_id, field_name ORDER BY confirmations DESC, column_no) = 1"""

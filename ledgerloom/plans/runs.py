@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.jobs import consolidated, workbooks
+from ledgerloom.jobs import consolidated
 from ledgerloom.jobs.batch import WorkbookBatch
 from ledgerloom.jobs.corrections import BillingTable, write_adjustments
 from ledgerloom.jobs.current_uploads import PLACE, CurrentUploads
 from ledgerloom.jobs.ledger import MonthlyLedger
+from ledgerloom.jobs.workbooks import run_workbooks
+from ledgerloom.mapping.learned import train_column_model
+from ledgerloom.mapping.strategies import by_captions, by_model, by_replies
 from ledgerloom.operators.vouchers import summarize_vouchers
 from ledgerloom.rules import SCRIPT_RULES
 from ledgerloom.session import new_work_folder
@@ -21,28 +24,36 @@ _VOUCHER = ("serial_no", "invoice_no", "ic_code", "debit_lines", "credit")
 def engine_workbook_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook as its own upload, under the engine rules and with its own settings."""
     sheet_rows, listed = read_tables(spark, data_dir, "sheet_rows", "workbooks")
-    run = workbooks.run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), listed)
+    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), listed)
     return run.lines.select(*_WORKBOOK_LINE, *SETTING_COLUMNS)
 
 
 def script_workbook_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each full-width sheet as its own upload, under the script rules."""
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
-    run = workbooks.run_script_workbooks(sheet_rows, new_work_folder(spark, "workbooks"))
+    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), rules=SCRIPT_RULES)
     return run.lines.select(*_WORKBOOK_LINE)
 
 
 def mapped_workbook_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook as its own upload, by the assistant's mapping or else the standard positions."""
     sheet_rows, replies, listed = read_tables(spark, data_dir, "sheet_rows", "mapping_replies", "workbooks")
-    run = workbooks.run_mapped_workbooks(sheet_rows, replies, new_work_folder(spark, "workbooks"), listed)
+    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), listed, map_sheets=by_replies(replies))
     return run.lines.select(*_WORKBOOK_LINE, *SETTING_COLUMNS)
 
 
 def self_mapped_workbook_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vouchers of each sheet, with its columns found from its own captions and cells."""
     sheet_rows, known_captions = read_tables(spark, data_dir, "sheet_rows", "header_captions")
-    run = workbooks.run_self_mapped_workbooks(sheet_rows, known_captions, new_work_folder(spark, "workbooks"))
+    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), map_sheets=by_captions(known_captions))
+    return run.vouchers.select("workbook_id", *_VOUCHER)
+
+
+def learned_workbook_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vouchers of each sheet, with its columns predicted by a model trained on the confirmed ones."""
+    sheet_rows, labels = read_tables(spark, data_dir, "sheet_rows", "column_labels")
+    model = train_column_model(sheet_rows, labels, new_work_folder(spark, "column-model")).model
+    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), map_sheets=by_model(model))
     return run.vouchers.select("workbook_id", *_VOUCHER)
 
 

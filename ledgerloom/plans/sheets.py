@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.jobs.intake import load_standard_records
 from ledgerloom.operators import sheets
 from ledgerloom.operators.records import derive_amounts
-from ledgerloom.reports import sheet_audit
+from ledgerloom.reports import preflight, sheet_audit
 from ledgerloom.session import new_work_folder
 from ledgerloom.settings import resolve_settings
 from ledgerloom.sinks.uploads import head_rows
@@ -59,6 +59,11 @@ def run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolved.select("workbook_id", "status", *SETTING_COLUMNS, "file_label", "script_file_label")
 
 
+def run_setting_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed settings that the ledger would refuse, or that would book a month into the wrong period."""
+    return preflight.find_setting_faults(read_table(spark, data_dir, "workbooks"))
+
+
 def upload_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label, blank and caption rows that head each workbook's upload, in both styles."""
     return head_rows(run_settings(spark, data_dir).where("status = 'ok'"), "workbook_id")

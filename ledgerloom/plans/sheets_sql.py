@@ -21,6 +21,7 @@ from ledgerloom.template import CAPTIONS
 
 _STANDARD_FIELDS = listed(f"{text_of(cell_at(position))} AS {field}" for field, position in FIELD_POSITIONS.items())
 _STATED = [number_at(position) for position in AMOUNT_POSITIONS.values()]
+_CODE_SETTINGS = ("currency", "doc_type", "cost_center", "profit_center")
 
 CLEAN_SHEET_ROWS = f"""WITH {SHEETS}
 SELECT workbook_id, row_no, (row_number() OVER (PARTITION BY workbook_id ORDER BY row_no) - 1)::INT AS data_row_no,
@@ -73,6 +74,22 @@ FROM typed"""
 
 RUNNABLE = f"(SELECT * FROM ({RUN_SETTINGS}) WHERE status = 'ok')"
 
+RUN_SETTING_FAULTS = f"""WITH
+dated AS (
+    SELECT *, if(regexp_full_match(posting_date, '[0-9]{{8}}') AND posting_date[5:] >= '1900',
+                 try_strptime(posting_date, '%d%m%Y')::DATE, NULL) AS day
+    FROM ({RUN_SETTINGS})),
+judged AS (
+    SELECT workbook_id,
+           unnest([nullif(status, 'ok'), if(day IS NULL, 'bad_posting_date', NULL),
+                   if(day <> last_day(day), 'not_month_end', NULL),
+                   if(header_text <> strftime(day, 'Revenue Reclass %b''%y'), 'label_mismatch', NULL),
+                   if(length(header_text) > 50, 'long_label', NULL),
+                   {listed(f"if({strip(name)} = '', 'blank_{name}', NULL)" for name in _CODE_SETTINGS)}]) AS fault,
+           posting_date, header_text
+    FROM dated)
+SELECT * FROM judged WHERE fault IS NOT NULL"""
+
 UPLOAD_HEADER_ROWS = f"""WITH
 styled AS (SELECT *, unnest(['engine', 'script']) AS label_style FROM {RUNNABLE}),
 worded AS (

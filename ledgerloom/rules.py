@@ -14,6 +14,7 @@ class PostingRules:
     """Each way in which posting can differ. Derive further sets with ``dataclasses.replace``.
 
     Attributes:
+        derive_amounts: sum the amounts of a sheet that is too narrow to state them, or else reject it.
         missing_text: the text that a missing field becomes.
         blank_texts: texts that do not count as an employee id or an invoice number.
         require_invoice: drop records without an invoice number, which otherwise form one invoice.
@@ -24,9 +25,10 @@ class PostingRules:
         keep_sign: post a negative amount as a reversal, where by default it is a charge.
         own_ic_code: a debit carries its record's ic_code, not the first one of its invoice.
         max_lines: the most lines in a voucher, its credit included.
-        label_style: the wording of the label row that heads an upload.
+        label_style: the wording of an upload's label row and of its file name.
     """
 
+    derive_amounts: bool = True
     missing_text: str = ""
     blank_texts: tuple[str, ...] = ("",)
     require_invoice: bool = False
@@ -47,10 +49,16 @@ class PostingRules:
     def max_debits(self) -> int:
         return self.max_lines - 1
 
+    @property
+    def file_label(self) -> str:
+        """The resolved setting that uploads are named after."""
+        return "script_file_label" if self.label_style == "script" else "file_label"
+
 
 ENGINE_RULES = PostingRules()
 
 SCRIPT_RULES = PostingRules(
+    derive_amounts=False,
     missing_text="nan",
     blank_texts=("", "nan", "None"),
     require_invoice=True,
@@ -61,3 +69,5 @@ SCRIPT_RULES = PostingRules(
     own_ic_code=True,
     label_style="script",
 )
+
+RULE_SETS = {"engine": ENGINE_RULES, "script": SCRIPT_RULES}

@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import month_label
 from ledgerloom.functions.text import stripped
 
 HEADER_TEXT_PREFIX = "Revenue Reclass "
@@ -69,7 +70,4 @@ def resolve_settings(workbooks: DataFrame, defaults: RunSettings = DEFAULT_SETTI
 
 def month_settings(month: Column, defaults: RunSettings = DEFAULT_SETTINGS) -> dict[str, Column]:
     """Settings whose label (like Feb'26) and posting date follow from a billing month."""
-    return defaults.columns(
-        month_label=F.concat(F.date_format(month, "MMM"), F.lit("'"), F.date_format(month, "yy")),
-        month_end_date=F.date_format(F.last_day(month), "ddMMyyyy"),
-    )
+    return defaults.columns(month_label=month_label(month), month_end_date=F.date_format(F.last_day(month), "ddMMyyyy"))
