@@ -48,12 +48,12 @@ def cells_to_width(cells: Column, width: Column) -> Column:
 
 def is_present(value: Column) -> Column:
     """True unless the cell is a missing-value token; null for a null cell."""
-    return ~F.array_contains(_missing_tokens(), value)
+    return ~value.isin(_missing_tokens())
 
 
 @cache
-def _missing_tokens() -> Column:
-    return F.lit(list(MISSING_TOKENS))
+def _missing_tokens() -> list[Column]:
+    return list(map(F.lit, MISSING_TOKENS))
 
 
 def cell_value(value: Column) -> Column:
@@ -61,6 +61,12 @@ def cell_value(value: Column) -> Column:
     return F.when(is_present(value), value)
 
 
+@cache
+def value_at(position: int) -> Column:
+    """The cell at a fixed position as written, or null if it is missing."""
+    return cell_value(cell(position))
+
+
 def cell_text(value: Column) -> Column:
     """The stripped cell, or '' if it is missing."""
     return F.when(is_present(value), stripped(value)).otherwise("")

@@ -72,11 +72,11 @@ def write_adjustments(records: DataFrame, changes: DataFrame, output: str) -> Da
     new = winners.where(~F.col("is_delete")).select(
         *_RECORD_COLUMNS, F.lit(False).alias("was_posted"), F.lit(True).alias("stands")
     )
-    debit = -F.col("charge")
+    posted, corrected = (money_sum(-F.col("charge"), F.col(state)) for state in ("was_posted", "stands"))
     adjustments = (
         unpivot_charges(eligible_records(old.unionByName(new)))
         .groupBy("invoice_no", "account")
-        .agg(money_sum(debit, F.col("was_posted")).alias("posted"), money_sum(debit, F.col("stands")).alias("corrected"))
+        .agg(posted.alias("posted"), corrected.alias("corrected"))
         .withColumn("adjustment", (F.col("corrected") - F.col("posted")).cast(MONEY_SUM))
         .where(F.col("adjustment") != 0)
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.mapping.replies import choose_mappings
 from ledgerloom.operators.cleaning import clean_records
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.records import mapped_records, standard_records, standard_sheets
 from ledgerloom.operators.sheets import index_sheets
 from ledgerloom.reports.billing_audit import find_excluded
@@ -38,7 +39,8 @@ def take_in_files(files: DataFrame, output: str, formats: Sequence[str] = FILE_F
 
 def quarantine_files(commit: Commit, files: DataFrame, rejected: DataFrame) -> None:
     """Store the rejected files as they were delivered, with their ``status`` and its ``detail``."""
-    commit.write("quarantine", files.join(rejected.select("file_id", "status", "detail"), "file_id"))
+    reasons = broadcast_if_small(rejected.select("file_id", "status", "detail"))
+    commit.write("quarantine", files.join(reasons, "file_id"))
 
 
 def load_standard_records(sheet_rows: DataFrame, output: str) -> DataFrame:

@@ -99,8 +99,8 @@ def request_mappings(sheet_rows: DataFrame, service: ChatService | None) -> Data
     prompts = build_prompts(sheet_rows)
     outcome_fields = ("reply_text", "model", "error")
     if service is None:
-        no_text = F.lit(None).cast("string")
-        replies = prompts.withColumns({"reply_text": no_text, "model": no_text, "error": F.lit("no endpoint configured")})
+        no_outcome = dict.fromkeys(outcome_fields, F.lit(None).cast("string"))
+        replies = prompts.withColumns(no_outcome | {"error": F.lit("no endpoint configured")})
     else:
 
         def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

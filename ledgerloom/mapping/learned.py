@@ -156,7 +156,7 @@ def _predict(sheet_rows: DataFrame, counted_clues: DataFrame) -> DataFrame:
 
 
 def _accuracy(columns: DataFrame, predictions: DataFrame) -> DataFrame:
-    labels = columns.select("workbook_id", F.explode("fields").alias("field_name"), F.col("column_no").alias("confirmed"))
+    labels = columns.select(*_COLUMN, F.explode("fields")).toDF("workbook_id", "confirmed", "field_name")
     is_right, is_moved = F.col("column_no") == F.col("confirmed"), F.col("confirmed") != standard_position()
     return (
         labels.join(predictions, ["workbook_id", "field_name"])

@@ -63,6 +63,12 @@ def attach(
     )
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df``, computed once and measured, so that the other side of a join is shuffled only if it must be."""
+    df = materialize(df)
+    return F.broadcast(df) if _size_in_bytes(df) <= BROADCAST_BYTES else df.hint("merge")
+
+
 def _size_in_bytes(df: DataFrame) -> int:
     def variable_part(field: StructField) -> Column | int:
         is_variable = isinstance(field.dataType, (StringType, ArrayType, StructType))

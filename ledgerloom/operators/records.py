@@ -19,6 +19,7 @@ from ledgerloom.functions.cells import (
     cell_value,
     component_positions,
     stated_positions,
+    value_at,
 )
 from ledgerloom.functions.labels import first_label
 from ledgerloom.operators.sheets import data_rows, index_sheets, with_sheet_facts
@@ -59,7 +60,7 @@ def standard_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[st
 
     The positions are known up front, so the wide rows are cut down before they meet the index.
     """
-    fields = [cell_value(cell(position)).alias(field) for field, position in FIELD_POSITIONS.items()]
+    fields = [value_at(position).alias(field) for field, position in FIELD_POSITIONS.items()]
     rows = data_rows(sheet_rows).select(*_ROW, *fields, *_row_amounts())
     is_narrow = F.col("is_narrow")
     implied = {"billed_status": F.lit(BILLED), **{field: F.col(source) for field, source in _COPIES.items()}}

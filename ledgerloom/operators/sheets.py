@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.billing import EXTRACT_POSITIONS, FULL_WIDTH, HEADER_ROW, NARROW_WIDTH
-from ledgerloom.functions.cells import cell, cell_text, cell_value, cells_to_width, is_present
+from ledgerloom.functions.cells import cell_text, cell_value, cells_to_width, is_present, value_at
 from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.text import stripped
 from ledgerloom.operators.joins import attach
@@ -71,7 +71,7 @@ def full_width_rows(sheet_rows: DataFrame, *values: Column) -> DataFrame:
 
 def extract_by_position(sheet_rows: DataFrame) -> DataFrame:
     """The 21 known columns of full-width sheets, as written; missing cells are null."""
-    fields = [cell_value(cell(position)).alias(name) for name, position in EXTRACT_POSITIONS.items()]
+    fields = [value_at(position).alias(name) for name, position in EXTRACT_POSITIONS.items()]
     return full_width_rows(sheet_rows, *fields)
 
 
@@ -79,14 +79,20 @@ def clean_rows(sheet_rows: DataFrame) -> DataFrame:
     """The data rows, renumbered from 0, as clean texts of full width with counts of what was cleaned."""
     numbered = with_row_number(data_rows(sheet_rows), "data_row_no", ["row_no"], ["workbook_id"], start=0)
     sheets = index_sheets(sheet_rows).where(F.col("layout") != "no_header")
-    present = F.filter("cells", is_present)
-    return with_sheet_facts(numbered, sheets, "width").select(
-        "workbook_id",
-        "row_no",
-        F.col("data_row_no").cast("int"),
-        F.transform(cells_to_width(F.col("cells"), F.col("width")), cell_text).alias("cell_texts"),
-        (F.col("width") - F.size(present)).alias("missing_cells"),
-        F.size(F.filter(present, lambda value: stripped(value) != value)).alias("padded_cells"),
+    values = F.transform(cells_to_width(F.col("cells"), F.col("width")), cell_value)
+    is_padded = F.zip_with("values", "cell_texts", lambda value, text: F.when(value != text, True))
+    return (
+        with_sheet_facts(numbered, sheets, "width")
+        .withColumn("values", values)
+        .withColumn("cell_texts", F.transform("values", lambda value: F.coalesce(stripped(value), F.lit(""))))
+        .select(
+            "workbook_id",
+            "row_no",
+            F.col("data_row_no").cast("int"),
+            "cell_texts",
+            (F.col("width") - F.size(F.array_compact("values"))).alias("missing_cells"),
+            F.size(F.array_compact(is_padded)).alias("padded_cells"),
+        )
     )
 
 

@@ -4,7 +4,7 @@ This SQL is meant to be obviously right rather than fast. It uses global windows
 rounding on purpose, so that it shares no technique with the Spark code that it checks.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from ledgerloom.billing import ACCOUNTS, AMOUNT_POSITIONS, AMOUNTS, COMPONENT_POSITIONS, FIELDS
 from ledgerloom.functions.cells import MISSING_TOKENS
@@ -50,7 +50,8 @@ def text_of(cell: str) -> str:
 
 
 def numeral_of(cell: str) -> str:
-    return f"(CASE WHEN regexp_full_match({cell}, '{_NUMERAL}') THEN coalesce(try_cast({strip(cell)} AS DOUBLE), 'inf') END)"
+    number = f"coalesce(try_cast({strip(cell)} AS DOUBLE), 'inf')"
+    return f"(CASE WHEN regexp_full_match({cell}, '{_NUMERAL}') THEN {number} END)"
 
 
 def cell_at(position: int | str) -> str:

@@ -165,7 +165,8 @@ def find_repeated_records(records: DataFrame) -> DataFrame:
     content = ["billing_month", *FIELDS, *AMOUNTS]
     # A digest of part of the content narrows the search cheaply; only the suspects are compared in full.
     sizes = [F.abs(usable_or_zero(F.col(name))) for name in AMOUNTS]
-    digested = records.withColumn("digest", F.xxhash64("billing_month", stripped(F.col("workday_id")), *sizes))
+    keys = [stripped(F.coalesce(name, F.lit(""))) for name in ("workday_id", "invoice_no")]
+    digested = records.withColumn("digest", F.xxhash64("billing_month", *keys, *sizes))
     repeated = digested.groupBy("digest").agg(F.count("*").alias("suspects")).where(F.col("suspects") > 1)
     suspects = eligible_records(materialize(attach(digested, repeated, ["digest"], "suspects", ["record_id"])))
     originals = suspects.groupBy(*content).agg(

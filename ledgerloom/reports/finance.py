@@ -44,11 +44,11 @@ def _account_totals(eligible: DataFrame, group_by: Sequence[str]) -> DataFrame:
 
 def trial_balance(records: DataFrame, chart: DataFrame) -> DataFrame:
     """Each month's balance by account of the chart, and the credit that brings the month to zero."""
-    debit = F.struct("gl_column", "debit_lines", (-F.col("charged")).alias("balance"))
-    credit = F.struct(F.lit("credit").alias("gl_column"), F.lit(0).alias("debit_lines"), F.col("charged").alias("balance"))
+    debit = ["gl_column", "debit_lines", -F.col("charged")]
+    credit = [F.lit("credit"), F.lit(0).cast("bigint"), "charged"]
     balances = (
         _account_totals(eligible_records(records), ["billing_month"])
-        .select("billing_month", F.inline(F.array(debit, credit)))
+        .select("billing_month", F.stack(F.lit(2), *debit, *credit).alias("gl_column", "debit_lines", "balance"))
         .groupBy("billing_month", "gl_column")
         .agg(F.sum("debit_lines").alias("debit_lines"), money_sum("balance").alias("balance"))
     )

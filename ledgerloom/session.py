@@ -19,6 +19,8 @@ TUNING = {
     # The JVM only interprets longer methods, so a wide stage is faster without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sheets compress so well that a few megabytes of them are work for many cores.
+    "spark.sql.files.openCostInBytes": "524288",
     # Beyond this many groups in a task, Spark sorts all rows to build sketches.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
 }

@@ -19,6 +19,12 @@ from pyspark.sql.types import StructType
 from ledgerloom.operators.ordering import latest_per_key
 
 _MARKERS = "_commits"
+# Markers are grouped, so that a stream that has run for months need not list them all.
+_MARKERS_PER_FOLDER = 500
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs wrote to one store at the same time."""
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -35,6 +41,7 @@ class Commit:
     spark: SparkSession
     path: str
     number: int
+    replaces: bool
 
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` and return the stored table, so that later steps do not compute it again."""
@@ -60,18 +67,16 @@ class Store:
 
     def commits(self) -> list[Commit]:
         """The commits in force, oldest first: the last replacing one and all that add to it."""
-        files, markers = _locate(self.spark, f"{self.path}/{_MARKERS}")
-        listing = files.listStatus(markers) if files.exists(markers) else []
         commits = []
-        for name in sorted((marker.getPath().getName() for marker in listing), reverse=True):
-            number, kind, _ = name.split("-")
-            commits.append(Commit(self.spark, f"{self.path}/{name}", int(number)))
-            if kind == "replace":
+        for commit in self._newest_first():
+            commits.append(commit)
+            if commit.replaces:
                 break
         return commits[::-1]
 
     def next_number(self) -> int:
-        return max((commit.number + 1 for commit in self.commits()), default=0)
+        """The number that the next commit gets: 0 while the store is empty."""
+        return next((commit.number + 1 for commit in self._newest_first()), 0)
 
     @contextmanager
     def commit(self, replace: bool = False, number: int | None = None) -> Iterator[Commit]:
@@ -80,13 +85,30 @@ class Store:
         Args:
             replace: supersede all earlier commits rather than add to them.
             number: the commit's number, if it is not simply the next one.
+
+        Raises:
+            ConcurrentWriteError: another job committed meanwhile, so this one may rest on stale data.
         """
-        number = self.next_number() if number is None else number
+        next_at_start = self.next_number()
+        number = next_at_start if number is None else number
         name = f"{number:010d}-{'replace' if replace else 'add'}-{uuid.uuid4().hex[:12]}"
-        yield Commit(self.spark, f"{self.path}/{name}", number)
-        files, marker = _locate(self.spark, f"{self.path}/{_MARKERS}/{name}")
+        yield Commit(self.spark, f"{self.path}/{name}", number, replace)
+        if self.next_number() != next_at_start:
+            raise ConcurrentWriteError(f"another job wrote to {self.path}; {name} is not committed")
+        files, marker = _locate(self.spark, f"{self.path}/{_MARKERS}/{number // _MARKERS_PER_FOLDER:08d}/{name}")
         files.create(marker, False).close()
 
+    def _newest_first(self) -> Iterator[Commit]:
+        for group in self._listing(_MARKERS):
+            for name in self._listing(f"{_MARKERS}/{group}"):
+                number, kind, _ = name.split("-")
+                yield Commit(self.spark, f"{self.path}/{name}", int(number), kind == "replace")
+
+    def _listing(self, subfolder: str) -> list[str]:
+        files, folder = _locate(self.spark, f"{self.path}/{subfolder}")
+        entries = files.listStatus(folder) if files.exists(folder) else []
+        return sorted((entry.getPath().getName() for entry in entries), reverse=True)
+
     def read(self, table: str, if_empty: StructType | str | None = None) -> DataFrame:
         """A table's rows from all commits in force.
 

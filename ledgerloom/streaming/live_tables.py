@@ -5,9 +5,10 @@ state is never evicted. For large feeds, set ``spark.sql.streaming.stateStore.pr
 RocksDB provider, which keeps state on disk.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -41,8 +42,10 @@ def count_daily_corrections(changes: DataFrame) -> DataFrame:
     """The changes made on each UTC day, each counted once; late ones took over a day to arrive."""
     delay_micros = F.unix_micros("received_at") - F.unix_micros("changed_at")
     is_late = delay_micros > SECONDS_PER_DAY * 1_000_000
+    day = utc_day(F.col("changed_at"))
+    facts = changes.select("change_id", day.alias("change_day"), "is_delete", is_late.alias("is_late"))
     return (
-        changes.select("change_id", utc_day(F.col("changed_at")).alias("change_day"), "is_delete", is_late.alias("is_late"))
+        facts.mapInArrow(_thin_out_copies, facts.schema)
         .dropDuplicates(["change_id"])
         .groupBy("change_day")
         .agg(
@@ -53,6 +56,12 @@ def count_daily_corrections(changes: DataFrame) -> DataFrame:
     )
 
 
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's deduplication sends every copy of a row to one task, so most are dropped where they are read."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A stateful aggregation whose changed rows are upserted into a stored table by ``keys``."""

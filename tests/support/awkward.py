@@ -19,7 +19,11 @@ BLANKS = [None, "", " ", "nan", " nan ", "None", " None", "NaN", "NaN ", "N/A",
 ODD_TEXTS = [*BLANKS, "9", "10", "é", "\uff5e", "\U0001f600", "\tA\x1f", 'a,"b"\r\nc', "<&>", "back\\slash", "x" * 30]
 ODD_AMOUNTS = [None, 0.0, -0.0, 0.004, 0.005, 0.009, 0.01, -0.01, 0.125, 0.375, 1.005, 2.675, -2.675, -50.0]
 HUGE_AMOUNTS = [math.nan, math.inf, -math.inf, 1e13, -1e300, 9999999999999.99, 9999999999999.995, 9999999999999.998]
-ODD_NUMERALS = [*BLANKS, "1,234", "(4.00)", "1d", "inf", "1e400", "1e3", " 12 ", "\u00a012", "\uff11\uff12", ".5", "5.", "-0", "0x1p3"]
+NO_NUMERALS = ["1,234", "(4.00)", "1d", "inf", "\u00a012", "\uff11\uff12", "0x1p3"]
+ODD_NUMERALS = [*BLANKS, *NO_NUMERALS, "1e400", "1e3", " 12 ", ".5", "5.", "-0"]
+ODD_LABELS = [None, "", "Mar25", "Mar '25", "../../up", "März <&>", "L" * 300]
+ODD_DATES = [None, "", "31022025", "30032025", "2025-03-31", "00012025"]
+ODD_CODES = [None, " +12\u00a0", "-7", "", "60.0", "6e3", "1234567890", "\uff16"]
 WIDTHS = [91, 91, 91, 91, 96, 85, 85, 86, 90, 84, 83, 82, 81, 80, 43]
 MONTHS = [datetime.date(2024, 12, 1), datetime.date(2025, 1, 1), datetime.date(2025, 2, 1), datetime.date(2025, 4, 1)]
 HOT_SHEET = 1
@@ -28,7 +32,7 @@ HOT_SHEET = 1
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     layouts = {workbook_id: maker.layout() for workbook_id in range(-2, 45)} | {HOT_SHEET: (91, FIELD_POSITIONS)}
-    chart = [{"gl_column": name, "account": code, "account_name": name.upper()} for name, code in zip(AMOUNTS, ACCOUNTS)]
+    chart = [{"gl_column": f"gl_{code}", "account": code, "account_name": f"Account {code}"} for code in ACCOUNTS]
     captions = [*zip(FIELDS, FIELDS), ("IC-CODE", "ic_code"), ("ic code", "invoice_no"), ("--", "cap_center")]
     return {
         "billing_records": maker.records(),
@@ -100,9 +104,9 @@ class _Maker(Random):
 
     def workbook(self, workbook_id: int) -> dict:
         settings = {
-            "month_label": self.mostly("Mar'25", [None, "", "Mar25", "Mar '25", "../../up", "März <&>", "L" * 300], 0.4),
-            "month_end_date": self.mostly("31032025", [None, "", "31022025", "30032025", "2025-03-31", "00012025"], 0.4),
-            "company_code": self.mostly("6000", [None, " +12\u00a0", "-7", "", "60.0", "6e3", "1234567890", "\uff16"], 0.3),
+            "month_label": self.mostly("Mar'25", ODD_LABELS, 0.4),
+            "month_end_date": self.mostly("31032025", ODD_DATES, 0.4),
+            "company_code": self.mostly("6000", ODD_CODES, 0.3),
             "currency": self.mostly(None, ["", " eur"]),
             "doc_type": self.mostly(None, ["AB", " "]),
         }
@@ -151,7 +155,8 @@ class _Maker(Random):
         contents += [("copy.XLSX", sound_xlsx), ("mark.csv", b"\xef\xbb\xbf" + sound_csv), ("blank.csv", b",,\n")]
         # These are damaged on purpose.
         contents += [("cut.xlsx", sound_xlsx[:-40]), ("open.csv", sound_csv + b'"'), ("latin.csv", b"caf\xe9")]
-        contents += [("a.xlsx", None), ("b.csv", b""), ("c.xlsx", xlsx_bytes([["x"]], "billing sheet")), ("d.txt", b"x")]
+        contents += [("null.xlsx", None), ("empty.csv", b""), ("notes.txt", b"x")]
+        contents += [("misnamed.xlsx", xlsx_bytes([["x"]], "billing sheet"))]
         return [delivered(file_id, *content) for file_id, content in enumerate(contents)]
 
     def replies(self, layouts: dict[int, tuple[int, dict[str, int]]]) -> list[dict]:
@@ -167,7 +172,8 @@ class _Maker(Random):
             broken = [f"```\n{sound}\n```", f"```JSON{sound}```", f"{sound} Done.", sound.replace('"', "'"), sound[:-1]]
             hollow = [None, "", "{}", "[]", '""', "0", "-0.0", "false", "null", "true", "[1]", '"x"', '{"a": 1}']
             text = self.mostly(sound, [*wrapped, *wrapped, *amended, *broken, *hollow], 0.6)
-            rows.append({"reply_id": reply_id, "workbook_id": workbook_id, "replied_at": self.instant(), "reply_text": text})
+            key = {"reply_id": reply_id, "workbook_id": workbook_id}
+            rows.append({**key, "replied_at": self.instant(), "reply_text": text})
         return rows + self.choices(rows, k=10)
 
     def labels(self, layouts: dict[int, tuple[int, dict[str, int]]]) -> list[dict]:

@@ -93,7 +93,10 @@ def workbook_bytes(sheet_data: str, string_items: Sequence[str] = (), sheet_name
     """A workbook with a cover sheet, and after it a sheet of the given XML rows."""
 
     def links(*targets: tuple[str, str]) -> str:
-        tags = [f'<Relationship Id="r{at}" Type="{_LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets)]
+        tags = [
+            f'<Relationship Id="r{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
+            for number, (kind, target) in enumerate(targets)
+        ]
         return f'<Relationships xmlns="{_PACKAGE_LINKS}">{"".join(tags)}</Relationships>'
 
     sheets = f'<sheet name="Cover" sheetId="2" r:id="r1"/><sheet name="{sheet_name}" sheetId="1" r:id="r0"/>'

@@ -216,7 +216,8 @@ def xlsx_values(content: bytes, sheet_name: str) -> dict[tuple[int, int], str |
     package = zipfile.ZipFile(io.BytesIO(content))
 
     def find(part: str, tag: str) -> list[ElementTree.Element]:
-        return ElementTree.fromstring(package.read(part)).findall(f".//{{*}}{tag}") if part in package.namelist() else []
+        xml = package.read(part) if part in package.namelist() else "<absent/>"
+        return ElementTree.fromstring(xml).findall(f".//{{*}}{tag}")
 
     def text_of(item: ElementTree.Element) -> str:
         text = "".join(piece.text or "" for piece in item.findall("{*}t") + item.findall("{*}r/{*}t"))

@@ -75,12 +75,14 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
         return database.execute(sql).fetchall()
 
 
-def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
-    """Compare column names, and rows in any order and with repeats."""
+def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> int:
+    """Compare column names, and rows in any order and with repeats. Returns the number of rows."""
+    found = df.toArrow()
     with open_tables(data_dir) as database:
-        database.register("found", df.toArrow())
+        database.register("found", found)
         database.execute(f"CREATE TABLE wanted AS {sql}")
         assert database.table("wanted").columns == df.columns
         surplus = database.execute("FROM found EXCEPT ALL FROM wanted").fetchall()
         lacking = database.execute("FROM wanted EXCEPT ALL FROM found").fetchall()
     assert not surplus and not lacking, f"surplus: {surplus[:3]}, lacking: {lacking[:3]}"
+    return found.num_rows

@@ -60,7 +60,8 @@ def test_the_learned_run_posts_confirmed_workbooks_as_their_labels_would(spark,
         for key, positions in confirmed.items()
         for voucher in sheets[key].vouchers(positions)
     ]
-    assert_same_rows(runs.learned_workbook_run(spark, sample_dir).where(F.col("workbook_id").isin(*confirmed)), expected)
+    vouchers = runs.learned_workbook_run(spark, sample_dir)
+    assert_same_rows(vouchers.where(F.col("workbook_id").isin(*confirmed)), expected)
 
 
 def test_planted_slips_rank_first_with_and_without_a_history(spark):

@@ -43,11 +43,11 @@ def groups_of(links) -> set[frozenset]:
 
 @pytest.mark.parametrize("group_by", [[], ["team"], ["value"]], ids=["one sequence", "a hot group", "small groups"])
 def test_running_values_equal_those_of_a_plain_window(skewed, group_by):
-    order_by = ["name", "id"]
+    order_by, value = ["name", "id"], F.col("value")
     window = Window.partitionBy(*group_by).orderBy(*order_by)
     cases = [
         (with_row_number(skewed, "n", order_by, group_by), F.row_number().over(window)),
-        (with_totals_before(skewed, group_by, order_by, n=F.col("value")), F.sum("value").over(window) - F.col("value")),
+        (with_totals_before(skewed, group_by, order_by, n=value), F.sum(value).over(window) - value),
         (with_previous(skewed, group_by, order_by), F.lag(F.struct(*order_by)).over(window)),
     ]
     for sliced, plain in cases:
@@ -78,7 +78,8 @@ def test_medians_are_exact(skewed):
 def test_a_salted_join_equals_a_plain_one(skewed, monkeypatch, how, max_hot_keys):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
     facts = skewed.groupBy("team").count().where("team != 'g2'")
-    assert tuples(joins.attach(skewed, facts, ["team"], "count", ["id"], how)) == tuples(skewed.join(facts, "team", how))
+    salted = joins.attach(skewed, facts, ["team"], "count", ["id"], how)
+    assert tuples(salted) == tuples(skewed.join(facts, "team", how))
 
 
 def test_a_salted_join_spreads_the_hot_key(skewed, with_settings):

@@ -15,5 +15,6 @@ def sql_beside(query: Query) -> str | None:
 
 
 @pytest.mark.parametrize("query", list(filter(sql_beside, named_queries().values())))
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, sql_beside(query))
+def test_query_matches_its_sql(spark, data_dir, awkward_dir, query):
+    row_count = assert_matches_sql(query(spark, data_dir), data_dir, sql_beside(query))
+    assert row_count or data_dir != awkward_dir, "the awkward tables should give every query something to find"

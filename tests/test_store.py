@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerloom.session import TUNING, shared_folder, task_count, tuned
-from ledgerloom.sinks.store import KeyedTable, Store
+from ledgerloom.sinks.store import ConcurrentWriteError, KeyedTable, Store
 from tests.support.tables import tuples
 
 
@@ -22,6 +22,21 @@ def test_commits_add_replace_or_leave_no_trace(spark, output):
     assert tuples(Store(spark, output).read("numbers")) == [(1,), (2,)]
 
 
+def test_commits_keep_their_order_however_many_there_are(spark, output):
+    store, numbers = Store(spark, output), [3, 499, 500, 70_000]
+    for number in numbers:
+        with store.commit(replace=number == 499, number=number):
+            pass
+    assert ([commit.number for commit in store.commits()], store.next_number()) == (numbers[1:], 70_001)
+
+
+def test_the_slower_of_two_writers_is_refused(spark, output):
+    with pytest.raises(ConcurrentWriteError), Store(spark, output).commit():
+        with Store(spark, output).commit() as faster:
+            pass
+    assert Store(spark, output).commits() == [faster]
+
+
 def test_a_keyed_table_keeps_the_latest_rows_when_it_folds_its_commits(spark, output):
     table = KeyedTable(Store(spark, output), ("key",), max_commits=2)
     for batch in ([("a", 1), ("b", 1)], [("a", 2)], [("c", 3)], [("b", None)]):
