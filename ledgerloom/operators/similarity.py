@@ -1,11 +1,14 @@
 """Linking sets that are nearly equal, without comparing all pairs and without missing a link.
 
-Only connectivity is wanted, which allows two savings over a plain similarity join:
-
-1. Sets that are equal but for a few of their rarest tokens share a *core*. Those that surely reach
-   the threshold are tied to one member of that core, so a crowd of near copies costs one link each.
-2. Remaining links are found by prefix and position filtering (Xiao et al., "Efficient similarity
-   joins for near duplicate detection", WWW 2008), and only between sets not yet connected.
+Two sets are linked exactly if they share a large enough subset, a *core*. Only connectivity is
+wanted, so all sets with the same core are tied to one of them, at one link per set. Listing every
+core of every set would be far too much, hence three steps:
+
+1. Each set lists the cores left by dropping its rarest tokens, which connects most near copies.
+2. Sets that could still be linked meet in *blocks*, by prefix and position filtering (Xiao et al.,
+   "Efficient similarity joins for near duplicate detection", WWW 2008).
+3. A block is crowded when many sets had to skip their rare tokens to get there. Those have few
+   cores left, and list them all. Only the others are compared, and only with unconnected sets.
 """
 
 from fractions import Fraction
@@ -17,6 +20,8 @@ from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.joins import attach
 from ledgerloom.session import materialize, spread
 
+CROWDED_BLOCK = 100
+
 
 def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of ``set_id`` that connect the sets just as all pairs at or above ``threshold`` would.
@@ -26,26 +31,18 @@ def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
         threshold: the least share of their union that two linked sets have in common; above 1/2.
     """
     ordered = materialize(_order_rarest_first(sets, threshold))
-    sure = materialize(connected_components(_core_links(ordered, threshold)))
+    connected = materialize(connected_components(_link_by_core(_commonest_cores(ordered, threshold), threshold)))
 
     # Connected sets that differ only in tokens no other set has are interchangeable.
     contenders = materialize(
-        ordered.join(sure.withColumnRenamed("node", "set_id"), "set_id", "left")
+        ordered.join(connected.withColumnRenamed("node", "set_id"), "set_id", "left")
         .groupBy(F.coalesce("component", "set_id").alias("component"), "set_size", "shared")
         .agg(F.min("set_id").alias("set_id"))
     )
-
-    def side(name: str) -> DataFrame:
-        return contenders.select(F.col("set_id").alias(f"{name}_id"), F.struct("set_size", "shared").alias(name))
-
-    overlap = F.size(F.array_intersect("small.shared", "large.shared"))
-    verified = (
-        _candidates(spread(contenders), threshold)
-        .join(side("small"), "small_id")
-        .join(side("large"), "large_id")
-        .where(overlap >= _least_overlap(F.col("small.set_size"), F.col("large.set_size"), threshold))
-    )
-    return sure.union(verified.select("small_id", "large_id"))
+    entries = materialize(_contested(_block_entries(spread(contenders), threshold)))
+    links = connected.union(_verified(_candidates(entries), contenders, threshold))
+    listing = entries.where("lists_cores")
+    return links if listing.isEmpty() else links.union(_link_by_core(_remaining_cores(listing, contenders), threshold))
 
 
 def _least_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -60,6 +57,7 @@ def _order_rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set's size, and as ``shared`` the numbers of its tokens that other sets have too."""
     tokens = sets.select("set_id", F.size("tokens").alias("set_size"), F.explode("tokens").alias("token"))
     usage = tokens.groupBy("token").agg(F.count("*").alias("uses")).where(F.col("uses") > 1)
+    # The join stores the numbers before it uses them, so a repeated task cannot change them.
     usage = usage.withColumn("token_no", F.monotonically_increasing_id())
     return (
         attach(tokens, usage, ["token"], "uses", ["set_id"])
@@ -69,48 +67,99 @@ def _order_rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _core_links(ordered: DataFrame, threshold: Fraction) -> DataFrame:
-    size, core_size = F.col("set_size"), F.col("core_size")
-    cores = ordered.withColumn(
-        "core_size", F.explode(F.sequence(_smallest_partner(size, threshold), F.size("shared")))
-    ).select("set_id", "set_size", F.slice("shared", -core_size, core_size).alias("core"))
-    hubs = cores.groupBy("core").agg(F.min(F.struct(size, "set_id")).alias("hub"), F.count("*").alias("sets"))
+def _commonest_cores(ordered: DataFrame, threshold: Fraction) -> DataFrame:
+    lengths = F.sequence(_smallest_partner(F.col("set_size"), threshold), F.size("shared"))
+    core = F.slice("shared", -F.col("length"), F.col("length"))
+    return ordered.withColumn("length", F.explode(lengths)).withColumn("core", core)
+
+
+def _remaining_cores(entries: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Every core that begins with an entry's two tokens. It may lack at most one of the tokens after them."""
+    first, second = F.get("shared", "first"), F.get("shared", "second")
+    later = F.slice("shared", F.col("second") + 2, F.size("shared"))
+    kept = F.when(F.isnull("lacking"), later).otherwise(F.array_remove(later, F.col("lacking")))
     return (
-        attach(cores, hubs.where(F.col("sets") > 1), ["core"], "sets", ["set_id"])
-        .where(F.size("core") >= _least_overlap(size, F.col("hub.set_size"), threshold))
-        .select("set_id", F.col("hub.set_id").alias("hub_id"))
+        spread(contenders)
+        .join(entries.select("set_id", "first", "second", "slack").distinct(), "set_id")
+        .withColumn("lacking", F.explode_outer(F.when(F.col("slack") == 1, later)))
+        .withColumn("core", F.concat(F.array(first, second), kept))
     )
 
 
-def _candidates(contenders: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs from different components that share a block. Pairs within a component are never formed."""
-    size = F.col("set_size")
-    largest_partner = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
-    small = _blocks(contenders, F.sequence(size, largest_partner), threshold)
-    large = _blocks(contenders, F.sequence(_smallest_partner(size, threshold), size), threshold)
+def _link_by_core(cores: DataFrame, threshold: Fraction) -> DataFrame:
+    """Tie sets to the smallest one with the same ``core``: if the core links them to any, then to that one."""
+    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), "core") for seed in (1, 2)}
+    cores = cores.withColumns(digests).select("set_id", "set_size", F.size("core").alias("core_size"), *digests)
+    hubs = cores.groupBy(*digests).agg(F.min(F.struct("set_size", "set_id")).alias("hub"), F.count("*").alias("sets"))
     return (
-        large.toDF("block", "large_component", "large_id")
-        .join(small.select("block", "component").distinct(), "block")
-        .where(F.col("component") != F.col("large_component"))
-        .join(small, ["block", "component"])
-        .select(F.col("set_id").alias("small_id"), "large_id")
-        .distinct()
+        attach(cores, hubs.where(F.col("sets") > 1), list(digests), "sets", ["set_id"])
+        .where(F.col("core_size") >= _least_overlap(F.col("set_size"), F.col("hub.set_size"), threshold))
+        .select("set_id", F.col("hub.set_id").alias("hub_id"))
     )
 
 
-def _blocks(contenders: DataFrame, partner_sizes: Column, threshold: Fraction) -> DataFrame:
+def _block_entries(contenders: DataFrame, threshold: Fraction) -> DataFrame:
     """The blocks in which a set can meet a partner: both sizes and their two rarest common tokens.
 
-    Given the partner's size, a set can have only ``slack`` shared tokens that the partner lacks,
-    so the two rarest common tokens are among its first ``slack + 2``.
+    Given the partner's size, a set can have only a few shared tokens that the partner lacks. Those
+    before ``second`` use up some of that allowance, and ``slack`` is what is left.
     """
-    sizes = [F.col("set_size"), F.col("partner_size")]
-    slack = (F.size("shared") - _least_overlap(*sizes, threshold)).cast("int")
-    block = F.xxhash64(F.least(*sizes), F.greatest(*sizes), F.get("shared", "first"), F.get("shared", "second"))
+    size, partner_size = F.col("set_size"), F.col("partner_size")
+    largest_partner = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
+    partner_sizes = F.sequence(_smallest_partner(size, threshold), largest_partner)
+    allowance = (F.size("shared") - _least_overlap(size, partner_size, threshold)).cast("int")
+    tokens = [F.get("shared", "first"), F.get("shared", "second")]
     return (
         contenders.withColumn("partner_size", F.explode(partner_sizes))
-        .where(slack >= 0)
-        .withColumn("second", F.explode(F.sequence(F.lit(1), slack + 1)))
+        .where(allowance >= 0)
+        .withColumn("second", F.explode(F.sequence(F.lit(1), allowance + 1)))
         .withColumn("first", F.explode(F.sequence(F.lit(0), F.col("second") - 1)))
-        .select(block.alias("block"), "component", "set_id")
+        .select(
+            F.xxhash64(F.least(size, partner_size), F.greatest(size, partner_size), *tokens).alias("block"),
+            (size <= partner_size).alias("is_small"),
+            (size >= partner_size).alias("is_large"),
+            (allowance + 1 - F.col("second")).alias("slack"),
+            *("component", "set_id", "first", "second"),
+        )
+    )
+
+
+def _contested(entries: DataFrame) -> DataFrame:
+    """The entries of blocks that could yield a new link, and whether each ``lists_cores``."""
+    has_both_sides = F.bool_or("is_small") & F.bool_or("is_large") & (F.min("component") != F.max("component"))
+    blocks = entries.groupBy("block").agg(F.count("*").alias("entries"), has_both_sides.alias("is_contested"))
+    lists_cores = (F.col("entries") > CROWDED_BLOCK) & (F.col("slack") <= 1)
+    contested = attach(entries, blocks.where("is_contested"), ["block"], "entries", ["set_id"])
+    return contested.withColumn("lists_cores", lists_cores)
+
+
+def _candidates(entries: DataFrame) -> DataFrame:
+    """Pairs that share a block. None is formed within a component, or of two sets that list their cores."""
+    meeting = ["block", "lists_cores"]
+    small = entries.where("is_small").select(*meeting, "component", F.col("set_id").alias("small_id"))
+    large = entries.where("is_large").select(
+        "block",
+        F.explode(F.when(F.col("lists_cores"), F.lit([False])).otherwise(F.lit([False, True]))).alias("lists_cores"),
+        F.col("component").alias("large_component"),
+        F.col("set_id").alias("large_id"),
+    )
+    return (
+        large.join(small.select(*meeting, "component").distinct(), meeting)
+        .where(F.col("component") != F.col("large_component"))
+        .join(small, [*meeting, "component"])
+        .select("small_id", "large_id")
+        .distinct()
+    )
+
+
+def _verified(candidates: DataFrame, contenders: DataFrame, threshold: Fraction) -> DataFrame:
+    def side(name: str) -> DataFrame:
+        return contenders.select(F.col("set_id").alias(f"{name}_id"), F.struct("set_size", "shared").alias(name))
+
+    overlap = F.size(F.array_intersect("small.shared", "large.shared"))
+    return (
+        candidates.join(side("small"), "small_id")
+        .join(side("large"), "large_id")
+        .where(overlap >= _least_overlap(F.col("small.set_size"), F.col("large.set_size"), threshold))
+        .select("small_id", "large_id")
     )

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ledgerloom.operators import components, joins, ordering
+from ledgerloom.operators import components, joins, ordering, similarity
 from ledgerloom.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -44,6 +44,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(components, "MAX_LINKS_IN_ONE_TASK", 20)
+    monkeypatch.setattr(similarity, "CROWDED_BLOCK", 3)
 
 
 @pytest.fixture(params=["sample", "awkward"])

@@ -99,15 +99,29 @@ def test_components_of_a_long_chain_a_star_and_loose_links(spark):
     assert len(components) == sum(map(len, members))
 
 
-@pytest.mark.parametrize("threshold", [Fraction(95, 100), Fraction(4, 5)])
-def test_similarity_links_connect_what_all_pairs_would(spark, threshold):
-    random, sets = Random(0), [frozenset(range(size)) for size in (1, 2, 19, 20, 39, 40, 60, 91)]
-    while len(sets) < 250:
+def drifting_sets(random: Random) -> set[frozenset]:
+    """Sets of many sizes, each a few tokens away from an earlier one."""
+    sets = [frozenset(range(size)) for size in (1, 2, 19, 20, 39, 40, 60, 91)]
+    for _ in range(300):
         parent = random.choice(sets)
         dropped = random.sample(sorted(parent), min(len(parent) - 1, random.randrange(4)))
-        child = parent.difference(dropped).union(random.sample(range(100, 130), random.randrange(4)))
-        sets += [child] * (child not in sets)
-    pairs = combinations(enumerate(sets), 2)
-    expected = groups_of((i, j) for (i, one), (j, other) in pairs if len(one & other) >= threshold * len(one | other))
-    frame = spark.createDataFrame(list(enumerate(map(sorted, sets))), "set_id long, tokens array<int>")
-    assert groups_of(similarity_links(frame, threshold).collect()) == expected
+        sets.append(parent.difference(dropped).union(random.sample(range(100, 130), random.randrange(4))))
+    return set(sets)
+
+
+def crowded_sets(random: Random) -> set[frozenset]:
+    """Sets around one that is itself absent, most pairs of which just miss the threshold."""
+    changes = [[*random.sample(range(50), random.randint(2, 3)), random.randrange(50, 54)] for _ in range(120)]
+    return {frozenset(range(50)).symmetric_difference(changed) for changed in changes}
+
+
+@pytest.mark.parametrize(
+    ("make_sets", "threshold"),
+    [(drifting_sets, Fraction(95, 100)), (drifting_sets, Fraction(4, 5)), (crowded_sets, Fraction(95, 100))],
+)
+def test_similarity_links_connect_what_all_pairs_would(spark, make_sets, threshold):
+    sets = list(enumerate(make_sets(Random(0))))
+    linked = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if len(a & b) >= threshold * len(a | b)]
+    frame = spark.createDataFrame([(i, sorted(tokens)) for i, tokens in sets], "set_id long, tokens array<int>")
+    assert len(groups_of(linked)) > 3
+    assert groups_of(similarity_links(frame, threshold).collect()) == groups_of(linked)
