@@ -71,10 +71,10 @@ def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
     return math.ceil(max(1, usual, rows / MAX_ROWS_PER_TASK))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the costly work that follows.
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of a small input, whose few splits may be empty, before costly work.
 
     A large input already has enough splits and is returned as it is, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < 2 * cores else df
