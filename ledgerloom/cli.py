@@ -9,6 +9,7 @@ from dataclasses import fields
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import consolidated, upload_repair
 from ledgerloom.jobs.batch import WorkbookBatch
@@ -34,6 +35,7 @@ from ledgerloom.streaming.live_tables import DAILY_CORRECTIONS, INVOICE_TOTALS,
 
 log = logging.getLogger("ledgerloom")
 
+_RUN_TOTALS = ("data_rows", "excluded_rows", "kept_rows", "vouchers", "credit_total")
 _LIVE_TABLES = {
     "invoice-totals": ("billing_records", INVOICE_TOTALS),
     "daily-corrections": ("billing_changes", DAILY_CORRECTIONS),
@@ -88,7 +90,7 @@ def consolidate(spark: SparkSession, args: Namespace) -> None:
 
 
 def post_months(spark: SparkSession, args: Namespace) -> None:
-    """Post billing_records to a ledger in which each month is its own run."""
+    """Post billing_records to a ledger in which each month is its own run and sets its label and date."""
     ledger = MonthlyLedger(Store(spark, args.output), _settings(args), RULE_SETS[args.rules])
     steps = {"backfill": ledger.backfill, "close": ledger.close, "supplement": ledger.supplement}
     steps[args.step](read_table(spark, args.input, "billing_records"), args.months)
@@ -166,9 +168,11 @@ def _upload_lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _report(run: WorkbookRun) -> None:
-    run.log.groupBy("status").sum("data_rows", "excluded_rows", "kept_rows", "vouchers", "credit_total").show()
+    totals = [F.sum(name).alias(name) for name in _RUN_TOTALS]
+    run.log.groupBy("status").agg(F.count("*").alias("sheets"), *totals).show()
     if run.manifest.isEmpty():
         raise EmptyRunError("no sheet gave an upload; the stored log has the reason for each")
+    run.vouchers.select("invoice_no", "ic_code", "credit").show()
     log.info("the uploads are in %s", run.upload_folder)
 
 

@@ -29,6 +29,8 @@ def tables(tmp_path) -> str:
         billing_changes=[change(1, 1, 9)],
         workbooks=[workbook(1)],
         sheet_rows=sheet_rows({1: sheet(data_row(1))}),
+        column_labels=[{"workbook_id": 1, "field_name": "ic_code", "column_no": 80}],
+        upload_lines=[{"upload_id": 1, "row_no": 4, "serial_no": 1, "posting_key": "50", "amount": -1}],
     )
 
 
@@ -58,6 +60,9 @@ def test_absent_input_and_a_run_without_uploads_end_with_an_error(inbox, output)
         ("consolidate", ["--format", "csv"], "JV_Upload_Feb26/*/upload/*.csv"),
         ("consolidate", ["--format", "xlsx"], "JV_Upload_Feb26.packages/*/packages/JV_Upload_Feb26_0.xlsx"),
         ("adjust", [], "*/adjustments/*.parquet"),
+        ("rebuild", [], "*/lines/*.parquet"),
+        ("train-mapping", [], "*/model/*.parquet"),
+        ("watch-files", [], "*/quarantine/*.parquet"),
         ("track", ["--table", "invoice-totals"], "*/rows/*.parquet"),
     ],
 )
