@@ -34,7 +34,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     layouts = {workbook_id: maker.layout() for workbook_id in range(-2, 45)} | {HOT_SHEET: (91, FIELD_POSITIONS)}
     chart = [{"gl_column": f"gl_{code}", "account": code, "account_name": f"Account {code}"} for code in ACCOUNTS]
     captions = [*zip(FIELDS, FIELDS), ("IC-CODE", "ic_code"), ("ic code", "invoice_no"), ("--", "cap_center")]
-    return {
+    tables = {
         "billing_records": maker.records(),
         "billing_changes": maker.changes(),
         "workbooks": [maker.workbook(workbook_id) for workbook_id in range(48)],
@@ -46,6 +46,16 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "gl_accounts": [*chart[1:], {"gl_column": "credit", "account": 1, "account_name": "Stray"}],
         "header_captions": [{"caption": caption, "field_name": field} for caption, field in captions],
     }
+    for workbook_id, last_row in {50: 40, 51: 60}.items():
+        _send_hot_sheet_again(tables, workbook_id, last_row)
+    return tables
+
+
+def _send_hot_sheet_again(tables: dict[str, list[dict]], workbook_id: int, last_row: int) -> None:
+    """Add a shorter version of the largest workbook that arrived at the same instant."""
+    for rows in (tables["workbooks"], tables["sheet_rows"]):
+        originals = [row for row in rows if row["workbook_id"] == HOT_SHEET and row.get("row_no", 0) <= last_row]
+        rows += [row | {"workbook_id": workbook_id} for row in originals]
 
 
 class _Maker(Random):
