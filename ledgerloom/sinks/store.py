@@ -6,10 +6,12 @@ half-way leaves no trace in the result, and a rerun replaces earlier output by s
 Nothing is ever overwritten or deleted. One job at a time may write to a store.
 """
 
+import json
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,10 @@ class Commit:
     number: int
     replaces: bool
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def write(self, table: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` and return the stored table, so that later steps do not compute it again."""
         df.write.partitionBy(*partition_by).parquet(f"{self.path}/{table}")
@@ -57,6 +63,17 @@ class Commit:
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         return self.spark.read.load(f"{self.path}/{table}", "parquet", schema)
 
+    def write_note(self, name: str, value: Any) -> None:
+        """Keep a small value as JSON beside the tables, without running a job."""
+        files, path = _locate(self.spark, f"{self.path}/{name}.json")
+        with closing(files.create(path, False)) as stream:
+            stream.write(json.dumps(value).encode())
+
+    def read_note(self, name: str) -> Any:
+        files, path = _locate(self.spark, f"{self.path}/{name}.json")
+        with closing(files.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
 
 class Store:
     """The commits in one output folder, on any file system that Spark can write to."""
@@ -74,6 +91,16 @@ class Store:
                 break
         return commits[::-1]
 
+    def latest(self) -> Commit | None:
+        return next(self._newest_first(), None)
+
+    def numbered(self, number: int) -> Commit:
+        """The commit with this number, even if a later one has superseded it."""
+        for commit in self._newest_first():
+            if commit.number == number:
+                return commit
+        raise FileNotFoundError(f"{self.path} has no commit {number}")
+
     def next_number(self) -> int:
         """The number that the next commit gets: 0 while the store is empty."""
         return next((commit.number + 1 for commit in self._newest_first()), 0)
