@@ -35,7 +35,7 @@ class CurrentUploads:
         keep = [*PLACE, *SETTING_COLUMNS]
         records = load_roster(sheet_rows, roster, ENGINE_RULES, [*keep, "received_at"])
         claims = records.groupBy(*PLACE, *_VERSION).agg(F.sum(debit_count()).alias("debits"))
-        winners = latest_per_key(claims.where(F.col("debits") > 0), PLACE, _VERSION)
+        winners = latest_claims(claims.where(F.col("debits") > 0))
         if self.store.commits():
             holders = self.holders().select(*PLACE, F.struct(*_VERSION).alias("held_by"))
             is_newer = F.isnull("held_by") | (F.struct(*_VERSION) > F.col("held_by"))
@@ -43,14 +43,20 @@ class CurrentUploads:
         with self.store.commit() as commit:
             won = _of_workbooks(records, commit.write("places", winners))
             commit.write("lines", post_eligible(won, ENGINE_RULES, ["workbook_id"], "row_no").lines(keep))
+        self.store.fold_tables(places=latest_claims, lines=lambda lines: _of_workbooks(lines, self.holders()))
 
     def holders(self) -> DataFrame:
         """The workbook that holds each place."""
-        return latest_per_key(self.store.read("places"), PLACE, _VERSION)
+        return latest_claims(self.store.read("places"))
 
-    def lines(self) -> DataFrame:
-        """The voucher lines that stand now, with their place."""
-        return _of_workbooks(self.store.read("lines"), self.holders())
+    def lines(self, holders: DataFrame | None = None) -> DataFrame:
+        """The voucher lines that stand now, with their place: those of some ``holders``, or all."""
+        return _of_workbooks(self.store.read("lines"), self.holders() if holders is None else holders)
+
+
+def latest_claims(workbooks: DataFrame) -> DataFrame:
+    """Of workbooks that give lines, the one that holds each place."""
+    return latest_per_key(workbooks, PLACE, _VERSION)
 
 
 def _of_workbooks(rows: DataFrame, places: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, materialize_measuring
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 100_000
@@ -38,8 +38,8 @@ def attach(
         spread_by: columns of ``rows`` that tell the rows of one group apart.
         how: 'inner' or 'left'.
     """
-    facts = materialize(facts)
-    if _size_in_bytes(facts) <= BROADCAST_BYTES:
+    facts, is_small = _measured(facts)
+    if is_small:
         return rows.join(F.broadcast(facts), list(keys), how)
 
     salts = F.greatest(F.lit(1), F.least(F.ceil(F.zeroifnull(group_rows) / ROWS_PER_SALT), F.lit(MAX_SALTS)))
@@ -65,14 +65,17 @@ def attach(
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """``df``, computed once and measured, so that the other side of a join is shuffled only if it must be."""
-    df = materialize(df)
-    return F.broadcast(df) if _size_in_bytes(df) <= BROADCAST_BYTES else df.hint("merge")
+    df, is_small = _measured(df)
+    return F.broadcast(df) if is_small else df.hint("merge")
 
 
-def _size_in_bytes(df: DataFrame) -> int:
+def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` computed once, and whether it is small enough to broadcast."""
+
     def variable_part(field: StructField) -> Column | int:
         is_variable = isinstance(field.dataType, (StringType, ArrayType, StructType))
         return F.zeroifnull(F.octet_length(F.col(field.name).cast("string"))) if is_variable else 0
 
     row_bytes = sum(map(variable_part, df.schema), F.lit(8 * (len(df.columns) + 1)))
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    stored, measures = materialize_measuring(df, F.sum(row_bytes).alias("bytes"))
+    return stored, (measures["bytes"] or 0) <= BROADCAST_BYTES

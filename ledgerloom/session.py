@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 MAX_ROWS_PER_TASK = 4_000_000
 
@@ -65,6 +65,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_measuring(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of named aggregates over all rows, which the same pass computes."""
+    observation = Observation()
+    return materialize(df.observe(observation, *aggregates)), observation.get
+
+
 def task_count(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
     """The session's shuffle partitions, but fewer if tasks would idle and more if they would be huge."""
     usual = min(int(spark.conf.get("spark.sql.shuffle.partitions")), rows / min_rows_per_task)

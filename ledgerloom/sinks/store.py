@@ -3,22 +3,26 @@
 Each step, a *commit*, writes plain Parquet tables and upload files into a new subfolder and then
 drops an empty marker into ``_commits``. Readers see only marked subfolders, so a job that dies
 half-way leaves no trace in the result, and a rerun replaces earlier output by superseding it.
-Nothing is ever overwritten or deleted. One job at a time may write to a store.
+A store that is added to for ever *folds* its newest commits into one from time to time, so that reading
+stays cheap. Nothing is ever overwritten or deleted. One job at a time may write to a store.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerloom.operators.ordering import latest_per_key
+from ledgerloom.paths import in_hadoop, qualified
+
+MAX_COMMITS = 16
 
 _MARKERS = "_commits"
 # Markers are grouped, so that a stream that has run for months need not list them all.
@@ -29,21 +33,14 @@ class ConcurrentWriteError(RuntimeError):
     """Two jobs wrote to one store at the same time."""
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds ``path``, and the fully qualified path in it."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return files, files.makeQualified(hadoop_path)
-
-
 @dataclass(frozen=True)
 class Commit:
-    """The subfolder that holds the output of one step."""
+    """The subfolder that holds the output of one step. It supersedes the other commits from ``first`` to ``number``."""
 
     spark: SparkSession
     path: str
     number: int
-    replaces: bool
+    first: int
 
     @property
     def name(self) -> str:
@@ -56,7 +53,7 @@ class Commit:
 
     def folder(self, name: str) -> str:
         """Make a subfolder for files, so that it exists even if it stays empty."""
-        files, path = _locate(self.spark, f"{self.path}/{name}")
+        files, path = in_hadoop(self.spark, f"{self.path}/{name}")
         files.mkdirs(path)
         return path.toString()
 
@@ -65,30 +62,36 @@ class Commit:
 
     def write_note(self, name: str, value: Any) -> None:
         """Keep a small value as JSON beside the tables, without running a job."""
-        files, path = _locate(self.spark, f"{self.path}/{name}.json")
+        files, path = in_hadoop(self.spark, f"{self.path}/{name}.json")
         with closing(files.create(path, False)) as stream:
             stream.write(json.dumps(value).encode())
 
     def read_note(self, name: str) -> Any:
-        files, path = _locate(self.spark, f"{self.path}/{name}.json")
+        files, path = in_hadoop(self.spark, f"{self.path}/{name}.json")
         with closing(files.open(path)) as stream:
             return json.loads(stream.readAllBytes())
 
 
+def read_commits(commits: Sequence[Commit], table: str) -> DataFrame:
+    """A table's rows from one commit or more, as one scan."""
+    return commits[0].spark.read.parquet(*(f"{commit.path}/{table}" for commit in commits))
+
+
 class Store:
     """The commits in one output folder, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = _locate(spark, path)[1].toString()
+        self.path = qualified(spark, path)
 
     def commits(self) -> list[Commit]:
-        """The commits in force, oldest first: the last replacing one and all that add to it."""
-        commits = []
-        for commit in self._newest_first():
-            commits.append(commit)
-            if commit.replaces:
-                break
+        """The commits in force, oldest first. Groups of markers that are wholly superseded are not listed."""
+        commits, superseded_from = [], math.inf
+        for group in self._listing(_MARKERS):
+            for commit in self._marked_in(group) if int(group) * _MARKERS_PER_FOLDER < superseded_from else []:
+                if commit.number < superseded_from:
+                    commits.append(commit)
+                    superseded_from = commit.first
         return commits[::-1]
 
     def latest(self) -> Commit | None:
@@ -105,9 +108,8 @@ class Store:
         """The number that the next commit gets: 0 while the store is empty."""
         return next((commit.number + 1 for commit in self._newest_first()), 0)
 
-    @contextmanager
-    def commit(self, replace: bool = False, number: int | None = None) -> Iterator[Commit]:
-        """Open a commit that takes effect when the block ends without an error.
+    def commit(self, replace: bool = False, number: int | None = None) -> AbstractContextManager[Commit]:
+        """Open a commit that takes effect when the ``with`` block ends without an error.
 
         Args:
             replace: supersede all earlier commits rather than add to them.
@@ -116,23 +118,59 @@ class Store:
         Raises:
             ConcurrentWriteError: another job committed meanwhile, so this one may rest on stale data.
         """
-        next_at_start = self.next_number()
-        number = next_at_start if number is None else number
-        name = f"{number:010d}-{'replace' if replace else 'add'}-{uuid.uuid4().hex[:12]}"
-        yield Commit(self.spark, f"{self.path}/{name}", number, replace)
-        if self.next_number() != next_at_start:
+        next_number = self.next_number()
+        return self._open(next_number if number is None else number, "replace" if replace else "add", next_number)
+
+    def fold(self, merge: Callable[[Sequence[Commit], Commit], None], max_commits: int | None = None) -> None:
+        """If too many commits are in force, have ``merge`` write the newest into one that supersedes them.
+
+        An older commit takes part only once the newer ones stand for as many steps as it does. So each row is
+        rewritten a logarithmic number of times, and the whole store ever more rarely. No commit number is used up.
+        """
+        commits, max_commits = self.commits(), max_commits or MAX_COMMITS
+        if len(commits) <= max_commits:
+            return
+        last, start = commits[-1].number, len(commits) - max(2, max_commits // 2)
+        while start and commits[start - 1].number - commits[start - 1].first <= last - commits[start].first:
+            start -= 1
+        with self._open(last, f"from{commits[start].first}", last + 1) as commit:
+            merge(commits[start:], commit)
+
+    def fold_tables(self, *tables: str, max_commits: int | None = None, **condensed: Callable) -> None:
+        """``fold`` that copies the rows of ``tables``, and passes those of the other tables through their function."""
+
+        def merge(commits: Sequence[Commit], into: Commit) -> None:
+            for table in tables:
+                into.write(table, read_commits(commits, table))
+            for table, condense in condensed.items():
+                into.write(table, condense(read_commits(commits, table)))
+
+        self.fold(merge, max_commits)
+
+    @contextmanager
+    def _open(self, number: int, kind: str, next_number: int) -> Iterator[Commit]:
+        name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        yield self._named(name)
+        if self.next_number() != next_number:
             raise ConcurrentWriteError(f"another job wrote to {self.path}; {name} is not committed")
-        files, marker = _locate(self.spark, f"{self.path}/{_MARKERS}/{number // _MARKERS_PER_FOLDER:08d}/{name}")
+        files, marker = in_hadoop(self.spark, f"{self.path}/{_MARKERS}/{number // _MARKERS_PER_FOLDER:08d}/{name}")
         files.create(marker, False).close()
 
+    def _named(self, name: str) -> Commit:
+        number, kind, _ = name.split("-")
+        first = {"add": number, "replace": 0}.get(kind, kind.removeprefix("from"))
+        return Commit(self.spark, f"{self.path}/{name}", int(number), int(first))
+
+    def _marked_in(self, group: str) -> list[Commit]:
+        """Newest first. By its name, a fold comes before the added commit whose number it shares."""
+        return list(map(self._named, self._listing(f"{_MARKERS}/{group}")))
+
     def _newest_first(self) -> Iterator[Commit]:
         for group in self._listing(_MARKERS):
-            for name in self._listing(f"{_MARKERS}/{group}"):
-                number, kind, _ = name.split("-")
-                yield Commit(self.spark, f"{self.path}/{name}", int(number), kind == "replace")
+            yield from self._marked_in(group)
 
     def _listing(self, subfolder: str) -> list[str]:
-        files, folder = _locate(self.spark, f"{self.path}/{subfolder}")
+        files, folder = in_hadoop(self.spark, f"{self.path}/{subfolder}")
         entries = files.listStatus(folder) if files.exists(folder) else []
         return sorted((entry.getPath().getName() for entry in entries), reverse=True)
 
@@ -141,8 +179,8 @@ class Store:
 
         Before the first commit this is an error, or no rows if ``if_empty`` gives their schema.
         """
-        if paths := [f"{commit.path}/{table}" for commit in self.commits()]:
-            return self.spark.read.parquet(*paths)
+        if commits := self.commits():
+            return read_commits(commits, table)
         if if_empty is None:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return self.spark.createDataFrame([], if_empty)
@@ -153,29 +191,24 @@ class KeyedTable:
     """A stored table with one current row per key.
 
     An upsert writes only the new rows, and reading picks each key's greatest ``version``; by default
-    that is its latest commit. Writing a batch twice therefore changes nothing. Every so often an
-    upsert folds the commits into one, which keeps reading cheap.
+    that is its latest commit. Writing a batch twice therefore changes nothing.
     """
 
     store: Store
     keys: tuple[str, ...]
     version: tuple[str, ...] = ("commit_no",)
-    max_commits: int = 32
+    max_commits: int = MAX_COMMITS
 
     def upsert(self, rows: DataFrame) -> None:
         """Add or replace rows. ``rows`` has at most one row per key."""
-        is_due = len(self.store.commits()) >= self.max_commits
-        with self.store.commit(replace=is_due) as commit:
-            rows = rows.withColumn("commit_no", F.lit(commit.number).cast("bigint"))
-            if is_due:
-                rows = latest_per_key(self.store.read("rows").unionByName(rows), self.keys, self.version)
-            commit.write("rows", rows)
+        with self.store.commit() as commit:
+            commit.write("rows", rows.withColumn("commit_no", F.lit(commit.number).cast("bigint")))
+        self.store.fold_tables(rows=self._latest, max_commits=self.max_commits)
 
     def read(self, if_empty: StructType | str | None = None) -> DataFrame:
         """The current rows. ``if_empty`` is as for ``Store.read``."""
-        commits = self.store.commits()
-        if len(commits) > 1:
-            rows = latest_per_key(self.store.read("rows"), self.keys, self.version)
-        else:
-            rows = commits[0].read("rows") if commits else self.store.read("rows", if_empty)
-        return rows.drop("commit_no")
+        rows = self.store.read("rows", if_empty)
+        return (self._latest(rows) if len(self.store.commits()) > 1 else rows).drop("commit_no")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, self.keys, self.version)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.billing import AMOUNTS, FIELDS
-from ledgerloom.session import tuned
 from ledgerloom.template import NUMERIC_TYPES, TEMPLATE_COLUMNS
 
 _BILLING_VALUES = ", ".join([f"{field} string" for field in FIELDS] + [f"{name} double" for name in AMOUNTS])
@@ -27,13 +26,15 @@ SCHEMAS = {
     "mapping_replies": "reply_id bigint, workbook_id bigint, replied_at timestamp, reply_text string",
     "column_labels": "workbook_id bigint, field_name string, column_no int",
     "upload_lines": f"upload_id bigint, row_no int, uploaded_at timestamp, {TEMPLATE_SCHEMA}",
+    "edited_uploads": "upload_id bigint, workbook_id bigint, uploaded_at timestamp",
+    "edited_upload_lines": f"upload_id bigint, row_no int, {TEMPLATE_SCHEMA}",
     "gl_accounts": "gl_column string, account int, account_name string",
     "header_captions": "caption string, field_name string",
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return tuned(spark).read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -42,6 +43,6 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch: int = 10_000) -> DataFrame:
     """A table as a stream that picks up each new Parquet file once."""
-    reader = tuned(spark).readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern. The braces make a pattern, which also fits one file.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -5,6 +5,7 @@ import pytest
 
 from ledgerloom.operators import components, joins, ordering, similarity
 from ledgerloom.session import build_session
+from ledgerloom.sinks import store
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -47,6 +48,12 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(similarity, "CROWDED_BLOCK", 3)
 
 
+@pytest.fixture
+def folding_early(monkeypatch):
+    """Make stores fold as soon as they have two commits."""
+    monkeypatch.setattr(store, "MAX_COMMITS", 1)
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request) -> str:
     """The sample tables as they are, and then the awkward ones on the paths that large data takes."""
@@ -76,3 +83,37 @@ def with_settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def counting_reads(spark):
+    """Wrap a table so that an accumulator tells how many of its rows were read."""
+
+    def wrap(table):
+        rows_read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                rows_read.add(len(batch))
+                yield batch
+
+        return table.mapInArrow(count, table.schema), rows_read
+
+    return wrap
+
+
+@pytest.fixture
+def calls_to(monkeypatch):
+    """Record the positional arguments and the result of each further call of a function."""
+
+    def record(owner, name):
+        original, calls = getattr(owner, name), []
+
+        def recording(*arguments, **keywords):
+            calls.append((arguments, original(*arguments, **keywords)))
+            return calls[-1][1]
+
+        monkeypatch.setattr(owner, name, recording)
+        return calls
+
+    return record

@@ -6,6 +6,7 @@ import pytest
 
 from ledgerloom.session import TUNING, shared_folder, task_count, tuned
 from ledgerloom.sinks.store import ConcurrentWriteError, KeyedTable, Store
+from ledgerloom.sources.tables import read_table
 from tests.support.tables import tuples
 
 
@@ -45,6 +46,27 @@ def test_a_keyed_table_keeps_the_latest_rows_when_it_folds_its_commits(spark, ou
     assert len(table.store.commits()) == 2
 
 
+def test_folding_keeps_few_commits_and_rewrites_each_step_only_a_few_times(spark, output):
+    store, rewritten = Store(spark, output), []
+
+    def merge(commits, into):
+        into.write_note("steps", steps := [step for commit in commits for step in commit.read_note("steps")])
+        rewritten.extend(steps)
+
+    for step in range(100):
+        with store.commit(number=7 * step) as commit:
+            commit.write_note("steps", [step])
+        store.fold(merge, max_commits=8)
+    assert [step for commit in store.commits() for step in commit.read_note("steps")] == list(range(100))
+    assert len(store.commits()) <= 8 and len(rewritten) < 300
+
+
+def test_reading_a_table_leaves_the_session_as_it_is(spark, sample_dir):
+    session = spark.newSession()
+    read_table(session, sample_dir, "workbooks")
+    assert not any(session.conf.get(name, None) for name in TUNING)
+
+
 def stand_in_session(master: str, settings: dict[str, str]) -> SimpleNamespace:
     folders = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
