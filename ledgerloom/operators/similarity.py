@@ -2,13 +2,15 @@
 
 Two sets are linked exactly if they share a large enough subset, a *core*. Only connectivity is
 wanted, so all sets with the same core are tied to one of them, at one link per set. Listing every
-core of every set would be far too much, hence three steps:
+core of every set would be far too much, hence four steps:
 
 1. Each set lists the cores left by dropping its rarest tokens, which connects most near copies.
 2. Sets that could still be linked meet in *blocks*, by prefix and position filtering (Xiao et al.,
    "Efficient similarity joins for near duplicate detection", WWW 2008).
-3. A block is crowded when many sets had to skip their rare tokens to get there. Those have few
-   cores left, and list them all. Only the others are compared, and only with unconnected sets.
+3. A crowded block forgets the tokens that all its sets have, and is split by the next common tokens
+   of a pair: the larger it is, by the more of them.
+4. Where a block is still crowded, a set lists all its cores if those are fewer than its partners.
+   Only the others are compared, and only with unconnected sets.
 """
 
 from fractions import Fraction
@@ -39,10 +41,16 @@ def similarity_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy(F.coalesce("component", "set_id").alias("component"), "set_size", "shared")
         .agg(F.min("set_id").alias("set_id"))
     )
-    entries = materialize(_contested(_block_entries(spread(contenders), threshold)))
-    links = connected.union(_verified(_candidates(entries), contenders, threshold))
-    listing = entries.where("lists_cores")
-    return links if listing.isEmpty() else links.union(_link_by_core(_remaining_cores(listing, contenders), threshold))
+    entries = _contested(_block_entries(spread(contenders), threshold))
+    links, compared = connected, entries.where(~_is_crowded()).withColumn("lists_cores", F.lit(False))
+    if not entries.where(_is_crowded()).isEmpty():
+        crowded = _split(_with_telling_tokens(entries.where(_is_crowded()), contenders))
+        lists_cores = _is_crowded() & (_choice_count(_needed(), F.col("slack")) <= F.col("entries"))
+        crowded = crowded.withColumn("lists_cores", lists_cores)
+        cores = _choose_next(crowded.where("lists_cores"), _needed()).withColumn("core", F.struct("block", "chosen"))
+        links = links.union(_link_by_core(cores, threshold))
+        compared = compared.unionByName(crowded, allowMissingColumns=True)
+    return links.union(_verified(_candidates(compared), contenders, threshold))
 
 
 def _least_overlap(size: Column, other_size: Column, threshold: Fraction) -> Column:
@@ -69,27 +77,14 @@ def _order_rarest_first(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _commonest_cores(ordered: DataFrame, threshold: Fraction) -> DataFrame:
     lengths = F.sequence(_smallest_partner(F.col("set_size"), threshold), F.size("shared"))
-    core = F.slice("shared", -F.col("length"), F.col("length"))
-    return ordered.withColumn("length", F.explode(lengths)).withColumn("core", core)
-
-
-def _remaining_cores(entries: DataFrame, contenders: DataFrame) -> DataFrame:
-    """Every core that begins with an entry's two tokens. It may lack at most one of the tokens after them."""
-    first, second = F.get("shared", "first"), F.get("shared", "second")
-    later = F.slice("shared", F.col("second") + 2, F.size("shared"))
-    kept = F.when(F.isnull("lacking"), later).otherwise(F.array_remove(later, F.col("lacking")))
-    return (
-        spread(contenders)
-        .join(entries.select("set_id", "first", "second", "slack").distinct(), "set_id")
-        .withColumn("lacking", F.explode_outer(F.when(F.col("slack") == 1, later)))
-        .withColumn("core", F.concat(F.array(first, second), kept))
-    )
+    core = F.slice("shared", -F.col("core_size"), F.col("core_size"))
+    return ordered.withColumn("core_size", F.explode(lengths)).withColumn("core", core)
 
 
 def _link_by_core(cores: DataFrame, threshold: Fraction) -> DataFrame:
     """Tie sets to the smallest one with the same ``core``: if the core links them to any, then to that one."""
     digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), "core") for seed in (1, 2)}
-    cores = cores.withColumns(digests).select("set_id", "set_size", F.size("core").alias("core_size"), *digests)
+    cores = cores.withColumns(digests).select("set_id", "set_size", "core_size", *digests)
     hubs = cores.groupBy(*digests).agg(F.min(F.struct("set_size", "set_id")).alias("hub"), F.count("*").alias("sets"))
     return (
         attach(cores, hubs.where(F.col("sets") > 1), list(digests), "sets", ["set_id"])
@@ -107,7 +102,8 @@ def _block_entries(contenders: DataFrame, threshold: Fraction) -> DataFrame:
     size, partner_size = F.col("set_size"), F.col("partner_size")
     largest_partner = F.floor(size * threshold.denominator / threshold.numerator).cast("int")
     partner_sizes = F.sequence(_smallest_partner(size, threshold), largest_partner)
-    allowance = (F.size("shared") - _least_overlap(size, partner_size, threshold)).cast("int")
+    core_size = _least_overlap(size, partner_size, threshold)
+    allowance = (F.size("shared") - core_size).cast("int")
     tokens = [F.get("shared", "first"), F.get("shared", "second")]
     return (
         contenders.withColumn("partner_size", F.explode(partner_sizes))
@@ -119,18 +115,91 @@ def _block_entries(contenders: DataFrame, threshold: Fraction) -> DataFrame:
             (size <= partner_size).alias("is_small"),
             (size >= partner_size).alias("is_large"),
             (allowance + 1 - F.col("second")).alias("slack"),
-            *("component", "set_id", "first", "second"),
+            core_size.alias("core_size"),
+            *("component", "set_id", "set_size", "second"),
         )
     )
 
 
 def _contested(entries: DataFrame) -> DataFrame:
-    """The entries of blocks that could yield a new link, and whether each ``lists_cores``."""
+    """The entries of blocks that could yield a new link, with the number of ``entries`` in theirs."""
     has_both_sides = F.bool_or("is_small") & F.bool_or("is_large") & (F.min("component") != F.max("component"))
     blocks = entries.groupBy("block").agg(F.count("*").alias("entries"), has_both_sides.alias("is_contested"))
-    lists_cores = (F.col("entries") > CROWDED_BLOCK) & (F.col("slack") <= 1)
     contested = attach(entries, blocks.where("is_contested"), ["block"], "entries", ["set_id"])
-    return contested.withColumn("lists_cores", lists_cores)
+    return materialize(contested.drop("is_contested"))
+
+
+def _is_crowded() -> Column:
+    return F.col("entries") > CROWDED_BLOCK
+
+
+def _needed() -> Column:
+    """How many more tokens a pair must have in common. This is the same throughout a block."""
+    return F.greatest(F.size("rest") - F.col("slack"), F.lit(0))
+
+
+def _with_telling_tokens(entries: DataFrame, contenders: DataFrame) -> DataFrame:
+    """Add ``rest``: an entry's tokens after its block's two, less those that the whole block has."""
+    later = F.slice("shared", F.col("second") + 2, F.size("shared"))
+    entries = spread(entries.join(contenders.select("set_id", "shared"), "set_id")).withColumn("rest", later)
+    universal = (
+        entries.select("block", "entries", F.explode("rest").alias("token"))
+        .groupBy("block", "entries", "token")
+        .count()
+        .where(F.col("count") == F.col("entries"))
+        .groupBy("block", "count")
+        .agg(F.collect_list("token").alias("universal"))
+    )
+    entries = attach(entries, universal, ["block"], "count", ["set_id"], "left")
+    rest = F.coalesce(F.array_except("rest", "universal"), "rest")
+    return materialize(entries.withColumn("rest", rest).drop("shared", "universal", "count"))
+
+
+def _split(entries: DataFrame) -> DataFrame:
+    """Replace each block by one for each choice of next tokens, unless that leaves more than half of its pairs."""
+    size = F.count("*")
+    depths = F.sequence(F.lit(0), F.least(F.min(_needed()), F.floor(F.log2(size)).cast("int") - 1))
+    plans = entries.groupBy("block").agg(size.alias("size"), F.max("slack").alias("slack"), depths.alias("depths"))
+    affordable = F.filter("depths", lambda depth: _choice_count(depth, F.col("slack")) <= F.col("size"))
+    plans = plans.select("block", "size", F.array_max(affordable).alias("depth"))
+    children = _choose_next(attach(entries, plans, ["block"], "size", ["set_id"]), F.col("depth"))
+    children = children.withColumns({"parent": F.col("block"), "block": F.xxhash64("block", "chosen")})
+    children = materialize(children.select("parent", *entries.columns))
+
+    sizes = children.groupBy("parent", F.col("entries").alias("size"), "block").count()
+    is_gain = 2 * F.sum(F.pow("count", 2)) < F.pow("size", 2)
+    verdicts = materialize(sizes.groupBy("parent", "size").agg(is_gain.alias("is_split")))
+    parents = entries.withColumns({"parent": F.col("block"), "is_split": F.lit(False)})
+    either = parents.unionByName(children.withColumn("is_split", F.lit(True)))
+    return _contested(attach(either, verdicts, ["parent", "is_split"], "size", ["set_id"]).drop("entries"))
+
+
+def _choice_count(depth: Column, slack: Column) -> Column:
+    """In how many ways ``depth`` next tokens can be taken if up to ``slack`` others may be skipped on the way."""
+    ways = F.aggregate(F.sequence(F.lit(1), slack), F.lit(1.0), lambda ways, skips: ways * (depth + skips) / skips)
+    return F.when(slack > 0, ways).otherwise(1.0)
+
+
+def _choose_next(entries: DataFrame, depth: Column) -> DataFrame:
+    """One row for each such way, with the ``chosen`` tokens and the ``rest`` and ``slack`` that it leaves."""
+
+    def with_one_more_skip(ways: Column, skips: Column) -> Column:
+        def continued(way: Column) -> Column:
+            places = F.sequence(F.coalesce(F.array_max(way) + 1, F.lit(0)), depth - 1 + skips)
+            return F.transform(places, lambda place: F.array_append(way, place))
+
+        return F.concat(ways, F.flatten(F.transform(F.filter(ways, lambda way: F.size(way) == skips), continued)))
+
+    no_skip, slack = F.array(F.array()).cast("array<array<int>>"), F.col("slack")
+    ways = F.when((slack > 0) & (depth > 0), F.aggregate(F.sequence(F.lit(0), slack - 1), no_skip, with_one_more_skip))
+    passed = depth + F.size("skipped")
+    return entries.withColumn("skipped", F.explode(ways.otherwise(no_skip))).withColumns(
+        {
+            "chosen": F.filter(F.slice("rest", 1, passed), lambda _, place: ~F.array_contains("skipped", place)),
+            "rest": F.slice("rest", passed + 1, F.size("rest")),
+            "slack": slack - F.size("skipped"),
+        }
+    )
 
 
 def _candidates(entries: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 import statistics
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import joins
+from ledgerloom.operators import joins, similarity
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.ordering import SLICE, slice_rows, with_previous, with_row_number, with_totals_before
 from ledgerloom.operators.quantiles import lower_medians
@@ -115,13 +115,34 @@ def crowded_sets(random: Random) -> set[frozenset]:
     return {frozenset(range(50)).symmetric_difference(changed) for changed in changes}
 
 
+def reworded_sets(random: Random, count: int = 200, reworded: int = 15) -> set[frozenset]:
+    """Headers of 91 columns, of which the first few each have one of two wordings."""
+    fixed = frozenset(range(reworded, 91))
+    return {fixed | {at + random.choice([0, 100]) for at in range(reworded)} for _ in range(count)}
+
+
+def as_table(spark, sets):
+    return spark.createDataFrame([(i, sorted(tokens)) for i, tokens in sets], "set_id long, tokens array<int>")
+
+
 @pytest.mark.parametrize(
     ("make_sets", "threshold"),
-    [(drifting_sets, Fraction(95, 100)), (drifting_sets, Fraction(4, 5)), (crowded_sets, Fraction(95, 100))],
+    [*product([drifting_sets, crowded_sets, reworded_sets], [Fraction(95, 100)]), (drifting_sets, Fraction(4, 5))],
 )
 def test_similarity_links_connect_what_all_pairs_would(spark, make_sets, threshold):
     sets = list(enumerate(make_sets(Random(0))))
     linked = [(i, j) for (i, a), (j, b) in combinations(sets, 2) if len(a & b) >= threshold * len(a | b)]
-    frame = spark.createDataFrame([(i, sorted(tokens)) for i, tokens in sets], "set_id long, tokens array<int>")
     assert len(groups_of(linked)) > 3
-    assert groups_of(similarity_links(frame, threshold).collect()) == groups_of(linked)
+    assert groups_of(similarity_links(as_table(spark, sets), threshold).collect()) == groups_of(linked)
+
+
+def test_the_work_on_reworded_headers_grows_about_as_their_number(spark, monkeypatch, calls_to):
+    monkeypatch.undo()
+
+    def work(count):
+        pairings, listings = calls_to(similarity, "_candidates"), calls_to(similarity, "_choose_next")
+        similarity_links(as_table(spark, enumerate(reworded_sets(Random(0), count, reworded=20))), Fraction(95, 100))
+        return sum(rows.count() for _, rows in pairings + listings)
+
+    few, many = work(2_000), work(8_000)
+    assert few < 0.2 * 2_000**2 / 2 and many < 2.3**2 * few
