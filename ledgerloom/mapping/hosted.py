@@ -8,6 +8,9 @@ standard positions.
 import http.client
 import json
 import os
+import random
+import time
+import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -20,9 +23,13 @@ from pyspark.sql import functions as F
 from ledgerloom.mapping.replies import sample_sheets
 from ledgerloom.operators.sheets import name_columns
 from ledgerloom.session import materialize
+from ledgerloom.sinks.store import Store
 
 API_KEY_VARIABLE = "LEDGERLOOM_MAPPER_API_KEY"
 
+_MAX_PAUSE_SECONDS = 300
+_OUTCOME = ("reply_text", "model", "error")
+
 _FIELD_MEANINGS = {
     "workday_id": "the employee's main id",
     "cap_center": "the name of the center or department",
@@ -46,7 +53,8 @@ class ChatService:
     """A chat-completions endpoint and the models to try on it, in order.
 
     The key is read on the executors from ``API_KEY_VARIABLE``, so it never enters a plan or a log.
-    At most ``tasks`` times ``calls_per_task`` calls are open at once, however large the cluster.
+    At most ``tasks`` times ``calls_per_task`` calls are open at once, however large the cluster. A model
+    that is over its rate limit or has a server error is asked up to ``attempts`` times, with pauses that double.
     """
 
     endpoint: str
@@ -54,6 +62,8 @@ class ChatService:
     timeout_seconds: float = 60.0
     tasks: int = 16
     calls_per_task: int = 4
+    attempts: int = 6
+    first_pause_seconds: float = 2.0
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "ChatService | None":
@@ -76,12 +86,25 @@ class ChatService:
         errors = []
         for model in self.models:
             try:
-                reply = str.strip(self.complete(model, prompt))
+                reply = str.strip(self._complete_patiently(model, prompt))
                 return {"reply_text": reply, "model": model, "error": "; ".join(errors) or None}
             except (OSError, http.client.HTTPException, LookupError, TypeError, ValueError) as error:
                 errors.append(f"{model}: {error}")
         return {"error": "; ".join(errors)}
 
+    def _complete_patiently(self, model: str, prompt: str) -> str:
+        for attempt in range(self.attempts - 1):
+            try:
+                return self.complete(model, prompt)
+            except urllib.error.HTTPError as error:
+                if error.code != http.client.TOO_MANY_REQUESTS and error.code < 500:
+                    raise
+                asked_for = (error.headers or {}).get("Retry-After", "")
+                pause = max(self.first_pause_seconds * 2**attempt, int(asked_for) if asked_for.isdecimal() else 0)
+                # Calls that were refused together should not come back together.
+                time.sleep(min(pause, _MAX_PAUSE_SECONDS) * random.uniform(1, 1.5))
+        return self.complete(model, prompt)
+
 
 def build_prompts(sheet_rows: DataFrame) -> DataFrame:
     """One ``prompt`` per headed sheet: the instruction, its column names and its sample rows."""
@@ -91,26 +114,41 @@ def build_prompts(sheet_rows: DataFrame) -> DataFrame:
     return name_columns(sheet_rows).join(samples, "workbook_id", "left").select("workbook_id", prompt.alias("prompt"))
 
 
-def request_mappings(sheet_rows: DataFrame, service: ChatService | None) -> DataFrame:
+def request_mappings(sheet_rows: DataFrame, service: ChatService | None, answered: Store | None = None) -> DataFrame:
     """One reply per headed sheet, shaped like ``mapping_replies``, plus ``prompt``, ``model`` and ``error``.
 
-    The replies are materialized, so that using them twice does not ask, and pay, twice.
+    Args:
+        answered: keeps the replies by a digest of their prompt, so that a rerun asks only what is still open.
     """
     prompts = build_prompts(sheet_rows)
-    outcome_fields = ("reply_text", "model", "error")
     if service is None:
-        no_outcome = dict.fromkeys(outcome_fields, F.lit(None).cast("string"))
+        no_outcome = dict.fromkeys(_OUTCOME, F.lit(None).cast("string"))
         replies = prompts.withColumns(no_outcome | {"error": F.lit("no endpoint configured")})
     else:
-
-        def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            outcome_type = pa.struct(dict.fromkeys(outcome_fields, pa.string()))
-            with ThreadPoolExecutor(service.calls_per_task) as pool:
-                for batch in batches:
-                    yield pa.array(list(pool.map(service.ask, batch.to_pylist())), outcome_type)
-
-        outcome = F.arrow_udf(ask, ", ".join(f"{name} string" for name in outcome_fields)).asNondeterministic()
-        asked = prompts.repartition(service.tasks, "workbook_id").withColumn("outcome", outcome("prompt"))
-        replies = asked.select(*prompts.columns, "outcome.*")
+        prompts = materialize(prompts.withColumn("digest", F.sha2("prompt", 256)))
+        replies = prompts.join(_outcomes(prompts, service, answered), "digest").drop("digest")
     asked_at = F.current_timestamp()
     return materialize(replies.withColumns({"reply_id": F.xxhash64("workbook_id", asked_at), "replied_at": asked_at}))
+
+
+def _outcomes(prompts: DataFrame, service: ChatService, answered: Store | None) -> DataFrame:
+    """The outcome of each distinct prompt. It is materialized, so that using it twice does not ask, and pay, twice."""
+
+    def ask(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        outcome_type = pa.struct(dict.fromkeys(_OUTCOME, pa.string()))
+        with ThreadPoolExecutor(service.calls_per_task) as pool:
+            for batch in batches:
+                yield pa.array(list(pool.map(service.ask, batch.to_pylist())), outcome_type)
+
+    outcome = F.arrow_udf(ask, ", ".join(f"{name} string" for name in _OUTCOME)).asNondeterministic()
+    still_open = prompts.select("digest", "prompt").distinct()
+    if answered and answered.latest():
+        still_open = still_open.join(answered.read("replies"), "digest", "anti")
+    asked = still_open.repartition(service.tasks, "prompt").withColumn("outcome", outcome("prompt"))
+    outcomes = materialize(asked.select("digest", "outcome.*"))
+    if not answered:
+        return outcomes
+    with answered.commit() as commit:
+        commit.write("replies", outcomes.where(F.isnotnull("reply_text")))
+    answered.fold_tables("replies")
+    return answered.read("replies").unionByName(outcomes.where(F.isnull("reply_text")))

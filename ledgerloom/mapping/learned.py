@@ -34,11 +34,15 @@ _ANY_COLUMN = "any"
 
 @dataclass(frozen=True)
 class Training:
-    """The stored ``model``, held-out ``predictions`` for every headed sheet, and their ``accuracy`` by field."""
+    """The stored ``model``, held-out ``predictions`` for every headed sheet, and their ``accuracy`` by field.
+
+    ``positions`` is what a run should go by: the confirmed position where there is one, else the predicted.
+    """
 
     model: DataFrame
     predictions: DataFrame
     accuracy: DataFrame
+    positions: DataFrame
 
 
 def train_column_model(sheet_rows: DataFrame, labels: DataFrame, model_path: str) -> Training:
@@ -61,7 +65,11 @@ def train_column_model(sheet_rows: DataFrame, labels: DataFrame, model_path: str
             {name: F.col(name) - count.over(own) for name, count in counts.items()}
         )
         predictions = commit.write("predictions", _predict(sheet_rows, held_out))
-        return Training(model, predictions, commit.write("accuracy", _accuracy(columns, predictions)))
+        known = columns.select(*_COLUMN, F.explode("fields")).toDF("workbook_id", "confirmed", "field_name")
+        compared = predictions.join(known, ["workbook_id", "field_name"], "left")
+        best_known = F.coalesce("confirmed", "column_no").alias("column_no")
+        positions = compared.select("workbook_id", "field_name", best_known)
+        return Training(model, predictions, commit.write("accuracy", _accuracy(compared)), positions)
 
 
 def load_column_model(spark: SparkSession, model_path: str) -> DataFrame:
@@ -70,7 +78,7 @@ def load_column_model(spark: SparkSession, model_path: str) -> DataFrame:
 
 def predict_fields(sheet_rows: DataFrame, model: DataFrame) -> DataFrame:
     """``(workbook_id, field_name, column_no, confidence)`` for new sheets, by a trained model."""
-    clues = describe_columns(sheet_rows).select(*_COLUMN, F.explode("clues").alias("clue"))
+    clues = materialize(describe_columns(sheet_rows)).select(*_COLUMN, F.explode("clues").alias("clue"))
     return _predict(sheet_rows, _with_counts(clues, model))
 
 
@@ -107,8 +115,9 @@ def describe_columns(sheet_rows: DataFrame) -> DataFrame:
 
 
 def _with_counts(clues: DataFrame, model: DataFrame) -> DataFrame:
+    in_use = model.join(clues.groupBy("clue").agg(F.count("*").alias("uses")), "clue")
     # A workbook has a few clues per column, whatever its length, so it fits one task from here on.
-    return attach(clues, model, ["clue"], "columns", _COLUMN).repartition("workbook_id")
+    return attach(clues, in_use, ["clue"], "uses", _COLUMN).drop("uses").repartition("workbook_id")
 
 
 def _predict(sheet_rows: DataFrame, counted_clues: DataFrame) -> DataFrame:
@@ -155,11 +164,10 @@ def _predict(sheet_rows: DataFrame, counted_clues: DataFrame) -> DataFrame:
     )
 
 
-def _accuracy(columns: DataFrame, predictions: DataFrame) -> DataFrame:
-    labels = columns.select(*_COLUMN, F.explode("fields")).toDF("workbook_id", "confirmed", "field_name")
+def _accuracy(compared: DataFrame) -> DataFrame:
     is_right, is_moved = F.col("column_no") == F.col("confirmed"), F.col("confirmed") != standard_position()
     return (
-        labels.join(predictions, ["workbook_id", "field_name"])
+        compared.where(F.isnotnull("confirmed"))
         .groupBy("field_name")
         .agg(
             F.count("*").alias("labels"),

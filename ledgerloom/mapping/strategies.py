@@ -15,6 +15,7 @@ from ledgerloom.mapping.replies import choose_mappings
 from ledgerloom.operators.records import full_width_sheets, standard_sheets
 from ledgerloom.operators.sheets import index_sheets
 from ledgerloom.rules import PostingRules
+from ledgerloom.sinks.store import Store
 
 SheetMapper = Callable[[DataFrame], DataFrame]
 
@@ -29,9 +30,9 @@ def by_replies(replies: DataFrame) -> SheetMapper:
     return lambda sheet_rows: choose_mappings(index_sheets(sheet_rows), replies)
 
 
-def by_service(service: ChatService) -> SheetMapper:
-    """What a hosted model answers now, or the standard positions if it gives no answer."""
-    return lambda sheet_rows: choose_mappings(index_sheets(sheet_rows), request_mappings(sheet_rows, service))
+def by_service(service: ChatService, answered: Store | None = None) -> SheetMapper:
+    """What a hosted model answers now or has ``answered`` before, or the standard positions if it gives no answer."""
+    return lambda rows: choose_mappings(index_sheets(rows), request_mappings(rows, service, answered))
 
 
 def by_captions(known_captions: DataFrame) -> SheetMapper:
@@ -42,3 +43,8 @@ def by_captions(known_captions: DataFrame) -> SheetMapper:
 def by_model(model: DataFrame) -> SheetMapper:
     """What a model trained on confirmed positions predicts."""
     return lambda sheet_rows: as_mappings(index_sheets(sheet_rows), predict_fields(sheet_rows, model))
+
+
+def by_table(positions: DataFrame) -> SheetMapper:
+    """A table ``(workbook_id, field_name, column_no)`` that is known already."""
+    return lambda sheet_rows: as_mappings(index_sheets(sheet_rows), positions)

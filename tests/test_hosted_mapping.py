@@ -2,12 +2,15 @@
 
 import io
 import json
+import time
+import urllib.error
 import urllib.request
 
 from ledgerloom.jobs.workbooks import run_workbooks
-from ledgerloom.mapping.hosted import API_KEY_VARIABLE, ChatService
+from ledgerloom.mapping.hosted import API_KEY_VARIABLE, ChatService, request_mappings
 from ledgerloom.mapping.strategies import by_service
 from ledgerloom.plans.mapping import hosted_model_mapping
+from ledgerloom.sinks.store import Store
 from tests.support.builders import data_row, sheet, sheet_rows
 from tests.support.tables import as_frame, tuples, write_tables
 
@@ -31,6 +34,35 @@ def test_the_second_model_is_asked_when_the_first_fails(monkeypatch):
     assert requests[1].get_header("Authorization") == "Bearer made-up-key"
 
 
+def test_rate_limits_and_server_errors_are_waited_out_but_a_refusal_is_not(monkeypatch):
+    script, pauses = [(429, {"Retry-After": "30"}), (503, {}), (403, {}), (429, {})], []
+
+    def answer(request, timeout):
+        if script:
+            status, headers = script.pop(0)
+            raise urllib.error.HTTPError(ENDPOINT, status, "no", headers, None)
+        return io.BytesIO(json.dumps({"choices": [{"message": {"content": "{}"}}]}).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    outcome = ChatService(ENDPOINT, ("quick", "steady")).ask("Where?")
+    assert outcome == {"reply_text": "{}", "model": "steady", "error": "quick: HTTP Error 403: no"}
+    assert all(least <= pause <= 1.5 * least for least, pause in zip([30, 4, 2], pauses, strict=True))
+
+
+def test_a_rerun_asks_only_what_is_still_open(spark, output):
+    class ScriptedService(ChatService):
+        def complete(self, model, prompt):
+            if model == "first" and "LATE" in prompt:
+                raise ConnectionError("no route")
+            return "{}"
+
+    rows = as_frame(spark, "sheet_rows", sheet_rows({1: sheet(data_row(1)), 2: sheet(data_row(1, workday_id="LATE"))}))
+    for model, answered_by in (("first", ["first", None]), ("second", ["first", "second"])):
+        replies = request_mappings(rows, ScriptedService(ENDPOINT, (model,), tasks=2), Store(spark, output))
+        assert tuples(replies, "workbook_id", "model") == list(enumerate(answered_by, 1))
+
+
 def test_a_run_follows_the_reply_and_falls_back_where_every_model_fails(spark, output):
     class ScriptedService(ChatService):
         def complete(self, model, prompt):
