@@ -77,14 +77,15 @@ def numeral(value: Column) -> Column:
     return F.when(value.rlike(_NUMERAL), value.try_cast("double"))
 
 
-def cell_sums(position_lists: Column) -> Column:
+def cell_sums(position_lists: Column, strip: bool = False) -> Column:
     """For each list of positions, the sum of those cells' numbers, left to right in double precision.
 
-    A cell without a usable number adds 0, and an unusable sum is 0.
+    A cell without a usable number adds 0, and an unusable sum is 0. With ``strip`` a number may have
+    white space of any kind around it, and otherwise only that of ASCII.
     """
 
     def total(positions: Column) -> Column:
-        numbers = F.transform(positions, lambda position: numeral(cell(position)))
+        numbers = F.transform(positions, lambda at: numeral(stripped(cell(at)) if strip else cell(at)))
         # Minus zero is the one start that leaves every single number as it is.
         return F.aggregate(numbers, F.lit(-0.0), lambda so_far, number: so_far + usable_or_zero(number), usable_or_zero)
 

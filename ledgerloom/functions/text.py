@@ -37,7 +37,9 @@ def caption_key(text: Column) -> Column:
 def file_token(text: Column) -> Column:
     """``text`` as a part of a file name that is safe on any file system and stays in its folder.
 
-    A text that had to be changed gets a digest of the whole, so different texts keep different names.
+    It never starts with '_', which would hide it from Spark and Hadoop. A text that had to be changed gets
+    a digest of the whole, so different texts keep different names.
     """
-    safe = F.substring(F.regexp_replace(text, "[^A-Za-z0-9 _-]", "_"), 1, _FILE_TOKEN_LENGTH)
+    safe = F.regexp_replace(F.regexp_replace(text, "[^A-Za-z0-9 _-]", "_"), r"\A_", "x")
+    safe = F.substring(safe, 1, _FILE_TOKEN_LENGTH)
     return F.when(safe == text, text).otherwise(F.concat_ws("-", safe, F.substring(F.sha2(text, 256), 1, 24)))

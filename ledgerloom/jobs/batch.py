@@ -3,14 +3,14 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs.workbooks import DEFAULT_OPTIONS, UploadOptions, WorkbookRun, build_roster, post_roster
+from ledgerloom.jobs.workbooks import DEFAULT_OPTIONS, RUN_TABLES, UploadOptions, WorkbookRun, build_roster, post_roster
 from ledgerloom.operators.records import standard_sheets
 from ledgerloom.rules import ENGINE_RULES
+from ledgerloom.session import new_work_folder
 from ledgerloom.settings import DEFAULT_SETTINGS, RunSettings
 from ledgerloom.sinks.store import Store
 
@@ -21,12 +21,16 @@ class WorkbookBatch:
 
     A portion's log entries, lines and uploads take effect together or not at all. After a stop at
     any moment, running again therefore neither loses nor doubles an upload.
+
+    Attributes:
+        workbooks_per_portion: the size of a portion, unless that would make more than ``max_portions``.
     """
 
     store: Store
     settings: RunSettings = DEFAULT_SETTINGS
     options: UploadOptions = DEFAULT_OPTIONS
-    workbooks_per_portion: int = 1_000_000
+    workbooks_per_portion: int = 500
+    max_portions: int = 16
 
     def run(self, workbooks: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         """Run all that is left and return the whole log."""
@@ -41,20 +45,29 @@ class WorkbookBatch:
         pending_count = pending.count()
         if is_resumed and not pending_count:
             return
-        for in_portion in _id_ranges(pending, math.ceil(pending_count / self.workbooks_per_portion)):
-            rows = sheet_rows.where(in_portion)
-            roster = build_roster(standard_sheets(rows), pending.where(in_portion), self.settings)
+        cuts = _id_cuts(pending, min(math.ceil(pending_count / self.workbooks_per_portion), self.max_portions))
+        portion_no = sum(((F.col("workbook_id") > cut).cast("int") for cut in cuts), F.lit(0))
+        dealt = _deal(sheet_rows, portion_no) if cuts else sheet_rows.withColumn("portion_no", portion_no)
+        for number in range(len(cuts) + 1):
+            rows = dealt.where(F.col("portion_no") == number)
+            roster = build_roster(standard_sheets(rows), pending.where(portion_no == number), self.settings)
             with self.store.commit() as commit:
                 portion = post_roster(commit, rows, roster, ENGINE_RULES, self.options)
+            self.store.fold_tables(*RUN_TABLES)
             yield portion
 
 
-def _id_ranges(workbooks: DataFrame, count: int) -> list[Column]:
-    """Conditions that split all ids into about ``count`` even ranges, which scans can skip files by."""
+def _id_cuts(workbooks: DataFrame, count: int) -> list[int]:
+    """The last id of all but the last of about ``count`` even ranges."""
     if count <= 1:
-        return [F.lit(True)]
-    workbook_id = F.col("workbook_id")
-    quantiles = F.percentile_approx(workbook_id, [step / count for step in range(1, count)])
-    cuts = sorted(set(workbooks.agg(quantiles).first()[0]))
-    between = [(workbook_id > low) & (workbook_id <= high) for low, high in pairwise(cuts)]
-    return [workbook_id <= cuts[0], *between, workbook_id > cuts[-1]]
+        return []
+    quantiles = F.percentile_approx("workbook_id", [step / count for step in range(1, count)])
+    return sorted(set(workbooks.agg(quantiles).first()[0]))
+
+
+def _deal(sheet_rows: DataFrame, portion_no: Column) -> DataFrame:
+    """Write the rows once into a folder per portion, so that each portion reads only its own."""
+    spark, dealt = sheet_rows.sparkSession, sheet_rows.withColumn("portion_no", portion_no)
+    path = new_work_folder(spark, "portions")
+    dealt.write.partitionBy("portion_no").parquet(path)
+    return spark.read.schema(dealt.schema).parquet(path)

@@ -6,17 +6,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.billing import AMOUNTS
 from ledgerloom.functions.money import GRAND_TOTAL, money_sum
 from ledgerloom.functions.text import file_token
 from ledgerloom.jobs.gate import EmptyRunError, checked_vouchers, report_faults
+from ledgerloom.operators.cleaning import eligible_records
 from ledgerloom.operators.ordering import SLICE
-from ledgerloom.operators.vouchers import post
+from ledgerloom.operators.vouchers import Posting, post_eligible
 from ledgerloom.reports.billing_audit import count_filter_stages
 from ledgerloom.rules import ENGINE_RULES, PostingRules
-from ledgerloom.session import materialize
+from ledgerloom.session import materialize, materialize_measuring
 from ledgerloom.settings import DEFAULT_SETTINGS, UPLOAD_NAME_PREFIX, RunSettings
 from ledgerloom.sinks.store import Store
 from ledgerloom.sinks.uploads import (
+    LAYOUT_COLUMNS,
     VOUCHERS_PER_PACKAGE,
     lay_out_files,
     package_no,
@@ -61,7 +64,7 @@ def run_consolidated(
         FaultyVouchersError: a voucher fails the ledger's checks and ``strict`` is set.
     """
     spark = records.sparkSession
-    lines = materialize(post(records, rules).in_upload_order().lines()).withColumns(settings.columns())
+    lines = materialize(_post_once(records, rules).lines()).withColumns(settings.columns())
     vouchers = _pass_gate(records, lines, strict)
     with Store(spark, f"{output}/{upload_name(spark, settings, rules)}").commit(replace=True) as commit:
         write_upload_table(lines, f"{commit.path}/upload", file_format)
@@ -87,12 +90,12 @@ def export_packages(
     spark = records.sparkSession
     name = upload_name(spark, settings, rules)
     package = package_no(vouchers_per_package)
-    lines = post(records, rules).dealt_by(package).lines(keep=[SLICE])
+    lines = _post_once(records, rules).dealt_by(package).lines(keep=[SLICE])
     named = lines.withColumns(
         {**settings.columns(), "package_no": package, "upload_name": F.concat_ws("_", F.lit(name), package)}
     )
     # The settings are the same on every line, so they need not be stored with them.
-    stored = ["file", "sheet_row", "serial_no", *LINE_COLUMNS]
+    stored = [*LAYOUT_COLUMNS, "serial_no", *LINE_COLUMNS]
     laid_out = materialize(lay_out_files(named, ["package_no"], partitioned_by=[SLICE]).select(*stored))
     _pass_gate(records, laid_out, strict=True)
     with Store(spark, f"{output}/{name}.packages").commit(replace=True) as commit:
@@ -101,6 +104,14 @@ def export_packages(
         return commit.write("manifest", manifest)
 
 
+def _post_once(records: DataFrame, rules: PostingRules) -> Posting:
+    """Read and clean the records once. Numbering then passes over only the rows and columns that reach a line."""
+    posted = ["record_id", "invoice_no", "ic_code", "cap_center_ref", "emp_no_ref", rules.sort_field, *AMOUNTS]
+    eligible = eligible_records(records, rules).select(*dict.fromkeys(posted))
+    eligible, measures = materialize_measuring(eligible, F.count("*").alias("records"))
+    return post_eligible(eligible, rules, (), "record_id", measures["records"])
+
+
 def _pass_gate(records: DataFrame, lines: DataFrame, strict: bool) -> DataFrame:
     """The checked vouchers of a run, provided that there are any and that they may be written."""
     vouchers = materialize(checked_vouchers(lines))

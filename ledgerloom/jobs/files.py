@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import file_token
-from ledgerloom.jobs.workbooks import UploadOptions, WorkbookRun, post_roster, unless_failed
+from ledgerloom.jobs.workbooks import DEFAULT_OPTIONS, UploadOptions, WorkbookRun, post_roster, unless_failed
 from ledgerloom.mapping.strategies import SheetMapper, by_position
 from ledgerloom.operators.joins import attach
 from ledgerloom.rules import ENGINE_RULES, PostingRules
@@ -32,7 +32,7 @@ class FileJob:
     """
 
     settings: RunSettings = DEFAULT_SETTINGS
-    options: UploadOptions = ONE_WORKBOOK
+    options: UploadOptions = DEFAULT_OPTIONS
     formats: Sequence[str] = FILE_FORMATS
     rules: PostingRules = ENGINE_RULES
     map_sheets: SheetMapper | None = None

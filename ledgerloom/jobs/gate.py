@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from ledgerloom.operators.checks import is_faulty, voucher_checks
 from ledgerloom.operators.vouchers import summarize_vouchers
+from ledgerloom.session import new_work_folder
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,12 @@ def checked_vouchers(lines: DataFrame, run_by: Sequence[str] = ()) -> DataFrame:
 
 
 def report_faults(vouchers: DataFrame, strict: bool = True) -> None:
-    """Name the vouchers that failed their checks: in an error if ``strict``, else in a warning."""
+    """Store the vouchers that failed their checks and say where: in an error if ``strict``, else in a warning."""
     faulty = vouchers.where(is_faulty())
     if examples := [voucher.asDict() for voucher in faulty.take(_FAULTS_SHOWN)]:
-        message = f"{faulty.count()} vouchers are unbalanced or too long, among them {examples}"
+        path = new_work_folder(vouchers.sparkSession, "faulty-vouchers")
+        faulty.write.parquet(path)
+        message = f"{faulty.count()} vouchers are unbalanced or too long, all listed in {path}, among them {examples}"
         if strict:
             raise FaultyVouchersError(message)
         log.warning(message)

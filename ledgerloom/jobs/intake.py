@@ -17,7 +17,7 @@ from ledgerloom.operators.sheets import index_sheets
 from ledgerloom.reports.billing_audit import find_excluded
 from ledgerloom.session import materialize
 from ledgerloom.sinks.store import Commit, Store
-from ledgerloom.sources.files import FILE_FORMATS, intake_report, parse_files, parsed_rows
+from ledgerloom.sources.files import FILE_FORMATS, intake_report, parse_files, parsed_rows, with_bytes
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ def take_in_files(files: DataFrame, output: str, formats: Sequence[str] = FILE_F
 def quarantine_files(commit: Commit, files: DataFrame, rejected: DataFrame) -> None:
     """Store the rejected files as they were delivered, with their ``status`` and its ``detail``."""
     reasons = broadcast_if_small(rejected.select("file_id", "status", "detail"))
-    commit.write("quarantine", files.join(reasons, "file_id"))
+    commit.write("quarantine", with_bytes(files.join(reasons, "file_id")))
 
 
 def load_standard_records(sheet_rows: DataFrame, output: str) -> DataFrame:

@@ -11,19 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ledgerloom.billing import MAPPING_COLUMNS
+from ledgerloom.billing import AMOUNTS, MAPPING_COLUMNS
 from ledgerloom.functions.labels import first_label
 from ledgerloom.functions.money import MONEY_SUM, money_sum
 from ledgerloom.functions.text import file_token
 from ledgerloom.jobs.gate import checked_vouchers, report_faults
 from ledgerloom.mapping.strategies import SheetMapper, by_position
-from ledgerloom.operators.cleaning import eligible_records
-from ledgerloom.operators.joins import attach
+from ledgerloom.operators.cleaning import debit_count, eligible_records
+from ledgerloom.operators.joins import attach, broadcast_if_small
 from ledgerloom.operators.records import mapped_records, standard_records
 from ledgerloom.operators.sheets import with_sheet_index
-from ledgerloom.operators.vouchers import post_eligible
+from ledgerloom.operators.vouchers import post_eligible, vouchers_needed
 from ledgerloom.rules import ENGINE_RULES, PostingRules
-from ledgerloom.session import materialize, task_count
+from ledgerloom.session import materialize, materialize_measuring, task_count
 from ledgerloom.settings import DEFAULT_SETTINGS, UPLOAD_NAME_PREFIX, RunSettings, resolve_settings
 from ledgerloom.sinks.formats import UPLOAD_FORMATS
 from ledgerloom.sinks.store import Commit, Store
@@ -33,6 +33,8 @@ from ledgerloom.template import SETTING_COLUMNS
 
 log = logging.getLogger(__name__)
 
+RUN_TABLES = ("log", "lines", "vouchers", "manifest")
+
 _MIN_LINES_PER_TASK = 5_000
 
 
@@ -43,7 +45,8 @@ class UploadOptions:
     Attributes:
         file_format: 'xlsx' or 'csv'.
         max_rows: the most rows in one file.
-        split: cut a longer upload into packages of whole vouchers; otherwise it is 'too_large'.
+        split: cut a longer upload into packages of whole vouchers; otherwise it is 'too_large' and nothing
+            of it is posted.
         strict: fail the run, rather than warn, if a voucher does not pass the ledger's checks.
     """
 
@@ -66,7 +69,7 @@ DEFAULT_OPTIONS = UploadOptions()
 
 @dataclass(frozen=True)
 class WorkbookRun:
-    """A finished run: the folder of its upload files, and its stored tables.
+    """A finished run: the folder that it wrote, and its stored tables.
 
     Attributes:
         log: per workbook its outcome, settings and mapping, and its rows loaded, excluded and kept.
@@ -75,12 +78,16 @@ class WorkbookRun:
         manifest: every upload file with its path and totals.
     """
 
-    upload_folder: str
+    path: str
     log: DataFrame
     lines: DataFrame
     vouchers: DataFrame
     manifest: DataFrame
 
+    @property
+    def upload_folder(self) -> str:
+        return f"{self.path}/uploads"
+
 
 def run_workbooks(
     sheet_rows: DataFrame,
@@ -128,31 +135,51 @@ def unless_failed(next_status: Column) -> Column:
 def load_roster(sheet_rows: DataFrame, roster: DataFrame, rules: PostingRules, keep: list[str]) -> DataFrame:
     """The eligible records of the workbooks that can run, with the roster's ``keep`` columns."""
     load = mapped_records if set(MAPPING_COLUMNS.values()) <= set(roster.columns) else standard_records
-    return materialize(eligible_records(load(sheet_rows, roster.where(F.col("status") == "ok"), keep), rules))
+    records = load(sheet_rows, roster.where(F.col("status") == "ok"), keep, rules.strip_amounts)
+    return materialize(eligible_records(records, rules))
 
 
 def post_roster(
     commit: Commit, sheet_rows: DataFrame, roster: DataFrame, rules: PostingRules, options: UploadOptions
 ) -> WorkbookRun:
     """Post a roster's workbooks, check the vouchers, and write tables and ``uploads`` into ``commit``."""
-    roster = materialize(roster)
+    roster, largest = materialize_measuring(roster, F.max("data_rows").alias("data_rows"))
     # The settings travel with the records, which is cheaper than joining them to six times as many lines.
     keep = [*SETTING_COLUMNS, "upload_name"]
     records = load_roster(sheet_rows, roster, rules, keep)
-    lines = commit.write("lines", post_eligible(records, rules, ["workbook_id"], "row_no").lines(keep))
+    most_debits = len(AMOUNTS) * (largest["data_rows"] or 0)
+    may_refuse = not options.split and upload_rows(2 * most_debits, most_debits) > options.max_rows
+    roster, accepted = _refuse_oversize(roster, records, rules, options) if may_refuse else (roster, records)
+    lines = commit.write("lines", post_eligible(accepted, rules, ["workbook_id"], "row_no").lines(keep))
     vouchers = commit.write("vouchers", checked_vouchers(lines, ["workbook_id"]))
     report_faults(vouchers, options.strict)
 
-    run_log = commit.write("log", _log_entries(roster, records, vouchers, options))
+    run_log = commit.write("log", _log_entries(roster, records, vouchers))
     outcomes = _count_outcomes(run_log, options)
     log.info("workbooks by outcome: %s", {outcome.status: outcome.workbooks for outcome in outcomes})
 
     fitted = _fit_to_files(lines, run_log, options) if any(outcome.oversize for outcome in outcomes) else lines
     tasks = task_count(lines.sparkSession, sum(outcome.lines for outcome in outcomes), _MIN_LINES_PER_TASK)
     laid_out = lay_out_files(fitted.repartition(tasks, "upload_name"), ["workbook_id"])
-    folder = commit.folder("uploads")
-    manifest = write_upload_files(laid_out, folder, options.file_format, rules.label_style)
-    return WorkbookRun(folder, run_log, lines, vouchers, commit.write("manifest", manifest))
+    manifest = write_upload_files(laid_out, commit.folder("uploads"), options.file_format, rules.label_style)
+    return WorkbookRun(commit.path, run_log, lines, vouchers, commit.write("manifest", manifest))
+
+
+def _refuse_oversize(
+    roster: DataFrame, records: DataFrame, rules: PostingRules, options: UploadOptions
+) -> tuple[DataFrame, DataFrame]:
+    """The roster with 'too_large' for workbooks whose upload would not fit a file, and the records of the others."""
+    debits, vouchers = F.sum("debits"), F.sum(vouchers_needed(F.col("debits"), rules.max_debits))
+    refused = broadcast_if_small(
+        records.groupBy("workbook_id", "invoice_no")
+        .agg(F.sum(debit_count(rules)).alias("debits"))
+        .groupBy("workbook_id")
+        .agg((debits + vouchers).alias("line_count"), vouchers.alias("vouchers"))
+        .where(_is_oversize(options))
+        .select("workbook_id", F.lit("too_large").alias("refusal"))
+    )
+    marked = roster.join(refused, "workbook_id", "left").withColumn("status", F.coalesce("refusal", "status"))
+    return marked.drop("refusal"), records.join(refused, "workbook_id", "anti")
 
 
 def _count_outcomes(run_log: DataFrame, options: UploadOptions) -> list[Row]:
@@ -166,7 +193,7 @@ def _is_oversize(options: UploadOptions) -> Column:
     return upload_rows(F.col("line_count"), F.col("vouchers")) > options.max_rows
 
 
-def _log_entries(roster: DataFrame, records: DataFrame, vouchers: DataFrame, options: UploadOptions) -> DataFrame:
+def _log_entries(roster: DataFrame, records: DataFrame, vouchers: DataFrame) -> DataFrame:
     """The roster with each workbook's final status, its row counts and the totals of its vouchers."""
     kept = records.groupBy("workbook_id").agg(F.count("*").alias("kept_rows"))
     totals = vouchers.groupBy("workbook_id").agg(
@@ -174,7 +201,6 @@ def _log_entries(roster: DataFrame, records: DataFrame, vouchers: DataFrame, opt
         F.sum("line_count").alias("line_count"),
         money_sum("credit").alias("credit_total"),
     )
-    failures = {"no_lines": F.col("vouchers") == 0, "too_large": _is_oversize(options) & F.lit(not options.split)}
     return (
         roster.join(kept.join(totals, "workbook_id", "left"), "workbook_id", "left")
         .fillna(0, ["kept_rows", "vouchers", "line_count"])
@@ -182,18 +208,16 @@ def _log_entries(roster: DataFrame, records: DataFrame, vouchers: DataFrame, opt
             {
                 "credit_total": F.zeroifnull("credit_total").cast(MONEY_SUM),
                 "excluded_rows": F.col("data_rows") - F.col("kept_rows"),
-                "status": unless_failed(first_label(failures, "posted")),
+                "status": unless_failed(first_label({"no_lines": F.col("vouchers") == 0}, "posted")),
             }
         )
     )
 
 
 def _fit_to_files(lines: DataFrame, run_log: DataFrame, options: UploadOptions) -> DataFrame:
-    """Name the packages of uploads that are too long for one file, or leave those uploads out."""
+    """Name the packages of uploads that are too long for one file."""
     oversize = run_log.where(_is_oversize(options)).select("workbook_id", "line_count")
     marked = attach(lines, oversize, ["workbook_id"], "line_count", ["serial_no"], "left")
-    if not options.split:
-        return marked.where(F.isnull("line_count"))
     package = package_no(vouchers_that_fit(options.max_rows))
     suffix = F.when(F.isnotnull("line_count"), F.concat(F.lit("part"), package.cast("string")))
     return marked.withColumn("upload_name", F.concat_ws(".", "upload_name", suffix))

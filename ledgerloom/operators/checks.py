@@ -12,7 +12,10 @@ from ledgerloom.template import BALANCE_TOLERANCE, CREDIT_KEY, DEBIT_KEY, MAX_VO
 
 def voucher_checks(tolerance: Decimal = BALANCE_TOLERANCE) -> list[Column]:
     """Aggregates over a voucher's lines: ``line_count``, ``diff``, ``balanced`` and ``within_limit``."""
-    line_count, diff = F.count("*"), money_sum("amount")
+    return judge_totals(F.count("*"), money_sum("amount"), tolerance)
+
+
+def judge_totals(line_count: Column, diff: Column, tolerance: Decimal = BALANCE_TOLERANCE) -> list[Column]:
     return [
         line_count.alias("line_count"),
         diff.alias("diff"),

@@ -28,12 +28,11 @@ _MAX_SAMPLES = 1_000_000
 
 @dataclass(frozen=True)
 class Sliced:
-    """At most ``max_rows`` rows, tagged with their slice in the column ``SLICE`` but not yet moved."""
+    """Rows that are tagged with their slice in the column ``SLICE`` but not yet moved."""
 
     rows: DataFrame
     group_by: Sequence[str]
     slices: int
-    max_rows: int
     cuts_groups: bool
 
     def shuffled(self, find_carries: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -49,7 +48,7 @@ class Sliced:
 
 
 def slice_rows(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], superset: DataFrame | None = None
+    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[str], superset: DataFrame | int | None = None
 ) -> Sliced:
     """Deal rows into even slices. ``order_by`` should identify a row within its non-null group.
 
@@ -59,13 +58,13 @@ def slice_rows(
 
     Args:
         rows: scanned several times, so a table or a materialized frame rather than a costly plan.
-        superset: the rows before some filter, if those are cheaper to count.
+        superset: the rows before some filter, if those are cheaper to count, or for one group their number.
     """
     row_count, largest_group = _measure(rows if superset is None else superset, group_by)
     slices = min(task_count(rows.sparkSession, row_count, MIN_SLICE_ROWS), MAX_SLICES)
     if largest_group <= max(MIN_SLICE_ROWS, row_count / (slices * _GROUPS_PER_SLICE)):
         slice_no = F.pmod(F.hash(*(group_by or order_by)), F.lit(slices))
-        return Sliced(rows.withColumn(SLICE, slice_no), group_by, slices, row_count, cuts_groups=False)
+        return Sliced(rows.withColumn(SLICE, slice_no), group_by, slices, cuts_groups=False)
 
     keys = rows.select(*group_by, *order_by)
     key_type, starts = keys.schema.simpleString(), _slice_starts(keys, row_count, slices)
@@ -75,11 +74,13 @@ def slice_rows(
         cuts = F.from_json(F.lit(f"[{','.join(starts[2**level :: 2 ** (level + 1)])}]"), f"array<{key_type}>")
         is_upper_half = F.when(F.col("slice_key") >= F.get(cuts, SLICE), 1).otherwise(0)
         sliced = sliced.withColumn(SLICE, F.shiftleft(SLICE, 1) + is_upper_half)
-    return Sliced(sliced.drop("slice_key"), group_by, slices, row_count, cuts_groups=True)
+    return Sliced(sliced.drop("slice_key"), group_by, slices, cuts_groups=True)
 
 
-def _measure(rows: DataFrame, group_by: Sequence[str]) -> tuple[int, int]:
+def _measure(rows: DataFrame | int, group_by: Sequence[str]) -> tuple[int, int]:
     """The number of rows in all and in the largest group."""
+    if isinstance(rows, int):
+        return rows, rows
     row_count, largest_group = rows.groupBy(*group_by).count().agg(F.sum("count"), F.max("count")).first()
     return row_count or 0, largest_group or 0
 

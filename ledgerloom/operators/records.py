@@ -55,13 +55,15 @@ def derive_amounts(sheet_rows: DataFrame) -> DataFrame:
     return with_sheet_facts(rows, headed).select(*_ROW, *amount_columns("amounts"))
 
 
-def standard_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def standard_records(
+    sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[str] = (), strip_amounts: bool = False
+) -> DataFrame:
     """One record per data row of the indexed ``sheets``, with their ``keep`` columns.
 
     The positions are known up front, so the wide rows are cut down before they meet the index.
     """
     fields = [value_at(position).alias(field) for field, position in FIELD_POSITIONS.items()]
-    rows = data_rows(sheet_rows).select(*_ROW, *fields, *_row_amounts())
+    rows = data_rows(sheet_rows).select(*_ROW, *fields, *_row_amounts(strip_amounts))
     is_narrow = F.col("is_narrow")
     implied = {"billed_status": F.lit(BILLED), **{field: F.col(source) for field, source in _COPIES.items()}}
     records = with_sheet_facts(rows, sheets, _is_narrow().alias("is_narrow"), *keep).withColumns(
@@ -70,7 +72,9 @@ def standard_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[st
     return _select_record(records, keep)
 
 
-def mapped_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def mapped_records(
+    sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[str] = (), strip_amounts: bool = False
+) -> DataFrame:
     """Like ``standard_records``, by each sheet's ``<field>_col`` positions; null means unmapped."""
 
     def read(field: str) -> Column:
@@ -78,7 +82,7 @@ def mapped_records(sheet_rows: DataFrame, sheets: DataFrame, keep: Sequence[str]
         value = cell_value(cell(position))
         return F.when(position.isNull(), _DEFAULTS[field]).otherwise(value) if field in _DEFAULTS else value
 
-    rows = data_rows(sheet_rows).select(*_ROW, "cells", *_row_amounts())
+    rows = data_rows(sheet_rows).select(*_ROW, "cells", *_row_amounts(strip_amounts))
     located = with_sheet_facts(rows, sheets, _is_narrow().alias("is_narrow"), *_positions_to_read(), *keep)
     return _select_record(located.withColumns({field: read(field) for field in FIELDS}), keep)
 
@@ -101,11 +105,11 @@ def _positions_to_read() -> list[Column]:
 
 
 @cache
-def _row_amounts() -> tuple[Column, Column]:
+def _row_amounts(strip: bool) -> tuple[Column, Column]:
     """Whether a row ``is_short`` enough for a narrow sheet, and its ``amounts``: derived if so, else stated."""
     is_short = F.size("cells") <= NARROW_WIDTH
     positions = F.when(is_short, component_positions()).otherwise(stated_positions())
-    return is_short.alias("is_short"), cell_sums(positions).alias("amounts")
+    return is_short.alias("is_short"), cell_sums(positions, strip).alias("amounts")
 
 
 def _select_record(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -3,13 +3,13 @@
 Debits are ordered by invoice, employee and input order. Each invoice is cut into vouchers that fit
 the ledger's line limit, and each voucher gets one credit that balances it. All numbering is done
 on records, before they fan out into lines, and on slices of the posting order (see ``ordering``),
-so neither a huge invoice nor the single sequence of serials ends up in one task.
+so neither a huge invoice nor the single sequence of serials ends up in one task. Lines are never
+shuffled: where a cut runs through a voucher, only the sum of its later debits goes back to its credit.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,17 +17,23 @@ from pyspark.sql import functions as F
 from ledgerloom.billing import AMOUNTS
 from ledgerloom.functions.money import MONEY, from_cents, money_sum
 from ledgerloom.operators.cleaning import debit_count, eligible_records, gives_line, unpivot_charges
-from ledgerloom.operators.ordering import SLICE, Sliced, add_carry, earlier_rows, earlier_slices, slice_rows
+from ledgerloom.operators.ordering import SLICE, Sliced, add_carry, earlier_rows, earlier_slices, first_rows, slice_rows
 from ledgerloom.rules import ENGINE_RULES, PostingRules
+from ledgerloom.session import materialize
 from ledgerloom.template import CREDIT_ACCOUNT, CREDIT_KEY, DEBIT_KEY, LINE_COLUMNS
 
 
 @dataclass(frozen=True)
 class Posting:
-    """The outcome of one run, or of many runs told apart by the ``run_by`` columns."""
+    """The outcome of one run, or of many runs told apart by the ``run_by`` columns.
+
+    Attributes:
+        stray_debits: gives the few debits that lie in a later slice than their voucher's first, if runs are cut.
+    """
 
     sliced: Sliced
     record_key: str
+    stray_debits: Callable[[], DataFrame]
 
     @property
     def run_by(self) -> Sequence[str]:
@@ -49,11 +55,11 @@ class Posting:
         )
 
     def lines(self, keep: Sequence[str] = ()) -> DataFrame:
-        """All lines, each voucher's together and in order. A debit names the record it comes from.
+        """All lines, a run's in upload order from task to task. A debit names the record it comes from.
 
         ``keep`` names record columns that are the same throughout a run, such as its settings.
         """
-        lines = with_credits(self.sliced, F.col("invoice_ic_code"), debit_only=[self.record_key])
+        lines = self.with_credits(F.col("invoice_ic_code"))
         return lines.select(*self.run_by, "serial_no", "line_no", *LINE_COLUMNS, *keep, self.record_key)
 
     def dealt_by(self, part_no: Column) -> "Posting":
@@ -62,13 +68,32 @@ class Posting:
         debits = self.debits.withColumn(SLICE, (part_no % slices).cast("int")).repartitionById(slices, SLICE)
         return replace(self, sliced=replace(self.sliced, rows=debits, cuts_groups=False))
 
-    def in_upload_order(self) -> "Posting":
-        """The same single run with whole vouchers in each task, and the tasks in order of their serials."""
-        if not self.sliced.cuts_groups:
-            return self
-        debits_per_task = math.ceil(len(AMOUNTS) * self.sliced.max_rows / self.sliced.slices)
-        debits_before_voucher = F.col("run_line_no") - F.col("line_no")
-        return self.dealt_by(F.floor(debits_before_voucher / debits_per_task))
+    def with_credits(self, ic_code: Column) -> DataFrame:
+        """The debits with the balancing credit, as line 0, in front of each voucher's.
+
+        A credit repeats the voucher's first debit but for the line's own columns and the record's key.
+        """
+        voucher = Window.partitionBy(SLICE, *self.run_by, "serial_no").orderBy("line_no")
+        debited = F.sum("amount").over(voucher.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        debits = self.debits.withColumn("debited", debited)
+        if self.sliced.cuts_groups:
+            # At most one voucher crosses each cut.
+            crossing = [*self.run_by, "invoice_no", "batch_no"]
+            strays = self.stray_debits().groupBy(*crossing).agg(F.sum("amount").alias("stray"))
+            debits = debits.join(F.broadcast(strays), crossing, "left")
+            debits = debits.withColumn("debited", F.coalesce(F.col("debited") + F.col("stray"), "debited"))
+        credit = {
+            "line_no": 0,
+            "posting_key": CREDIT_KEY,
+            "account": CREDIT_ACCOUNT,
+            "amount": -F.col("debited").cast(debits.schema["amount"].dataType),
+            "ref_key_1": ic_code,
+            **dict.fromkeys(["ref_key_2", "ref_key_3", self.record_key]),
+        }
+        sides, is_credit = F.expr("if(line_no = 1, array(true, false), array(false))"), F.col("is_credit")
+        return debits.withColumn("is_credit", F.explode_outer(sides)).withColumns(
+            {name: F.when(is_credit, value).otherwise(F.col(name)) for name, value in credit.items()}
+        )
 
 
 def post(
@@ -88,14 +113,20 @@ def post(
 
 
 def post_eligible(
-    eligible: DataFrame, rules: PostingRules, run_by: Sequence[str], record_key: str, superset: DataFrame | None = None
+    eligible: DataFrame,
+    rules: PostingRules,
+    run_by: Sequence[str],
+    record_key: str,
+    superset: DataFrame | int | None = None,
 ) -> Posting:
-    """Like ``post``, for records that are already cleaned and filtered."""
+    """Like ``post``, for records that are already cleaned and filtered. ``superset`` is as for ``slice_rows``."""
+
+    def as_debits(records: DataFrame) -> DataFrame:
+        charges = unpivot_charges(records.withColumn("posted_bits", _posted_bits(rules)), rules)
+        return charges.withColumns(_debit_columns(rules)).withColumn("amount", from_cents(F.col("cents")))
+
     counted = eligible.withColumn("debit_count", debit_count(rules))
-    placed = place_records(counted, run_by, [rules.sort_field, record_key], rules.max_debits, superset)
-    charges = unpivot_charges(placed.rows.withColumn("posted_bits", _posted_bits(rules)), rules)
-    debits = charges.withColumns(_debit_columns(rules)).withColumn("amount", from_cents(F.col("cents")))
-    return Posting(replace(placed, rows=debits), record_key)
+    return place_debits(counted, run_by, [rules.sort_field, record_key], rules.max_debits, as_debits, superset)
 
 
 @cache
@@ -109,7 +140,7 @@ def _debit_columns(rules: PostingRules) -> dict[str, Column]:
     posted_before = F.expr("bit_count(posted_bits & (shiftleft(1, amount_no) - 1))")
     sign = -F.signum("source_amount").cast("int") if rules.keep_sign else -1
     return {
-        **debit_place(posted_before, rules.max_debits),
+        "debits_before": posted_before,
         "posting_key": F.lit(DEBIT_KEY),
         "cents": F.col("charge_cents") * sign,
         "ref_key_1": F.col("ic_code" if rules.own_ic_code else "invoice_ic_code"),
@@ -127,30 +158,35 @@ def first_record(order_by: Sequence[str] = ("workday_id", "record_id")) -> Colum
     return F.min(F.struct(*order_by, "ic_code"))
 
 
-def place_records(
+def place_debits(
     records: DataFrame,
     run_by: Sequence[str],
     order_by: Sequence[str],
     max_debits: int,
-    superset: DataFrame | None = None,
-) -> Sliced:
-    """Tell each record where its debits start. Needs ``invoice_no``, ``ic_code`` and ``debit_count``.
+    as_debits: Callable[[DataFrame], DataFrame],
+    superset: DataFrame | int | None = None,
+) -> Posting:
+    """Give every debit its voucher and line. Records need ``invoice_no``, ``ic_code`` and ``debit_count``.
 
-    Adds ``invoice_lines_before``, ``run_lines_before``, ``invoice_ic_code``, and
-    ``serials_before``, the number of vouchers of the run's earlier invoices.
+    Args:
+        order_by: orders the records of an invoice, and ends with their key.
+        as_debits: turns records, which by then have their ``invoice_ic_code``, into one row per debit, with
+            its ``amount`` and the number of ``debits_before`` it in its record.
     """
     sliced = slice_rows(records, run_by, ["invoice_no", *order_by], superset)
-    carried = sliced.shuffled(partial(_carries, run_by=run_by, order_by=order_by, max_debits=max_debits))
+    carries = materialize(_carries(sliced.rows, run_by, order_by, max_debits)) if sliced.cuts_groups else None
+    carried = sliced.shuffled(lambda _: carries)
 
     def of_open_invoice(name: str) -> Column:
         goes_on = sliced.carry("open_invoice.invoice_no") == F.col("invoice_no")
         return F.when(goes_on, sliced.carry(f"open_invoice.{name}"))
 
     in_invoice = earlier_rows([*run_by, "invoice_no"], order_by)
+    debits_in_slice = F.sum("debit_count").over(in_invoice)
     local_ic_code = F.first("ic_code").over(in_invoice.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_invoices = carried.withColumns(
         {
-            "invoice_lines_before": add_carry(of_open_invoice("lines"), F.sum("debit_count").over(in_invoice)),
+            "invoice_lines_before": add_carry(of_open_invoice("lines"), debits_in_slice),
             "invoice_ic_code": F.coalesce(of_open_invoice("ic_code"), local_ic_code),
         }
     )
@@ -163,7 +199,18 @@ def place_records(
             "serials_before": opened_before - vouchers_needed(F.col("invoice_lines_before"), max_debits),
         }
     )
-    return replace(sliced, rows=in_runs)
+    debits = as_debits(in_runs).withColumns(_debit_place(max_debits))
+
+    def stray_debits() -> DataFrame:
+        cut_invoices = carries.select(SLICE, *run_by, "open_invoice.*").where(F.col("lines") % max_debits > 0)
+        cut_invoices = F.broadcast(cut_invoices.withColumnRenamed("ic_code", "invoice_ic_code"))
+        going_on = sliced.rows.where(F.col("debit_count") > 0).join(cut_invoices, [SLICE, *run_by, "invoice_no"])
+        leading = first_rows(going_on, max_debits, "place_in_slice", [SLICE, *run_by, "invoice_no"], order_by)
+        leading = leading.withColumn("invoice_lines_before", add_carry(F.col("lines"), debits_in_slice))
+        leading = as_debits(leading).withColumn("batch_no", _debit_place(max_debits)["batch_no"])
+        return leading.where(F.col("batch_no") == vouchers_needed(F.col("lines"), max_debits))
+
+    return Posting(replace(sliced, rows=debits), order_by[-1], stray_debits)
 
 
 def _vouchers_opened(max_debits: int) -> Column:
@@ -200,8 +247,10 @@ def _carries(sliced: DataFrame, run_by: Sequence[str], order_by: Sequence[str],
     ).where(F.isnotnull("run_lines"))
 
 
-def debit_place(debits_before: Column, max_debits: int) -> dict[str, Column]:
-    """The place of a debit that follows ``debits_before`` others of the same placed record."""
+@cache
+def _debit_place(max_debits: int) -> dict[str, Column]:
+    """The place of a debit, from the lines and serials before its record."""
+    debits_before = F.col("debits_before")
     index = F.col("invoice_lines_before") + debits_before
     batch_no = F.floor(index / max_debits) + 1
     return {
@@ -213,32 +262,6 @@ def debit_place(debits_before: Column, max_debits: int) -> dict[str, Column]:
     }
 
 
-def with_credits(debits: Sliced, ic_code: Column, debit_only: Sequence[str] = ()) -> DataFrame:
-    """Put the balancing credit, as line 0, in front of each voucher's placed debits.
-
-    A credit repeats the voucher's first debit but for the line's own columns, and is null in
-    ``debit_only``. A voucher is small by the line limit, so one task may hold it; if no run is cut,
-    one already does and nothing is shuffled.
-    """
-    same_task = [] if debits.cuts_groups else [SLICE]
-    voucher = Window.partitionBy(*same_task, *debits.group_by, "serial_no").orderBy("line_no")
-    debited = F.sum("amount").over(voucher.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    credit = {
-        "line_no": 0,
-        "posting_key": CREDIT_KEY,
-        "account": CREDIT_ACCOUNT,
-        "amount": -F.col("debited").cast(debits.rows.schema["amount"].dataType),
-        "ref_key_1": ic_code,
-        **dict.fromkeys(["ref_key_2", "ref_key_3", *debit_only]),
-    }
-    sides, is_credit = F.expr("if(line_no = 1, array(true, false), array(false))"), F.col("is_credit")
-    return (
-        debits.rows.withColumn("debited", debited)
-        .withColumn("is_credit", F.explode_outer(sides))
-        .withColumns({name: F.when(is_credit, value).otherwise(F.col(name)) for name, value in credit.items()})
-    )
-
-
 def summarize_vouchers(lines: DataFrame, run_by: Sequence[str], *further_aggregates: Column) -> DataFrame:
     """One row per voucher of stored lines, with the ``ic_code`` and ``credit`` of its credit line."""
     is_credit = F.col("posting_key") == CREDIT_KEY

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.money import MONEY
 from ledgerloom.jobs.files import ONE_CSV_FILE, ONE_WORKBOOK, FileJob
 from ledgerloom.jobs.intake import take_in_files
 from ledgerloom.jobs.workbooks import UploadOptions
@@ -24,6 +25,7 @@ def _written_lines(spark: SparkSession, data_dir: str, options: UploadOptions) -
     blank_on_debits = F.when(F.col("posting_key") == DEBIT_KEY, "")
     return lines.fillna("", ["invoice_no", "ref_key_1"]).withColumns(
         {name: F.coalesce(name, blank_on_debits) for name in ("ref_key_2", "ref_key_3")}
+        | {"amount": F.col("amount").cast(MONEY)}
     )
 
 

@@ -15,6 +15,7 @@ class PostingRules:
 
     Attributes:
         derive_amounts: sum the amounts of a sheet that is too narrow to state them, or else reject it.
+        strip_amounts: strip an amount's cell like any text before reading it as a number.
         missing_text: the text that a missing field becomes.
         blank_texts: texts that do not count as an employee id or an invoice number.
         require_invoice: drop records without an invoice number, which otherwise form one invoice.
@@ -29,6 +30,7 @@ class PostingRules:
     """
 
     derive_amounts: bool = True
+    strip_amounts: bool = False
     missing_text: str = ""
     blank_texts: tuple[str, ...] = ("",)
     require_invoice: bool = False
@@ -59,6 +61,7 @@ ENGINE_RULES = PostingRules()
 
 SCRIPT_RULES = PostingRules(
     derive_amounts=False,
+    strip_amounts=True,
     missing_text="nan",
     blank_texts=("", "nan", "None"),
     require_invoice=True,

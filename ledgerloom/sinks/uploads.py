@@ -6,21 +6,20 @@ their rows; the executors then stream them into the files.
 """
 
 import posixpath
-import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from decimal import Decimal
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import MONEY_SUM
+from ledgerloom.paths import in_arrow
 from ledgerloom.sinks.formats import UPLOAD_FORMATS, UploadFormat, concat
 from ledgerloom.template import (
     CAPTIONS,
@@ -28,7 +27,6 @@ from ledgerloom.template import (
     FILLED_FROM,
     HEAD_ROWS,
     LABEL_STYLES,
-    LINE_COLUMNS,
     MAX_VOUCHER_LINES,
     NUMERIC_TYPES,
     SETTING_COLUMNS,
@@ -38,6 +36,8 @@ from ledgerloom.template import (
 
 # Even this many full vouchers, with their spacers, fit one worksheet.
 VOUCHERS_PER_PACKAGE = 1000
+LAYOUT_COLUMNS = ("file", "sheet_row", "follows_spacer")
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def package_no(vouchers_per_package: int = VOUCHERS_PER_PACKAGE) -> Column:
@@ -72,13 +72,12 @@ def head_rows(settings: DataFrame, *keep: str) -> DataFrame:
 
 def write_upload_table(lines: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Write a run of any size under the template captions. The part files keep the order of ``lines``."""
-    csv_options = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     captioned = lines.select(*template_columns()).toDF(*CAPTIONS.values())
-    captioned.write.save(path, file_format, **(csv_options if file_format == "csv" else {}))
+    captioned.write.save(path, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))
 
 
 def lay_out_files(lines: DataFrame, keep: Sequence[str] = (), partitioned_by: Sequence[str] = ()) -> DataFrame:
-    """Put each file's lines together and in order, adding ``sheet_row`` and, on the first, the ``file`` totals.
+    """Put each file's lines together and in order, adding ``LAYOUT_COLUMNS``; ``file`` has its totals on the first.
 
     Args:
         lines: voucher lines with ``upload_name``, the file's path below its folder without the ending.
@@ -90,7 +89,7 @@ def lay_out_files(lines: DataFrame, keep: Sequence[str] = (), partitioned_by: Se
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     serial_no, amount = F.col("serial_no"), F.col("amount")
     first_serial_no, line_in_file = F.min(serial_no).over(whole), F.row_number().over(in_order)
-    texts = [source for name, source in FILLED_FROM.items() if name not in NUMERIC_TYPES]
+    texts = [source for name, source in _sources(lines.columns).items() if name not in NUMERIC_TYPES]
     file = F.struct(
         *keep,
         "upload_name",
@@ -103,7 +102,11 @@ def lay_out_files(lines: DataFrame, keep: Sequence[str] = (), partitioned_by: Se
     )
     spacers_before = serial_no - first_serial_no
     return lines.withColumns(
-        {"sheet_row": HEAD_ROWS + line_in_file + spacers_before, "file": F.when(line_in_file == 1, file)}
+        {
+            "file": F.when(line_in_file == 1, file),
+            "sheet_row": HEAD_ROWS + line_in_file + spacers_before,
+            "follows_spacer": F.coalesce(F.lag(serial_no).over(in_order) != serial_no, F.lit(False)),
+        }
     )
 
 
@@ -123,11 +126,24 @@ def write_upload_files(laid_out: DataFrame, folder: str, file_format: str, label
             _write_file(path, upload_format, label_style, values, map(itemgetter(1), chunks))
             yield pa.RecordBatch.from_struct_array(first_line["file"])
 
-    needed = laid_out.select("file", "sheet_row", "serial_no", *LINE_COLUMNS, *SETTING_COLUMNS)
+    needed = laid_out.select(*LAYOUT_COLUMNS, *dict.fromkeys(_sources(laid_out.columns).values()))
     path = F.concat(F.lit(f"{folder}/"), "upload_name", F.lit(f".{file_format}"))
     return needed.mapInArrow(write, needed.schema["file"].dataType).withColumn("path", path).drop("text_bytes")
 
 
+def write_empty_upload(target: str, file_format: str) -> None:
+    """Write an upload with its captions and control total but no voucher."""
+    upload_format = UPLOAD_FORMATS[file_format]
+    head = upload_format.spacer * (HEAD_ROWS - 1) + upload_format.row(CAPTIONS, HEAD_ROWS)
+    rows = head + upload_format.spacer + upload_format.control_row(Decimal("0.00"), HEAD_ROWS + 2)
+    _write_whole(target, upload_format, [rows.encode()], line_count=0, text_bytes=0)
+
+
+def _sources(columns: Sequence[str]) -> dict[str, str]:
+    """The column that fills each template column: its own where the lines have one, as edited uploads do."""
+    return FILLED_FROM | {name: name for name in CAPTIONS if name in columns}
+
+
 def _rendered_chunks(
     batches: Iterator[pa.RecordBatch], upload_format: UploadFormat
 ) -> Iterator[tuple[pa.RecordBatch, memoryview]]:
@@ -135,10 +151,10 @@ def _rendered_chunks(
     first_line = None
     for batch in batches:
         starts_file = batch["file"].is_valid()
-        follows_voucher = pc.and_not(pc.equal(batch["posting_key"], CREDIT_KEY), starts_file)
+        cells = {name: batch[source] for name, source in _sources(batch.column_names).items()}
         texts = concat(
-            pc.if_else(follows_voucher, upload_format.spacer, "").cast(pa.large_string()),
-            upload_format.row({name: batch[source] for name, source in FILLED_FROM.items()}, batch["sheet_row"]),
+            pc.if_else(batch["follows_spacer"], upload_format.spacer, "").cast(pa.large_string()),
+            upload_format.row(cells, batch["sheet_row"]),
         )
         _, offset_buffer, text_buffer = texts.buffers()
         offsets = np.frombuffer(offset_buffer, np.int64)
@@ -151,23 +167,22 @@ def _rendered_chunks(
 def _write_file(
     target: str, upload_format: UploadFormat, label_style: str, first_line: dict, lines: Iterator[memoryview]
 ) -> None:
-    """Write under a hidden name and rename, so a lost or repeated task never leaves half a file."""
-    file = first_line["file"]
-    head = "".join(upload_format.row(cells, at) for at, cells in enumerate(head_cells(label_style, first_line), 1))
+    file, settings = first_line["file"], {name: "" if value is None else value for name, value in first_line.items()}
+    head = "".join(upload_format.row(cells, at) for at, cells in enumerate(head_cells(label_style, settings), 1))
     last_row = upload_rows(file["line_count"], file["last_serial_no"] - file["first_serial_no"] + 1)
     foot = upload_format.spacer + upload_format.control_row(file["control_total"], last_row)
+    rows = chain([head.encode()], lines, [foot.encode()])
+    _write_whole(target, upload_format, rows, file["line_count"], file["text_bytes"])
 
-    file_system, path = FileSystem.from_uri(_arrow_uri(target))
+
+def _write_whole(
+    target: str, upload_format: UploadFormat, rows: Iterable[bytes], line_count: int, text_bytes: int
+) -> None:
+    """Write under a hidden name and rename, so a lost or repeated task never leaves half a file."""
+    file_system, path = in_arrow(target)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-        rows = chain([head.encode()], lines, [foot.encode()])
-        upload_format.write(stream, rows, file["line_count"], file["text_bytes"])
+        upload_format.write(stream, rows, line_count, text_bytes)
     file_system.move(draft, path)
-
-
-def _arrow_uri(path: str) -> str:
-    """A Hadoop path as Arrow spells it."""
-    uri = f"file:{path}" if path.startswith("/") else re.sub(r"^s3[an]:", "s3:", path)
-    return quote(uri, safe="/:@")

@@ -1,5 +1,7 @@
 """Streams that feed the batch jobs' stores. They need no state beyond those stores."""
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,21 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.jobs.corrections import BillingTable
 from ledgerloom.jobs.files import FileJob
 from ledgerloom.jobs.intake import quarantine_files
-from ledgerloom.jobs.workbooks import DEFAULT_OPTIONS
+from ledgerloom.jobs.workbooks import RUN_TABLES
+from ledgerloom.session import materialize, spread
 from ledgerloom.sinks.store import Store
+from ledgerloom.sources.files import read_folder
 from ledgerloom.streaming.runner import start_stream
 
-_POST_EVERY_FILE = FileJob(options=DEFAULT_OPTIONS)
-
 
 def feed_corrections(changes: DataFrame, table: BillingTable, every: str | None = None) -> StreamingQuery:
     """Merge changes into a billing table as they arrive. Merging a batch again does no harm."""
     return start_stream(changes, table.changes.store.path, lambda batch, _: table.merge(batch), every)
 
 
-def feed_files(
-    files: DataFrame, store: Store, job: FileJob = _POST_EVERY_FILE, every: str | None = None
-) -> StreamingQuery:
+def feed_files(files: DataFrame, store: Store, job: FileJob = FileJob(), every: str | None = None) -> StreamingQuery:
     """Post files as they arrive: lines, log and uploads are added to ``store``, the rest quarantined.
 
     A batch is committed under its own number and skipped if that number is already there, so each
@@ -29,10 +29,35 @@ def feed_files(
     """
 
     def post_batch(batch: DataFrame, batch_no: int) -> None:
-        if batch_no < store.next_number():
-            return
-        with store.commit(number=batch_no) as commit:
-            run_log = job.post(commit, batch).log.withColumnRenamed("workbook_id", "file_id")
-            quarantine_files(commit, batch, run_log.where(F.col("status") != "posted"))
+        if batch_no >= store.next_number():
+            _post_files(batch, store, job, batch_no)
 
     return start_stream(files, store.path, post_batch, every)
+
+
+def watch_folder(folder: str, store: Store, job: FileJob = FileJob(), every: str | None = None) -> None:
+    """Like ``feed_files`` for the files in a folder, of which Spark's file source would not see all.
+
+    A file is new as long as the store's log lacks its path, so each is posted exactly once, wherever the job stops.
+
+    Args:
+        every: an interval like '1 minute' after which to look again, for ever. Without it, the folder is read once.
+    """
+    pause = store.spark.sql(f"SELECT INTERVAL {every}").first()[0] if every else None
+    while True:
+        arrived = read_folder(store.spark, folder)
+        if store.latest():
+            arrived = arrived.join(store.read("log").select(F.col("workbook_id").alias("file_id")), "file_id", "anti")
+        arrived = materialize(spread(arrived))
+        if not arrived.isEmpty():
+            _post_files(arrived, store, job, store.next_number())
+        if pause is None:
+            return
+        time.sleep(pause.total_seconds())
+
+
+def _post_files(files: DataFrame, store: Store, job: FileJob, commit_no: int) -> None:
+    with store.commit(number=commit_no) as commit:
+        run_log = job.post(commit, files).log.withColumnRenamed("workbook_id", "file_id")
+        quarantine_files(commit, files, run_log.where(F.col("status") != "posted"))
+    store.fold_tables(*RUN_TABLES, "quarantine")

@@ -1,24 +1,25 @@
 """Totals and checks that stay current while rows arrive.
 
-Billing may come months late and must still count, so these streams set no watermark and their
-state is never evicted. For large feeds, set ``spark.sql.streaming.stateStore.providerClass`` to the
-RocksDB provider, which keeps state on disk.
+Billing may come months late and must still count, so no watermark could ever evict a running total. These
+streams therefore keep no state on the executors. Each batch is totalled on its own and committed under its
+number, and the stored totals are added up when they are read or folded.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.dates import SECONDS_PER_DAY, utc_day
 from ledgerloom.functions.money import money_sum
-from ledgerloom.operators.checks import check_vouchers
+from ledgerloom.operators.checks import check_vouchers, judge_totals
 from ledgerloom.operators.cleaning import debit_count, eligible_records, record_charge
+from ledgerloom.operators.joins import broadcast_if_small
 from ledgerloom.operators.vouchers import vouchers_needed
-from ledgerloom.sinks.store import KeyedTable, Store
+from ledgerloom.sinks.store import Store
 from ledgerloom.streaming.runner import start_stream
 
 
@@ -38,54 +39,89 @@ def total_invoices(records: DataFrame) -> DataFrame:
     )
 
 
+def add_invoice_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("billing_month", "invoice_no").agg(
+        *_sums("record_count", "debit_lines"),
+        vouchers_needed(F.sum("debit_lines")).alias("vouchers"),
+        money_sum("credit").alias("credit"),
+        F.max("last_received_at").alias("last_received_at"),
+    )
+
+
 def count_daily_corrections(changes: DataFrame) -> DataFrame:
     """The changes made on each UTC day, each counted once; late ones took over a day to arrive."""
     delay_micros = F.unix_micros("received_at") - F.unix_micros("changed_at")
-    is_late = delay_micros > SECONDS_PER_DAY * 1_000_000
-    day = utc_day(F.col("changed_at"))
-    facts = changes.select("change_id", day.alias("change_day"), "is_delete", is_late.alias("is_late"))
     return (
-        facts.mapInArrow(_thin_out_copies, facts.schema)
-        .dropDuplicates(["change_id"])
-        .groupBy("change_day")
+        changes.dropDuplicates(["change_id"])
+        .groupBy(utc_day(F.col("changed_at")).alias("change_day"))
         .agg(
             F.count("*").alias("changes"),
             F.count_if("is_delete").alias("deletions"),
-            F.count_if("is_late").alias("late_changes"),
+            F.count_if(delay_micros > SECONDS_PER_DAY * 1_000_000).alias("late_changes"),
         )
     )
 
 
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A stream's deduplication sends every copy of a row to one task, so most are dropped where they are read."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+def add_daily_corrections(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("change_day").agg(*_sums("changes", "deletions", "late_changes"))
+
+
+def add_voucher_checks(checks: DataFrame) -> DataFrame:
+    return checks.groupBy("upload_id", "serial_no").agg(*judge_totals(F.sum("line_count"), money_sum("diff")))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stateful aggregation whose changed rows are upserted into a stored table by ``keys``."""
+    """A stored table of totals.
+
+    Attributes:
+        total: gives the table for one batch of rows.
+        add_up: makes one table of the tables of several batches.
+        once_per: a column of ids that count only in the first batch that has them, if rows may be sent again.
+    """
 
-    aggregate: Callable[[DataFrame], DataFrame]
-    keys: tuple[str, ...]
+    total: Callable[[DataFrame], DataFrame]
+    add_up: Callable[[DataFrame], DataFrame]
+    once_per: str | None = None
 
     def start(self, stream: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
         """Start, or resume where an earlier stream into ``output`` stopped."""
-        table = self._table(stream.sparkSession, output)
-        return start_stream(self.aggregate(stream), output, lambda rows, _: table.upsert(rows), every)
+        return start_stream(stream, output, partial(self._add_batch, Store(stream.sparkSession, output)), every)
 
     def catch_up(self, stream: DataFrame, output: str) -> DataFrame:
         """Work off all that has arrived, and return the table."""
+        spark = stream.sparkSession
         self.start(stream, output).awaitTermination()
-        return self._table(stream.sparkSession, output).read(self.aggregate(stream).schema)
+        if Store(spark, output).latest():
+            return self.read(spark, output)
+        return self.total(spark.createDataFrame([], stream.schema))
 
     def read(self, spark: SparkSession, output: str) -> DataFrame:
-        return self._table(spark, output).read()
-
-    def _table(self, spark: SparkSession, output: str) -> KeyedTable:
-        return KeyedTable(Store(spark, output), self.keys)
-
-
-INVOICE_TOTALS = LiveTable(total_invoices, ("billing_month", "invoice_no"))
-DAILY_CORRECTIONS = LiveTable(count_daily_corrections, ("change_day",))
-VOUCHER_CHECKS = LiveTable(check_vouchers, ("upload_id", "serial_no"))
+        store = Store(spark, output)
+        return self.add_up(store.read("rows")) if len(store.commits()) > 1 else store.read("rows")
+
+    def _add_batch(self, store: Store, batch: DataFrame, batch_no: int) -> None:
+        if batch_no < store.next_number():
+            return
+        with store.commit(number=batch_no) as commit:
+            if self.once_per:
+                batch = self._unseen(store, batch.dropDuplicates([self.once_per]))
+                commit.write("seen", batch.select(self.once_per))
+            commit.write("rows", self.total(batch))
+        store.fold_tables(*(["seen"] if self.once_per else []), rows=self.add_up)
+
+    def _unseen(self, store: Store, batch: DataFrame) -> DataFrame:
+        """The stored ids are first cut down to those of the batch, so that a small batch does not shuffle them all."""
+        if not store.latest():
+            return batch
+        repeated = store.read("seen").join(broadcast_if_small(batch.select(self.once_per)), self.once_per, "semi")
+        return batch.join(repeated, self.once_per, "anti")
+
+
+INVOICE_TOTALS = LiveTable(total_invoices, add_invoice_totals)
+DAILY_CORRECTIONS = LiveTable(count_daily_corrections, add_daily_corrections, once_per="change_id")
+VOUCHER_CHECKS = LiveTable(check_vouchers, add_voucher_checks)

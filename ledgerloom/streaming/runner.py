@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 def start_stream(
     stream: DataFrame, output: str, write_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
-    """Hand each batch's new or changed rows to ``write_batch``, keeping progress and state in ``output``.
+    """Hand each batch of new rows to ``write_batch``, keeping the progress in ``output``.
 
     After a stop, Spark may hand over the last batch again, so ``write_batch`` must tolerate that.
 
@@ -18,5 +18,5 @@ def start_stream(
             has arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output}/_progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{output}/_progress")
     return writer.foreachBatch(write_batch).trigger(**trigger).start()

@@ -1,6 +1,8 @@
 """What the batch jobs store, and what a rerun, a stop or a late delivery does to it."""
 
 import logging
+import re
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +15,7 @@ from ledgerloom.jobs.corrections import BillingTable
 from ledgerloom.jobs.current_uploads import CurrentUploads
 from ledgerloom.jobs.ledger import MonthlyLedger
 from ledgerloom.operators.checks import check_vouchers
+from ledgerloom.rules import ENGINE_RULES, SCRIPT_RULES
 from ledgerloom.sinks.store import Store
 from ledgerloom.template import CAPTIONS
 from tests.support.builders import APRIL, MARCH, change, data_row, record, sheet, sheet_rows, workbook
@@ -45,6 +48,20 @@ def test_a_workbook_run_logs_why_a_workbook_gives_no_upload(spark, output):
     assert (upload.name, f"file:{upload.parent.parent}") == ("JV_Upload_Feb26_1.xlsx", run.upload_folder)
 
 
+@pytest.mark.parametrize(("rules", "debits"), [(SCRIPT_RULES, [(Decimal("-310.50"),)]), (ENGINE_RULES, [])])
+def test_only_the_script_rules_read_an_amount_after_a_no_break_space(spark, output, rules, debits):
+    rows = as_frame(spark, "sheet_rows", sheet_rows({1: sheet(data_row("\u00a0310.5"))}))
+    assert tuples(workbooks.run_workbooks(rows, output, rules=rules).lines.where("amount < 0"), "amount") == debits
+
+
+def test_a_batch_reads_each_sheet_row_once_however_many_portions_it_has(spark, output, counting_reads):
+    listed = as_frame(spark, "workbooks", list(map(workbook, range(6))))
+    sheets = dict.fromkeys(range(6), sheet(data_row(1)))
+    rows, rows_read = counting_reads(as_frame(spark, "sheet_rows", sheet_rows(sheets)))
+    batch = WorkbookBatch(Store(spark, output), workbooks_per_portion=1, max_portions=2)
+    assert (len(list(batch.portions(listed, rows))), rows_read.value) == (2, 6 * 4)
+
+
 def test_a_stopped_batch_resumes_without_losing_or_doubling_an_upload(spark, output, monkeypatch):
     listed = as_frame(spark, "workbooks", list(map(workbook, range(4))))
     rows = as_frame(spark, "sheet_rows", sheet_rows({n: sheet(data_row(n)) for n in range(4)}))
@@ -66,6 +83,7 @@ def test_a_stopped_batch_resumes_without_losing_or_doubling_an_upload(spark, out
 
 
 @pytest.mark.parametrize("batches", [[[1, 4], [2, 3], [2]], [[2, 3], [1, 4]]], ids=["in order, and again", "reversed"])
+@pytest.mark.usefixtures("folding_early")
 def test_the_latest_workbook_with_vouchers_holds_its_place(spark, output, batches):
     listed = {1: workbook(1, day=1), 2: workbook(2, day=2), 3: workbook(3, day=3), 4: workbook(4, month_label="Apr'25")}
     billing = {1: [data_row(1), data_row(1, invoice_no="B")], 2: [data_row(2)], 3: [data_row(0)], 4: [data_row(4)]}
@@ -98,9 +116,10 @@ def test_a_run_without_lines_fails_and_writes_nothing(records, output, job):
     assert not Path(output).exists()
 
 
-def test_faulty_vouchers_stop_a_strict_run_and_are_named_otherwise(faulty_upload, caplog):
-    with pytest.raises(gate.FaultyVouchersError, match="2 vouchers"):
+def test_faulty_vouchers_stop_a_strict_run_and_are_named_otherwise(spark, faulty_upload, caplog):
+    with pytest.raises(gate.FaultyVouchersError, match="2 vouchers") as refusal:
         gate.report_faults(check_vouchers(faulty_upload))
+    assert spark.read.parquet(re.search("all listed in (.*?), among", str(refusal.value))[1]).count() == 2
     with caplog.at_level(logging.WARNING):
         gate.report_faults(check_vouchers(faulty_upload), strict=False)
     assert "'line_count': 1000" in caplog.text
@@ -130,6 +149,7 @@ def test_a_month_is_rerun_alone_and_may_end_up_empty(spark, records, output):
     assert april_files and all(path.read_bytes() == content for path, content in april_files.items())
 
 
+@pytest.mark.usefixtures("folding_early")
 def test_supplements_continue_the_serials_and_never_post_a_record_twice(spark, records, output):
     timely = record(1, 1.0, invoice_no="M", received_at=utc(2025, 4, 7, 23, 59, 59))
     late, later = (record(n, float(n), invoice_no="A", received_at=utc(2025, 4, 8)) for n in (2, 3))
@@ -141,6 +161,8 @@ def test_supplements_continue_the_serials_and_never_post_a_record_twice(spark, r
         ledger.supplement(records(timely, late, later))
     vouchers = tuples(ledger.vouchers(), "serial_no", "run_kind", "credit")
     assert vouchers == [(1, "close", 1), (2, "supplement", 2), (3, "supplement", 3)]
+    ledger.backfill(records(later))
+    assert (tuples(ledger.vouchers(), "serial_no", "credit"), len(ledger.store.commits())) == ([(1, 3)], 1)
 
 
 def test_older_changes_undo_neither_a_newer_change_nor_a_deletion(spark, records, output):

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ledgerloom.jobs.consolidated import run_consolidated
 from ledgerloom.operators.vouchers import post
 from ledgerloom.plans import billing, sheets, uploads
 from ledgerloom.sources.tables import read_table
@@ -48,3 +49,19 @@ def test_scans_read_only_the_needed_columns_and_rows(spark, sample_dir, plan_of)
 def test_small_runs_are_numbered_and_balanced_with_one_scan_and_one_shuffle(spark, sample_dir, plan_of):
     names = operators(plan_of(post(read_table(spark, sample_dir, "billing_records"), run_by=["source_file"]).lines()))
     assert (names.count("Scan"), names.count("Exchange")) == (1, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_run_that_is_cut_shuffles_records_but_no_lines(spark, sample_dir, plan_of):
+    posting = post(read_table(spark, sample_dir, "billing_records"))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(posting.lines()), re.MULTILINE)
+    assert posting.sliced.cuts_groups and shuffled
+    assert not [columns for columns in shuffled if re.search(r"\b(account|amount|line_no)#", columns)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_consolidated_run_reads_its_input_twice(spark, sample_dir, output, counting_reads):
+    records = read_table(spark, sample_dir, "billing_records")
+    counted, rows_read = counting_reads(records)
+    run_consolidated(counted, output).lines.count()
+    assert rows_read.value == 2 * records.count()

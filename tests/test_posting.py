@@ -93,7 +93,7 @@ def test_lines_do_not_depend_on_the_slices_and_come_in_upload_order(spark, awkwa
     with_settings({"spark.sql.shuffle.partitions": "1"})
     in_one_task = post(records, rules).lines()
     with_settings({"spark.sql.shuffle.partitions": "37"})
-    in_order = post(records.repartition(3), rules).in_upload_order().lines().collect()
+    in_order = post(records.repartition(3), rules).lines().collect()
     assert list(map(tuple, in_order)) == tuples(in_one_task)
 
     extremes = [F.max(F.abs("diff")), F.max("line_count"), F.max("serial_no") - F.count("*"), F.min("serial_no")]

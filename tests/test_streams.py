@@ -9,11 +9,10 @@ from ledgerloom.billing import AMOUNTS
 from ledgerloom.jobs.corrections import BillingTable
 from ledgerloom.plans import streams_sql
 from ledgerloom.sinks.store import Store
-from ledgerloom.sources.files import stream_folder
 from ledgerloom.sources.tables import stream_table
-from ledgerloom.streaming.feeds import feed_corrections, feed_files
+from ledgerloom.streaming.feeds import feed_corrections, feed_files, watch_folder
 from ledgerloom.streaming.live_tables import DAILY_CORRECTIONS, INVOICE_TOTALS, VOUCHER_CHECKS
-from tests.support.builders import csv_bytes, data_row, sheet, xlsx_bytes
+from tests.support.builders import csv_bytes, data_row, delivered, sheet, xlsx_bytes
 from tests.support.tables import assert_matches_sql, read_rows, tuples, write_tables
 
 
@@ -44,9 +43,12 @@ def deliver_with_a_stop(rows: list[dict], table: str, inbox: Path, output: str,
     ],
     ids=["invoice totals", "daily corrections", "voucher checks"],
 )
-def test_a_live_table_counts_each_row_once(spark, awkward_dir, tmp_path, output, live_table, table, sql):
+@pytest.mark.usefixtures("folding_early")
+def test_a_live_table_counts_each_row_once_without_state(spark, awkward_dir, tmp_path, output, live_table, table, sql):
     def catch_up():
-        live_table.catch_up(stream_table(spark, str(tmp_path), table, files_per_batch=1), output)
+        stream = live_table.start(stream_table(spark, str(tmp_path), table, files_per_batch=1), output)
+        stream.awaitTermination()
+        assert stream.lastProgress.stateOperators == []
 
     deliver_with_a_stop(read_rows(awkward_dir, table), table, tmp_path, output, catch_up)
     assert_matches_sql(live_table.read(spark, output), awkward_dir, sql)
@@ -66,17 +68,35 @@ def test_the_latest_corrections_do_not_depend_on_arrival(spark, awkward_dir, tmp
 
 
 def test_each_arriving_file_is_posted_or_quarantined_once(spark, tmp_path, output):
-    inbox, store = tmp_path / "inbox", Store(spark, output)
-    inbox.mkdir()
-    (inbox / "first.xlsx").write_bytes(xlsx_bytes(sheet(data_row(1))))
-    (inbox / "idle.csv").write_bytes(csv_bytes(sheet(data_row(0))))
-    feed_files(stream_folder(spark, str(inbox)), store).awaitTermination()
-    forget_last_batch(output)
-    (inbox / "second.csv").write_bytes(csv_bytes(sheet(data_row(2))))
-    (inbox / "broken.xlsx").write_bytes(b"not a zip")
-    feed_files(stream_folder(spark, str(inbox)), store).awaitTermination()
+    store = Store(spark, output)
+    contents = [xlsx_bytes(sheet(data_row(1))), csv_bytes(sheet(data_row(0))), csv_bytes(sheet(data_row(2))), b"no zip"]
+    files = list(map(delivered, range(4), ["first.xlsx", "idle.csv", "second.csv", "broken.xlsx"], contents))
+
+    def catch_up():
+        feed_files(stream_table(spark, str(tmp_path), "billing_files"), store).awaitTermination()
 
+    deliver_with_a_stop(files, "billing_files", tmp_path, output, catch_up)
     assert tuples(store.read("lines"), "amount") == [(-2,), (-1,), (1,), (2,)]
     quarantined = tuples(store.read("quarantine"), "file_name", "status")
     assert quarantined == [("broken.xlsx", "unreadable"), ("idle.csv", "no_lines")]
     assert len(list(Path(output).rglob("*.xlsx"))) == 2
+
+
+@pytest.mark.usefixtures("folding_early")
+def test_a_watched_folder_loses_no_file_whatever_its_name_or_size(spark, tmp_path, output):
+    inbox, store = tmp_path / "inbox", Store(spark, output)
+    (inbox / "_dir").mkdir(parents=True)
+    arrivals = [
+        {"_april.csv": csv_bytes(sheet(data_row(1))), "empty.csv": b""},
+        {},
+        {"_dir/x.xlsx": xlsx_bytes(sheet(data_row(2)))},
+    ]
+    for files in arrivals:
+        for name, content in files.items():
+            (inbox / name).write_bytes(content)
+        watch_folder(str(inbox), store)
+
+    logged = tuples(store.read("log"), "file_name", "status", "credit_total")
+    assert logged == [("_april.csv", "posted", 1), ("empty.csv", "empty", 0), ("x.xlsx", "posted", 2)]
+    assert tuples(store.read("quarantine"), "file_name", "file_bytes") == [("empty.csv", b"")]
+    assert (len(store.commits()), len(list(Path(output).rglob("*.xlsx")))) == (1, 2)

@@ -15,7 +15,7 @@ from ledgerloom.sources.files import read_folder
 from ledgerloom.sources.uploads import read_upload_lines
 from ledgerloom.template import CAPTIONS, TEMPLATE_COLUMNS
 from tests.support import by_hand
-from tests.support.builders import data_row, record, sheet, sheet_rows
+from tests.support.builders import data_row, record, sheet, sheet_rows, workbook
 from tests.support.tables import as_frame, tuples
 
 MARCH_RUN = RunSettings(month_label="Mar '25", month_end_date="31032025", company_code=7, doc_type="AB")
@@ -96,6 +96,16 @@ def test_an_upload_beyond_the_row_limit_is_split_or_refused(run, split):
     lengths = {path.name.removeprefix("JV_Upload_Mar_25_"): len(rows_of(path)) for path in paths_in(written.manifest)}
     assert lengths == {"1.xlsx": 7} | ({"2.part0.xlsx": 2004, "2.part1.xlsx": 510} if split else {})
     assert tuples(written.log, "workbook_id", "status") == [(1, "posted"), (2, "posted" if split else "too_large")]
+    for table in (written.lines, written.vouchers):
+        assert table.where("workbook_id = 2").isEmpty() != split
+
+
+def test_no_folder_name_hides_its_uploads(spark, run):
+    folders = ["Österreich", "_sterreich", ".", "north"]
+    listed = as_frame(spark, "workbooks", [workbook(n, folder=folder) for n, folder in enumerate(folders)])
+    written = run({n: sheet(data_row(1)) for n in range(4)}, workbooks=listed)
+    seen_by_spark = spark.read.load(written.upload_folder, "binaryFile", recursiveFileLookup=True)
+    assert written.manifest.count() == read_folder(spark, written.upload_folder).count() == seen_by_spark.count() == 4
 
 
 @pytest.mark.usefixtures("as_if_large")
