@@ -6,35 +6,41 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.jobs import consolidated, upload_repair
+from ledgerloom.jobs import consolidated, handover, upload_repair
+from ledgerloom.jobs.adjusting_vouchers import post_corrections
 from ledgerloom.jobs.batch import WorkbookBatch
 from ledgerloom.jobs.corrections import BillingTable, write_adjustments
 from ledgerloom.jobs.current_uploads import CurrentUploads
-from ledgerloom.jobs.files import ONE_CSV_FILE, ONE_WORKBOOK, FileJob
+from ledgerloom.jobs.files import ONE_CSV_FILE, FileJob
 from ledgerloom.jobs.gate import EmptyRunError, FaultyVouchersError
+from ledgerloom.jobs.invoice_summary import SUMMARY_FOLDER, write_invoice_summary
 from ledgerloom.jobs.ledger import MonthlyLedger
-from ledgerloom.jobs.workbooks import UploadOptions, WorkbookRun, run_workbooks
+from ledgerloom.jobs.tie_out import tie_out_uploads
+from ledgerloom.jobs.workbooks import DEFAULT_OPTIONS, UploadOptions, WorkbookRun, run_workbooks
 from ledgerloom.mapping import strategies
 from ledgerloom.mapping.hosted import ChatService
 from ledgerloom.mapping.learned import load_column_model, train_column_model
 from ledgerloom.plans.catalog import named_queries
 from ledgerloom.rules import RULE_SETS
-from ledgerloom.session import build_session
+from ledgerloom.session import build_session, new_work_folder
 from ledgerloom.settings import RunSettings
+from ledgerloom.sinks.outbox import Outbox
 from ledgerloom.sinks.store import Store
-from ledgerloom.sources.files import read_folder, stream_folder
+from ledgerloom.sources.files import read_folder
 from ledgerloom.sources.tables import read_table, read_tables, stream_table
-from ledgerloom.sources.uploads import read_upload_lines
-from ledgerloom.streaming.feeds import feed_corrections, feed_files
+from ledgerloom.sources.uploads import read_upload_lines, read_uploads
+from ledgerloom.streaming.feeds import feed_corrections, watch_folder
 from ledgerloom.streaming.live_tables import DAILY_CORRECTIONS, INVOICE_TOTALS, VOUCHER_CHECKS
 
 log = logging.getLogger("ledgerloom")
 
+_ROWS_SHOWN = 20
 _RUN_TOTALS = ("data_rows", "excluded_rows", "kept_rows", "vouchers", "credit_total")
 _LIVE_TABLES = {
     "invoice-totals": ("billing_records", INVOICE_TOTALS),
@@ -50,8 +56,7 @@ def post_files(spark: SparkSession, args: Namespace) -> None:
 
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Post each billing file in the input folder once, going on where the last call stopped."""
-    store = Store(spark, args.output)
-    feed_files(stream_folder(spark, args.input), store, _file_job(spark, args), args.every).awaitTermination()
+    watch_folder(args.input, Store(spark, args.output), _file_job(spark, args), args.every)
 
 
 def post_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -80,11 +85,38 @@ def update_current(spark: SparkSession, args: Namespace) -> None:
     uploads.apply(*read_tables(spark, args.input, "workbooks", "sheet_rows"))
 
 
+def publish_current(spark: SparkSession, args: Namespace) -> None:
+    """Write the uploads that update-current keeps in the input folder as files with lasting names."""
+    places = args.place and list(map(tuple, args.place))
+    _list(handover.publish_current(CurrentUploads(Store(spark, args.input)), args.output, places), "file_path")
+
+
+def export_months(spark: SparkSession, args: Namespace) -> None:
+    """Write months of the ledger that post-months keeps in the input folder as upload files."""
+    handover.export_months(MonthlyLedger(Store(spark, args.input)), args.output, args.months)
+    _list(Outbox(spark, args.output).files(), "file_path")
+
+
+def export_rebuilt(spark: SparkSession, args: Namespace) -> None:
+    """Write the uploads that rebuild stored in the input folder as upload files."""
+    handover.export_rebuilt(Store(spark, args.input), args.output, args.uploads)
+    _list(Outbox(spark, args.output).files(), "file_path")
+
+
+def list_uploads(spark: SparkSession, args: Namespace) -> None:
+    """Print every current upload file in a job's output folder, with its lines and its credit total."""
+    outbox = Outbox(spark, args.folder)
+    if outbox.is_used():
+        _list(outbox.files().withColumn("path", F.concat(F.lit(f"{outbox.folder}/"), "file_path")), "path")
+    else:
+        _list(Store(spark, args.folder).read("manifest"), "path")
+
+
 def consolidate(spark: SparkSession, args: Namespace) -> None:
     """Post all billing_records as one run, written as a table or as .xlsx packages."""
     run = (read_table(spark, args.input, "billing_records"), args.output, _settings(args), RULE_SETS[args.rules])
     if args.format == "xlsx":
-        consolidated.export_packages(*run).drop("upload_name").show(truncate=False)
+        _show(consolidated.export_packages(*run).drop("upload_name"), "packages")
     else:
         log.info("the upload is in %s/upload", consolidated.run_consolidated(*run, args.format).path)
 
@@ -105,18 +137,42 @@ def merge_changes(spark: SparkSession, args: Namespace) -> None:
 
 
 def adjust(spark: SparkSession, args: Namespace) -> None:
-    """Write the postings that billing_changes call for after billing_records were posted."""
-    write_adjustments(*read_tables(spark, args.input, "billing_records", "billing_changes"), args.output).show()
+    """Work out the postings that billing_changes call for after billing_records were posted."""
+    tables = read_tables(spark, args.input, "billing_records", "billing_changes")
+    _show(write_adjustments(*tables, args.output).orderBy("invoice_no", "account"), "adjustments")
+
+
+def post_adjustments(spark: SparkSession, args: Namespace) -> None:
+    """Write those postings as an upload of adjusting vouchers."""
+    tables = read_tables(spark, args.input, "billing_records", "billing_changes")
+    post_corrections(*tables, args.output, _settings(args))
+    _list(Store(spark, args.output).read("manifest"), "path")
 
 
 def validate(spark: SparkSession, args: Namespace) -> None:
-    """Check uploads for balance and the line limit, and list those that fail."""
-    upload_repair.validate(_upload_lines(spark, args), args.output).where("NOT passed").show(truncate=False)
+    """Check uploads for balance, the line limit and unreadable numbers, and list those that fail."""
+    if args.from_files:
+        uploads = read_uploads(read_folder(spark, args.input))
+        verdicts = upload_repair.validate(uploads.lines, args.output, uploads.unreadable)
+    else:
+        verdicts = upload_repair.validate(read_table(spark, args.input, "upload_lines"), args.output)
+    if failed := _show(verdicts.where("NOT passed").orderBy("upload_id"), "failing uploads"):
+        raise FaultyVouchersError(f"{failed} uploads fail their checks")
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the uploads that fail their checks into sound vouchers, apart from the originals."""
-    upload_repair.rebuild_faulty(_upload_lines(spark, args), args.output)
+    if args.from_files:
+        upload_repair.rebuild_faulty(read_upload_lines(read_folder(spark, args.input)), args.output)
+    else:
+        upload_repair.rebuild_faulty(read_table(spark, args.input, "upload_lines"), args.output)
+
+
+def tie_out(spark: SparkSession, args: Namespace) -> None:
+    """Compare edited_uploads with the workbooks they were made from, and show what differs."""
+    tables = read_tables(spark, args.input, "edited_uploads", "edited_upload_lines", "workbooks", "sheet_rows")
+    differences = tie_out_uploads(*tables, args.output).where("status != 'tied'")
+    _show(differences.orderBy("upload_id", "invoice_no", "account"), "differences")
 
 
 def train_mapping(spark: SparkSession, args: Namespace) -> None:
@@ -131,12 +187,11 @@ def track(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query. Its result is written as Parquet to a new output folder, or else shown."""
+    """Run a named query. Its result is written as Parquet to a new folder, and its first rows are shown."""
     result = named_queries()[args.name](spark, args.input)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    output = args.output or new_work_folder(spark, args.name)
+    result.write.parquet(output)
+    _show(spark.read.parquet(output), "rows")
 
 
 def _settings(args: Namespace) -> RunSettings:
@@ -151,20 +206,28 @@ def _mapper(spark: SparkSession, args: Namespace) -> strategies.SheetMapper | No
     if args.model:
         return strategies.by_model(load_column_model(spark, args.model))
     if args.ask:
-        endpoint, models = args.ask
-        return strategies.by_service(ChatService(endpoint, tuple(models.split(","))))
+        service = ChatService(args.ask[0], tuple(args.ask[1].split(",")))
+        return strategies.by_service(service, Store(spark, f"{args.output}/replies"))
     return None
 
 
 def _file_job(spark: SparkSession, args: Namespace) -> FileJob:
-    options = {"xlsx": ONE_WORKBOOK, "csv": ONE_CSV_FILE}[args.format]
+    options = {"xlsx": DEFAULT_OPTIONS, "csv": ONE_CSV_FILE}[args.format]
     return FileJob(_settings(args), options, rules=RULE_SETS[args.rules], map_sheets=_mapper(spark, args))
 
 
-def _upload_lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.from_files:
-        return read_upload_lines(read_folder(spark, args.input))
-    return read_table(spark, args.input, "upload_lines")
+def _show(table: DataFrame, what: str, path: str | None = None) -> int:
+    """Show the first rows of a stored table, say how many there are and where, and return their number."""
+    if total := table.count():
+        table.show(_ROWS_SHOWN, truncate=False)
+        path = path or unquote(table.inputFiles()[0]).rpartition("/")[0]
+        print(f"{total} {what} in all; the whole table is in {path}")
+    return total
+
+
+def _list(files: DataFrame, path: str) -> None:
+    for file in files.select(path, "line_count", "credit_total").orderBy(path).toLocalIterator():
+        print(*file, sep="\t")
 
 
 def _report(run: WorkbookRun) -> None:
@@ -172,7 +235,7 @@ def _report(run: WorkbookRun) -> None:
     run.log.groupBy("status").agg(F.count("*").alias("sheets"), *totals).show()
     if run.manifest.isEmpty():
         raise EmptyRunError("no sheet gave an upload; the stored log has the reason for each")
-    run.vouchers.select("invoice_no", "ic_code", "credit").show()
+    _show(write_invoice_summary(run).orderBy("summary_no"), "vouchers", f"{run.path}/{SUMMARY_FOLDER}")
     log.info("the uploads are in %s", run.upload_folder)
 
 
@@ -208,6 +271,10 @@ def _add_mapping(parser: ArgumentParser) -> None:
     ways.add_argument("--ask", nargs=2, metavar=("URL", "MODEL,..."), help="send sample rows to a hosted model")
 
 
+def _add_months(parser: ArgumentParser) -> None:
+    parser.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="default: all")
+
+
 def _add_interval(parser: ArgumentParser) -> None:
     parser.add_argument("--every", metavar="INTERVAL", help="keep running and look for input, like '1 minute'")
 
@@ -235,14 +302,20 @@ def build_parser() -> ArgumentParser:
     batch = add(resume_batch, _add_paths, _add_settings, _add_file_format)
     batch.add_argument("--portion", type=int, default=WorkbookBatch.workbooks_per_portion, help="workbooks per commit")
     add(update_current, _add_paths, _add_settings)
+    publish = add(publish_current, _add_paths)
+    publish.add_argument("--place", nargs=2, action="append", metavar=("FOLDER", "LABEL"), help="default: all changed")
+    add(list_uploads).add_argument("folder", help="the output folder of a job that writes upload files")
     add(consolidate, *posting).add_argument("--format", choices=("parquet", "csv", "xlsx"), default="parquet")
-    months = add(post_months, *posting)
+    months = add(post_months, *posting, _add_months)
     months.add_argument("--step", choices=("backfill", "close", "supplement"), default="backfill")
-    months.add_argument("--months", nargs="+", type=_month, metavar="YYYY-MM", help="default: all")
+    add(export_months, _add_paths, _add_months)
     add(merge_changes, _add_paths, _add_interval)
     add(adjust, _add_paths)
+    add(post_adjustments, _add_paths, _add_settings)
     add(validate, _add_paths, _add_upload_source)
     add(rebuild, _add_paths, _add_upload_source)
+    add(export_rebuilt, _add_paths).add_argument("--uploads", nargs="+", metavar="ID", help="default: all")
+    add(tie_out, _add_paths)
     add(train_mapping, _add_paths)
     add(track, _add_paths, _add_interval).add_argument("--table", choices=_LIVE_TABLES, required=True)
     named = add(query)

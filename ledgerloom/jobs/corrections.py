@@ -61,10 +61,14 @@ class BillingTable:
 
 
 def write_adjustments(records: DataFrame, changes: DataFrame, output: str) -> DataFrame:
-    """Store, by invoice and account, what must be posted to get from the old debits to the corrected ones.
+    """Store, by invoice and account, what must be posted to get from the old debits to the corrected ones."""
+    adjustments = find_adjustments(both_states(records, changes))
+    with Store(records.sparkSession, output).commit(replace=True) as commit:
+        return commit.write("adjustments", adjustments)
 
-    Both states are totalled in one pass: each row is marked with the states that it belongs to.
-    """
+
+def both_states(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The eligible records before and after the changes, each marked with whether it ``was_posted`` and ``stands``."""
     winners = materialize(winning_changes(changes))
     old = records.join(winners.select("record_id", "change_id"), "record_id", "left").select(
         *_RECORD_COLUMNS, F.lit(True).alias("was_posted"), F.isnull("change_id").alias("stands")
@@ -72,13 +76,16 @@ def write_adjustments(records: DataFrame, changes: DataFrame, output: str) -> Da
     new = winners.where(~F.col("is_delete")).select(
         *_RECORD_COLUMNS, F.lit(False).alias("was_posted"), F.lit(True).alias("stands")
     )
+    return eligible_records(old.unionByName(new))
+
+
+def find_adjustments(states: DataFrame) -> DataFrame:
+    """The invoices and accounts whose debits differ between the two states, which one pass totals."""
     posted, corrected = (money_sum(-F.col("charge"), F.col(state)) for state in ("was_posted", "stands"))
-    adjustments = (
-        unpivot_charges(eligible_records(old.unionByName(new)))
+    return (
+        unpivot_charges(states)
         .groupBy("invoice_no", "account")
         .agg(posted.alias("posted"), corrected.alias("corrected"))
         .withColumn("adjustment", (F.col("corrected") - F.col("posted")).cast(MONEY_SUM))
         .where(F.col("adjustment") != 0)
     )
-    with Store(records.sparkSession, output).commit(replace=True) as commit:
-        return commit.write("adjustments", adjustments)

@@ -1,15 +1,21 @@
 """Queries that run a whole job and return what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerloom.jobs import consolidated
+from ledgerloom.jobs import consolidated, handover
+from ledgerloom.jobs.adjusting_vouchers import post_corrections
 from ledgerloom.jobs.batch import WorkbookBatch
 from ledgerloom.jobs.corrections import BillingTable, write_adjustments
 from ledgerloom.jobs.current_uploads import PLACE, CurrentUploads
+from ledgerloom.jobs.invoice_summary import write_invoice_summary
 from ledgerloom.jobs.ledger import MonthlyLedger
+from ledgerloom.jobs.month_close import close_status
+from ledgerloom.jobs.tie_out import tie_out_uploads
+from ledgerloom.jobs.upload_repair import rebuild_faulty
 from ledgerloom.jobs.workbooks import run_workbooks
 from ledgerloom.mapping.learned import train_column_model
-from ledgerloom.mapping.strategies import by_captions, by_model, by_replies
+from ledgerloom.mapping.strategies import by_captions, by_replies, by_table
 from ledgerloom.operators.vouchers import summarize_vouchers
 from ledgerloom.rules import SCRIPT_RULES
 from ledgerloom.session import new_work_folder
@@ -50,10 +56,10 @@ def self_mapped_workbook_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_workbook_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vouchers of each sheet, with its columns predicted by a model trained on the confirmed ones."""
+    """The vouchers of each sheet, by its confirmed columns or else those that a model learns from the others."""
     sheet_rows, labels = read_tables(spark, data_dir, "sheet_rows", "column_labels")
-    model = train_column_model(sheet_rows, labels, new_work_folder(spark, "column-model")).model
-    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), map_sheets=by_model(model))
+    positions = train_column_model(sheet_rows, labels, new_work_folder(spark, "column-model")).positions
+    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), map_sheets=by_table(positions))
     return run.vouchers.select("workbook_id", *_VOUCHER)
 
 
@@ -121,3 +127,47 @@ def correction_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings by invoice and account that corrections call for after the vouchers went out."""
     records, changes = read_tables(spark, data_dir, "billing_records", "billing_changes")
     return write_adjustments(records, changes, new_work_folder(spark, "adjustments"))
+
+
+def correction_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the upload that posts those adjustments, as one balanced voucher per invoice."""
+    records, changes = read_tables(spark, data_dir, "billing_records", "billing_changes")
+    return post_corrections(records, changes, new_work_folder(spark, "corrections"))
+
+
+def run_invoice_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voucher of a run under the script rules, in order, with its workbook and its invoice's total."""
+    sheet_rows, listed = read_tables(spark, data_dir, "sheet_rows", "workbooks")
+    run = run_workbooks(sheet_rows, new_work_folder(spark, "workbooks"), rules=SCRIPT_RULES)
+    return write_invoice_summary(run, listed)
+
+
+def export_stored_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vouchers as they stand in the files exported from the monthly ledger and from the rebuilt uploads."""
+    ledger = MonthlyLedger(Store(spark, new_work_folder(spark, "ledger")))
+    ledger.backfill(read_table(spark, data_dir, "billing_records"))
+    rebuilt, outbox = Store(spark, new_work_folder(spark, "rebuilt")), new_work_folder(spark, "outbox")
+    rebuild_faulty(read_table(spark, data_dir, "upload_lines"), rebuilt.path)
+
+    months = handover.export_months(ledger, outbox).vouchers.withColumn("store", F.lit("ledger"))
+    uploads = handover.export_rebuilt(rebuilt, outbox).vouchers.withColumn("store", F.lit("rebuilt"))
+    origin = ["store", "billing_month", "upload_id"]
+    return months.unionByName(uploads, allowMissingColumns=True).select(*origin, *months.drop(*origin).columns)
+
+
+def publish_current_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that hold the current upload of each folder and month label, at their lasting names."""
+    uploads = CurrentUploads(Store(spark, new_work_folder(spark, "current-uploads")))
+    uploads.apply(*read_tables(spark, data_dir, "workbooks", "sheet_rows"))
+    return handover.publish_current(uploads, new_work_folder(spark, "outbox"))
+
+
+def month_close_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each folder and month, whether its upload is ready, missing, failed, overwritten or doubled."""
+    return close_status(*read_tables(spark, data_dir, "workbooks", "sheet_rows"))
+
+
+def upload_billing_tie_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the edits to each upload changed against its workbook, by invoice and account."""
+    tables = read_tables(spark, data_dir, "edited_uploads", "edited_upload_lines", "workbooks", "sheet_rows")
+    return tie_out_uploads(*tables, new_work_folder(spark, "tie-out"))

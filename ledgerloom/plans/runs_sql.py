@@ -1,6 +1,6 @@
 """The results of the queries in ``runs`` that SQL can state, in DuckDB SQL."""
 
-from ledgerloom.billing import AMOUNT_POSITIONS, AMOUNTS, FIELD_POSITIONS, FIELDS, REQUIRED_FIELDS
+from ledgerloom.billing import ACCOUNTS, AMOUNT_POSITIONS, AMOUNTS, FIELD_POSITIONS, FIELDS, REQUIRED_FIELDS
 from ledgerloom.plans.mapping_sql import RULE_BASED_MAPPING
 from ledgerloom.plans.sheets_sql import LAYOUT_DISPATCH, RUN_SETTINGS, RUNNABLE, SHEET_BILLING_RECORDS
 from ledgerloom.plans.terms_sql import (
@@ -9,13 +9,16 @@ from ledgerloom.plans.terms_sql import (
     cell_at,
     engine_charges,
     listed,
-    number_at,
+    numeral_of,
     posted,
     script_charges,
+    strip,
     text_of,
     total,
+    usable,
     value_of,
 )
+from ledgerloom.plans.uploads_sql import REBUILD_FAULTY_UPLOADS
 from ledgerloom.template import LINE_COLUMNS, SETTING_COLUMNS, TEMPLATE_COLUMNS
 
 _BY_WORKBOOK = posted("workbook_id", record_key="row_no")
@@ -40,7 +43,7 @@ SCRIPT_WORKBOOK_RUN = f"""WITH {SHEETS},
 records AS (
     SELECT workbook_id, row_no,
            {listed(f"{value_of(cell_at(position))} AS {field}" for field, position in FIELD_POSITIONS.items())},
-           {listed(f"{number_at(position)} AS {name}" for name, position in AMOUNT_POSITIONS.items())}
+           {listed(f"{usable(numeral_of(text_of(cell_at(at))))} AS {name}" for name, at in AMOUNT_POSITIONS.items())}
     FROM data WHERE width >= 91),
 {script_charges("records")}, {_BY_WORKBOOK}
 SELECT * FROM lines"""
@@ -112,11 +115,85 @@ winners AS (
 SELECT {_RECORD}, change_id AS last_change_id FROM winners WHERE NOT is_delete
 UNION ALL SELECT {_RECORD}, NULL FROM billing_records ANTI JOIN winners USING (record_id)"""
 
-CORRECTION_ADJUSTMENTS = f"""WITH
+_BOTH_STATES = f"""
 states AS (
     SELECT {_RECORD}, false AS is_corrected FROM billing_records
     UNION ALL SELECT {_RECORD}, true FROM ({MERGE_BILLING_CHANGES})),
-{engine_charges("states")}
+{engine_charges("states")}"""
+
+CORRECTION_ADJUSTMENTS = f"""WITH {_BOTH_STATES}
 SELECT invoice_no, account, {total("-charge", "NOT is_corrected")} AS posted,
        {total("-charge", "is_corrected")} AS corrected, (corrected - posted)::DECIMAL(28,2) AS adjustment
 FROM charges GROUP BY invoice_no, account HAVING adjustment <> 0"""
+
+CORRECTION_VOUCHERS = f"""WITH adjustments AS ({CORRECTION_ADJUSTMENTS}), {_BOTH_STATES},
+codes AS (
+    SELECT invoice_no, first(ic_code ORDER BY is_corrected DESC, workday_id, record_id) AS ref_key_1
+    FROM eligible GROUP BY ALL),
+lines AS (
+    SELECT invoice_no, account, adjustment AS amount,
+           row_number() OVER (PARTITION BY invoice_no ORDER BY list_position([{listed(ACCOUNTS)}], account)) AS line_no
+    FROM adjustments
+    UNION ALL SELECT invoice_no, 500003, {total("-adjustment")}, 0 FROM adjustments GROUP BY invoice_no)
+SELECT dense_rank() OVER (ORDER BY invoice_no) AS serial_no, line_no::INT AS line_no, invoice_no,
+       if(amount < 0, '50', '40') AS posting_key, account, amount, ref_key_1
+FROM lines JOIN codes USING (invoice_no) WHERE amount <> 0"""
+
+RUN_INVOICE_SUMMARY = f"""
+SELECT workbook_id, serial_no, row_number() OVER (ORDER BY workbook_id, serial_no) AS summary_no, folder, file_name,
+       invoice_no, ref_key_1 AS ic_code, amount AS total_credit,
+       (sum(amount) OVER (PARTITION BY workbook_id, invoice_no))::DECIMAL(28,2) AS invoice_credit
+FROM ({SCRIPT_WORKBOOK_RUN}) LEFT JOIN workbooks USING (workbook_id) WHERE line_no = 0"""
+
+EXPORT_STORED_VOUCHERS = f"""WITH
+rebuilt AS (
+    SELECT upload_id, serial_no, invoice_no, count(*) - 1 AS debit_lines, {total("amount", "line_no = 0")} AS credit,
+           max(source_row_no) FILTER (line_no = 1) AS row_no
+    FROM ({REBUILD_FAULTY_UPLOADS}) GROUP BY upload_id, serial_no, invoice_no),
+stored AS (
+    SELECT 'ledger' AS store, * FROM ({MONTHLY_LEDGER_BACKFILL})
+    UNION ALL BY NAME
+    SELECT 'rebuilt' AS store, rebuilt.*, ref_key_1 AS ic_code, posting_date, header_text, company_code
+    FROM rebuilt JOIN upload_lines USING (upload_id, row_no))
+SELECT store, billing_month, upload_id, serial_no, (serial_no - 1) // 1000 AS package_no,
+       (2 - debit_lines + sum(debit_lines + 2)
+           OVER (PARTITION BY billing_month, upload_id, (serial_no - 1) // 1000 ORDER BY serial_no))::INT AS credit_row,
+       invoice_no, {listed(f"coalesce({name}, '') AS {name}" for name in ("ic_code", "posting_date", "header_text"))},
+       if(store = 'ledger', 6000, company_code) AS company_code, debit_lines, credit
+FROM stored"""
+
+MONTH_CLOSE_STATUS = f"""WITH
+dated AS (
+    SELECT workbook_id, folder,
+           CASE WHEN regexp_full_match(day_text, '[0-9]{{8}}') AND day_text[5:] >= '1900'
+                THEN date_trunc('month', try_strptime(day_text, '%d%m%Y'))::DATE END AS close_month,
+           workbook_id IN (SELECT workbook_id FROM ({ENGINE_WORKBOOK_RUN})) AS is_posted,
+           workbook_id IN (SELECT workbook_id FROM ({RERUN_REPLACES_UPLOAD})) AS stands
+    FROM (SELECT *, coalesce(month_end_date, '28022026') AS day_text FROM workbooks)),
+expected AS (
+    SELECT folder, unnest(generate_series(min(close_month), (SELECT max(close_month) FROM dated), INTERVAL 1 MONTH))
+           ::DATE AS close_month
+    FROM dated GROUP BY folder)
+SELECT folder, close_month, count(workbook_id) AS delivered, count(*) FILTER (is_posted) AS posted,
+       count(*) FILTER (stands) AS standing,
+       CASE WHEN close_month IS NULL THEN 'undated' WHEN delivered = 0 THEN 'missing' WHEN posted = 0 THEN 'failed'
+            WHEN standing = 0 THEN 'overwritten' WHEN standing > 1 THEN 'doubled' ELSE 'ready' END AS status
+FROM (FROM dated UNION ALL BY NAME FROM expected) GROUP BY folder, close_month"""
+
+UPLOAD_BILLING_TIE_OUT = f"""WITH
+run AS ({ENGINE_WORKBOOK_RUN}),
+both_sides AS (
+    SELECT upload_id, invoice_no, account, workbook_id, amount, true AS is_expected
+    FROM run JOIN edited_uploads USING (workbook_id)
+    UNION ALL
+    SELECT upload_id, coalesce({strip("invoice_no")}, ''), account, workbook_id, amount, false
+    FROM edited_upload_lines JOIN edited_uploads USING (upload_id)
+    WHERE serial_no IS NOT NULL OR amount IS NOT NULL OR posting_key IS NOT NULL OR account IS NOT NULL)
+SELECT upload_id, invoice_no, account, workbook_id,
+       count(*) FILTER (is_expected) AS expected_lines, count(*) FILTER (NOT is_expected) AS uploaded_lines,
+       {total("amount", "is_expected")} AS expected_amount, {total("amount", "NOT is_expected")} AS uploaded_amount,
+       (uploaded_amount - expected_amount)::DECIMAL(28,2) AS difference,
+       CASE WHEN workbook_id NOT IN (SELECT workbook_id FROM run) THEN 'no_source' WHEN expected_lines = 0 THEN 'added'
+            WHEN uploaded_lines = 0 THEN 'removed' WHEN difference <> 0 THEN 'amount_changed'
+            WHEN expected_lines <> uploaded_lines THEN 'lines_changed' ELSE 'tied' END AS status
+FROM both_sides GROUP BY upload_id, invoice_no, account, workbook_id"""

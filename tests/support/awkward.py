@@ -48,7 +48,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     }
     for workbook_id, last_row in {50: 40, 51: 60}.items():
         _send_hot_sheet_again(tables, workbook_id, last_row)
-    return tables
+    sources = [HOT_SHEET, 99, *range(30)]
+    edited = [{"upload_id": number, "workbook_id": source} for number, source in enumerate(sources)]
+    return tables | {"edited_uploads": edited, "edited_upload_lines": tables["upload_lines"]}
 
 
 def _send_hot_sheet_again(tables: dict[str, list[dict]], workbook_id: int, last_row: int) -> None:

@@ -1,5 +1,7 @@
 """The command line, from arguments to stored output."""
 
+import csv
+import re
 from pathlib import Path
 
 import pytest
@@ -40,10 +42,63 @@ def test_a_billing_file_becomes_an_upload_and_an_edit_to_it_is_caught(spark, inb
     [upload] = Path(output).rglob("JV_Upload_Mar25_Input_*.csv")
 
     upload.write_bytes(upload.read_bytes().replace(b"-12.50", b"-13.50"))
-    assert main(["validate", str(upload.parent), str(tmp_path / "checks"), "--from-files"]) == 0
+    assert main(["validate", str(upload.parent), str(tmp_path / "checks"), "--from-files"]) == 1
     assert tuples(Store(spark, str(tmp_path / "checks")).read("unbalanced"), "serial_no", "diff") == [(1, -1)]
 
 
+def test_validation_fails_on_whatever_it_cannot_read(spark, inbox, tmp_path, output):
+    (inbox / "Input.csv").write_bytes(csv_bytes(sheet(data_row(12.5))))
+    assert main(["post-files", str(inbox), output, "--format", "csv"]) == 0
+    [upload] = Path(output).rglob("JV_Upload_*.csv")
+    checks, sound = Store(spark, str(tmp_path / "checks")), upload.read_bytes()
+    assert main(["validate", str(upload.parent), checks.path, "--from-files"]) == 0
+
+    debit = sound.splitlines(keepends=True)[4]
+    edits = {
+        "_off.csv": sound.replace(b"\n1,", b"\n1.0,").replace(b"-12.50", b"-112.50"),
+        "empty.csv": b"",
+        "extra.csv": sound.replace(debit, debit + debit.replace(b"-12.50", b'"-5,000.00"')),
+    }
+    for name, content in edits.items():
+        (upload.parent / name).write_bytes(content)
+    assert main(["validate", str(upload.parent), checks.path, "--from-files"]) == 1
+
+    def stored(table, *columns):
+        return [(Path(path).name, *values) for path, *values in tuples(checks.read(table), "upload_id", *columns)]
+
+    assert stored("verdicts", "passed") == [(upload.name, True), *((name, False) for name in edits)]
+    assert stored("unbalanced", "diff") == [("_off.csv", -100)]
+    unreadable = [("empty.csv", None, "the file has no bytes"), ("extra.csv", 6, "-5,000.00")]
+    assert stored("unreadable", "row_no", "detail") == unreadable
+
+
+def test_a_shortened_list_names_its_size_and_place_and_only_current_uploads_are_listed(inbox, output, capsys):
+    (inbox / "Input.csv").write_bytes(csv_bytes(sheet(*(data_row(1, invoice_no=f"I{n:02}") for n in range(25)))))
+    assert [main(["post-files", str(inbox), output]) for _ in range(2)] == [0, 0]
+    summary = Path(re.findall("25 vouchers in all; the whole table is in file:(.*)", capsys.readouterr().out)[-1])
+    rows = [row for part in sorted(summary.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+    assert [(row["Invoice No."], row["file_name"]) for row in rows] == [(f"I{n:02}", "Input.csv") for n in range(25)]
+
+    assert main(["list-uploads", output]) == 0
+    [current] = summary.parent.rglob("*.xlsx")
+    assert capsys.readouterr().out == f"file:{current}\t50\t25.00\n"
+
+
+@pytest.mark.parametrize(
+    ("storing", "handing_over", "written"),
+    [
+        ("update-current", ["publish-current", "--place", "north", "Feb26"], "north/JV_Upload_Feb26.xlsx"),
+        ("post-months", ["export-months", "--months", "2025-04"], "2025-04/JV_Upload_Apr25_0.xlsx"),
+        ("rebuild", ["export-rebuilt", "--uploads", "1"], "JV_Upload_1_0.xlsx"),
+    ],
+)
+def test_stored_lines_are_handed_over_as_files(tables, tmp_path, output, storing, handing_over, written):
+    command, *options = handing_over
+    assert main([storing, tables, str(tmp_path / "store")]) == 0
+    assert main([command, str(tmp_path / "store"), output, *options]) == 0
+    assert list(Path(output).rglob("*.xlsx")) == [Path(output, written)]
+
+
 def test_absent_input_and_a_run_without_uploads_end_with_an_error(inbox, output):
     assert main(["post-files", str(inbox / "absent"), output]) == 1
     assert not Path(output).exists()
@@ -56,11 +111,10 @@ def test_absent_input_and_a_run_without_uploads_end_with_an_error(inbox, output)
     [
         ("post-workbooks", ["--rules", "script", "--month-label", "May'25"], "*/uploads/JV_Upload_May25_1.xlsx"),
         ("resume-batch", ["--format", "csv"], "*/uploads/north/JV_Upload_Feb26_1.csv"),
-        ("update-current", [], "*/lines/*.parquet"),
         ("consolidate", ["--format", "csv"], "JV_Upload_Feb26/*/upload/*.csv"),
         ("consolidate", ["--format", "xlsx"], "JV_Upload_Feb26.packages/*/packages/JV_Upload_Feb26_0.xlsx"),
         ("adjust", [], "*/adjustments/*.parquet"),
-        ("rebuild", [], "*/lines/*.parquet"),
+        ("post-adjustments", [], "*/uploads/JV_Upload_Feb26_corrections_0.xlsx"),
         ("train-mapping", [], "*/model/*.parquet"),
         ("watch-files", [], "*/quarantine/*.parquet"),
         ("track", ["--table", "invoice-totals"], "*/rows/*.parquet"),

@@ -13,7 +13,7 @@ from ledgerloom.reports.anomalies import rank_anomalies
 from ledgerloom.sources.tables import read_tables
 from tests.support import by_hand
 from tests.support.builders import record
-from tests.support.tables import as_frame, assert_same_rows, read_rows, sql_rows, tuples
+from tests.support.tables import as_frame, assert_same_rows, read_rows, sql_rows, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +51,7 @@ def test_every_headed_sheet_gets_nine_predictions_within_its_width(spark, awkwar
     assert any(at is not None for _, _, at, _ in rows) == bool(label_count)
 
 
-def test_the_learned_run_posts_confirmed_workbooks_as_their_labels_would(spark, sample_dir):
+def test_the_learned_run_posts_workbooks_as_their_labels_would_even_if_those_are_withheld(spark, sample_dir, tmp_path):
     confirmed, sheets = {}, by_hand.headed_sheets(read_rows(sample_dir, "sheet_rows"))
     for label in read_rows(sample_dir, "column_labels"):
         confirmed.setdefault(label["workbook_id"], {})[label["field_name"]] = label["column_no"]
@@ -60,7 +60,11 @@ def test_the_learned_run_posts_confirmed_workbooks_as_their_labels_would(spark,
         for key, positions in confirmed.items()
         for voucher in sheets[key].vouchers(positions)
     ]
-    vouchers = runs.learned_workbook_run(spark, sample_dir)
+    moved = [key for key, positions in sorted(confirmed.items()) if not positions.items() <= FIELD_POSITIONS.items()]
+    withheld = {*sorted(confirmed)[::4], moved[0]}
+    shown = [label for label in read_rows(sample_dir, "column_labels") if label["workbook_id"] not in withheld]
+    data_dir = write_tables(tmp_path, sheet_rows=read_rows(sample_dir, "sheet_rows"), column_labels=shown)
+    vouchers = runs.learned_workbook_run(spark, data_dir)
     assert_same_rows(vouchers.where(F.col("workbook_id").isin(*confirmed)), expected)
 
 
