@@ -54,7 +54,8 @@ def train(lanes: np.ndarray, classes: np.ndarray, class_count: int, hidden: int,
     for step in range(1, steps + 1):
         batch = random.integers(lanes.shape[1], size=96)
         rate = 0.04 * min(1, 2 * (1 - step / (steps + 1)))
-        for part, slope, mean, square in zip(weights, gradients(weights, lanes[:, batch], classes[batch]), means, squares):
+        slopes = gradients(weights, lanes[:, batch], classes[batch])
+        for part, slope, mean, square in zip(weights, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             part -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)

@@ -95,7 +95,9 @@ class LineIndex:
             return runs
         small = [run for run in runs if run.level <= level]
         rows = reduce(DataFrame.union, (self._read(run.folder) for run in small))
-        merged = self._write(rows.repartition(self.buckets, "line_hash"), commit, level, sum(r.batches for r in small))
+        # Spark would drop a plain repartition of bucketed tables, and every task would then write to every bucket.
+        rows = rows.repartitionById(self.buckets, F.pmod(F.hash("line_hash"), F.lit(self.buckets)))
+        merged = self._write(rows, commit, level, batches=sum(run.batches for run in small))
         return [*(run for run in runs if run.level > level), merged]
 
     def _write(self, rows: DataFrame, commit: Commit, level: int, batches: int) -> Run:
@@ -147,8 +149,7 @@ def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     stripped = F.transform(_lines("text"), lambda line: F.btrim(line, F.lit(ASCII_SPACE)))
     lines = docs.select(row_key(), F.posexplode(stripped).alias("line_no", "line")).where(F.length("line") >= min_chars)
     line_hash = F.unhex(F.substring(F.sha2(ascii_lower(F.col("line")), 256), 1, 32))
-    doc_id = F.col("key.doc_id").cast("bigint")
-    return staged(lines.select("key", "line_no", doc_id.alias("doc_id"), line_hash.alias("line_hash")), "lines")
+    return staged(lines.select("key", "line_no", "key.doc_id", line_hash.alias("line_hash")), "lines")
 
 
 def _keep_owned(docs: DataFrame, lines: DataFrame, owned: DataFrame) -> Deduplicated:

@@ -46,7 +46,7 @@ class Mix:
         return rows.withColumns({"rate": rate, "copies": copies.cast("int")}).drop("tilt", "cutoff")
 
     def documents(self, docs: DataFrame) -> DataFrame:
-        """The mixed corpus: each row as often as it is taken. ``copy_no`` counts from 1 and replaces any such column."""
+        """The mixed corpus: each row as often as it is taken. ``copy_no``, from 1, replaces any such column."""
         taken = self.assign(docs.select(F.struct("*").alias("doc"), *_measures())).where(F.col("copies") > 0)
         copies = taken.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_no"))
         return copies.select(F.col("doc").withField("copy_no", F.col("copy_no")).alias("doc")).select("doc.*")

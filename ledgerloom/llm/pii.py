@@ -40,12 +40,13 @@ def fit_pii_model(annotated: DataFrame, miss_cost: float = 2.0, max_examples: in
     texts = annotated.select(F.xxhash64("text").alias("key"), "text", "spans")
     truth = texts.select("key", F.inline("spans"), F.lit(1).alias("label")).distinct()
     identity = ["key", "kind", "start", "end"]
+    kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
     examples = (
         propose(texts)
         .join(truth, identity, "left")
         .orderBy(F.xxhash64(*identity), *identity, *features())
         .limit(max_examples)
-        .select(F.pmod("key", 3), F.array_position(F.lit(list(KINDS)), F.col("kind")), F.zeroifnull("label"), *features())
+        .select(F.pmod("key", 3), kind_no, F.zeroifnull("label"), *features())
     )
     table = np.array(examples.collect(), np.float64).reshape(-1, len(examples.columns))
     (folds, kinds, labels), rows = table[:, :3].T, table[:, 3:]

@@ -28,13 +28,15 @@ _BUSINESS = ("order", "invoice no.", "serial:", "tracking number", "SKU", "part"
 _CALL = ("call", "Phone:", "Tel.", "my mobile is", "fax", "Telefon")
 _CARD = ("card", "credit card number", "Visa:", "Karte", "tarjeta")
 _DATES = ("1#/0^/19##", "2#.0^.19##", "19##-0^-1#", "^/1#/20##", "20##-0^-2#")
+_TIMES = ("20##-0^-1# 1#:3#:0#", "1#:2#:5#", "19##-20##")
+_IPV6 = ("2%%%:%%%%:%%%:%%%%:%%%%:%%:%%%%:%%%%", "2%%%:%%%::%%%%:%", "fe80::%%:%")
 _DIALLED = ("(^##) ^##-####", "^##-^##-####", "^##.^##.####", "1-^##-^##-####", "0^ ## ## ## ##", "0^# #### ####")
 
 RECIPES = (
     Recipe("email", (*_NEUTRAL, "mail", "write to"), ("~.~@~.com", "~ [at] ~ [dot] org", "~(at)~.de", "~ @ ~.net")),
     Recipe("email", ("email:", "contact", "reach me:", "~"), ("~ at ~ dot com", "~.~ at ~ dot ~ dot org")),
     Recipe("ip", (*_NEUTRAL, "IP", "client"), ("1##.^#.1#.^", "^#[.]1##[.]^[.]^#", "1##.^.^#[.]1##")),
-    Recipe("ip", (*_NEUTRAL, "host", "IPv6"), ("2%%%:%%%%:%%%:%%%%:%%%%:%%:%%%%:%%%%", "2%%%:%%%::%%%%:%", "fe80::%%:%")),
+    Recipe("ip", (*_NEUTRAL, "host", "IPv6"), _IPV6),
     Recipe("card", (*_NEUTRAL, *_CARD), ("4##############!", "5###.####.####.###!", "4###/####/####/###!")),
     Recipe("card", (*_NEUTRAL, *_CARD, "^###############"), ("5##############!", "37## ###### ####!")),
     Recipe("card", _CARD, ("4### #### #### ####", "5###-####-####-####", "4###############")),
@@ -45,7 +47,7 @@ RECIPES = (
     Recipe("ssn", ("SSN:", "social security number", "taxpayer id"), ("^########", "^## ## ####", "1########")),
     Recipe("iban", (*_NEUTRAL, "IBAN", "account"), ("DE!! #### #### #### #### ##", "GB!!BANK##############")),
     Recipe("birth_date", ("born on", "DOB:", "date of birth", "geboren am"), _DATES),
-    Recipe(None, (*_NEUTRAL, "published", "due on", "since"), (*_DATES, "20##-0^-1# 1#:3#:0#", "1#:2#:5#", "19##-20##")),
+    Recipe(None, (*_NEUTRAL, "published", "due on", "since"), (*_DATES, *_TIMES)),
     Recipe(None, _BUSINESS, ("^##-^##-####", "^##-##-####", "####-####-####-####", "^#########", "XK##############")),
     Recipe(None, (*_NEUTRAL, "timestamp"), ("################", "#############", "##########", "#########", "######")),
     Recipe(None, (*_NEUTRAL, "^###############"), ("################", "#### #### #### ####", "AB## #### #### ####")),

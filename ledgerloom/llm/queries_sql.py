@@ -22,7 +22,9 @@ runs AS (
     SELECT doc_id, start, length, array_to_string(words[1 : length], ' ') AS run
     FROM ahead, (SELECT DISTINCT length FROM windows)
 ),
-hits AS (SELECT doc_id, item_id, unnest(range(start, start + length)) AS place FROM runs JOIN windows USING (run, length)),
+hits AS (
+    SELECT doc_id, item_id, unnest(range(start, start + length)) AS place FROM runs JOIN windows USING (run, length)
+),
 totals AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS ids FROM hits GROUP BY doc_id
 )
@@ -43,10 +45,13 @@ FROM judged GROUP BY doc_id
 
 NEAR_DUPLICATES = rf"""
 WITH RECURSIVE docs AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents),
-placed AS (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs),
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs
+),
 shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+            AS shingle
     FROM placed QUALIFY start <= greatest(n_words - 4, 1)
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),

@@ -57,7 +57,7 @@ RULES = (
 class BlobLedger:
     """The ledger in one folder. Each scan is one commit; once ``max_commits`` have gathered they are folded."""
 
-    def __init__(self, spark: SparkSession, folder: str, max_commits: int = 32) -> None:
+    def __init__(self, spark: SparkSession, folder: str, max_commits: int | None = None) -> None:
         self.store = Store(spark, folder)
         self.max_commits = max_commits
 
@@ -105,9 +105,9 @@ class BlobLedger:
         )
 
     def _record(self, entries: DataFrame) -> None:
-        is_due = len(self.store.commits()) >= self.max_commits
-        with self.store.commit(replace=is_due) as commit:
-            commit.write("entries", self.entries().unionByName(entries) if is_due else entries)
+        with self.store.commit() as commit:
+            commit.write("entries", entries)
+        self.store.fold_tables("entries", max_commits=self.max_commits)
 
 
 def _blob_id() -> Column:
