@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for language-model training.
 
-They take a DataFrame of documents with the columns ``doc_id`` and ``text``. Any other column, whatever
-its name, is ignored by operators that report and passed through by operators that return documents.
-Nothing else in Ledgerloom depends on this package.
+They take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and read each text to its end however
+long it is. Any other column, whatever its name, is ignored by operators that report and passed through by
+operators that return documents. Nothing else in Ledgerloom depends on this package.
 """

@@ -7,7 +7,8 @@ seen to be the window's. Only hits are shuffled. A benchmark too large to broadc
 
 A null or wordless text, of a document or an item, has no words and matches nothing. An item with a null id
 marks words but is not listed. Repeated items count once, repeated documents each get their result, and an
-empty benchmark leaves every document clean.
+empty benchmark leaves every document clean, as an empty corpus gives an empty result. Long texts are searched to
+their end, and other columns pass through whatever their names.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -9,7 +9,8 @@ page. So markup has a say as well: inside content that it declares, a repeat mus
 of the unique runs those go that it declares to be furniture or that lie outside the declared content.
 
 A null or textless page gives the empty text. Pages without a host in their url are treated as one host. Copies
-of a page count as one page and each get their result; an empty table gives an empty one.
+of a page count as one page and each get their result; an empty table gives an empty one. Long pages are read to
+their end, and other columns are ignored whatever their names.
 """
 
 from collections.abc import Iterator, Sequence

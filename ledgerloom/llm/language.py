@@ -6,7 +6,7 @@ in pieces of fixed size.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if there was nothing to
 learn from. Of tied languages the first by code point wins. Repeated rows each get their result, and an empty
-table gives an empty one.
+table gives an empty one. Other columns are ignored, whatever their names.
 """
 
 from collections.abc import Iterator

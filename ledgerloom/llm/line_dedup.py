@@ -10,7 +10,8 @@ into the one run of the next level, so the number of runs grows only with the lo
 
 A null or empty text is one empty line and stays as it is; a text that loses all its lines becomes empty. Rows
 with the same id are one document, and rows with a null id are one that comes after all others of its batch.
-Every row is returned, and an empty table gives an empty result.
+Every row is returned, and an empty table gives an empty result. Long texts are read to their end, and other
+columns pass through whatever their names.
 """
 
 import uuid

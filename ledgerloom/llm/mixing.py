@@ -6,10 +6,11 @@ the convex dual. Newton's method finds the tilts; each step sums gradient and cu
 
 Rates are rounded into copies by Pareto sampling (Rosén 1997): a document gets the whole part of its rate, and
 one more copy in an order drawn from the fractional parts, until its source's target is met. A source therefore
-misses its target by at most half of one document. Nothing per document or per source goes to the driver.
+misses its target by at most half of one document. Nothing per document or per source is collected.
 
 A null source is a source of its own. A null or blank text has size 0 and gets no copy. Rows with the same id
-and text count separately but are rounded alike. Reruns agree, and an empty table gives an empty mix.
+and text count separately but are rounded alike. Reruns agree, and an empty table gives an empty mix. A text
+of any length is taken whole or not at all, and other columns pass through whatever their names.
 """
 
 import math

@@ -5,7 +5,8 @@ shuffled. Base spans, which pass a strict format check, are always kept. The mod
 reach their kind's threshold, unless a selected span already contains them.
 
 A null or empty text has no spans and stays as it is. Every row gets a result, also if it repeats or its id is
-null, and an empty table gives an empty one. Of equal spans a base span wins, then the higher score.
+null, and an empty table gives an empty one. Of equal spans a base span wins, then the higher score. Long texts
+are searched to their end, and other columns pass through whatever their names.
 """
 
 from collections.abc import Mapping

@@ -4,7 +4,8 @@ The statistics use no word list, so one model serves every language. Scoring shu
 computes the statistics of its texts and walks the flattened trees for all of them at once.
 
 A null text is scored as the empty text, whose statistics are all 0. Repeated rows each get their score, and
-an empty table gives an empty result.
+an empty table gives an empty result. A score right at the threshold is accepted. Long texts are measured whole,
+and other columns pass through whatever their names.
 """
 
 import string

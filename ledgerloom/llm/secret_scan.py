@@ -6,7 +6,7 @@ rule version that the ledger lacks, and then joins all findings back to all path
 never the secrets themselves.
 
 A null text is the empty blob. Every row gets a result, also if it repeats or its path is null, and an empty
-table gives an empty one.
+table gives an empty one. Long texts are searched to their end, and columns outside the path are ignored.
 """
 
 import hashlib

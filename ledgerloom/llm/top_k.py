@@ -12,7 +12,7 @@ Queries travel in blocks like the rows and are never broadcast, so there may be
 
 Rows with a null id, a null vector or a null component take no part. Of rows with the same id the greatest vector
 counts. Shorter vectors are filled up with zeros, and partial scores stop at ``2**62 / parts`` in size. Ties go to
-the smaller id. A query with no candidate, and so an empty table, gives no rows.
+the smaller id. A query with no candidate, and so an empty table, gives no rows. Other columns are ignored.
 """
 
 import math
