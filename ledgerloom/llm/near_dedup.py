@@ -32,6 +32,9 @@ from ledgerloom.operators.ordering import first_rows
 # About this many anchors of a shingle are tried in the first pass of the exact search, and this many times more in
 # each further pass. Components that merge early are thus never compared again.
 ANCHOR_GROWTH = 16
+PARITY_WORDS = 16
+
+_ENTRY = ("shingle", "node", "component", "size", "shared", "parity", "rest", "is_anchor")
 
 
 @dataclass(frozen=True)
@@ -111,7 +114,7 @@ def _sketch(similarity: Similarity) -> Column:
 
 
 def _seats(nodes: DataFrame) -> DataFrame:
-    """``(bucket, node, pivot)`` for all but the pivot of each bucket. The least node is the pivot in all its buckets."""
+    """``(bucket, node, pivot)`` for all but the pivot of each bucket, which is its least node."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     pivots = staged(buckets.where(F.col("members") > 1).drop("members"), "pivots")
@@ -123,7 +126,8 @@ def _sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 
     @F.arrow_udf("array<bigint>")
     def shingles(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([as_lists(*shingle_sets(part, similarity.shingle_words)) for part in text_slices(batch)])
+        sets = (shingle_sets(part, similarity.shingle_words) for part in text_slices(batch))
+        return pa.concat_arrays([as_lists(elements, sizes) for elements, sizes in sets])
 
     wanted = staged(nodes.select("key", "node"), "candidates")
     once_each = first_rows(texts, 1, "copy_no", ["key"], ["key"]).join(wanted, "key")
@@ -204,17 +208,24 @@ def _rarest_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ``rest`` counts a node's shared shingles from the entry's one up to its commonest. At the rarest shingle that
     two nodes have in common, the rest of each bounds their overlap. So a link needs an entry of both there, and
     that of the smaller node is an *anchor*: its rest would do for a link with a node of its own size.
+
+    Each of a node's ``shared`` shingles also flips one bit of its ``parity`` (Sandes, Teodoro and Melo, Information
+    Systems 2020). Two nodes differ in at least as many of those shingles as their parities differ in bits.
     """
     held = nodes.select("node", "component", F.size("shingles").cast("bigint").alias("size"), "shingles")
     held = staged(held, "contested").select("node", "component", "size", F.explode("shingles").alias("shingle"))
     shingles = held.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_components().alias("is_shared"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
-    rest, size = F.col("rest"), F.col("size")
+    of_node = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word_no, bit = F.pmod(F.shiftright("shingle", 6), F.lit(PARITY_WORDS)), F.expr("shiftleft(1L, int(shingle & 63))")
+    parity = [F.bit_xor(F.when(word_no == word, bit).otherwise(0)).over(of_node) for word in range(PARITY_WORDS)]
+    place, rest, size = F.row_number().over(commonest_first).cast("bigint"), F.col("rest"), F.col("size")
     return staged(
         held.join(staged(shingles.where("is_shared"), "shared-shingles"), "shingle")
-        .withColumn("rest", F.row_number().over(commonest_first).cast("bigint"))
+        .withColumns({"rest": place, "shared": F.count("*").over(of_node), "parity": F.array(*parity)})
         .where(similarity.is_reached(rest, size + rest))
-        .select("shingle", "node", "component", "size", "rest", similarity.is_reached(rest, 2 * size).alias("is_anchor")),
+        .withColumn("is_anchor", similarity.is_reached(rest, 2 * size))
+        .select(*_ENTRY),
         "entries",
     )
 
@@ -241,7 +252,7 @@ def _open_entries(entries: DataFrame, quota: int, similarity: Similarity) -> Dat
         entries.join(staged(shingles, "open-shingles"), "shingle")
         .where(similarity.is_reached(F.col("rest"), F.col("size") + F.col("smallest")))
         .select(
-            *("shingle", "node", "component", "size", "rest", "is_anchor"),
+            *_ENTRY,
             (F.col("is_anchor") & (uniform("node") * F.col("anchors") < float(quota))).alias("is_due"),
             (F.col("component") == F.col("largest_component")).alias("in_largest"),
         )
@@ -249,15 +260,17 @@ def _open_entries(entries: DataFrame, quota: int, similarity: Similarity) -> Dat
 
 
 def _due_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the anchors that are due with the entries of other components that the filter does not rule out."""
+    """Pair the anchors that are due with the entries of other components that neither filter rules out."""
     # Anchors of a shingle's largest component join only the entries outside it, so its own pairs are never formed.
     sides = F.array_distinct(F.array(F.lit(False), ~F.col("in_largest")))
-    anchors = entries.where("is_due").select("shingle", F.struct("*").alias("anchor"), F.explode(sides).alias("in_largest"))
-    anchor = F.col("anchor")
+    anchors = entries.where("is_due").select("shingle", F.struct("*").alias("anchor"), F.explode(sides))
+    anchors, anchor = anchors.toDF("shingle", "anchor", "in_largest"), F.col("anchor")
+    flips = sum(F.bit_count(F.col("parity")[word].bitwiseXOR(anchor.parity[word])) for word in range(PARITY_WORDS))
+    most_in_common = F.least("rest", anchor.rest, F.shiftright(F.col("shared") + anchor.shared - flips, 1))
     return (
         entries.join(anchors, ["shingle", "in_largest"])
         .where((F.col("component") != anchor.component) & (F.col("size") >= anchor.size))
-        .where(similarity.is_reached(F.least("rest", anchor.rest), F.col("size") + anchor.size))
+        .where(similarity.is_reached(most_in_common, F.col("size") + anchor.size))
         .select(F.greatest("node", anchor.node).alias("node"), F.least("node", anchor.node).alias("other"))
         .distinct()
     )

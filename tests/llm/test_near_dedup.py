@@ -111,5 +111,13 @@ def test_crowds_and_shared_passages_need_few_comparisons(spark, calls_to):
     assert sum(pairs.count() for (pairs, *_), _ in verifications) < 6 * len(texts)
 
 
+def test_a_crowd_that_just_misses_the_threshold_is_not_compared_pair_by_pair(spark, calls_to):
+    random, verifications = Random(0), calls_to(near_dedup, "_verified")
+    centre = words(random, 200)
+    rows = numbered([edited(random, centre, 5) for _ in range(600)])
+    assert tuples(near_duplicate_groups(documents(spark, rows))) == brute_force(rows)
+    assert sum(pairs.count() for (pairs, *_), _ in verifications) < 20 * len(rows)
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
