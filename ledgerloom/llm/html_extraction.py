@@ -26,7 +26,7 @@ from ledgerloom.llm.arrays import offsets_of, owners_of, split_words
 from ledgerloom.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, BlockParser
 from ledgerloom.llm.suffix_array import repeat_support
 from ledgerloom.llm.text import or_empty
-from ledgerloom.operators.joins import broadcast_if_small
+from ledgerloom.operators.joins import attach
 
 SHARD_PAGES = 200
 SHARD_BYTES = 8 << 20
@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     host = F.lower(F.regexp_extract(or_empty("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", or_empty("html").alias("html"), host.alias("host"))
     shards = F.ceil(F.greatest(F.count("*") / SHARD_PAGES, F.sum(F.octet_length("html")) / SHARD_BYTES))
-    large_hosts = pages.groupBy("host").agg(shards.alias("shards")).where(F.col("shards") > 1)
+    large_hosts = pages.groupBy("host").agg(F.count("*").alias("pages"), shards.alias("shards")).where("shards > 1")
     shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
 
     def extract(rows: pa.Table) -> pa.Table:
@@ -72,7 +72,7 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
 
     passed_on = pages.select("page_id", "url").schema.toDDL()
     return (
-        pages.join(broadcast_if_small(large_hosts), "host", "left")
+        attach(pages, large_hosts, ["host"], "pages", ["page_id", "url"], "left")
         .select("host", shard.alias("shard"), "page_id", "url", "html")
         .groupBy("host", "shard")
         .applyInArrow(extract, f"{passed_on}, text string, n_repeated bigint, n_furniture bigint")

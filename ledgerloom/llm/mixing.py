@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.frames import staged, uniform
 from ledgerloom.llm.text import word_count
+from ledgerloom.operators.joins import attach
 from ledgerloom.operators.ordering import with_row_number
 
 MAX_NEWTON_STEPS = 60
@@ -43,8 +44,8 @@ class Mix:
         """Add ``source_size``, ``target``, ``rate`` and ``copies`` to the rows of ``measure``."""
         rate = _rate(self.max_copies)
         copies = F.floor(rate) + F.when(_priority(rate) < F.col("cutoff"), 1).otherwise(0)
-        rows = measured.join(self.sources, "stratum")
-        return rows.withColumns({"rate": rate, "copies": copies.cast("int")}).drop("tilt", "cutoff")
+        rows = _with_source(measured, self.sources)
+        return rows.withColumns({"rate": rate, "copies": copies.cast("int")}).drop("documents", "tilt", "cutoff")
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row as often as it is taken. ``copy_no``, from 1, replaces any such column."""
@@ -73,7 +74,8 @@ def plan_mix(measured: DataFrame, weights: DataFrame, budget: float = 1.0, max_c
     Args:
         weights: ``(source, weight)``. A source without a positive weight is left out of the mix.
     """
-    cells = staged(measured.groupBy("stratum", "size").agg(F.sum("size").alias("words")), "size-counts")
+    cells = staged(measured.groupBy("stratum", "size").count(), "size-counts")
+    cells = cells.withColumn("words", F.col("count") * F.col("size"))
     tilted = _solve_dual(cells, _targets(cells, weights, budget, max_copies), max_copies)
     return Mix(_with_cutoffs(measured, tilted, max_copies), max_copies)
 
@@ -87,6 +89,11 @@ def _stratum() -> Column:
     return F.struct("source").alias("stratum")
 
 
+def _with_source(measured: DataFrame, sources: DataFrame) -> DataFrame:
+    """Sources are broadcast if they are few. Otherwise the large ones are salted."""
+    return attach(measured, sources, ["stratum"], "documents", ["draw"])
+
+
 def _rate(max_copies: int) -> Column:
     return F.when(F.col("size") > 0, F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(max_copies))).otherwise(0.0)
 
@@ -101,7 +108,8 @@ def _priority(rate: Column) -> Column:
 def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take up what the full ones leave."""
     weights = weights.groupBy(_stratum()).agg(F.sum("weight").alias("weight"))
-    sources = cells.groupBy("stratum").agg(F.sum("words").alias("source_size")).join(weights, "stratum", "left")
+    sizes = cells.groupBy("stratum").agg(F.sum("count").alias("documents"), F.sum("words").alias("source_size"))
+    sources = sizes.join(weights, "stratum", "left")
     sources = staged(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "source-sizes")
     weight, most = F.col("weight"), F.col("source_size") * max_copies
 
@@ -113,7 +121,7 @@ def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_copies: in
         ).first()
         raised = (budget * all_words - in_full) / open_weight if open_weight else level
         if raised <= level:
-            return sources.select("stratum", "source_size", F.least(weight * level, most).alias("target"))
+            return sources.select(*sizes.columns, F.least(weight * level, most).alias("target"))
         level = raised
 
 
@@ -173,8 +181,8 @@ def _with_cutoffs(measured: DataFrame, sources: DataFrame, max_copies: int) -> D
         digit = F.floor((_priority(rate) - F.col("cutoff")) / unit)
         is_open = digit.between(0, 2**_DIGIT_BITS - 1)
         lacking = F.col("target") - F.sum("settled").over(of_source) - F.zeroifnull(F.sum("open").over(lower_digits))
-        sources = staged(
-            measured.join(sources, "stratum")
+        sources = (
+            _with_source(measured, sources)
             .groupBy(*columns, "cutoff", F.when(is_open, digit).otherwise(0).alias("digit"))
             .agg(
                 F.sum(size * (F.floor(rate) + F.when(digit < 0, 1).otherwise(0))).alias("settled"),
@@ -182,10 +190,9 @@ def _with_cutoffs(measured: DataFrame, sources: DataFrame, max_copies: int) -> D
             )
             .withColumn("lacking", lacking)
             .groupBy(*columns)
-            .agg((F.max("cutoff") + unit * _cutoff_digit(is_last=place == 0)).alias("cutoff")),
-            "cutoffs",
+            .agg((F.max("cutoff") + unit * _cutoff_digit(is_last=place == 0)).alias("cutoff"))
         )
-    return sources
+    return staged(sources, "mix")
 
 
 def _cutoff_digit(is_last: bool) -> Column:

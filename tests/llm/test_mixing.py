@@ -71,7 +71,8 @@ def test_copies_round_the_rates_and_miss_a_target_by_at_most_half_a_document(by_
         assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= undecided / 2 + 1e-6
 
 
-def test_the_mixed_corpus_repeats_rows_and_a_rerun_agrees(docs, by_source):
+@pytest.mark.usefixtures("as_if_large")
+def test_the_mixed_corpus_repeats_rows_and_a_rerun_with_salted_sources_agrees(docs, by_source):
     shuffled = docs.repartition(7)
     mixed = standard_mix(measure(shuffled)).documents(shuffled)
     expected = Counter((row.doc_id, n + 1) for rows in by_source.values() for row in rows for n in range(row.copies))
