@@ -24,7 +24,6 @@ from ledgerloom.llm.frames import staged, uniform
 from ledgerloom.llm.text import or_empty
 
 UNDETERMINED = "und"
-EXCERPT_CHARS = 512
 LANES_AT_ONCE = 1024
 
 
@@ -58,20 +57,23 @@ class LanguageModel:
             yield gru.position_probabilities(self.weights, lanes[:, start : start + LANES_AT_ONCE])
 
 
-def fit_language_model(docs: DataFrame, max_examples: int = 8192, hidden: int = 8, steps: int = 300) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, max_examples: int = 8192, excerpt_chars: int = 512, hidden: int = 8, steps: int = 300
+) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
     Args:
         max_examples: the most documents to learn from. They are chosen by a hash of their text, about equally
-            many per language, and each gives one excerpt of ``EXCERPT_CHARS`` characters from a random place.
+            many per language.
+        excerpt_chars: the most characters to learn from in one document, taken from a random place in it.
         hidden: the size of the state in each direction. Raise it, and ``steps``, for dozens of languages.
     """
     known = docs.select("lang", "text").where(F.col("lang").isNotNull())
     frequencies = staged(known.groupBy("lang").count(), "languages")
-    start = F.floor(uniform(F.lit("place"), "text") * F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1)))
+    start = F.floor(uniform(F.lit("place"), "text") * F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     examples = (
         known.where(_has_letter())
-        .select("lang", uniform("text").alias("draw"), F.substring("text", start + 1, EXCERPT_CHARS).alias("excerpt"))
+        .select("lang", uniform("text").alias("draw"), F.substring("text", start + 1, excerpt_chars).alias("excerpt"))
         .join(frequencies, "lang")
         .orderBy(F.col("draw") * F.col("count"), "lang", "excerpt")
         .limit(max_examples)

@@ -14,6 +14,7 @@ COLUMNS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table's known columns. Any others are left out."""
-    columns = [F.col(name).cast(kind) if kind else F.col(name) for name, kind in COLUMNS[table].items()]
-    return spark.read.parquet(f"{data_dir}/{table}.parquet").select(*columns)
+    """Those of the table's known columns that it has. Any others are left out."""
+    stored = spark.read.parquet(f"{data_dir}/{table}.parquet")
+    kinds = {name: kind for name, kind in COLUMNS[table].items() if name in stored.columns}
+    return stored.select(*(F.col(name).cast(kind) if kind else name for name, kind in kinds.items()))
