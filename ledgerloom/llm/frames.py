@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.session import new_work_folder
 
+FILTER_WORDS = 2**20
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet and return the written table.
@@ -20,9 +22,23 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` less most of those whose ``column`` is not among ``wanted``'s, so that a join shuffles little.
+
+    The test is a bit mask of at most ``FILTER_WORDS`` 64-bit words, which is safe to broadcast at any size. Beyond
+    some ten million wanted values it merely lets more rows pass. ``wanted`` itself is never broadcast.
+    """
+    hashed = F.xxhash64(column)
+    word_no, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), hashed.bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    mask = F.broadcast(wanted.groupBy(word_no.alias("word_no")).agg(bits.alias("bits")))
+    return rows.join(mask, (word_no == F.col("word_no")) & (F.getbit("bits", bit) == 1), "semi").hint("merge")
+
+
 def row_key() -> Column:
     """``key``: a document's id and a hash of its text, which tell rows apart even where ids repeat or are null."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("key")
+    # The cast gives the type that the key has when read from Parquet. A join of unlike types would shuffle again.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id bigint, text_hash bigint>").alias("key")
 
 
 def keyed(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import as_lists, offsets_of, text_slices
-from ledgerloom.llm.frames import keyed, row_key, staged, uniform
+from ledgerloom.llm.frames import keyed, narrowed, row_key, staged, uniform
 from ledgerloom.llm.superminhash import band_keys, shingle_sets
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.ordering import first_rows
@@ -130,7 +130,7 @@ def _sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
         return pa.concat_arrays([as_lists(elements, sizes) for elements, sizes in sets])
 
     wanted = staged(nodes.select("key", "node"), "candidates")
-    once_each = first_rows(texts, 1, "copy_no", ["key"], ["key"]).join(wanted, "key")
+    once_each = first_rows(narrowed(texts, wanted, "key"), 1, "copy_no", ["key"], ["key"]).join(wanted, "key")
     return staged(once_each.select("node", shingles("text").alias("shingles")), "sets")
 
 
@@ -157,7 +157,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
                     parents[node] = other
             yield batch.select(["node", "other"]).filter(pa.array(is_link, pa.bool_()))
 
-    both = pairs.join(sets, "node").join(sets.toDF("other", "other_shingles"), "other")
+    other_sets = narrowed(sets.toDF("other", "other_shingles"), pairs, "other")
+    both = pairs.join(narrowed(sets, pairs, "node"), "node").join(other_sets, "other")
     return both.mapInArrow(spanning_links, "node bigint, other bigint")
 
 
@@ -181,7 +182,8 @@ def _contested(seats: DataFrame, components: DataFrame) -> DataFrame:
     """``(node, component)`` of the nodes that share a bucket with a node of another component, pivots aside."""
     seats = _labelled(seats, components)
     buckets = seats.groupBy("bucket").agg(_spans_components().alias("is_open")).where("is_open")
-    return seats.join(staged(buckets, "open-buckets"), "bucket").select("node", "component").distinct()
+    contested = seats.join(staged(buckets, "open-buckets"), "bucket")
+    return staged(contested.select("node", "component").distinct(), "contested")
 
 
 def _spans_components() -> Column:
@@ -190,12 +192,13 @@ def _spans_components() -> Column:
 
 def _search_exactly(nodes: DataFrame, sets: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """The components after adding every link between two of them among ``nodes``."""
-    entries = _rarest_shingles(nodes.join(sets, "node"), similarity)
+    entries = _rarest_shingles(nodes.join(narrowed(sets, nodes, "node"), "node"), similarity)
     for pass_no in count(1):
         entries = staged(_open_entries(entries, ANCHOR_GROWTH**pass_no, similarity), "open-entries")
         if entries.isEmpty():
             return components
-        components = _components(components.union(_verified(_due_pairs(entries, similarity), sets, similarity)))
+        pairs = staged(_due_pairs(entries, similarity), "anchor-pairs")
+        components = _components(components.union(_verified(pairs, sets, similarity)))
         entries = entries.withColumn("is_anchor", F.col("is_anchor") & ~F.col("is_due"))
         if entries.where("is_anchor").isEmpty():
             return components
@@ -213,7 +216,7 @@ def _rarest_shingles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     Systems 2020). Two nodes differ in at least as many of those shingles as their parities differ in bits.
     """
     held = nodes.select("node", "component", F.size("shingles").cast("bigint").alias("size"), "shingles")
-    held = staged(held, "contested").select("node", "component", "size", F.explode("shingles").alias("shingle"))
+    held = staged(held, "contested-sets").select("node", "component", "size", F.explode("shingles").alias("shingle"))
     shingles = held.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_components().alias("is_shared"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     of_node = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
