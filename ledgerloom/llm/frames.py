@@ -59,6 +59,12 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / 2.0**52
 
 
+def bounded_sample(rows: DataFrame, limit: int, by: Sequence[str]) -> DataFrame:
+    """At most ``limit`` rows, chosen by a hash of the ``by`` columns. Only about twice as many ever meet in a task."""
+    rows, draw = staged(rows, "examples"), uniform(*by)
+    return rows.where(draw * rows.count() < 2 * limit).orderBy(draw, *rows.columns).limit(limit)
+
+
 def constant_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
     """A few rows as a constant of the plan, which needs no Python on the executors."""
     return spark.range(1, numPartitions=1).select(

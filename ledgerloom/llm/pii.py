@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.boosting import Forest, fit_forest
-from ledgerloom.llm.frames import keyed, row_key, staged, unpacked
+from ledgerloom.llm.frames import bounded_sample, keyed, row_key, staged, unpacked
 from ledgerloom.llm.pii_candidates import KINDS, features, propose
 from ledgerloom.llm.spans import collect_spans, mask_spans, or_no_spans
 
@@ -42,13 +42,8 @@ def fit_pii_model(annotated: DataFrame, miss_cost: float = 2.0, max_examples: in
     truth = texts.select("key", F.inline("spans"), F.lit(1).alias("label")).distinct()
     identity = ["key", "kind", "start", "end"]
     kind_no = F.array_position(F.lit(list(KINDS)), F.col("kind"))
-    examples = (
-        propose(texts)
-        .join(truth, identity, "left")
-        .orderBy(F.xxhash64(*identity), *identity, *features())
-        .limit(max_examples)
-        .select(F.pmod("key", 3), kind_no, F.zeroifnull("label"), *features())
-    )
+    examples = bounded_sample(propose(texts).join(truth, identity, "left"), max_examples, identity)
+    examples = examples.select(F.pmod("key", 3), kind_no, F.zeroifnull("label"), *features())
     table = np.array(examples.collect(), np.float64).reshape(-1, len(examples.columns))
     (folds, kinds, labels), rows = table[:, :3].T, table[:, 3:]
 

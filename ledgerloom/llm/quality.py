@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import owners_of, run_starts, split_words, text_slices, utf8_bytes
 from ledgerloom.llm.boosting import Forest, fit_forest
+from ledgerloom.llm.frames import bounded_sample
 
 ACCEPT_FROM = 0.5
 
@@ -47,14 +48,13 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
         max_examples: the most documents to learn from, chosen by a hash of their id. It bounds both the
             labels that are broadcast and the rows of statistics that are collected.
     """
-    chosen = (
+    labelled = (
         labels.where(F.col("quality").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("quality"))
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    chosen = bounded_sample(labelled, max_examples, ["doc_id"])
 
     @F.arrow_udf("binary")
     def packed_statistics(texts: pa.Array) -> pa.Array:
