@@ -4,6 +4,7 @@ Every tree is complete and stored level by level, so the children of node ``i``
 A forest is then three arrays, which NumPy walks for all rows and trees at once or Spark runs as one expression.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -50,8 +51,15 @@ class Forest:
         return 1 / (1 + F.exp(-F.aggregate(votes, F.lit(self.bias), lambda total, vote: total + vote)))
 
 
-def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2) -> Forest:
-    """Minimise logistic loss by one Newton step per tree. Without rows, every probability is 0.5."""
+def fit_forest(
+    rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.2, feature_share: float = 1
+) -> Forest:
+    """Minimise logistic loss by one Newton step per tree. Without rows, every probability is 0.5.
+
+    Args:
+        feature_share: the share of the features, drawn anew, that each tree may use. Where several features tell
+            the labels apart, this keeps the whole forest from resting on the one that happens to fit the examples.
+    """
     inner_nodes = 2**depth - 1
     forest = Forest(
         features=np.zeros((trees, inner_nodes), np.int64),
@@ -65,12 +73,15 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int
     edges = np.stack([_bin_edges(column) for column in rows.T])
     bins = np.stack([np.searchsorted(*pair) for pair in zip(edges, rows.T)], axis=1)
     margins = np.full(len(rows), forest.bias)
+    random, feature_count = np.random.default_rng(0), rows.shape[1]
     for tree in range(trees):
+        allowed = np.sort(random.permutation(feature_count)[: math.ceil(feature_share * feature_count)])
         predicted = _logistic(margins)
         slopes, curvatures = predicted - labels, predicted * (1 - predicted)
         nodes = np.zeros(len(rows), np.int64)
         for width in 2 ** np.arange(depth):
-            features, cuts = _best_splits(bins, nodes, width, slopes, curvatures)
+            choices, cuts = _best_splits(bins[:, allowed], nodes, width, slopes, curvatures)
+            features = allowed[choices]
             forest.features[tree, width - 1 : 2 * width - 1] = features
             forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, cuts]
             nodes = 2 * nodes + (bins[np.arange(len(rows)), features[nodes]] > cuts[nodes])

@@ -69,7 +69,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20
     )
     examples = sorted(examples.collect())
     rows = np.array([np.frombuffer(example.statistics) for example in examples])
-    return fit_forest(rows, np.array([example.quality for example in examples]))
+    return fit_forest(rows, np.array([example.quality for example in examples]), feature_share=0.3)
 
 
 def quality_score(model: Forest, text: Column | str = "text") -> Column:
