@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm import gru
 from ledgerloom.llm.arrays import as_lists, offsets_of, owners_of, run_starts, text_slices, utf8_bytes
-from ledgerloom.llm.frames import staged, uniform
+from ledgerloom.llm.frames import uniform
 from ledgerloom.llm.text import or_empty
+from ledgerloom.operators.joins import broadcast_if_small
 
 UNDETERMINED = "und"
 LANES_AT_ONCE = 1024
@@ -69,13 +70,17 @@ def fit_language_model(
         hidden: the size of the state in each direction. Raise it, and ``steps``, for dozens of languages.
     """
     known = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    frequencies = staged(known.groupBy("lang").count(), "languages")
+    frequencies = broadcast_if_small(known.groupBy("lang").count())
     start = F.floor(uniform(F.lit("place"), "text") * F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
+    # Every task would send its own first rows of a limit, so the draw first thins out the corpus to about twice that.
+    quota = 2 * max_examples / max(frequencies.count(), 1)
     examples = (
-        known.where(_has_letter())
-        .select("lang", uniform("text").alias("draw"), F.substring("text", start + 1, excerpt_chars).alias("excerpt"))
-        .join(frequencies, "lang")
-        .orderBy(F.col("draw") * F.col("count"), "lang", "excerpt")
+        known.join(frequencies, "lang")
+        .withColumn("turn", uniform("text") * F.col("count"))
+        .where((F.col("turn") < quota) & _has_letter())
+        .select("turn", "lang", F.substring("text", start + 1, excerpt_chars).alias("excerpt"))
+        .distinct()
+        .orderBy("turn", "lang", "excerpt")
         .limit(max_examples)
         .collect()
     )
