@@ -5,8 +5,9 @@ Of all sampling rates that give each source its target of words, entropy balanci
 the convex dual. Newton's method finds the tilts; each step sums gradient and curvature on the cluster.
 
 Rates are rounded into copies by Pareto sampling (Rosén 1997): a document gets the whole part of its rate, and
-one more copy in an order drawn from the fractional parts, until its source's target is met. A source therefore
-misses its target by at most half of one document. Nothing per document or per source is collected.
+one more copy in an order drawn from the fractional parts, until its source's target is met. That could miss it
+by half of a long document, so a few of the closest decisions are then reversed, and short documents make up
+what a long one leaves open. Nothing per document or per source is collected.
 
 A null source is a source of its own. A null or blank text has size 0 and gets no copy. Rows with the same id
 and text count separately but are rounded alike. Reruns agree, and an empty table gives an empty mix. A text
@@ -23,11 +24,13 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.frames import staged, uniform
 from ledgerloom.llm.text import word_count
 from ledgerloom.operators.joins import attach
-from ledgerloom.operators.ordering import with_row_number
+from ledgerloom.operators.ordering import first_rows, with_row_number
 
 MAX_NEWTON_STEPS = 60
 # Rounding fills each source up to its target, so the rates need to be no closer to it than this share.
 TOLERANCE = 1e-3
+# So many documents of a source, those nearest to its cutoff, may be rounded the other way to meet its target.
+BORDER_DOCUMENTS = 64
 
 _DIGIT_BITS = 12
 _DIGITS = 3
@@ -43,9 +46,10 @@ class Mix:
     def assign(self, measured: DataFrame) -> DataFrame:
         """Add ``source_size``, ``target``, ``rate`` and ``copies`` to the rows of ``measure``."""
         rate = _rate(self.max_copies)
-        copies = F.floor(rate) + F.when(_priority(rate) < F.col("cutoff"), 1).otherwise(0)
-        rows = _with_source(measured, self.sources)
-        return rows.withColumns({"rate": rate, "copies": copies.cast("int")}).drop("documents", "tilt", "cutoff")
+        rounds_up = _is_drawn(rate) != F.array_contains("reversed", F.col("draw"))
+        copies = (F.floor(rate) + rounds_up.cast("int")).cast("int")
+        rows = _with_source(measured, self.sources).withColumns({"rate": rate, "copies": copies})
+        return rows.drop("documents", "tilt", "cutoff", "reversed")
 
     def documents(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: each row as often as it is taken. ``copy_no``, from 1, replaces any such column."""
@@ -77,7 +81,8 @@ def plan_mix(measured: DataFrame, weights: DataFrame, budget: float = 1.0, max_c
     cells = staged(measured.groupBy("stratum", "size").count(), "size-counts")
     cells = cells.withColumn("words", F.col("count") * F.col("size"))
     tilted = _solve_dual(cells, _targets(cells, weights, budget, max_copies), max_copies)
-    return Mix(_with_cutoffs(measured, tilted, max_copies), max_copies)
+    drawn = _with_cutoffs(measured, tilted, max_copies)
+    return Mix(_with_reversals(measured, drawn, max_copies), max_copies)
 
 
 def _measures() -> list[Column]:
@@ -105,6 +110,10 @@ def _priority(rate: Column) -> Column:
     return F.when(fraction > 0, F.floor(against / (against + in_favour) * (2 ** (_DIGIT_BITS * _DIGITS) - 1)))
 
 
+def _is_drawn(rate: Column) -> Column:
+    return F.coalesce(_priority(rate) < F.col("cutoff"), F.lit(False))
+
+
 def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take up what the full ones leave."""
     weights = weights.groupBy(_stratum()).agg(F.sum("weight").alias("weight"))
@@ -192,7 +201,7 @@ def _with_cutoffs(measured: DataFrame, sources: DataFrame, max_copies: int) -> D
             .groupBy(*columns)
             .agg((F.max("cutoff") + unit * _cutoff_digit(is_last=place == 0)).alias("cutoff"))
         )
-    return staged(sources, "mix")
+    return sources
 
 
 def _cutoff_digit(is_last: bool) -> Column:
@@ -200,3 +209,52 @@ def _cutoff_digit(is_last: bool) -> Column:
     if is_last:
         return F.zeroifnull(F.max(F.when(2 * F.col("lacking") >= F.col("open"), F.col("digit") + 1)))
     return F.zeroifnull(F.max(F.when(F.col("lacking") >= 0, F.col("digit"))))
+
+
+def _with_reversals(measured: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+    """Add ``reversed``: the draws of the documents near the cutoff that are rounded the other way."""
+    rate, words, is_drawn = _rate(max_copies), F.col("words"), F.col("is_drawn")
+    documents = staged(
+        _with_source(measured.groupBy("stratum", "draw", "size").agg(F.sum("size").alias("words")), sources)
+        .withColumn("is_drawn", _is_drawn(rate))
+        .withColumn("distance", F.abs(_priority(rate) - F.col("cutoff"))),
+        "drawn",
+    )
+    taken = F.sum(words * (F.floor(rate) + is_drawn.cast("int")))
+    gaps = documents.groupBy(*sources.columns).agg((F.col("target") - taken).alias("gap"))
+    nearest = first_rows(
+        documents.where(F.isnotnull("distance")), BORDER_DOCUMENTS, "place", ["stratum"], ["distance", "draw"]
+    )
+    borders = nearest.groupBy("stratum").agg(
+        F.sort_array(F.collect_list(F.struct("words", "draw", "is_drawn")), asc=False).alias("border"),
+        F.sum(F.when(is_drawn, words).otherwise(0)).alias("drawn_words"),
+        F.sum(words).alias("all_words"),
+    )
+    reversals = _reversals(F.col("border"), F.col("gap") + F.col("drawn_words"), F.col("all_words"))
+    rows = gaps.join(borders, "stratum", "left")
+    return staged(rows.select(*sources.columns, F.coalesce(reversals, F.array()).alias("reversed")), "mix")
+
+
+def _reversals(longest_first: Column, wanted_words: Column, all_words: Column) -> Column:
+    """A document's draw stands unless the shorter ones after it could come nearer to the target the other way.
+
+    What is missed in the end is at most half of what one document has more than all shorter ones together.
+    """
+
+    def state(wanted: Column, rest: Column, draws: Column) -> Column:
+        return F.struct(wanted, rest, draws).cast("struct<wanted double, rest bigint, draws array<double>>")
+
+    def decide(so_far: Column, document: Column) -> Column:
+        rest, if_taken = so_far.rest - document.words, so_far.wanted - document.words
+
+        def out_of_reach(wanted: Column) -> Column:
+            return F.greatest(wanted - rest, -wanted, F.lit(0.0))
+
+        as_drawn = F.when(document.is_drawn, if_taken).otherwise(so_far.wanted)
+        other_way = F.when(document.is_drawn, so_far.wanted).otherwise(if_taken)
+        return F.when(
+            out_of_reach(other_way) < out_of_reach(as_drawn),
+            state(other_way, rest, F.array_append(so_far.draws, document.draw)),
+        ).otherwise(state(as_drawn, rest, so_far.draws))
+
+    return F.aggregate(longest_first, state(wanted_words, all_words, F.array()), decide)["draws"]

@@ -71,6 +71,19 @@ def test_copies_round_the_rates_and_miss_a_target_by_at_most_half_a_document(by_
         assert abs(sum(row.copies * row.size for row in rows) - rows[0].target) <= undecided / 2 + 1e-6
 
 
+def test_short_documents_make_up_for_the_rounding_of_long_ones(spark):
+    sizes = [*range(1, 41), 600, 700]
+    rows = [(100 * turn + n, "w " * size, None, f"s{turn}") for turn in range(12) for n, size in enumerate(sizes)]
+    measured = measure(documents(spark, [*rows, rows[5], rows[-1]]))
+    weights = table(spark, [(f"s{turn}", 10.0 + turn) for turn in range(12)], "source string, weight double")
+    assigned = plan_mix(measured, weights, budget=0.7).assign(measured).collect()
+    taken = Counter()
+    for row in assigned:
+        assert math.floor(row.rate) <= row.copies <= math.ceil(row.rate)
+        taken[row.source] += row.copies * row.size
+    assert taken == pytest.approx({row.source: row.target for row in assigned}, abs=0.5)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_mixed_corpus_repeats_rows_and_a_rerun_with_salted_sources_agrees(docs, by_source):
     shuffled = docs.repartition(7)
