@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,13 @@ from ledgerloom.session import new_work_folder
 FILTER_WORDS = 2**20
 
 
+class Sifted(NamedTuple):
+    """Every row is in one of the two, and rows with equal values are in the same one."""
+
+    perhaps_listed: DataFrame
+    unlisted: DataFrame
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet and return the written table.
 
@@ -22,17 +30,23 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """``rows`` less most of those whose ``column`` is not among ``wanted``'s, so that a join shuffles little.
+def sifted(rows: DataFrame, listed: DataFrame, column: str) -> Sifted:
+    """Set apart, without a shuffle, most of the ``rows`` whose ``column`` is not among ``listed``'s.
 
     The test is a bit mask of at most ``FILTER_WORDS`` 64-bit words, which is safe to broadcast at any size. Beyond
-    some ten million wanted values it merely lets more rows pass. ``wanted`` itself is never broadcast.
+    some ten million listed values it merely sets fewer rows apart. ``listed`` itself is never broadcast.
     """
     hashed = F.xxhash64(column)
     word_no, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), hashed.bitwiseAND(63).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    mask = F.broadcast(wanted.groupBy(word_no.alias("word_no")).agg(bits.alias("bits")))
-    return rows.join(mask, (word_no == F.col("word_no")) & (F.getbit("bits", bit) == 1), "semi").hint("merge")
+    mask = F.broadcast(listed.groupBy(word_no.alias("word_no")).agg(bits.alias("bits")))
+    is_set = (word_no == F.col("word_no")) & (F.getbit("bits", bit) == 1)
+    return Sifted(rows.join(mask, is_set, "semi"), rows.join(mask, is_set, "anti"))
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``rows`` less most of those whose ``column`` is not among ``wanted``'s, so that a join shuffles little."""
+    return sifted(rows, wanted, column).perhaps_listed.hint("merge")
 
 
 def row_key() -> Column:

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.frames import staged
+from ledgerloom.llm.frames import narrowed, sifted, staged
 from ledgerloom.llm.spans import collect_spans, find_matches, or_no_spans
 from ledgerloom.llm.text import or_empty
 from ledgerloom.sinks.store import Store
@@ -76,10 +76,12 @@ class BlobLedger:
             path: the columns that say where the row's ``text`` is from, such as repository, file and revision.
         """
         texts = files.select(F.struct(*path).alias("path"), "text", _blob_id().alias("blob_id"))
+        texts = texts.withColumn("holder", F.xxhash64("path"))
         addresses = staged(texts.drop("text"), "addresses")
         due = staged(self._unseen(addresses, rules), "unseen-blobs")
         if not due.isEmpty():
-            self._record(due.drop("holder").join(_findings(texts, due, rules), "blob_id", "left"))
+            findings = _findings(_due_texts(texts, addresses, due, rules), rules)
+            self._record(due.drop("holder").join(findings, "blob_id", "left"))
 
         spans = (
             self.entries()
@@ -95,10 +97,10 @@ class BlobLedger:
     def _unseen(self, addresses: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """The blobs that some ``rules`` have not seen, each with the one ``holder`` whose text will be read."""
         seen = self.entries().groupBy("blob_id").agg(F.flatten(F.collect_list("rules")).alias("seen"))
-        unseen = F.array_except(F.lit([rule.version for rule in rules]), F.coalesce("seen", F.array()))
+        unseen = F.array_except(_versions(rules), F.coalesce("seen", F.array()))
         return (
             addresses.groupBy("blob_id")
-            .agg(F.min(F.xxhash64("path")).alias("holder"))
+            .agg(F.min("holder").alias("holder"))
             .join(seen, "blob_id", "left")
             .select("blob_id", "holder", unseen.alias("rules"))
             .where(F.size("rules") > 0)
@@ -114,9 +116,25 @@ def _blob_id() -> Column:
     return F.unhex(F.sha2(or_empty("text"), 256))
 
 
-def _findings(texts: DataFrame, due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _versions(rules: Sequence[Rule]) -> Column:
+    return F.lit([rule.version for rule in rules])
+
+
+def _due_texts(texts: DataFrame, addresses: DataFrame, due: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The holders of the ``due`` blobs, each with the ``rules`` that have not seen it.
+
+    Most holders of wholly new blobs are searched where they lie, and only the texts of the others are shuffled.
+    """
     # With the holder in the join key, the copies of a common blob spread over all tasks and only one is searched.
-    chosen = texts.withColumn("holder", F.xxhash64("path")).join(due, ["blob_id", "holder"])
+    address = ["blob_id", "holder"]
+    wholly_new = due.where(F.col("rules") == _versions(rules))
+    others = staged(addresses.join(wholly_new, address, "anti").select("holder"), "known-holders")
+    in_place = sifted(texts, others, "holder").unlisted.withColumn("rules", _versions(rules))
+    left_over = staged(sifted(due, others, "holder").perhaps_listed, "left-over-blobs")
+    return in_place.unionByName(narrowed(texts, left_over, "holder").join(left_over, address))
+
+
+def _findings(chosen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     patterns = [(rule.pattern, F.array_contains("rules", rule.version)) for rule in rules]
 
     def of_rule(attribute: str) -> Column:
