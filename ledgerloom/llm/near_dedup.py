@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import as_lists, offsets_of, text_slices
-from ledgerloom.llm.frames import keyed, narrowed, row_key, staged, uniform
+from ledgerloom.llm.frames import keyed, narrowed, row_key, sifted, staged, uniform
 from ledgerloom.llm.superminhash import band_keys, shingle_sets
 from ledgerloom.operators.components import connected_components
 from ledgerloom.operators.ordering import first_rows
@@ -61,10 +61,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The document with the smallest id of each group, unchanged. Of rows with the same id and text, one stays."""
-    dropped = staged(_groups(docs, similarity).where(~F.col("kept")).select("key").distinct(), "near-duplicates")
+    """The document with the smallest id of each group, unchanged. Of rows with the same id and text, one stays.
+
+    Only those documents are shuffled that a bit mask cannot tell from the ones that go.
+    """
+    rows, outcomes = keyed(docs), staged(_groups(docs, similarity).groupBy("key", "kept").count(), "near-duplicates")
+    losing_rows = outcomes.where(~F.col("kept") | (F.col("count") > 1))
+    doubtful = staged(sifted(outcomes.where("kept"), losing_rows, "key").perhaps_listed, "doubtful")
     other_columns = F.col("doc").dropFields("text").cast("string")
-    return first_rows(keyed(docs), 1, "copy_no", ["key"], [other_columns]).join(dropped, "key", "anti").select("doc.*")
+    once_each = first_rows(narrowed(rows, doubtful, "key"), 1, "copy_no", ["key"], [other_columns])
+    in_place = sifted(rows, losing_rows, "key").unlisted
+    return in_place.select("doc.*").union(once_each.join(doubtful, "key").select("doc.*"))
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from ledgerloom.llm import near_dedup
+from ledgerloom.llm import frames, near_dedup
 from ledgerloom.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from ledgerloom.llm.superminhash import Sets, signatures
 from tests.llm.corpus import ODD_ROWS, assert_columns_pass_through, documents, in_order, words
@@ -100,6 +100,15 @@ def test_long_texts_are_compared_whole_and_one_row_of_each_group_stays(spark):
     assert_columns_pass_through(kept, docs)
 
 
+def test_a_crowded_mask_neither_loses_nor_doubles_a_document(spark, monkeypatch):
+    monkeypatch.setattr(frames, "FILTER_WORDS", 1)
+    random = Random(0)
+    texts = [words(random, 100) for _ in range(80)]
+    rows = numbered(texts + [edited(random, text, 1) for text in texts[:40]])
+    kept = drop_near_duplicates(documents(spark, rows + rows[:10]))
+    assert tuples(kept, "doc_id") == [(doc_id,) for doc_id, _, _, is_kept in brute_force(rows) if is_kept]
+
+
 def test_crowds_and_shared_passages_need_few_comparisons(spark, calls_to):
     random = Random(0)
     one, passage = words(random, 300), words(random, 100)
