@@ -12,6 +12,8 @@ table gives an empty one. Long texts are searched to their end, and columns outs
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,16 +28,24 @@ _ENTRIES = "blob_id binary, rules array<string>, findings array<struct<rule stri
 
 @dataclass(frozen=True)
 class Rule:
-    """A finding is a leftmost non-overlapping match of ``pattern`` in which ``confirm`` is found as well."""
+    """A finding is a leftmost non-overlapping match of ``pattern`` in which ``confirm`` is found as well.
+
+    Only texts that contain one of the ``keywords`` are searched, since looking for those is much faster.
+    """
 
     kind: str
     pattern: str
     confirm: str = ""
+    keywords: tuple[str, ...] = ()
 
     @property
     def version(self) -> str:
         """Follows the rule's content, so that editing a rule is all it takes to have it run again."""
-        return f"{self.kind}@{hashlib.sha256(repr((self.pattern, self.confirm)).encode()).hexdigest()[:12]}"
+        content = repr((self.pattern, self.confirm, *self.keywords))
+        return f"{self.kind}@{hashlib.sha256(content.encode()).hexdigest()[:12]}"
+
+    def may_match(self, text: Column) -> Column:
+        return reduce(or_, map(text.contains, self.keywords)) if self.keywords else F.lit(True)
 
 
 # Assigned credentials, cloud access key ids, long hex strings, and other publicly documented token formats.
@@ -44,13 +54,23 @@ RULES = (
         "assign",
         r"""(?i:password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?[A-Za-z0-9+/_.=-]+""",
         confirm=r"""^[^:=]*[:=] *+["']?[A-Za-z0-9+/_.=-]{6}""",
+        keywords=(":", "="),
     ),
-    Rule("access", r"AKIA[A-Z0-9]{16,}"),
+    Rule("access", r"AKIA[A-Z0-9]{16,}", keywords=("AKIA",)),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{11,31}-----)?"),
-    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}"),
-    Rule("service_token", r"(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_|AIza)[\w-]{20,}", confirm=r"[0-9]"),
-    Rule("url_login", r"://[^\s/:@]{1,64}+:[^\s/@]{3,128}+@"),
+    Rule(
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]*+(?:-----END [A-Z ]{11,31}-----)?",
+        keywords=("PRIVATE KEY",),
+    ),
+    Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{16,}", keywords=(".eyJ",)),
+    Rule(
+        "service_token",
+        r"(?:gh[pousr]_|glpat-|xox[abprs]-|sk_live_|AIza)[\w-]{20,}",
+        confirm=r"[0-9]",
+        keywords=("_", "glpat-", "xox", "AIza"),
+    ),
+    Rule("url_login", r"://[^\s/:@]{1,64}+:[^\s/@]{3,128}+@", keywords=("://",)),
 )
 
 
@@ -135,7 +155,8 @@ def _due_texts(texts: DataFrame, addresses: DataFrame, due: DataFrame, rules: Se
 
 
 def _findings(chosen: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    patterns = [(rule.pattern, F.array_contains("rules", rule.version)) for rule in rules]
+    text = F.col("text")
+    patterns = [(rule.pattern, F.array_contains("rules", rule.version) & rule.may_match(text)) for rule in rules]
 
     def of_rule(attribute: str) -> Column:
         return F.lit([getattr(rule, attribute) for rule in rules])[F.col("pattern_no")]
