@@ -22,7 +22,8 @@ WINDOW_WORDS = 10
 # Documents are probed in overlapping pieces, so that no row is larger than this many words and one window.
 PIECE_WORDS = 128
 
-_BETWEEN_WORDS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All of ASCII but letters and digits. Java looks single characters up in a table, and is far slower with ranges.
+_BETWEEN_WORDS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -102,7 +103,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(f"[^{_BETWEEN_WORDS}]+"), 0)
+    return F.array_remove(F.split(ascii_lower(or_empty("text")), f"[{_BETWEEN_WORDS}]"), "")
 
 
 def _pieces(words: Column, overlap: int) -> Column:

@@ -45,6 +45,13 @@ def test_hits_equal_brute_force_wherever_they_lie(spark, monkeypatch, broadcast_
     assert tuples(found) == in_order((doc_id, *brute_force(text, ITEMS)) for doc_id, text in rows)
 
 
+def test_only_ascii_other_than_letters_and_digits_parts_words(spark):
+    characters = [*map(chr, range(0x180)), "\u2028", "\u3000", "\U0001f600"]
+    rows = [(ord(between), f"{between}same{between * 2}row{between}") for between in characters]
+    found = find_contamination(documents(spark, rows), benchmark(spark, ITEMS))
+    assert tuples(found) == in_order((doc_id, *brute_force(text, ITEMS)) for doc_id, text in rows)
+
+
 def test_a_very_long_text_is_searched_to_its_end(spark):
     text = " ".join([*["same row"] * 20_000, *words(Random(0), 200_000), QUESTION])
     found = find_contamination(documents(spark, [(1, text)]), benchmark(spark, ITEMS))
