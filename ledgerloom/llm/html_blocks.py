@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -35,7 +36,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """``place`` numbers the chain of elements and classes around the block, alike in all pages of one parser."""
+    """``place`` is a hash of the chain of elements and classes around the block, alike in all pages and parsers."""
 
     text: str
     place: int
@@ -113,7 +114,8 @@ class _OpenPage:
             self._close(tag.name)
         elif tag.opens:
             parent = self._open[-1]
-            place = self._places.setdefault((parent.place, tag.name, tag.classes), len(self._places) + 1)
+            chain = (parent.place, tag.name, tag.classes)
+            place = self._places.get(chain) or self._places.setdefault(chain, _place_of(chain))
             block_name = tag.name if tag.is_block else parent.block_name
             self._open.append(_Element(tag.name, place, _zone_inside(tag, parent.zone), block_name))
             self._open_names[tag.name] += 1
@@ -132,6 +134,10 @@ class _OpenPage:
             self._open_names[closed] -= 1
 
 
+def _place_of(chain: tuple[int, str, str]) -> int:
+    return int.from_bytes(blake2b(ascii(chain).encode(), digest_size=8).digest(), signed=True)
+
+
 def _zone_inside(tag: _Tag, outside: int) -> int:
     """Furniture covers all it holds but ``main``, which some sites wrap in a form. Articles keep their own header."""
     if tag.name == "main":

@@ -4,6 +4,9 @@ Pages are dealt into *shards* of one host and bounded size. In a shard each page
 for each block one token for its place in the markup, then its words. A suffix array over all streams finds the
 long substrings that distinct pages share. Blocks that those cover are the site's template, and go.
 
+Repeats are counted over the whole host, so no text depends on how the host is cut. Where it has several shards,
+each reports a 64-bit hash and a page count for every substring of the least length, and gets the host's sums back.
+
 Repetition alone would cut a quoted line from an article, and keep reader comments and all of a host's only
 page. So markup has a say as well: inside content that it declares, a repeat must be on nearly every page, and
 of the unique runs those go that it declares to be furniture or that lie outside the declared content.
@@ -13,23 +16,29 @@ of a page count as one page and each get their result; an empty table gives an e
 their end, and other columns are ignored whatever their names.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import offsets_of, owners_of, split_words
+from ledgerloom.llm.arrays import Words, as_lists, offsets_of, owners_of, run_starts, split_words, text_slices
+from ledgerloom.llm.frames import staged
 from ledgerloom.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, BlockParser
-from ledgerloom.llm.suffix_array import repeat_support
+from ledgerloom.llm.suffix_array import counted_support, repeat_support, substring_counts
 from ledgerloom.llm.text import or_empty
-from ledgerloom.operators.joins import attach
+from ledgerloom.operators.joins import attach, broadcast_if_small
 
 SHARD_PAGES = 200
 SHARD_BYTES = 8 << 20
+# A host's counts are summed in ranges of hashes, each with about as many as this number of shards report.
+SHARDS_PER_RANGE = 2
 
 
 @dataclass(frozen=True)
@@ -39,7 +48,7 @@ class TemplateRule:
     Args:
         min_tokens: the length from which a shared substring counts.
         min_cover: the share of a block's tokens that such substrings must cover.
-        page_share: the share of a shard's distinct pages, two at least, that must hold the substring.
+        page_share: the share of a host's distinct pages, two at least, that must hold the substring.
         slot_share: where this share of the blocks in one place repeat, as in a slot for changing adverts, two
             pages are enough.
         content_page_share: the share of pages for blocks inside declared content.
@@ -63,24 +72,33 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     pages = pages.select("page_id", "url", or_empty("html").alias("html"), host.alias("host"))
     shards = F.ceil(F.greatest(F.count("*") / SHARD_PAGES, F.sum(F.octet_length("html")) / SHARD_BYTES))
     large_hosts = pages.groupBy("host").agg(F.count("*").alias("pages"), shards.alias("shards")).where("shards > 1")
-    shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
+    pages = attach(pages, large_hosts, ["host"], "pages", ["page_id", "url"], "left")
+    small = pages.where(F.col("shards").isNull()).select("host", "page_id", "url", "html")
+    large = pages.where(F.col("shards").isNotNull())
 
     def extract(rows: pa.Table) -> pa.Table:
-        texts, repeated, furniture = zip(*extract_shard(rows["html"].to_pylist(), rule))
-        results = {"text": pa.array(texts, rows["html"].type), "n_repeated": repeated, "n_furniture": furniture}
-        return pa.table({"page_id": rows["page_id"], "url": rows["url"], **results})
+        return _result_table(rows, extract_shard(rows["html"].to_pylist(), rule))
+
+    def cut_template(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            results = []
+            for blocks, template in zip(_decoded(rows["blocks"]), rows["template"].to_pylist()):
+                numbers = set(template or ())
+                results.append(_unique_runs(blocks, [n in numbers for n in range(len(blocks))]))
+            yield from _result_table(rows, results).to_batches()
 
-    passed_on = pages.select("page_id", "url").schema.toDDL()
+    schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string, n_repeated bigint, n_furniture bigint"
+    templates = _template_blocks(staged(_host_support(large, rule), "block-support"), rule)
     return (
-        attach(pages, large_hosts, ["host"], "pages", ["page_id", "url"], "left")
-        .select("host", shard.alias("shard"), "page_id", "url", "html")
-        .groupBy("host", "shard")
-        .applyInArrow(extract, f"{passed_on}, text string, n_repeated bigint, n_furniture bigint")
+        _parsed(large.select("host", "page_id", "url", "html"))
+        .join(broadcast_if_small(templates), "page", "left")
+        .mapInArrow(cut_template, schema)
+        .unionByName(small.groupBy("host").applyInArrow(extract, schema))
     )
 
 
 def extract_shard(htmls: Sequence[str], rule: TemplateRule) -> list[tuple[str, int, int]]:
-    """For each page of one shard: its text, and the blocks dropped as repeats and as furniture."""
+    """For each page of a host that fits one shard: its text, and the blocks dropped as repeats and as furniture."""
     parser = BlockParser()
     pages = {html: parser.blocks(html) for html in dict.fromkeys(htmls)}
     distinct = list(dict.fromkeys(pages.values()))
@@ -90,27 +108,170 @@ def extract_shard(htmls: Sequence[str], rule: TemplateRule) -> list[tuple[str, i
 
 def _template_marks(pages: Sequence[Sequence[Block]], rule: TemplateRule) -> Iterator[list[bool]]:
     """For each page, which of its blocks are covered by substrings that enough pages share."""
-    blocks = [block for page in pages for block in page]
-    tokens, sizes, _ = split_words(pa.array([f"<{block.place}> {block.text}" for block in blocks], pa.large_string()))
-    page_sizes = np.diff(offsets_of(sizes)[offsets_of(np.array([len(page) for page in pages]))])
-    support = repeat_support(tokens, page_sizes, rule.min_tokens)
-
-    def is_covered(needed: np.ndarray) -> np.ndarray:
-        repeated = np.bincount(owners_of(sizes), support >= np.repeat(needed, sizes), len(blocks))
-        return repeated >= rule.min_cover * sizes
-
-    places, zones = np.array([(block.place, block.zone) for block in blocks], np.int64).reshape(-1, 2).T
-    is_repeated = is_covered(np.full(len(blocks), 2))
-    in_slot = np.bincount(places, is_repeated)[places] >= rule.slot_share * np.bincount(places)[places]
+    words, page_sizes = _token_streams(pages)
+    support = _block_support(repeat_support(words.codes, page_sizes, rule.min_tokens), words.counts, rule)
+
+    places, zones = _places_and_zones(pages)
+    places = np.unique(places, return_inverse=True)[1]
+    in_slot = np.bincount(places, support >= 2)[places] >= rule.slot_share * np.bincount(places)[places]
     # The place with the most unique text holds the articles, however many of them are versions of each other.
-    in_slot &= places != np.bincount(places, sizes * ~is_repeated, 1).argmax()
+    unique_tokens = np.bincount(places, words.counts * (support < 2))
+    if unique_tokens.any():
+        in_slot &= places != unique_tokens.argmax()
 
     in_content = max(rule.content_min_pages, rule.content_page_share * len(pages))
     elsewhere = np.where(in_slot, 2, max(2, rule.page_share * len(pages)))
-    marks = iter(is_covered(np.where(zones >= MAIN, in_content, elsewhere)).tolist())
+    marks = iter((support >= np.where(zones >= MAIN, in_content, elsewhere)).tolist())
     return (list(islice(marks, len(page))) for page in pages)
 
 
+def _template_blocks(pages: DataFrame, rule: TemplateRule) -> DataFrame:
+    """``_template_marks`` for the rows of ``_host_support``: page, and the numbers of its ``template`` blocks."""
+    blocks = pages.select("host", "page", F.posexplode("blocks").alias("block_no", "block"))
+    blocks = blocks.select("host", "page", "block_no", "block.*")
+    is_repeated = F.col("support") >= 2
+    places = blocks.groupBy("host", "place").agg(
+        F.count("*").alias("blocks"),
+        F.count_if(is_repeated).alias("repeated"),
+        F.sum(F.when(~is_repeated, F.col("size"))).alias("unique_tokens"),
+    )
+    most_unique = F.min_by("place", F.struct(-F.col("unique_tokens"), "place"))
+    articles = places.where("unique_tokens > 0").groupBy("host").agg(most_unique.alias("article_place"))
+    hosts = pages.groupBy("host").agg(F.count("*").alias("pages")).join(articles, "host", "left")
+
+    holds_articles = F.col("place").eqNullSafe(F.col("article_place"))
+    in_slot = (F.col("repeated") >= rule.slot_share * F.col("blocks")) & ~holds_articles
+    in_content = F.greatest(F.lit(rule.content_min_pages), rule.content_page_share * F.col("pages"))
+    elsewhere = F.when(in_slot, 2).otherwise(F.greatest(F.lit(2), rule.page_share * F.col("pages")))
+    needs = attach(places, hosts, ["host"], "pages", ["place"]).select(
+        "host", "place", "blocks", in_content.alias("in_content"), elsewhere.alias("elsewhere")
+    )
+    return (
+        attach(blocks, needs, ["host", "place"], "blocks", ["page", "block_no"])
+        .where(F.col("support") >= F.when(F.col("zone") >= MAIN, F.col("in_content")).otherwise(F.col("elsewhere")))
+        .groupBy("page")
+        .agg(F.collect_list("block_no").alias("template"))
+    )
+
+
+def _host_support(pages: DataFrame, rule: TemplateRule) -> DataFrame:
+    """Per distinct page of ``pages`` (host, shards, html): host, page, and its ``blocks`` with host-wide support.
+
+    Hashes and counts travel as packed arrays, one row per shard and range of hashes. The sums come back in the
+    order in which the counts were sent, so no hash is shuffled twice.
+    """
+
+    def count(rows: pa.Table) -> pa.Table:
+        words, page_sizes = _token_streams(list(_decoded(rows["blocks"])))
+        hashes, counts = substring_counts(words.codes, _token_hashes(words), page_sizes, rule.min_tokens)
+        range_nos = ((hashes >> 32) * max(1, rows["shards"][0].as_py() // SHARDS_PER_RANGE) >> 32).astype(np.int64)
+        starts = np.flatnonzero(run_starts(range_nos))
+        sizes, kind = np.diff(starts, append=len(hashes)), rows["page"].type
+        keys = {name: pa.repeat(rows[name][0], len(starts)) for name in ("host", "shard")}
+        packs = {"hashes": _packed(hashes, sizes, kind), "counts": _packed(counts.astype(np.uint32), sizes, kind)}
+        return pa.table({**keys, "range_no": range_nos[starts], **packs})
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        substrings = np.unique(_unpacked(rows["hashes"], np.uint64), return_inverse=True)[1]
+        sums = np.bincount(substrings, _unpacked(rows["counts"], np.uint32)).astype(np.uint32)[substrings]
+        sizes = np.array([pack.as_buffer().size // 8 for pack in rows["hashes"]])
+        return rows.drop_columns(["hashes", "counts"]).append_column("sums", _packed(sums, sizes, rows["counts"].type))
+
+    def describe(rows: pa.Table, sums: pa.Table) -> pa.Table:
+        shard = list(_decoded(rows["blocks"]))
+        (words, page_sizes), counts = _token_streams(shard), _unpacked(sums.sort_by("range_no")["sums"], np.uint32)
+        support = counted_support(counts, _token_hashes(words), page_sizes, rule.min_tokens)
+        fields = [*_places_and_zones(shard), words.counts, _block_support(support, words.counts, rule)]
+        blocks = pa.StructArray.from_arrays(fields, ["place", "zone", "size", "support"])
+        return rows.select(["host", "page"]).append_column("blocks", as_lists(blocks, np.array(list(map(len, shard)))))
+
+    # Copies of a page meet in one shard, so the counts of different shards are counts of different pages.
+    shards = (
+        _parsed(pages.select("host", "shards", "html"), thin_copies=True)
+        .withColumn("shard", F.pmod(F.xxhash64("page"), F.col("shards")))
+        .repartition("host", "shard")
+        .dropDuplicates(["host", "shard", "page"])
+        .groupBy("host", "shard")
+    )
+    sums = (
+        shards.applyInArrow(count, "host string, shard bigint, range_no bigint, hashes binary, counts binary")
+        .groupBy("host", "range_no")
+        .applyInArrow(add_up, "host string, shard bigint, range_no bigint, sums binary")
+        .groupBy("host", "shard")
+    )
+    block = "struct<place bigint, zone bigint, size bigint, support bigint>"
+    return shards.cogroup(sums).applyInArrow(describe, f"host string, page binary, blocks array<{block}>")
+
+
+def _parsed(pages: DataFrame, thin_copies: bool = False) -> DataFrame:
+    """``pages`` with ``blocks`` as JSON instead of ``html``, and a digest ``page`` that copies on one host share.
+
+    Args:
+        thin_copies: pass on only one copy of a page per batch, so that a much copied page does not flood its shard.
+    """
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, seen = 0, set()
+            for htmls in text_slices(batch["html"]):
+                rows, parser = batch.slice(start, len(htmls)).drop_columns("html"), BlockParser()
+                start += len(htmls)
+                encoded, digests, is_new = [], [], []
+                for host, html in zip(rows["host"].to_pylist(), htmls.to_pylist()):
+                    encoded.append(json.dumps(parser.blocks(html), ensure_ascii=False, separators=(",", ":")))
+                    digests.append(blake2b((json.dumps(host) + encoded[-1]).encode(), digest_size=16).digest())
+                    is_new.append(digests[-1] not in seen)
+                    seen.add(digests[-1])
+                is_large = pa.types.is_large_string(batch["html"].type)
+                rows = rows.append_column("page", pa.array(digests, pa.large_binary() if is_large else pa.binary()))
+                rows = rows.append_column("blocks", pa.array(encoded, batch["html"].type))
+                yield rows.filter(pa.array(is_new)) if thin_copies else rows
+
+    return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, page binary, blocks string")
+
+
+def _decoded(encoded: pa.Array | pa.ChunkedArray) -> Iterator[list[Block]]:
+    return (list(map(Block._make, json.loads(page.as_py()))) for page in encoded)
+
+
+def _packed(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
+    bounds = offsets_of(sizes)
+    return pa.array([values[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], kind)
+
+
+def _unpacked(packs: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packs.to_pylist()), kind)
+
+
+def _token_streams(pages: Sequence[Sequence[Block]]) -> tuple[Words, np.ndarray]:
+    """The tokens of all blocks in a row, and the number of tokens in each page."""
+    texts = [f"<{block.place}> {block.text}" for page in pages for block in page]
+    words = split_words(pa.array(texts, pa.large_string()))
+    return words, np.diff(offsets_of(words.counts)[offsets_of(np.array([len(page) for page in pages]))])
+
+
+def _token_hashes(words: Words) -> np.ndarray:
+    return hash_array(words.vocabulary.to_numpy(zero_copy_only=False), categorize=False)[words.codes]
+
+
+def _places_and_zones(pages: Sequence[Sequence[Block]]) -> np.ndarray:
+    return np.array([(block.place, block.zone) for page in pages for block in page], np.int64).reshape(-1, 2).T
+
+
+def _block_support(support: np.ndarray, sizes: np.ndarray, rule: TemplateRule) -> np.ndarray:
+    """For each block, the highest support that ``min_cover`` of its tokens reach."""
+    needed, limit = np.ceil(rule.min_cover * sizes).astype(np.int64), support.max(initial=0) + 1
+    ascending = np.sort(owners_of(sizes) * limit + support)
+    reached = ascending[offsets_of(sizes)[1:] - np.clip(needed, 1, sizes)] % limit
+    return np.select([needed < 1, needed > sizes], [np.iinfo(np.int64).max, 0], reached)
+
+
+def _result_table(rows: pa.Table | pa.RecordBatch, results: Sequence[tuple[str, int, int]]) -> pa.Table:
+    texts, repeated, furniture = zip(*results)
+    columns = {"text": pa.array(texts, rows["host"].type), "n_repeated": repeated, "n_furniture": furniture}
+    return pa.table({"page_id": rows["page_id"], "url": rows["url"], **columns})
+
+
 def _unique_runs(blocks: Sequence[Block], is_template: Sequence[bool]) -> tuple[str, int, int]:
     zone = max((block.zone for block in blocks if block.zone != FURNITURE), default=None)
     content = [n for n, block in enumerate(blocks) if block.zone == zone and (zone == ARTICLE or not block.is_link)]

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ledgerloom.llm.arrays import owners_of, run_starts
+from ledgerloom.llm.arrays import offsets_of, owners_of, ranges, run_starts
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -28,6 +28,47 @@ def repeat_support(tokens: np.ndarray, stream_sizes: np.ndarray, min_tokens: int
     Args:
         tokens: the non-negative tokens of all streams in a row.
     """
+    return _most_around(_holders(tokens, stream_sizes, min_tokens), min_tokens)
+
+
+def substring_counts(
+    tokens: np.ndarray, token_hashes: np.ndarray, stream_sizes: np.ndarray, min_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all distinct substrings of ``min_tokens``, and the number of streams that hold each.
+
+    Args:
+        token_hashes: for each of ``tokens`` an unsigned 64-bit hash that is the same in every set of streams, so
+            that the counts of several sets can be added up.
+    """
+    starts, hashes = _hashed_substrings(token_hashes, stream_sizes, min_tokens)
+    distinct, first = np.unique(hashes, return_index=True)
+    return distinct, _holders(tokens, stream_sizes, min_tokens)[starts[first]]
+
+
+def counted_support(
+    counts: np.ndarray, token_hashes: np.ndarray, stream_sizes: np.ndarray, min_tokens: int
+) -> np.ndarray:
+    """``repeat_support`` by ``counts`` that take in further streams, given in the order of ``substring_counts``."""
+    starts, hashes = _hashed_substrings(token_hashes, stream_sizes, min_tokens)
+    starting_here = np.ones(len(token_hashes), np.int64)
+    starting_here[starts] = counts[np.unique(hashes, return_inverse=True)[1]]
+    return _most_around(starting_here, min_tokens)
+
+
+def _hashed_substrings(
+    token_hashes: np.ndarray, stream_sizes: np.ndarray, min_tokens: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of each substring of ``min_tokens`` that lies within one stream."""
+    starts = ranges(offsets_of(stream_sizes)[:-1], np.maximum(stream_sizes - min_tokens + 1, 0))
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(min_tokens):
+        hashes = (hashes + token_hashes[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> 32
+    return starts, hashes
+
+
+def _holders(tokens: np.ndarray, stream_sizes: np.ndarray, min_tokens: int) -> np.ndarray:
+    """For each token, the number of streams that hold the substring of ``min_tokens`` that starts with it."""
     # Each stream ends in a token of its own, so that no repeat runs on into the next one.
     text = np.insert(tokens, np.cumsum(stream_sizes), -1 - np.arange(len(stream_sizes)))
     order = suffix_array(text)
@@ -40,8 +81,11 @@ def repeat_support(tokens: np.ndarray, stream_sizes: np.ndarray, min_tokens: int
     holdings = np.sort(intervals * len(stream_sizes) + owners_of(stream_sizes + 1)[order])
     starting_here = np.empty(len(text), np.int64)
     starting_here[order] = np.bincount(holdings[run_starts(holdings)] // len(stream_sizes))[intervals]
+    return starting_here[text >= 0]
+
 
+def _most_around(starting_here: np.ndarray, min_tokens: int) -> np.ndarray:
     support = starting_here.copy()
     for offset in range(1, min_tokens):
         np.maximum(support[offset:], starting_here[:-offset], out=support[offset:])
-    return support[text >= 0]
+    return support

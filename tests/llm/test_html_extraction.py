@@ -111,6 +111,33 @@ def test_a_large_host_is_split_and_odd_rows_each_get_a_result(spark, monkeypatch
     assert tuples(found, "page_id", "url", "text") == in_order((page_id, url, text) for page_id, url, _, text in rows)
 
 
+def test_adverts_that_seldom_recur_within_a_shard_are_removed(spark):
+    random = Random(0)
+    adverts, articles = [prose(random, 1) for _ in range(500)], [prose(random, 4) for _ in range(1000)]
+    rows = [(n, f"http://big.example/{n}", bare_page([own], adverts[n % 500])) for n, own in enumerate(articles)]
+    assert tuples(extract_main_text(pages(spark, rows)), "page_id", "text") == list(enumerate(articles))
+
+
+@pytest.mark.parametrize(("limit", "value"), [("SHARD_PAGES", 7), ("SHARD_BYTES", 400)])
+def test_results_do_not_depend_on_how_hosts_are_cut(spark, monkeypatch, limit, value):
+    monkeypatch.setattr(html_extraction, limit, value)
+    random = Random(0)
+    plug, quote, *adverts = [prose(random, 1) for _ in range(14)]
+    bare = [bare_page([prose(random, 3), *[quote] * (n % 5 < 2), prose(random, 2)], adverts[n % 12]) for n in range(30)]
+    sites = {
+        "bare": [*bare, "", "tiny"],
+        "copies": bare[:9] + [f"<!-- {n // 2} -->{bare[0]}" for n in range(40)],
+        "marked": [f"<article><p>{prose(random, 5)}<p>{quote * (n % 4 > 0)}<p>{plug}" for n in range(12)],
+        "versions": [bare_page([adverts[n % 6], quote, prose(random, 1)]) for n in range(18)],
+        "repeats": [bare_page([adverts[n % 4]], adverts[4 + n // 4]) for n in range(16)],
+        "blank": [""] * 9,
+    }
+    rows = [(n, f"//{host}.example", html) for host, htmls in sites.items() for n, html in enumerate(htmls)]
+    whole = [result for htmls in sites.values() for result in extract_shard(htmls, TemplateRule())]
+    expected = in_order((*row[:2], *result) for row, result in zip(rows, whole))
+    assert tuples(extract_main_text(pages(spark, rows))) == expected
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
