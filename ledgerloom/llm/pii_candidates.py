@@ -58,7 +58,7 @@ def _passes_iban_check(value: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(rotated, F.lit("[A-Z0-9]"), 0), F.lit(0), append) == 1
 
 
-SIGNS = {"at": r"(?i)@|[\[(]at[\])]| dot ", "digit": "[0-9]", "colon": ":"}
+SIGNS = {"at": r"(?i)@|[\[(](?:at|dot)[\])]| dot ", "digit": "[0-9]", "colon": ":"}
 
 # A match may start only where a run of its characters does, or where the last match ended, and repeats are
 # possessive. That finds the same matches as the plain patterns, in linear time and without deep recursion.

@@ -9,11 +9,13 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerloom.llm import queries
+from ledgerloom.llm import pii_candidates, queries
 from ledgerloom.llm.pii import cheapest_threshold, find_pii, fit_pii_model, redact_pii
 from ledgerloom.llm.pii_examples import starter_examples
-from tests.llm.corpus import ODD_ROWS, assert_columns_pass_through, documents, in_order
+from ledgerloom.llm.spans import find_matches
+from tests.llm.corpus import ODD_ROWS, assert_columns_pass_through, documents, in_order, table
 from tests.support.tables import read_rows, tuples
 
 
@@ -90,6 +92,31 @@ def test_the_model_adds_what_formats_alone_cannot_tell(spark, model):
     assert_columns_pass_through(redacted, docs)
 
 
+def test_every_generator_finds_the_same_spans_with_and_without_its_sign(spark):
+    # Made up for the test. Each text holds one value, so that none can borrow the sign of another.
+    ats = ["@", " @ ", " at ", " AT ", "[at]", " (At) "]
+    dots = [".", " dot ", " DOT ", " [dot] ", "(dot)", "[DOT] ", " (Dot]"]
+    values = [f"jo{at}example{dot}org" for at in ats for dot in dots]
+    values += ["192.0.2.1", "192[.]0[.]2[.]1", "ab:cd::ef", "4242 4242 4242 4242", "+1 415 555 0134", "219-09-9999"]
+    values += ["DE89 3704 0044 0532 0130 00", "14/03/1984"]
+    texts, generators = table(spark, enumerate(values), "key bigint, text string"), pii_candidates.GENERATORS
+
+    def spans(is_searched):
+        found = find_matches(texts, [(generator.pattern, is_searched(generator.sign)) for generator in generators])
+        return tuples(found, "pattern_no", "key", "start", "end")
+
+    everywhere = spans(lambda sign: F.lit(True))
+    assert {span[0] for span in everywhere} == set(range(len(generators)))
+    assert spans(lambda sign: F.col("text").rlike(pii_candidates.SIGNS[sign])) == everywhere
+
+
+def test_an_address_with_a_plain_at_and_a_bracketed_dot_is_redacted(spark, model):
+    # The addresses are made up for the test.
+    texts = ["Write to john at example [dot] com today.", "Write to john at example(dot)com today."]
+    redacted = redact_pii(documents(spark, enumerate(texts)), model, marker="#")
+    assert tuples(redacted, "text") == [("Write to # today.",)] * 2
+
+
 def test_very_long_runs_and_many_spans(spark, model):
     texts = ["a" * 300_000 + " @", "7" * 300_000, "x@" + "y." * 100_000 + "z", "é jo@example.org" * 20_000]
     redacted = redact_pii(documents(spark, enumerate(texts)), model, marker="#")
