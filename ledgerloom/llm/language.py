@@ -65,19 +65,19 @@ def fit_language_model(
 
     Args:
         max_examples: the most documents to learn from. They are chosen by a hash of their text, about equally
-            many per language.
+            many per language. Copies of a text count as one document.
         excerpt_chars: the most characters to learn from in one document, taken from a random place in it.
         hidden: the size of the state in each direction. Raise it, and ``steps``, for dozens of languages.
     """
-    known = docs.select("lang", "text").where(F.col("lang").isNotNull())
-    frequencies = broadcast_if_small(known.groupBy("lang").count())
+    known = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
+    frequencies = broadcast_if_small(known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("count")))
     start = F.floor(uniform(F.lit("place"), "text") * F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1)))
     # Every task would send its own first rows of a limit, so the draw first thins out the corpus to about twice that.
     quota = 2 * max_examples / max(frequencies.count(), 1)
     examples = (
         known.join(frequencies, "lang")
         .withColumn("turn", uniform("text") * F.col("count"))
-        .where((F.col("turn") < quota) & _has_letter())
+        .where(F.col("turn") < quota)
         .select("turn", "lang", F.substring("text", start + 1, excerpt_chars).alias("excerpt"))
         .distinct()
         .orderBy("turn", "lang", "excerpt")

@@ -46,6 +46,15 @@ def test_byte_order_and_a_rare_language_are_learned(spark, model):
     assert tuples(found, "doc_id", "lang_pred") == [(doc_id, lang) for doc_id, _, lang in rows]
 
 
+def test_copies_and_letterless_rows_do_not_thin_out_a_language(spark):
+    random = Random(4)
+    rows = [(n, prose(random, 2, SYLLABLES[lang]), lang) for n, lang in enumerate(list(SYLLABLES) * 12)]
+    padded = [*rows, *[rows[0]] * 3000, *((n, str(n), "far") for n in range(3000))]
+    plain, found = (fit_language_model(documents(spark, given), max_examples=24, steps=2) for given in (rows, padded))
+    assert found.languages == ("down", "far", "up")
+    assert all(map(np.array_equal, found.weights, plain.weights))
+
+
 def test_a_long_text_is_judged_as_a_whole_and_its_parts_are_labelled(spark, model):
     opening, rest = prose(Random(2), 4_000, SYLLABLES["up"]), prose(Random(3), 12_000, SYLLABLES["down"])
     docs = documents(spark, [(1, opening + rest), (2, None)])
