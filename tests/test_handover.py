@@ -40,6 +40,17 @@ def test_exporting_a_month_again_leaves_none_of_its_earlier_vouchers(spark, tmp_
     assert tuples(Outbox(spark, output).files(), "file_path") == [(first,)]
 
 
+def test_an_export_keeps_no_second_copy_of_its_lines(spark, tmp_path, output, calls_to):
+    ledger = MonthlyLedger(Store(spark, str(tmp_path / "ledger")))
+    records = as_frame(spark, "billing_records", [record(n, 1.0) for n in range(1200)])
+    ledger.backfill(records)
+    checkpoints = calls_to(type(records), "checkpoint")
+    vouchers = export_months(ledger, output).vouchers
+    assert tuples(vouchers, "credit_row", "debit_lines", "credit") == [(4, 998, 998), (1004, 202, 202)]
+    assert tuples(Outbox(spark, output).files(), "vouchers", "line_count", "credit_total") == [(2, 1202, 1200)]
+    assert max(stored.count() for _, stored in checkpoints) <= 3
+
+
 def test_a_rebuilt_upload_keeps_all_that_its_debits_say(spark, tmp_path, output):
     debit = {"upload_id": 7, "row_no": 4, "serial_no": 1, "posting_key": "50", "amount": -3}
     rebuilt = Store(spark, str(tmp_path / "rebuilt"))
