@@ -1,6 +1,6 @@
 """Batches of texts as NumPy arrays, for the operators that compute inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
+_LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of several texts in a row: ``codes`` index ``vocabulary``, and ``counts`` has one entry per text."""
@@ -46,6 +48,31 @@ def split_words(texts: pa.Array) -> Words:
     return Words(words.indices.to_numpy().astype(np.int64), counts, words.dictionary)
 
 
+def hash_words(lines: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word in a row, and the number of words in each line. Single spaces part the words."""
+    text = "\n".join([*lines, "\0" * 8]).encode()
+    data = np.frombuffer(text, np.uint8)
+    ends = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    sizes = np.diff(ends, prepend=-1) - 1
+    # A word is read in pieces of eight bytes. Each is mixed with the number of bytes left, which tells its place.
+    piece_counts = (np.maximum(sizes, 1) + 7) >> 3
+    firsts = offsets_of(piece_counts)
+    left = np.repeat(sizes + 8 * firsts[:-1], piece_counts) - np.arange(0, 8 * firsts[-1], 8)
+    pieces = np.ndarray(len(text) - 7, "<u8", text, strides=1)[np.repeat(ends, piece_counts) - left]
+    pieces &= _LOW_BYTES.take(left, mode="clip")
+    hashes = np.add.reduceat(_mixed(_mixed(pieces) + left.view(np.uint64)), firsts[:-1])
+    return hashes, np.diff(np.flatnonzero(data[ends] == ord("\n")), prepend=-1)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The last step of SplitMix64, in place: every bit of a value sways every bit of its result."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they lie in a row, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])

@@ -5,7 +5,9 @@ for each block one token for its place in the markup, then its words. A suffix a
 long substrings that distinct pages share. Blocks that those cover are the site's template, and go.
 
 Repeats are counted over the whole host, so no text depends on how the host is cut. Where it has several shards,
-each reports a 64-bit hash and a page count for every substring of the least length, and gets the host's sums back.
+each announces a short prefix of the hash of every substring of the least length. Most prefixes are announced once,
+which proves that no other shard has the substring. For the rest, and for its own repeats, a shard reports the
+64-bit hash and a page count, and gets the host's sums back. Prefixes that agree by chance thus change no result.
 
 Repetition alone would cut a quoted line from an article, and keep reader comments and all of a host's only
 page. So markup has a say as well: inside content that it declares, a repeat must be on nearly every page, and
@@ -17,6 +19,8 @@ their end, and other columns are ignored whatever their names.
 """
 
 import json
+import math
+import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import blake2b
@@ -24,21 +28,36 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import Words, as_lists, offsets_of, owners_of, run_starts, split_words, text_slices
+from ledgerloom.llm.arrays import (
+    Words,
+    as_lists,
+    hash_words,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_starts,
+    split_words,
+    text_slices,
+)
 from ledgerloom.llm.frames import staged
 from ledgerloom.llm.html_blocks import ARTICLE, FURNITURE, MAIN, Block, BlockParser
-from ledgerloom.llm.suffix_array import counted_support, repeat_support, substring_counts
+from ledgerloom.llm.packing import pack_ascending, unpack_ascending
+from ledgerloom.llm.suffix_array import counted_support, repeat_support, substring_counts, substring_hashes
 from ledgerloom.llm.text import or_empty
 from ledgerloom.operators.joins import attach, broadcast_if_small
 
 SHARD_PAGES = 200
 SHARD_BYTES = 8 << 20
-# A host's counts are summed in ranges of hashes, each with about as many as this number of shards report.
+# A host's counts are summed in ranges of hashes, each with as many as this number of shards of full size hold.
 SHARDS_PER_RANGE = 2
+# A prefix has this many bits more than the number of its host's bytes, so that few agree by chance.
+SPARE_PREFIX_BITS = 2
+
+_PAGE_HEADER = "<II"
+_BLOCK_MARKUP = "<qB?"
 
 
 @dataclass(frozen=True)
@@ -70,8 +89,9 @@ def extract_main_text(pages: DataFrame, rule: TemplateRule = TemplateRule()) ->
     """
     host = F.lower(F.regexp_extract(or_empty("url"), r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", or_empty("html").alias("html"), host.alias("host"))
-    shards = F.ceil(F.greatest(F.count("*") / SHARD_PAGES, F.sum(F.octet_length("html")) / SHARD_BYTES))
-    large_hosts = pages.groupBy("host").agg(F.count("*").alias("pages"), shards.alias("shards")).where("shards > 1")
+    hosts = pages.groupBy("host").agg(F.count("*").alias("pages"), F.sum(F.octet_length("html")).alias("host_bytes"))
+    shards = F.ceil(F.greatest(F.col("pages") / SHARD_PAGES, F.col("host_bytes") / SHARD_BYTES))
+    large_hosts = hosts.withColumn("shards", shards).where("shards > 1")
     pages = attach(pages, large_hosts, ["host"], "pages", ["page_id", "url"], "left")
     small = pages.where(F.col("shards").isNull()).select("host", "page_id", "url", "html")
     large = pages.where(F.col("shards").isNotNull())
@@ -155,48 +175,86 @@ def _template_blocks(pages: DataFrame, rule: TemplateRule) -> DataFrame:
 
 
 def _host_support(pages: DataFrame, rule: TemplateRule) -> DataFrame:
-    """Per distinct page of ``pages`` (host, shards, html): host, page, and its ``blocks`` with host-wide support.
+    """Per distinct page of ``pages``: host, page, and its ``blocks`` with host-wide support.
+
+    A shard numbers its distinct substrings in the order of their hashes. All that is said about them travels as
+    packed arrays, one row per shard and range of hashes, and the answers name them by these numbers.
 
-    Hashes and counts travel as packed arrays, one row per shard and range of hashes. The sums come back in the
-    order in which the counts were sent, so no hash is shuffled twice.
+    Args:
+        pages: host, html, and the ``shards`` and ``host_bytes`` of the host.
     """
+    range_bytes, spare_bits = SHARDS_PER_RANGE * SHARD_BYTES, SPARE_PREFIX_BITS
 
-    def count(rows: pa.Table) -> pa.Table:
-        words, page_sizes = _token_streams(list(_decoded(rows["blocks"])))
-        hashes, counts = substring_counts(words.codes, _token_hashes(words), page_sizes, rule.min_tokens)
-        range_nos = ((hashes >> 32) * max(1, rows["shards"][0].as_py() // SHARDS_PER_RANGE) >> 32).astype(np.int64)
+    def by_range(rows: pa.Table, hashes: np.ndarray, /, **arrays: np.ndarray) -> pa.Table:
+        range_count = max(1, math.ceil(rows["host_bytes"][0].as_py() / range_bytes))
+        range_nos = ((hashes >> 32) * range_count >> 32).astype(np.int64)
         starts = np.flatnonzero(run_starts(range_nos))
         sizes, kind = np.diff(starts, append=len(hashes)), rows["page"].type
         keys = {name: pa.repeat(rows[name][0], len(starts)) for name in ("host", "shard")}
-        packs = {"hashes": _packed(hashes, sizes, kind), "counts": _packed(counts.astype(np.uint32), sizes, kind)}
-        return pa.table({**keys, "range_no": range_nos[starts], **packs})
+        packs = {name: _packed(values, sizes, kind, as_gaps=name == "counts") for name, values in arrays.items()}
+        return pa.table({**keys, "range_no": range_nos[starts], "start": starts, **packs})
+
+    def announce(rows: pa.Table) -> pa.Table:
+        token_hashes, _, page_sizes = _hashed_streams(list(_decoded(rows["blocks"])))
+        hashes = substring_hashes(token_hashes, page_sizes, rule.min_tokens)
+        prefix_bits = max(1, rows["host_bytes"][0].as_py().bit_length() + spare_bits)
+        return by_range(rows, hashes, prefixes=hashes >> (64 - prefix_bits))
+
+    def match(rows: pa.Table) -> pa.Table:
+        prefixes, sizes = _unpacked(rows["prefixes"])
+        _, prefix_nos, holders = np.unique(prefixes, return_inverse=True, return_counts=True)
+        is_shared = holders[prefix_nos] > 1
+        numbers = ranges(rows["start"].to_numpy(), sizes)[is_shared]
+        sizes = np.bincount(owners_of(sizes)[is_shared], minlength=len(rows))
+        return rows.select(["host", "shard"]).append_column("numbers", _packed(numbers, sizes, rows["prefixes"].type))
+
+    def count(rows: pa.Table, shared: pa.Table) -> pa.Table:
+        token_hashes, _, page_sizes = _hashed_streams(list(_decoded(rows["blocks"])))
+        tokens = (token_hashes >> 1).view(np.int64)
+        hashes, counts = substring_counts(tokens, token_hashes, page_sizes, rule.min_tokens)
+        may_repeat = counts > 1
+        may_repeat[_unpacked(shared["numbers"])[0]] = True
+        numbers = np.flatnonzero(may_repeat)
+        return by_range(rows, hashes[numbers], numbers=numbers, hashes=hashes[numbers], counts=counts[numbers])
 
     def add_up(rows: pa.Table) -> pa.Table:
-        substrings = np.unique(_unpacked(rows["hashes"], np.uint64), return_inverse=True)[1]
-        sums = np.bincount(substrings, _unpacked(rows["counts"], np.uint32)).astype(np.uint32)[substrings]
-        sizes = np.array([pack.as_buffer().size // 8 for pack in rows["hashes"]])
-        return rows.drop_columns(["hashes", "counts"]).append_column("sums", _packed(sums, sizes, rows["counts"].type))
+        hashes, sizes = _unpacked(rows["hashes"])
+        substrings = np.unique(hashes, return_inverse=True)[1]
+        sums = np.bincount(substrings, _unpacked(rows["counts"], as_gaps=True)[0]).astype(np.int64)[substrings]
+        packs = _packed(sums, sizes, rows["counts"].type, as_gaps=True)
+        return rows.select(["host", "shard", "numbers"]).append_column("sums", packs)
 
     def describe(rows: pa.Table, sums: pa.Table) -> pa.Table:
         shard = list(_decoded(rows["blocks"]))
-        (words, page_sizes), counts = _token_streams(shard), _unpacked(sums.sort_by("range_no")["sums"], np.uint32)
-        support = counted_support(counts, _token_hashes(words), page_sizes, rule.min_tokens)
-        fields = [*_places_and_zones(shard), words.counts, _block_support(support, words.counts, rule)]
+        token_hashes, sizes, page_sizes = _hashed_streams(shard)
+        counts = np.ones(len(token_hashes), np.int64)
+        counts[_unpacked(sums["numbers"])[0]] = _unpacked(sums["sums"], as_gaps=True)[0]
+        support = counted_support(counts, token_hashes, page_sizes, rule.min_tokens)
+        fields = [*_places_and_zones(shard), sizes, _block_support(support, sizes, rule)]
         blocks = pa.StructArray.from_arrays(fields, ["place", "zone", "size", "support"])
         return rows.select(["host", "page"]).append_column("blocks", as_lists(blocks, np.array(list(map(len, shard)))))
 
     # Copies of a page meet in one shard, so the counts of different shards are counts of different pages.
     shards = (
-        _parsed(pages.select("host", "shards", "html"), thin_copies=True)
+        _parsed(pages.select("host", "shards", "host_bytes", "html"), thin_copies=True)
         .withColumn("shard", F.pmod(F.xxhash64("page"), F.col("shards")))
+        .drop("shards")
         .repartition("host", "shard")
         .dropDuplicates(["host", "shard", "page"])
         .groupBy("host", "shard")
     )
+    to_range = "host string, shard bigint, range_no bigint, start bigint"
+    shared = (
+        shards.applyInArrow(announce, f"{to_range}, prefixes binary")
+        .groupBy("host", "range_no")
+        .applyInArrow(match, "host string, shard bigint, numbers binary")
+        .groupBy("host", "shard")
+    )
     sums = (
-        shards.applyInArrow(count, "host string, shard bigint, range_no bigint, hashes binary, counts binary")
+        shards.cogroup(shared)
+        .applyInArrow(count, f"{to_range}, numbers binary, hashes binary, counts binary")
         .groupBy("host", "range_no")
-        .applyInArrow(add_up, "host string, shard bigint, range_no bigint, sums binary")
+        .applyInArrow(add_up, "host string, shard bigint, numbers binary, sums binary")
         .groupBy("host", "shard")
     )
     block = "struct<place bigint, zone bigint, size bigint, support bigint>"
@@ -204,7 +262,7 @@ def _host_support(pages: DataFrame, rule: TemplateRule) -> DataFrame:
 
 
 def _parsed(pages: DataFrame, thin_copies: bool = False) -> DataFrame:
-    """``pages`` with ``blocks`` as JSON instead of ``html``, and a digest ``page`` that copies on one host share.
+    """``pages`` with encoded ``blocks`` instead of ``html``, and a digest ``page`` that copies on one host share.
 
     Args:
         thin_copies: pass on only one copy of a page per batch, so that a much copied page does not flood its shard.
@@ -218,40 +276,66 @@ def _parsed(pages: DataFrame, thin_copies: bool = False) -> DataFrame:
                 start += len(htmls)
                 encoded, digests, is_new = [], [], []
                 for host, html in zip(rows["host"].to_pylist(), htmls.to_pylist()):
-                    encoded.append(json.dumps(parser.blocks(html), ensure_ascii=False, separators=(",", ":")))
-                    digests.append(blake2b((json.dumps(host) + encoded[-1]).encode(), digest_size=16).digest())
+                    encoded.append(_encoded(parser.blocks(html)))
+                    digests.append(blake2b(json.dumps(host).encode() + encoded[-1], digest_size=16).digest())
                     is_new.append(digests[-1] not in seen)
                     seen.add(digests[-1])
-                is_large = pa.types.is_large_string(batch["html"].type)
-                rows = rows.append_column("page", pa.array(digests, pa.large_binary() if is_large else pa.binary()))
-                rows = rows.append_column("blocks", pa.array(encoded, batch["html"].type))
+                kind = pa.large_binary() if pa.types.is_large_string(batch["html"].type) else pa.binary()
+                rows = rows.append_column("page", pa.array(digests, kind))
+                rows = rows.append_column("blocks", pa.array(encoded, kind))
                 yield rows.filter(pa.array(is_new)) if thin_copies else rows
 
-    return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, page binary, blocks string")
+    return pages.mapInArrow(parse, f"{pages.drop('html').schema.toDDL()}, page binary, blocks binary")
+
+
+def _encoded(blocks: Sequence[Block]) -> bytes:
+    """Only the text is compressed here. The markup is alike from page to page, so the shuffle does better on it."""
+    text = "\n".join(block.text for block in blocks).encode()
+    markup = b"".join(struct.pack(_BLOCK_MARKUP, block.place, block.zone, block.is_link) for block in blocks)
+    return struct.pack(_PAGE_HEADER, len(markup), len(text)) + markup + pa.compress(text, "zstd", asbytes=True)
 
 
 def _decoded(encoded: pa.Array | pa.ChunkedArray) -> Iterator[list[Block]]:
-    return (list(map(Block._make, json.loads(page.as_py()))) for page in encoded)
+    for page in (page.as_py() for page in encoded):
+        markup_size, text_size = struct.unpack_from(_PAGE_HEADER, page)
+        text_start = struct.calcsize(_PAGE_HEADER) + markup_size
+        texts = pa.decompress(page[text_start:], text_size, "zstd", asbytes=True).decode().split("\n")
+        markups = struct.iter_unpack(_BLOCK_MARKUP, page[struct.calcsize(_PAGE_HEADER) : text_start])
+        yield [Block(text, *markup) for text, markup in zip(texts, markups)]
 
 
-def _packed(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
-    bounds = offsets_of(sizes)
-    return pa.array([values[start:end].tobytes() for start, end in zip(bounds, bounds[1:])], kind)
+def _packed(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType, as_gaps: bool = False) -> pa.Array:
+    """One pack per run. Its values ascend, or else are small and are packed ``as_gaps`` between their sums."""
+    runs = np.split(values, offsets_of(sizes)[1:])[:-1]
+    return pa.array([pack_ascending(np.cumsum(run) if as_gaps else run) for run in runs], kind)
 
 
-def _unpacked(packs: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(packs.to_pylist()), kind)
+def _unpacked(packs: pa.ChunkedArray, as_gaps: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all packs in a row, and the number of values in each."""
+    runs = [unpack_ascending(pack) for pack in packs.to_pylist()]
+    if as_gaps:
+        runs = [np.diff(run, prepend=np.uint64(0)) for run in runs]
+    return np.concatenate([np.empty(0, np.uint64), *runs]), np.array(list(map(len, runs)), np.int64)
 
 
 def _token_streams(pages: Sequence[Sequence[Block]]) -> tuple[Words, np.ndarray]:
     """The tokens of all blocks in a row, and the number of tokens in each page."""
-    texts = [f"<{block.place}> {block.text}" for page in pages for block in page]
-    words = split_words(pa.array(texts, pa.large_string()))
-    return words, np.diff(offsets_of(words.counts)[offsets_of(np.array([len(page) for page in pages]))])
+    words = split_words(pa.array(_block_texts(pages), pa.large_string()))
+    return words, _page_sizes(pages, words.counts)
+
+
+def _hashed_streams(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same tokens as hashes, which all shards agree on, and their number in each block and in each page."""
+    token_hashes, block_sizes = hash_words(_block_texts(pages))
+    return token_hashes, block_sizes, _page_sizes(pages, block_sizes)
+
+
+def _block_texts(pages: Sequence[Sequence[Block]]) -> list[str]:
+    return [f"<{block.place}> {block.text}" for page in pages for block in page]
 
 
-def _token_hashes(words: Words) -> np.ndarray:
-    return hash_array(words.vocabulary.to_numpy(zero_copy_only=False), categorize=False)[words.codes]
+def _page_sizes(pages: Sequence[Sequence[Block]], block_sizes: np.ndarray) -> np.ndarray:
+    return np.diff(offsets_of(block_sizes)[offsets_of(np.array([len(page) for page in pages]))])
 
 
 def _places_and_zones(pages: Sequence[Sequence[Block]]) -> np.ndarray:

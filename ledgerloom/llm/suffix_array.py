@@ -31,6 +31,12 @@ def repeat_support(tokens: np.ndarray, stream_sizes: np.ndarray, min_tokens: int
     return _most_around(_holders(tokens, stream_sizes, min_tokens), min_tokens)
 
 
+def substring_hashes(token_hashes: np.ndarray, stream_sizes: np.ndarray, min_tokens: int) -> np.ndarray:
+    """The hashes of ``substring_counts`` alone."""
+    hashes = np.sort(_hashed_substrings(token_hashes, stream_sizes, min_tokens)[1])
+    return hashes[run_starts(hashes)]
+
+
 def substring_counts(
     tokens: np.ndarray, token_hashes: np.ndarray, stream_sizes: np.ndarray, min_tokens: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -41,8 +47,9 @@ def substring_counts(
             that the counts of several sets can be added up.
     """
     starts, hashes = _hashed_substrings(token_hashes, stream_sizes, min_tokens)
-    distinct, first = np.unique(hashes, return_index=True)
-    return distinct, _holders(tokens, stream_sizes, min_tokens)[starts[first]]
+    order = np.argsort(hashes)
+    distinct = order[run_starts(hashes[order])]
+    return hashes[distinct], _holders(tokens, stream_sizes, min_tokens)[starts[distinct]]
 
 
 def counted_support(
@@ -60,11 +67,12 @@ def _hashed_substrings(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The start and the hash of each substring of ``min_tokens`` that lies within one stream."""
     starts = ranges(offsets_of(stream_sizes)[:-1], np.maximum(stream_sizes - min_tokens + 1, 0))
-    hashes = np.zeros(len(starts), np.uint64)
+    hashes = np.zeros(max(len(token_hashes) - min_tokens + 1, 0), np.uint64)
     for offset in range(min_tokens):
-        hashes = (hashes + token_hashes[starts + offset]) * np.uint64(0x9E3779B97F4A7C15)
+        hashes += token_hashes[offset : offset + len(hashes)]
+        hashes *= np.uint64(0x9E3779B97F4A7C15)
         hashes ^= hashes >> 32
-    return starts, hashes
+    return starts, hashes[starts]
 
 
 def _holders(tokens: np.ndarray, stream_sizes: np.ndarray, min_tokens: int) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 import re
 from html import unescape
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,7 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerloom.llm import html_extraction, queries
+from ledgerloom.llm.arrays import hash_words
+from ledgerloom.llm.frames import staged
 from ledgerloom.llm.html_extraction import TemplateRule, extract_main_text, extract_shard
+from ledgerloom.llm.packing import pack_ascending, unpack_ascending
 from ledgerloom.llm.suffix_array import repeat_support, suffix_array
 from tests.llm.corpus import in_order, prose, table, with_clashes
 from tests.support.tables import read_rows, tuples
@@ -138,6 +142,50 @@ def test_results_do_not_depend_on_how_hosts_are_cut(spark, monkeypatch, limit, v
     assert tuples(extract_main_text(pages(spark, rows))) == expected
 
 
+@every_case
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)).map(sorted))
+def test_packed_values_come_back_unchanged(values):
+    assert unpack_ascending(pack_ascending(np.array(values, np.uint64))).tolist() == values
+
+
+@every_case
+@given(st.lists(st.lists(st.sampled_from(["a", "\0", "é", "12345678", "abcdefgh", " "])).map("".join)))
+def test_words_have_equal_hashes_only_if_they_are_equal(lines):
+    hashes, counts = hash_words(lines)
+    words = [word for line in lines for word in line.split(" ")]
+    assert counts.tolist() == [line.count(" ") + 1 for line in lines]
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+def test_prefixes_that_agree_by_chance_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(html_extraction, "SHARD_PAGES", 7)
+    monkeypatch.setattr(html_extraction, "SPARE_PREFIX_BITS", -64)
+    random = Random(0)
+    adverts = [prose(random, 1) for _ in range(21)]
+    htmls = [bare_page([prose(random, 3)], adverts[n % 21]) for n in range(36)]
+    found = extract_main_text(pages(spark, [(n, "//big.example", html) for n, html in enumerate(htmls)]))
+    assert [row[2:] for row in tuples(found)] == extract_shard(htmls, TemplateRule())
+
+
+def test_a_large_host_shuffles_less_than_a_whole_hash_per_word(spark, monkeypatch):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {str(path) for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def staged_and_measured(df, purpose):
+        """Spark may clear a shuffle's files at any time after its job."""
+        stored = staged(df, purpose)
+        shuffled.append(sum(spark._jvm.java.io.File(path).length() for path in shuffle_files() - earlier))
+        return stored
+
+    monkeypatch.setattr(html_extraction, "staged", staged_and_measured)
+    random, shuffled, earlier = Random(0), [], shuffle_files()
+    articles = [" ".join(f"w{random.randrange(5000)}" for _ in range(600)) for _ in range(500)]
+    found = extract_main_text(pages(spark, [(n, "//big.example", bare_page([own])) for n, own in enumerate(articles)]))
+    assert tuples(found, "page_id", "text") == list(enumerate(articles))
+    assert 1 < sum(shuffled) / (600 * 500) < 8
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(pages(spark, [])).isEmpty()
 
