@@ -14,6 +14,8 @@ from ledgerloom.session import new_work_folder
 from ledgerloom.settings import DEFAULT_SETTINGS, RunSettings
 from ledgerloom.sinks.store import Store
 
+_ROW_GROUP_BYTES = 256 * 1024
+
 
 @dataclass(frozen=True)
 class WorkbookBatch:
@@ -66,8 +68,12 @@ def _id_cuts(workbooks: DataFrame, count: int) -> list[int]:
 
 
 def _deal(sheet_rows: DataFrame, portion_no: Column) -> DataFrame:
-    """Write the rows once into a folder per portion, so that each portion reads only its own."""
+    """Write the rows once into a folder per portion, so that each portion reads only its own.
+
+    A portion often lies in one file, and Spark gives each row group to one task. Sheets compress so well that a
+    group of the usual size would hold a million rows, so the groups are kept small and all cores get a share.
+    """
     spark, dealt = sheet_rows.sparkSession, sheet_rows.withColumn("portion_no", portion_no)
     path = new_work_folder(spark, "portions")
-    dealt.write.partitionBy("portion_no").parquet(path)
+    dealt.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("portion_no").parquet(path)
     return spark.read.schema(dealt.schema).parquet(path)

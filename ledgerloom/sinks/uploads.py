@@ -9,6 +9,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import lru_cache, partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
@@ -120,10 +121,12 @@ def write_upload_files(laid_out: DataFrame, folder: str, file_format: str, label
     upload_format = UPLOAD_FORMATS[file_format]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head_for = lru_cache(partial(_head, upload_format, label_style))
         for first_line, chunks in groupby(_rendered_chunks(batches, upload_format), itemgetter(0)):
             [values] = first_line.to_pylist()
             path = f"{folder}/{values['file']['upload_name']}.{file_format}"
-            _write_file(path, upload_format, label_style, values, map(itemgetter(1), chunks))
+            head = head_for(*map(values.get, SETTING_COLUMNS))
+            _write_file(path, upload_format, head, values["file"], map(itemgetter(1), chunks))
             yield pa.RecordBatch.from_struct_array(first_line["file"])
 
     needed = laid_out.select(*LAYOUT_COLUMNS, *dict.fromkeys(_sources(laid_out.columns).values()))
@@ -164,14 +167,17 @@ def _rendered_chunks(
             yield first_line, memoryview(text_buffer)[offsets[start] : offsets[end]]
 
 
-def _write_file(
-    target: str, upload_format: UploadFormat, label_style: str, first_line: dict, lines: Iterator[memoryview]
-) -> None:
-    file, settings = first_line["file"], {name: "" if value is None else value for name, value in first_line.items()}
-    head = "".join(upload_format.row(cells, at) for at, cells in enumerate(head_cells(label_style, settings), 1))
+def _head(upload_format: UploadFormat, label_style: str, *values: str | int | None) -> bytes:
+    """The encoded head rows for the values of ``SETTING_COLUMNS``, which many files have in common."""
+    settings = {name: "" if value is None else value for name, value in zip(SETTING_COLUMNS, values)}
+    rows = enumerate(head_cells(label_style, settings), 1)
+    return "".join(upload_format.row(cells, at) for at, cells in rows).encode()
+
+
+def _write_file(target: str, upload_format: UploadFormat, head: bytes, file: dict, lines: Iterator[memoryview]) -> None:
     last_row = upload_rows(file["line_count"], file["last_serial_no"] - file["first_serial_no"] + 1)
     foot = upload_format.spacer + upload_format.control_row(file["control_total"], last_row)
-    rows = chain([head.encode()], lines, [foot.encode()])
+    rows = chain([head], lines, [foot.encode()])
     _write_whole(target, upload_format, rows, file["line_count"], file["text_bytes"])
 
 

@@ -7,9 +7,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import gate, intake, upload_repair, workbooks
-from ledgerloom.jobs.batch import WorkbookBatch
+from ledgerloom.jobs.batch import WorkbookBatch, _deal
 from ledgerloom.jobs.consolidated import export_packages, run_consolidated
 from ledgerloom.jobs.corrections import BillingTable
 from ledgerloom.jobs.current_uploads import CurrentUploads
@@ -62,6 +63,14 @@ def test_a_batch_reads_each_sheet_row_once_however_many_portions_it_has(spark, o
     assert (len(list(batch.portions(listed, rows))), rows_read.value) == (2, 6 * 4)
 
 
+def test_a_portion_that_came_from_one_file_is_read_by_several_tasks(spark):
+    cells = F.expr("transform(sequence(1, 10), n -> sha2(concat(id, '-', n), 256))")
+    rows = spark.range(12_000, numPartitions=1).select(F.col("id").alias("workbook_id"), cells.alias("cells"))
+    portion = _deal(rows, (F.col("workbook_id") >= 6_000).cast("int")).where("portion_no = 1")
+    shares = [share for (share,) in tuples(portion.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(shares) == 6_000 and max(shares) < 3_000
+
+
 def test_a_stopped_batch_resumes_without_losing_or_doubling_an_upload(spark, output, monkeypatch):
     listed = as_frame(spark, "workbooks", list(map(workbook, range(4))))
     rows = as_frame(spark, "sheet_rows", sheet_rows({n: sheet(data_row(n)) for n in range(4)}))
