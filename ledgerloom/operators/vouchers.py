@@ -1,8 +1,8 @@
 """Posting: from billing records to balanced vouchers with gap-free serial numbers.
 
 Debits are ordered by invoice, employee and input order. Each invoice is cut into vouchers that fit
-the ledger's line limit, and each voucher gets one credit that balances it. All numbering is done
-on records, before they fan out into lines, and on slices of the posting order (see ``ordering``),
+the ledger's line limit, and each voucher gets one credit that balances it. All numbering and summing is
+done on records, before they fan out into lines, and on slices of the posting order (see ``ordering``),
 so neither a huge invoice nor the single sequence of serials ends up in one task. Lines are never
 shuffled: where a cut runs through a voucher, only the sum of its later debits goes back to its credit.
 """
@@ -28,12 +28,21 @@ class Posting:
     """The outcome of one run, or of many runs told apart by the ``run_by`` columns.
 
     Attributes:
-        stray_debits: gives the few debits that lie in a later slice than their voucher's first, if runs are cut.
+        sliced: the records, tagged with their slice of the posting order.
+        carries: what each slice takes over from those before it, if runs are cut.
+        part_no: what the lines are ``dealt_by``, if anything.
+
+    The others are as for ``place_debits``.
     """
 
     sliced: Sliced
+    carries: DataFrame | None
+    order_by: Sequence[str]
     record_key: str
-    stray_debits: Callable[[], DataFrame]
+    max_debits: int
+    as_debits: Callable[[DataFrame], DataFrame]
+    share_amount: Column | str
+    part_no: Column | None = None
 
     @property
     def run_by(self) -> Sequence[str]:
@@ -45,7 +54,7 @@ class Posting:
 
         The place is ``serial_no``, ``line_no``, ``batch_no``, ``invoice_line_no`` and ``run_line_no``.
         """
-        return self.sliced.rows
+        return self.as_debits(self._numbered()).withColumns(_debit_place(self.max_debits))
 
     def vouchers(self, *further_aggregates: Column) -> DataFrame:
         """One row per voucher with its invoice, ``ic_code``, ``debit_lines`` and ``credit``."""
@@ -64,24 +73,16 @@ class Posting:
 
     def dealt_by(self, part_no: Column) -> "Posting":
         """The same posting with its vouchers dealt to the tasks by a number that they are not split by."""
-        slices = self.sliced.slices
-        debits = self.debits.withColumn(SLICE, (part_no % slices).cast("int")).repartitionById(slices, SLICE)
-        return replace(self, sliced=replace(self.sliced, rows=debits, cuts_groups=False))
+        return replace(self, part_no=part_no)
 
     def with_credits(self, ic_code: Column) -> DataFrame:
         """The debits with the balancing credit, as line 0, in front of each voucher's.
 
         A credit repeats the voucher's first debit but for the line's own columns and the record's key.
         """
-        voucher = Window.partitionBy(SLICE, *self.run_by, "serial_no").orderBy("line_no")
-        debited = F.sum("amount").over(voucher.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        debits = self.debits.withColumn("debited", debited)
-        if self.sliced.cuts_groups:
-            # At most one voucher crosses each cut.
-            crossing = [*self.run_by, "invoice_no", "batch_no"]
-            strays = self.stray_debits().groupBy(*crossing).agg(F.sum("amount").alias("stray"))
-            debits = debits.join(F.broadcast(strays), crossing, "left")
-            debits = debits.withColumn("debited", F.coalesce(F.col("debited") + F.col("stray"), "debited"))
+        shares = self._summed_shares()
+        line_no = _line_no(F.col("debits_before"))
+        debits = self.as_debits(shares).where(line_no.between(1, self.max_debits)).withColumn("line_no", line_no)
         credit = {
             "line_no": 0,
             "posting_key": CREDIT_KEY,
@@ -95,6 +96,39 @@ class Posting:
             {name: F.when(is_credit, value).otherwise(F.col(name)) for name, value in credit.items()}
         )
 
+    def stray_debits(self) -> DataFrame:
+        """The few debits that lie in a later slice than their voucher's first, if runs are cut."""
+        max_debits, invoice = self.max_debits, [*self.run_by, "invoice_no"]
+        cut_invoices = self.carries.select(SLICE, *self.run_by, "open_invoice.*").where(F.col("lines") % max_debits > 0)
+        cut_invoices = F.broadcast(cut_invoices.withColumnRenamed("ic_code", "invoice_ic_code"))
+        going_on = self.sliced.rows.where(F.col("debit_count") > 0).join(cut_invoices, [SLICE, *invoice])
+        leading = first_rows(going_on, max_debits, "place_in_slice", [SLICE, *invoice], self.order_by)
+        debits_in_slice = F.sum("debit_count").over(earlier_rows(invoice, self.order_by))
+        leading = leading.withColumn("invoice_lines_before", add_carry(F.col("lines"), debits_in_slice))
+        leading = self.as_debits(leading).withColumn("batch_no", _debit_place(max_debits)["batch_no"])
+        return leading.where(F.col("batch_no") == vouchers_needed(F.col("lines"), max_debits))
+
+    def _numbered(self) -> DataFrame:
+        return _number_records(self.sliced, self.carries, self.order_by, self.max_debits)
+
+    def _summed_shares(self) -> DataFrame:
+        """Each record once for each voucher that it has debits in, with all that the voucher has ``debited``."""
+        shares = _split_by_voucher(self._numbered(), self.max_debits)
+        if self.part_no is not None:
+            slices = self.sliced.slices
+            shares = shares.withColumn(SLICE, (self.part_no % slices).cast("int")).repartitionById(slices, SLICE)
+        voucher = Window.partitionBy(SLICE, *self.run_by, "serial_no").orderBy("voucher_lines_before")
+        whole_voucher = voucher.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        shares = shares.withColumn("debited", F.sum(self.share_amount).over(whole_voucher))
+        if self.sliced.cuts_groups and self.part_no is None:
+            # At most one voucher crosses each cut.
+            crossing = [*self.run_by, "invoice_no", "batch_no"]
+            strays = self.stray_debits().groupBy(*crossing).agg(F.sum("amount").alias("stray"))
+            shares = shares.join(F.broadcast(strays), crossing, "left")
+            shares = shares.withColumn("debited", F.coalesce(F.col("debited") + F.col("stray"), "debited"))
+        added = ["invoice_ic_code", "serial_no", "voucher_lines_before", "debited"]
+        return shares.select(*dict.fromkeys([*self.sliced.rows.columns, *added]))
+
 
 def post(
     records: DataFrame,
@@ -126,7 +160,8 @@ def post_eligible(
         return charges.withColumns(_debit_columns(rules)).withColumn("amount", from_cents(F.col("cents")))
 
     counted = eligible.withColumn("debit_count", debit_count(rules))
-    return place_debits(counted, run_by, [rules.sort_field, record_key], rules.max_debits, as_debits, superset)
+    order_by = [rules.sort_field, record_key]
+    return place_debits(counted, run_by, order_by, rules.max_debits, as_debits, superset, _share_amount(rules))
 
 
 @cache
@@ -138,17 +173,32 @@ def _posted_bits(rules: PostingRules) -> Column:
 @cache
 def _debit_columns(rules: PostingRules) -> dict[str, Column]:
     posted_before = F.expr("bit_count(posted_bits & (shiftleft(1, amount_no) - 1))")
-    sign = -F.signum("source_amount").cast("int") if rules.keep_sign else -1
     return {
         "debits_before": posted_before,
         "posting_key": F.lit(DEBIT_KEY),
-        "cents": F.col("charge_cents") * sign,
+        "cents": F.col("charge_cents") * _debit_sign(F.col("source_amount"), rules),
         "ref_key_1": F.col("ic_code" if rules.own_ic_code else "invoice_ic_code"),
         "ref_key_2": F.col("cap_center_ref"),
         "ref_key_3": F.col("emp_no_ref"),
     }
 
 
+def _debit_sign(amount: Column, rules: PostingRules) -> Column | int:
+    return -F.signum(amount).cast("int") if rules.keep_sign else -1
+
+
+@cache
+def _share_amount(rules: PostingRules) -> Column:
+    """The sum of the debits that a clean record has in one voucher."""
+    cents, debits_before = F.lit(0), F.lit(0)
+    for amount in map(F.col, AMOUNTS):
+        is_posted = gives_line(amount, rules)
+        in_voucher = is_posted & _line_no(debits_before).between(1, rules.max_debits)
+        cents += F.when(in_voucher, rules.to_cents(F.abs(amount)) * _debit_sign(amount, rules)).otherwise(0)
+        debits_before += is_posted.cast("int")
+    return from_cents(cents)
+
+
 def vouchers_needed(debit_lines: Column, max_debits: int = ENGINE_RULES.max_debits) -> Column:
     return F.ceil(debit_lines / max_debits)
 
@@ -165,17 +215,25 @@ def place_debits(
     max_debits: int,
     as_debits: Callable[[DataFrame], DataFrame],
     superset: DataFrame | int | None = None,
+    share_amount: Column | str = "amount",
 ) -> Posting:
     """Give every debit its voucher and line. Records need ``invoice_no``, ``ic_code`` and ``debit_count``.
 
     Args:
         order_by: orders the records of an invoice, and ends with their key.
         as_debits: turns records, which by then have their ``invoice_ic_code``, into one row per debit, with
-            its ``amount`` and the number of ``debits_before`` it in its record.
+            its ``amount`` and the number of ``debits_before`` it in its record, in that order.
+        share_amount: the sum of the debits that a record has in one voucher, where they follow
+            ``voucher_lines_before`` others. The default is for records that are one debit each.
     """
     sliced = slice_rows(records, run_by, ["invoice_no", *order_by], superset)
     carries = materialize(_carries(sliced.rows, run_by, order_by, max_debits)) if sliced.cuts_groups else None
-    carried = sliced.shuffled(lambda _: carries)
+    return Posting(sliced, carries, order_by, order_by[-1], max_debits, as_debits, share_amount)
+
+
+def _number_records(sliced: Sliced, carries: DataFrame | None, order_by: Sequence[str], max_debits: int) -> DataFrame:
+    """Shuffle records into their slices, and add their ``invoice_ic_code`` and the lines and serials before them."""
+    run_by, carried = sliced.group_by, sliced.shuffled(lambda _: carries)
 
     def of_open_invoice(name: str) -> Column:
         goes_on = sliced.carry("open_invoice.invoice_no") == F.col("invoice_no")
@@ -193,24 +251,31 @@ def place_debits(
 
     in_run = earlier_rows(run_by, ["invoice_no", *order_by])
     opened_before = add_carry(sliced.carry("run_vouchers"), F.sum(_vouchers_opened(max_debits)).over(in_run))
-    in_runs = in_invoices.withColumns(
+    return in_invoices.withColumns(
         {
             "run_lines_before": add_carry(sliced.carry("run_lines"), F.sum("debit_count").over(in_run)),
             "serials_before": opened_before - vouchers_needed(F.col("invoice_lines_before"), max_debits),
         }
     )
-    debits = as_debits(in_runs).withColumns(_debit_place(max_debits))
 
-    def stray_debits() -> DataFrame:
-        cut_invoices = carries.select(SLICE, *run_by, "open_invoice.*").where(F.col("lines") % max_debits > 0)
-        cut_invoices = F.broadcast(cut_invoices.withColumnRenamed("ic_code", "invoice_ic_code"))
-        going_on = sliced.rows.where(F.col("debit_count") > 0).join(cut_invoices, [SLICE, *run_by, "invoice_no"])
-        leading = first_rows(going_on, max_debits, "place_in_slice", [SLICE, *run_by, "invoice_no"], order_by)
-        leading = leading.withColumn("invoice_lines_before", add_carry(F.col("lines"), debits_in_slice))
-        leading = as_debits(leading).withColumn("batch_no", _debit_place(max_debits)["batch_no"])
-        return leading.where(F.col("batch_no") == vouchers_needed(F.col("lines"), max_debits))
 
-    return Posting(replace(sliced, rows=debits), order_by[-1], stray_debits)
+def _split_by_voucher(numbered: DataFrame, max_debits: int) -> DataFrame:
+    """One row, a *share*, for each voucher that a record has debits in.
+
+    ``voucher_lines_before`` is negative where the record's first debits lie in an earlier voucher.
+    """
+    before, count, batch_no = F.col("invoice_lines_before"), F.col("debit_count"), F.col("batch_no")
+    batches = F.sequence(vouchers_needed(before + 1, max_debits), vouchers_needed(before + count, max_debits))
+    place = {
+        "serial_no": F.col("serials_before") + batch_no,
+        "voucher_lines_before": (before - (batch_no - 1) * max_debits).cast("int"),
+    }
+    return numbered.where(count > 0).withColumn("batch_no", F.explode(batches)).withColumns(place)
+
+
+def _line_no(debits_before: Column) -> Column:
+    """The line of a record's debit in a share's voucher. It is out of range for a debit of another voucher."""
+    return F.col("voucher_lines_before") + debits_before + 1
 
 
 def _vouchers_opened(max_debits: int) -> Column:

@@ -59,6 +59,13 @@ def test_a_run_that_is_cut_shuffles_records_but_no_lines(spark, sample_dir, plan
     assert not [columns for columns in shuffled if re.search(r"\b(account|amount|line_no)#", columns)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_vouchers_are_summed_without_sorting_their_lines(spark, sample_dir, plan_of):
+    plan = plan_of(post(read_table(spark, sample_dir, "billing_records")).lines())
+    inputs = re.findall(r"^\(\d+\) (?:Sort|Window)\nInput .*", plan, re.MULTILINE)
+    assert inputs and not [columns for columns in inputs if re.search(r"\b(account|amount|line_no)#", columns)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_consolidated_run_reads_its_input_twice(spark, sample_dir, output, counting_reads):
     records = read_table(spark, sample_dir, "billing_records")

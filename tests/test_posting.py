@@ -81,6 +81,29 @@ def test_invoices_are_cut_at_the_line_limit_and_follow_in_text_order(posted):
     assert tuples(vouchers, "serial_no", "invoice_no", "debit_lines", "credit") == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(
+    ("rules", "credits"),
+    [
+        (ENGINE_RULES, [7, 3, 12, 48, 10, 9]),
+        (replace(ENGINE_RULES, keep_sign=True), [7, -1, 12, 48, 10, -9]),
+        (SCRIPT_RULES, [3, 12, 48, 0, 0, 0, 0, 5, 0, 0, 5, 0, 9, 0, 0]),
+    ],
+    ids=["engine", "signed", "script"],
+)
+def test_each_credit_takes_only_its_part_of_split_repeated_and_empty_records(posted, rules, credits):
+    records = [
+        record(None, 1.0, -2.0, 4.0, 8.0, 16.0, 32.0),
+        record(1, None, math.nan),
+        *[record(2, 0.0, None, 5.0, ic_code=None)] * 2,
+        record(3, math.inf, -9.0),
+        record(4, 7.0, invoice_no=None),
+    ]
+    lines = posted(records, replace(rules, max_lines=3)).lines()
+    assert tuples(lines.where("line_no = 0"), "serial_no", "amount") == list(enumerate(credits, 1))
+    assert tuples(check_vouchers(lines, run_by=()), "diff") == [(0,)] * len(credits)
+
+
 def test_a_full_voucher_of_the_largest_amounts_is_exact(posted):
     lines = posted([record(n, 9999999999999.99) for n in range(998)]).lines()
     assert tuples(lines.where("line_no = 0"), "amount") == [(998 * Decimal("9999999999999.99"),)]
