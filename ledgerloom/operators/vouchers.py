@@ -54,7 +54,7 @@ class Posting:
 
         The place is ``serial_no``, ``line_no``, ``batch_no``, ``invoice_line_no`` and ``run_line_no``.
         """
-        return self.as_debits(self._numbered()).withColumns(_debit_place(self.max_debits))
+        return self._of_own_parts(self.as_debits(self._numbered()).withColumns(_debit_place(self.max_debits)))
 
     def vouchers(self, *further_aggregates: Column) -> DataFrame:
         """One row per voucher with its invoice, ``ic_code``, ``debit_lines`` and ``credit``."""
@@ -72,8 +72,37 @@ class Posting:
         return lines.select(*self.run_by, "serial_no", "line_no", *LINE_COLUMNS, *keep, self.record_key)
 
     def dealt_by(self, part_no: Column) -> "Posting":
-        """The same posting with its vouchers dealt to the tasks by a number that they are not split by."""
-        return replace(self, part_no=part_no)
+        """The same posting with its cuts moved, so that all vouchers with the same ``part_no`` lie in one slice.
+
+        A part goes to the slice in which it begins, with the one shuffle that numbering takes anyway. If it ends
+        inside an invoice, the records that this has in that slice go to both, and each keeps the debits of its parts.
+
+        Args:
+            part_no: depends only on ``serial_no``, and never falls as that rises.
+        """
+        if not self.sliced.cuts_groups:
+            return self
+        in_slice, rows = [SLICE, *self.run_by], self.sliced.rows
+        cut_parts = F.broadcast(materialize(self._cut_parts(part_no)))
+        stays = F.isnull("cut_part") | (F.col("invoice_no") >= F.col("first_kept.invoice_no"))
+        is_sent = F.col("is_sent")
+        dealt = (
+            rows.join(cut_parts, in_slice, "left")
+            .withColumn("is_sent", F.explode(F.lit([False, True])))
+            .where(F.when(is_sent, F.col("invoice_no") <= F.col("last_sent")).otherwise(stays))
+            .withColumn(SLICE, F.when(is_sent, F.col("begins_in")).otherwise(F.col(SLICE)))
+            .select(*rows.columns, "is_sent", "cut_part")
+        )
+        carries = self.carries.join(cut_parts, in_slice, "left").select(
+            *in_slice,
+            "open_invoice",
+            *[F.coalesce(f"first_kept.{name}", name).alias(name) for name in ("run_lines", "run_vouchers")],
+        )
+        invoice = [*in_slice, "invoice_no"]
+        # Two slices that share an invoice must number it alike, even if its records repeat a key.
+        order_by = [name for name in dict.fromkeys([*self.order_by, *rows.columns]) if name not in invoice]
+        sliced = replace(self.sliced, rows=dealt)
+        return replace(self, sliced=sliced, carries=carries, order_by=order_by, part_no=part_no)
 
     def with_credits(self, ic_code: Column) -> DataFrame:
         """The debits with the balancing credit, as line 0, in front of each voucher's.
@@ -113,10 +142,7 @@ class Posting:
 
     def _summed_shares(self) -> DataFrame:
         """Each record once for each voucher that it has debits in, with all that the voucher has ``debited``."""
-        shares = _split_by_voucher(self._numbered(), self.max_debits)
-        if self.part_no is not None:
-            slices = self.sliced.slices
-            shares = shares.withColumn(SLICE, (self.part_no % slices).cast("int")).repartitionById(slices, SLICE)
+        shares = self._of_own_parts(_split_by_voucher(self._numbered(), self.max_debits))
         voucher = Window.partitionBy(SLICE, *self.run_by, "serial_no").orderBy("voucher_lines_before")
         whole_voucher = voucher.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         shares = shares.withColumn("debited", F.sum(self.share_amount).over(whole_voucher))
@@ -129,6 +155,48 @@ class Posting:
         added = ["invoice_ic_code", "serial_no", "voucher_lines_before", "debited"]
         return shares.select(*dict.fromkeys([*self.sliced.rows.columns, *added]))
 
+    def _cut_parts(self, part_no: Column) -> DataFrame:
+        """One row for each slice that starts inside a part: that ``cut_part`` and the slice it ``begins_in``.
+
+        ``last_sent`` is the slice's last invoice in that part. ``first_kept`` is the first that reaches beyond it, if
+        any, with the run's totals before it. Both are found from the invoices' sizes, without moving a record.
+        """
+        in_slice, max_debits = [SLICE, *self.run_by], self.max_debits
+        sizes = self.sliced.rows.groupBy(*in_slice, "invoice_no").agg(F.sum("debit_count").alias("debit_count"))
+        as_records = replace(self.sliced, rows=sizes.withColumn("ic_code", F.lit("")))
+        invoices = _number_records(as_records, self.carries, [], max_debits)
+        before, serials_before = F.col("invoice_lines_before"), F.col("serials_before")
+        # The end is where one more debit would go, so that records without debits have their place as well.
+        for name, lines in {"first_part": before, "last_part": before + F.col("debit_count")}.items():
+            serial_no = serials_before + vouchers_needed(lines + 1, max_debits)
+            invoices = invoices.withColumn("serial_no", serial_no).withColumn(name, part_no)
+
+        run_vouchers = (serials_before + vouchers_needed(before, max_debits)).alias("run_vouchers")
+        start = F.struct("invoice_no", F.col("run_lines_before").alias("run_lines"), run_vouchers)
+        cut_part, last_part = F.col("cut_part"), F.col("last_part")
+        slices = (
+            invoices.withColumn("cut_part", F.min("first_part").over(Window.partitionBy(*in_slice)))
+            .groupBy(*in_slice, cut_part)
+            .agg(
+                F.max(F.when(F.col("first_part") == cut_part, F.col("invoice_no"))).alias("last_sent"),
+                F.min(F.when(last_part > cut_part, start)).alias("first_kept"),
+                F.max(last_part).alias("last_part"),
+            )
+        )
+        # Of the slices before, the first one that reaches the part which is open at the cut.
+        opener = F.max_by(F.struct(SLICE, last_part), F.struct(last_part, -F.col(SLICE)))
+        return (
+            slices.withColumn("opener", opener.over(earlier_slices(self.run_by)))
+            .where(F.col("opener.last_part") == cut_part)
+            .select(*in_slice, cut_part, F.col("opener")[SLICE].alias("begins_in"), "last_sent", "first_kept")
+        )
+
+    def _of_own_parts(self, rows: DataFrame) -> DataFrame:
+        """Of rows with a ``serial_no``, those that ``dealt_by`` has not given to another slice."""
+        if self.part_no is None:
+            return rows
+        return rows.where(self.part_no.eqNullSafe(F.col("cut_part")) == F.col("is_sent"))
+
 
 def post(
     records: DataFrame,

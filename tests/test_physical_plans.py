@@ -7,6 +7,7 @@ import pytest
 from ledgerloom.jobs.consolidated import run_consolidated
 from ledgerloom.operators.vouchers import post
 from ledgerloom.plans import billing, sheets, uploads
+from ledgerloom.sinks.uploads import package_no
 from ledgerloom.sources.tables import read_table
 
 
@@ -66,6 +67,13 @@ def test_vouchers_are_summed_without_sorting_their_lines(spark, sample_dir, plan
     assert inputs and not [columns for columns in inputs if re.search(r"\b(account|amount|line_no)#", columns)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_amounts_are_shuffled_once_on_their_way_into_packages(spark, sample_dir, plan_of):
+    lines = post(read_table(spark, sample_dir, "billing_records")).dealt_by(package_no(50)).lines()
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan_of(lines), re.MULTILINE)
+    assert len([columns for columns in shuffled if re.search(r"\b(gl_742234|amount)#", columns)]) == 1
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_consolidated_run_reads_its_input_twice(spark, sample_dir, output, counting_reads):
     records = read_table(spark, sample_dir, "billing_records")

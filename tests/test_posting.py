@@ -8,8 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.checks import check_vouchers
+from ledgerloom.operators.ordering import SLICE
 from ledgerloom.operators.vouchers import post
 from ledgerloom.rules import ENGINE_RULES, SCRIPT_RULES
+from ledgerloom.sinks.uploads import package_no
 from ledgerloom.sources.tables import read_table
 from tests.support.builders import record
 from tests.support.tables import as_frame, tuples
@@ -123,6 +125,33 @@ def test_lines_do_not_depend_on_the_slices_and_come_in_upload_order(spark, awkwa
     assert tuple(check_vouchers(in_one_task, run_by=()).agg(*extremes).first()) == (0, max_lines, 0, 1)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_dealing_by_package_changes_no_line_and_splits_no_package(posted, with_settings):
+    def amounts(n):
+        return [float(n + at) if n % (at + 2) else None for at in range(n % 7)]
+
+    small = [record(n, *amounts(n), invoice_no=f"A{n // 3:02}", ic_code=f"IC{n}") for n in range(120)]
+    # One invoice holds most records. Its first ones fill several slices and give its ic_code, but no debit.
+    standing = [record(n, *amounts(n)[: 6 * (n > 170)], invoice_no="A17+", ic_code=f"IC{n}") for n in range(120, 330)]
+    odd = [record(None, 1.0, invoice_no=None), record(330, invoice_no="Z"), *small[::9]]
+    with_settings({"spark.sql.shuffle.partitions": "17"})
+    posting = posted([*small, *standing, *odd], replace(ENGINE_RULES, max_lines=4))
+    expected = posting.lines().collect()
+    for vouchers_per_package in (1, 7, 60):
+        dealt = posting.dealt_by(package_no(vouchers_per_package)).lines(keep=[SLICE]).collect()
+        assert [tuple(line[name] for name in expected[0].asDict()) for line in dealt] == expected
+        places = {((line.serial_no - 1) // vouchers_per_package, line[SLICE]) for line in dealt}
+        assert len(places) == len(dict(places))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_dealing_by_package_posts_each_amount_once_where_record_ids_repeat(spark):
+    records = as_frame(spark, "billing_records", [record(n % 6, n + 1.0) for n in range(90)]).repartition(4)
+    lines = post(records, replace(ENGINE_RULES, max_lines=3)).dealt_by(package_no(4)).lines().collect()
+    assert sorted(-line.amount for line in lines if line.line_no) == list(range(1, 91))
+    assert sum(line.amount for line in lines) == 0
+
+
 @pytest.mark.parametrize("max_lines", [1, 1000])
 def test_rules_refuse_a_line_limit_that_the_ledger_cannot_take(max_lines):
     with pytest.raises(ValueError, match="max_lines"):
