consolidated_script_run: checkpoint records instead of their lines

Symptom: Posting 2 million billing records (0.05 GB) took 2,664 CPU seconds a GB and 0.42 GB of scratch disk.
Evidence: All 9.5 million lines were serialized into a checkpoint, in a stage of 19 JVM CPU seconds, and read back for the balance test, the upload and the result.
Fix: Checkpoint the 1.6 million numbered and summed records, and let each use fan them out into lines without a sort or shuffle. Runs under the engine rules take the same path.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1358 -> 836 s, shuffle 0.89 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 189 -> 168 MB; at 6 GB of input CPU 6612 -> 3586 s, shuffle 5.22 -> 5.22 GB, spill 0.05 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 956 -> 537 MB; with hot keys, at 1 GB of input CPU 1021 -> 829 s, shuffle 0.91 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 189 -> 168 MB.

@@ -64,7 +64,7 @@ def run_consolidated(
         FaultyVouchersError: a voucher fails the ledger's checks and ``strict`` is set.
     """
     spark = records.sparkSession
-    lines = materialize(_post_once(records, rules).lines()).withColumns(settings.columns())
+    lines = _post_once(records, rules).lines(reused=True).withColumns(settings.columns())
     vouchers = _pass_gate(records, lines, strict)
     with Store(spark, f"{output}/{upload_name(spark, settings, rules)}").commit(replace=True) as commit:
         write_upload_table(lines, f"{commit.path}/upload", file_format)

@@ -63,12 +63,14 @@ class Posting:
             F.count("*").alias("debit_lines"), from_cents(-F.sum("cents")).alias("credit"), *further_aggregates
         )
 
-    def lines(self, keep: Sequence[str] = ()) -> DataFrame:
+    def lines(self, keep: Sequence[str] = (), reused: bool = False) -> DataFrame:
         """All lines, a run's in upload order from task to task. A debit names the record it comes from.
 
-        ``keep`` names record columns that are the same throughout a run, such as its settings.
+        Args:
+            keep: record columns that are the same throughout a run, such as its settings.
+            reused: number and sum the records now and materialize them, so that each use only fans them out.
         """
-        lines = self.with_credits(F.col("invoice_ic_code"))
+        lines = self.with_credits(F.col("invoice_ic_code"), reused)
         return lines.select(*self.run_by, "serial_no", "line_no", *LINE_COLUMNS, *keep, self.record_key)
 
     def dealt_by(self, part_no: Column) -> "Posting":
@@ -104,12 +106,12 @@ class Posting:
         sliced = replace(self.sliced, rows=dealt)
         return replace(self, sliced=sliced, carries=carries, order_by=order_by, part_no=part_no)
 
-    def with_credits(self, ic_code: Column) -> DataFrame:
-        """The debits with the balancing credit, as line 0, in front of each voucher's.
+    def with_credits(self, ic_code: Column, reused: bool = False) -> DataFrame:
+        """The debits with the balancing credit, as line 0, in front of each voucher's. ``reused`` is as for ``lines``.
 
         A credit repeats the voucher's first debit but for the line's own columns and the record's key.
         """
-        shares = self._summed_shares()
+        shares = materialize(self._summed_shares()) if reused else self._summed_shares()
         line_no = _line_no(F.col("debits_before"))
         debits = self.as_debits(shares).where(line_no.between(1, self.max_debits)).withColumn("line_no", line_no)
         credit = {

@@ -118,6 +118,18 @@ def test_a_consolidated_rerun_replaces_the_upload_whose_files_are_in_order(spark
     assert tuples(stored.read("record_counts"), "loaded", "engine_kept") == [(700, 700)]
 
 
+def test_a_consolidated_run_stores_records_rather_than_their_lines(records, output, calls_to):
+    twice = [record(1, None, 2.0, emp_no_ref=None)] * 2
+    billing = records(record(None, 2.675), *twice, record(2), record(3, 5.0, invoice_no=None))
+    checkpoints = calls_to(type(billing), "checkpoint")
+    run = run_consolidated(billing, output, rules=SCRIPT_RULES)
+
+    lines = tuples(run.lines, "line_no", "amount", "ref_key_3")
+    charged = [(0, Decimal("6.67"), None), (1, Decimal("-2.67"), "E1"), (14, -2, "W1"), (20, -2, "W1")]
+    assert (len(lines), [line for line in lines if line[1]]) == (25, charged)
+    assert max(stored.count() for _, stored in checkpoints) == 4
+
+
 @pytest.mark.parametrize("job", [run_consolidated, export_packages])
 def test_a_run_without_lines_fails_and_writes_nothing(records, output, job):
     with pytest.raises(gate.EmptyRunError):
